@@ -10,7 +10,7 @@ from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.runs import Run
 from patronscope.ml.classifiers import Family, load_model, save_model
-from patronscope.ml.encoding import encode
+from patronscope.ml.encoding import FeatureEncoderModel, encode
 from patronscope.operators.evaluation import (
     STANDARD_CUT,
     classification_report,
@@ -75,6 +75,10 @@ def _read_per_product(run: Run, folder: str, products: Iterable[str]) -> DataFra
     return run.spark.read.parquet(*(run.path(f"{folder}/{product}") for product in products))
 
 
+def _campaign_rows(run: Run) -> DataFrame:
+    return _read_per_product(run, LABELLED, CAMPAIGN_PRODUCTS)
+
+
 def _fixed_columns(labelled: DataFrame) -> DataFrame:
     """Leave out the one-hot features, whose number and names depend on the data."""
     return labelled.drop(*(name for name in labelled.columns if name.startswith("encoder__")))
@@ -117,8 +121,7 @@ def propensity_prep_sampled_job(
 
 def train_models(run: Run, training: Training) -> None:
     """Fit and save a model per campaign product, with the role that each labelled row played."""
-    labelled = _read_per_product(run, LABELLED, CAMPAIGN_PRODUCTS)
-    marked = models.mark_training_rows(labelled, training)
+    marked = models.mark_training_rows(_campaign_rows(run), training)
     fitted = models.fit_product_models(marked, list(CAMPAIGN_PRODUCTS), training)
 
     def save(product: str) -> None:
@@ -146,20 +149,16 @@ def export_prospects(prospect_list: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def score_with_saved_models(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Apply the saved models to the saved labelled tables. Nothing is trained.
-
-    Writes and returns each row's probability, raw margin and class.
-    """
-    paths = [f"{output_dir}/{LABELLED}/{product}" for product in CAMPAIGN_PRODUCTS]
-    scored = models.score_products(load_models(spark, output_dir), spark.read.parquet(*paths))
+def score_with_saved_models(labelled: DataFrame, output_dir: str) -> DataFrame:
+    """Load the saved models and write each labelled row's probability, raw margin and class."""
+    scored = models.score_products(load_models(labelled.sparkSession, output_dir), labelled)
     scored = scored.withColumn("predicted", STANDARD_CUT.predicted())
     return write_table(scored, f"{output_dir}/{SCORES}")
 
 
 def find_prospects(run: Run, training: Training) -> None:
     run.resume(train_models, training)
-    scores = score_with_saved_models(run.spark, run.output_dir)
+    scores = score_with_saved_models(_campaign_rows(run), run.output_dir)
     scored = materialize(scores.join(run.read(ROLES), ["product", *ROW_KEY]))
     test, by = scored.where(F.col("split") == "test"), ["product"]
 
@@ -219,11 +218,20 @@ def saved_model_scoring(
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """``score_with_saved_models``, after preparing and training whatever is missing or outdated."""
+    """Score every labelled row with the saved models, trained first if missing or outdated."""
     run = Run(spark, input_dir, output_dir)
     run.resume(prepare_labels)
     run.resume(train_models, training)
-    return score_with_saved_models(spark, run.output_dir)
+    return score_with_saved_models(_campaign_rows(run), run.output_dir)
+
+
+def scoring_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Score newer inputs with the encoder and the models in ``output_dir``. Nothing is trained."""
+    run = Run(spark, input_dir, output_dir)
+    encoder = FeatureEncoderModel.load(run.path(f"{LABELLED}/encoder"))
+    matrix = encode(encoder, customer_table(run.inputs, PROPENSITY), ["pk_cid"])
+    labelled = attach_features(product_labels(run.inputs.holdings, CAMPAIGN_PRODUCTS), matrix)
+    return score_with_saved_models(materialize(labelled), run.output_dir)
 
 
 def compare_models(

@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.concurrency import run_concurrently
+from patronscope.session import shuffle_partitions
 from patronscope.sources import files
 from patronscope.sources.inputs import read_inputs, table_path
 from patronscope.sources.schemas import INPUT_TABLES
@@ -34,14 +36,16 @@ class Run:
 
     def execute(self, stage: Stage, *settings) -> None:
         """Run the stage, replacing what it wrote before."""
-        signature = self._signature(settings)
         files.write_text(self.spark, self._marker(stage), "")
-        stage(self, *settings)
+        signature, _ = run_concurrently(
+            self.spark, lambda: self._signature(settings), lambda: stage(self, *settings)
+        )
         files.write_text(self.spark, self._marker(stage), signature)
 
     def resume(self, stage: Stage, *settings) -> None:
         """Run the stage unless it has finished on these inputs with these settings."""
-        if files.read_text(self.spark, self._marker(stage)) != self._signature(settings):
+        finished = files.read_text(self.spark, self._marker(stage))
+        if not finished or finished != self._signature(settings):
             self.execute(stage, *settings)
 
     def _marker(self, stage: Stage) -> str:
@@ -55,5 +59,5 @@ class Run:
         """A hash of the input files' names, sizes and times. Their content is not read."""
         paths = [table_path(self.input_dir, table) for table in INPUT_TABLES]
         listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        listing = listing.coalesce(self.spark.sparkContext.defaultParallelism)
+        listing = listing.coalesce(shuffle_partitions(self.spark))
         return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -21,6 +21,7 @@ ENCODER = "segmentation/encoder"
 CENTRES = "segmentation/centres"
 SEGMENTED = "segmentation/segmented"
 SEGMENTED_CSV = "segmentation/segmented_csv"
+ASSIGNED = "segmentation/assigned"
 SUMMARY = "segmentation/summary"
 CATEGORICAL_PROFILE = "segmentation/categorical_profile"
 REPORT_CSV = "segmentation/report_csv"
@@ -126,6 +127,13 @@ def assign_to_saved_segments(customers: DataFrame, output_dir: str) -> DataFrame
     return assigned.select("pk_cid", "cluster", "squared_distance")
 
 
+def segment_assignment_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Place the customers of newer inputs into the segments saved in ``output_dir``."""
+    run = Run(spark, input_dir, output_dir)
+    assigned = assign_to_saved_segments(customer_table(run.inputs, SEGMENTATION), run.output_dir)
+    return write_table(assigned, run.path(ASSIGNED))
+
+
 def place_newcomers(segmented: DataFrame, newcomers: DataFrame, output_dir: str) -> DataFrame:
     """Save the encoder and centres of the established customers, and assign the others by them.
 

@@ -45,16 +45,21 @@ class DecisionTree:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bagged Gini trees, fitted like ``DecisionTree``, whose leaf shares are averaged."""
+    """Bagged Gini trees, fitted like ``DecisionTree``, whose leaf shares are averaged.
+
+    Leaves of at least ten rows are the usual choice for such a probability forest.
+    """
 
     max_depth: int = 10
     n_trees: int = 100
+    min_leaf_rows: int = 10
     seed: int = 42
 
     def estimator(self, n_rows: int) -> Estimator:
         return RandomForestRegressor(
             maxDepth=self.max_depth,
             numTrees=self.n_trees,
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
@@ -68,7 +73,7 @@ class Logistic:
 
     def estimator(self, n_rows: int) -> Estimator:
         return LogisticRegression(
-            regParam=1 / (self.c * n_rows), standardization=False, maxIter=1000, tol=1e-8
+            regParam=1 / (self.c * n_rows), standardization=False, maxIter=1000, tol=1e-7
         )
 
 
@@ -105,6 +110,10 @@ class TrainingSet:
     n_rows: int
     n_positive: int
 
+    @property
+    def has_both_labels(self) -> bool:
+        return 0 < self.n_positive < self.n_rows
+
     @classmethod
     def prepare(cls, df: DataFrame, features: Sequence[str], key: Sequence[str]) -> "TrainingSet":
         """``key`` tells the rows apart. All columns but the other features are kept."""
@@ -116,7 +125,7 @@ class TrainingSet:
 
 def fit_predictor(family: Family, training: TrainingSet) -> Transformer:
     """Fit on the ``features`` vector. With one label only, or no rows, the score is constant."""
-    if 0 < training.n_positive < training.n_rows:
+    if training.has_both_labels:
         return family.estimator(training.n_rows).fit(training.rows)
     label = int(training.n_positive > 0)
     return SQLTransformer(statement=f"SELECT *, {label}D AS prediction FROM __THIS__")

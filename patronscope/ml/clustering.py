@@ -16,7 +16,7 @@ from patronscope.ml.layout import lay_out_for_fitting
 from patronscope.sources.small import collect_at_most, literal_table
 
 MAX_ITERATIONS = 300
-RESTARTS = 6
+RESTARTS = 3
 MAX_CLUSTERS = 1000
 _MAX_COORDINATES = 1_000_000
 
@@ -170,7 +170,8 @@ def fit_kmeans(
 
     def fit(attempt: tuple[int, int]) -> Clustering:
         k, restart = attempt
-        model = KMeans(k=k, seed=seed + restart, maxIter=max_iterations).fit(vectors)
+        # The block solver fails when its start finds fewer than k distinct rows.
+        model = KMeans(k=k, seed=seed + restart, maxIter=max_iterations, solver="row").fit(vectors)
         found = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
         return Clustering(centres([c for c, size in found if size]), model.summary.trainingCost)
 

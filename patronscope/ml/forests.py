@@ -1,0 +1,62 @@
+"""Score smaller forests without fitting them.
+
+A forest's trees are independent and grow greedily from the top. So its first n trees, cut off at
+depth d, are a forest of that size and depth, and one fit can stand for a whole search over both.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patronscope.ml.classifiers import RandomForest
+from patronscope.sources.scratch import scratch_folder
+
+
+def score_nested_forests(
+    model: RandomForestRegressionModel, rows: DataFrame, forests: Sequence[RandomForest]
+) -> DataFrame:
+    """Add ``scores``: one per entry of ``forests``, none of which may be larger than ``model``."""
+    # No larger than the model itself: at most 2^(depth + 1) nodes per tree, whatever the data.
+    nodes = rows.sparkSession.sparkContext.broadcast(_node_arrays(rows.sparkSession, model))
+    sizes = [(forest.max_depth, forest.n_trees) for forest in forests]
+
+    @F.pandas_udf("array<double>")
+    def nested_scores(features: pd.Series) -> pd.Series:
+        roots, feature, threshold, left, right, prediction = nodes.value
+        points = np.stack(features.to_numpy())
+        reached = np.tile(roots, (len(points), 1))
+        scores = np.empty((len(points), len(sizes)))
+        for level in range(max(sizes)[0] + 1):
+            for place, (depth, n_trees) in enumerate(sizes):
+                if depth == level:
+                    scores[:, place] = prediction[reached[:, :n_trees]].mean(axis=1)
+            goes_left = np.take_along_axis(points, feature[reached], axis=1) <= threshold[reached]
+            reached = np.where(goes_left, left[reached], right[reached])
+        return pd.Series(list(scores))
+
+    return rows.withColumn("scores", nested_scores(vector_to_array("features")))
+
+
+def _node_arrays(spark: SparkSession, model: RandomForestRegressionModel) -> list[np.ndarray]:
+    """The nodes of all trees in one numbering, from the saved model. A leaf is its own child."""
+    path = scratch_folder(spark, "forest")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "greatest(leftChild - id, 0) AS to_left",
+        "greatest(rightChild - id, 0) AS to_right",
+        "prediction",
+    ).toArrow()
+    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, feature, threshold, to_left, to_right, prediction = (c.to_numpy() for c in nodes.columns)
+    own = np.arange(len(ids))
+    return [own[ids == 0], feature, threshold, own + to_left, own + to_right, prediction]

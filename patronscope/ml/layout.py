@@ -17,7 +17,7 @@ def fitting_partitions(n_rows: int) -> int:
     square root of the rows until tasks are full. It ignores the cluster's size, which may change
     between two runs.
     """
-    return max(1, math.ceil(math.sqrt(n_rows) / 80), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(1, math.isqrt(n_rows) // 32, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def lay_out_for_fitting(df: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import count_rows, deviation_from_sums, stable_mean, stable_sum
+from patronscope.session import shuffle_partitions
 from patronscope.sources.scratch import materialize
 
 Z_95 = 1.96
@@ -69,12 +70,10 @@ def bootstrap_intervals(
             F.ceil(F.count("*") / values_per_block).alias("n_blocks"),
         )
     )
-    # Blocks are few bytes but much work, so Spark must not merge their partitions by size.
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     blocks = (
         counts.join(groups.select(*by, "n_blocks"), by)
         .withColumn("block", F.pmod(F.xxhash64("value"), "n_blocks"))
-        .repartition(tasks, *by, "block")
+        .repartition(shuffle_partitions(df.sparkSession), *by, "block")
         .groupBy(*by, "block", "n_blocks")
         .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("cells"))
     )

@@ -19,6 +19,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronscope.session import shuffle_partitions
 from patronscope.sources.scratch import materialize
 from patronscope.sources.small import collect_at_most
 
@@ -148,7 +149,7 @@ def number_copies(df: DataFrame, copies_per_task: int = _COPIES_PER_TASK) -> Dat
     many = (
         counted.where(F.col("_copies") > copies_per_task)
         .withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_from")
+        .repartition(shuffle_partitions(df.sparkSession), "_from")
     )
     last = F.least(F.col("_from") + (copies_per_task - 1), "_copies")
     return few.unionByName(many).select(

@@ -25,6 +25,7 @@ from patronscope.ml.tuning import random_search
 from patronscope.operators.evaluation import classifier_metrics, roc_auc
 from patronscope.operators.joins import union_all
 from patronscope.plans.labels import ROW_KEY, split_customers, split_rows, thin_rare_products
+from patronscope.sources.scratch import materialize
 from patronscope.sources.small import literal_table
 
 # The product on which model families are tried out and tuned.
@@ -143,12 +144,11 @@ def boosting_curve(
     models: Mapping[str, PipelineModel], marked: DataFrame, n_trees: int
 ) -> DataFrame:
     """``train_and_validation_auc`` of each boosted model when cut off after each of its trees."""
+    watched = materialize(_with_other_products(_watched_rows(marked)))
 
     def staged(product: str) -> DataFrame:
-        rows = _watched_rows(_of(marked, product))
-        return staged_margins(
-            models[product], _with_other_products(rows), ["product", "split", "trained_on"], n_trees
-        )
+        kept = ["product", "label", "split", "trained_on"]
+        return staged_margins(models[product], _of(watched, product), kept, n_trees)
 
     spark, by = marked.sparkSession, ["product", "round_no"]
     steps = [(product, number) for product in models for number in range(1, n_trees + 1)]

@@ -42,7 +42,9 @@ def fit_segments(points: DataFrame, k: int = N_SEGMENTS) -> tuple[Centres, list[
     return clustering.number_by_size(points, "pk_cid", fitted.centres)
 
 
-def elbow_curve(points: DataFrame, ks: Sequence[int] = range(2, 15), restarts: int = 3) -> DataFrame:
+def elbow_curve(
+    points: DataFrame, ks: Sequence[int] = range(2, 15), restarts: int = 2
+) -> DataFrame:
     """Per k, the squared distances to the nearest centre and, for scale, to the overall mean.
 
     A k above the number of distinct points is left out.

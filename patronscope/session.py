@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates several hundred classes; the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every Column makes wide feature lists slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,3 +30,8 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """For work that is large although its input is small, which Spark would otherwise coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

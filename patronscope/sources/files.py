@@ -23,6 +23,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

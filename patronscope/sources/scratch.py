@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.sources import files
 from patronscope.sources.outputs import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that ``materialize`` has written in this process. Nothing else is ever removed.
+_intermediates: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -43,7 +49,23 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache this needs no releasing, and it gives later plans column pruning and a true
     size, by which Spark decides whether the table is small enough to broadcast.
     """
-    return write_table(df, scratch_folder(df.sparkSession, "table"))
+    path = scratch_folder(df.sparkSession, "table")
+    _intermediates.append(path)
+    return write_table(df, path)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that were materialized while it ran.
+
+    DataFrames built inside the block may read those tables, so write the results within it.
+    """
+    first = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > first:
+            files.remove(spark, _intermediates.pop())
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it belongs on disk and not in the executors' memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
 
 
 @contextmanager
@@ -40,15 +48,9 @@ def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int]
         finally:
             batch.unpersist()
 
-    spark = stream.sparkSession
-    # State never expires, so it belongs on disk, with one store per core. A stream takes a copy
-    # of these settings when it starts.
-    state_settings = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
-    with _settings(spark, state_settings):
+    # A stream takes its own copy of the session's settings when it starts.
+    with _STARTING, _settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     query.awaitTermination()
 

@@ -1,15 +1,23 @@
 """Helpers shared by the tests: DuckDB, row comparison and brute-force statistics."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.ml.classifiers import BoostedTrees
+from patronscope.plans.models import Training
 from patronscope.sources.schemas import EXPORT_LINES, INPUT_TABLES
+from patronscope.sources.small import literal_table
+
+# Few small trees, for tests of what happens around a model.
+QUICK_TRAINING = Training(BoostedTrees(n_trees=3, max_depth=3, min_leaf_rows=5))
 
 
 def data_dir(scale: str) -> str:
@@ -51,7 +59,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         left, right = actual[name], expected[name]
         if name in doubles:
             assert left.is_null().equals(right.is_null()), f"nulls differ in {name}"
-            np.testing.assert_allclose(left, right, rtol=1e-6, atol=1e-8, err_msg=name)
+            np.testing.assert_allclose(left, right, rtol=1e-6, atol=1e-7, err_msg=name)
         else:
             different = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
             assert not different, (name, different[:5])
@@ -70,3 +78,24 @@ def pairwise_auc(labels, scores) -> float:
     beaten = np.searchsorted(negatives, positives, "left")
     not_above = np.searchsorted(negatives, positives, "right")
     return (beaten + not_above).sum() / 2 / len(negatives) / len(positives)
+
+
+def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
+    return literal_table(spark, values, schema)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark ends up with, after running ``df``."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

@@ -73,8 +73,8 @@ def _sorted_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the feature columns in one projection.
 
-    On new data, scaled values aren't clipped, an unseen category is 0 in all its column's
-    features, and an unseen ordinal value is -1.
+    On new data, scaled values aren't clipped and an unseen category is 0 in all its column's
+    features.
     """
 
     ranges = Param(Params._dummy(), "ranges", "minimum and maximum of each scaled column")
@@ -95,7 +95,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             for place, value in enumerate(values):
                 features[f"encoder__{name}_{value}"] = f"double(`_place_{name}` = {place})"
         for name in levels:
-            features[f"ordinal__{name}"] = f"double(`_place_{name}`)"
+            features[f"ordinal__{name}"] = f"double(greatest(`_place_{name}`, 0))"
 
         columns = _column_names(list(features))
         encoded = dataset.withColumns(places).selectExpr(

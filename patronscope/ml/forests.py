@@ -57,6 +57,6 @@ def _node_arrays(spark: SparkSession, model: RandomForestRegressionModel) -> lis
         "prediction",
     ).toArrow()
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, ids, feature, threshold, to_left, to_right, prediction = (c.to_numpy() for c in nodes.columns)
+    _, ids, feature, threshold, to_left, to_right, prediction = map(np.asarray, nodes.columns)
     own = np.arange(len(ids))
     return [own[ids == 0], feature, threshold, own + to_left, own + to_right, prediction]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import count_rows, ratio_or_zero
-from patronscope.operators.ordering import running_totals
+from patronscope.operators.ordering import Ranges, running_totals
 
 
 @dataclass(frozen=True)
@@ -119,14 +119,12 @@ def _f1(hits: Column, false_alarms: Column, misses: Column) -> Column:
     return ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses)
 
 
-def _ranked_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, with the label counts at it and down to it."""
-    counts = scored.groupBy(*by, "score").agg(
+def _label_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, so that ties are merged before anything is sorted."""
+    return scored.groupBy(*by, "score").agg(
         F.count_if(F.col("label") == 1).alias("positive"),
         F.count_if(F.col("label") == 0).alias("negative"),
-        F.lit(1).alias("point"),
     )
-    return running_totals(counts, by, [F.desc("score")], ["positive", "negative", "point"])
 
 
 def classifier_metrics(
@@ -136,17 +134,29 @@ def classifier_metrics(
 
     The AUC counts tied scores half, and is null if a label is missing.
     """
+    ranges = Ranges(by, [F.desc("score")])
     # In doubles: a count of pairs overflows a bigint from a few billion rows on.
-    pairs_won = F.sum(F.col("negative") * (F.col("positive_running") - F.col("positive") / 2))
+    pairs_won = F.sum(F.col("negative") * F.col("positives_above").cast("double"))
+    above_in_range = F.sum("positive").over(ranges.so_far) - F.col("positive") / 2
     outcomes = (
-        _ranked_scores(scored, by)
+        ranges.cut(_label_counts(scored, by))
+        .withColumn("positives_above", above_in_range)
+        .groupBy(*ranges.key)
+        .agg(
+            F.sum("positive").alias("positive"),
+            F.sum("negative").alias("negative"),
+            count_rows("positive", cut.passed()).alias("true_pos"),
+            count_rows("negative", cut.passed()).alias("false_pos"),
+            pairs_won.alias("won_in_range"),
+        )
+        .withColumn("positives_above", F.zeroifnull(F.sum("positive").over(ranges.earlier)))
         .groupBy(*by)
         .agg(
             F.sum("positive").alias("n_positive"),
             F.sum("negative").alias("n_negative"),
-            count_rows("positive", cut.passed()).alias("true_pos"),
-            count_rows("negative", cut.passed()).alias("false_pos"),
-            pairs_won.alias("pairs_won"),
+            F.sum("true_pos").alias("true_pos"),
+            F.sum("false_pos").alias("false_pos"),
+            (F.sum("won_in_range") + pairs_won).alias("pairs_won"),
         )
     )
     positives, negatives = F.col("n_positive"), F.col("n_negative")
@@ -173,7 +183,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], groups: DataFrame | None = Non
     return _with_groups(classifier_metrics(scored, by).select(*by, *counts, "auc"), groups, counts)
 
 
-def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_curve(scored: DataFrame, by: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
     """Per group, the origin as point 0 and then one point per distinct score, descending.
 
     A rate is null throughout if its label has no rows.
@@ -191,7 +201,13 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     own = point(number, F.col("score"), F.col("negative_running"), F.col("positive_running"))
     origin = point(zero, F.lit(None), zero, zero)
     points = F.when(number == 1, F.array(origin, own)).otherwise(F.array(own))
-    return _ranked_scores(scored, by).select(*by, F.inline(points))
+    counts = _label_counts(scored, by).withColumn("point", F.lit(1))
+    ranked = running_totals(counts, by, [F.desc("score")], ["positive", "negative", "point"])
+    curve = ranked.select(*by, F.inline(points))
+    if groups is None:
+        return curve
+    without_rows = groups.subtract(ranked.select(*by).distinct()).withColumn("point_no", zero)
+    return curve.unionByName(without_rows, allowMissingColumns=True)
 
 
 def thin_roc_curve(curve: DataFrame, by: Sequence[str], stretches: int = 500) -> DataFrame:

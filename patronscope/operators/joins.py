@@ -4,16 +4,15 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.sources.small import literal_table
+from patronscope.session import shuffle_partitions
 
-ROWS_PER_SALT = 200_000
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 1000
-# Sampled rows that stand for one salt's worth of a key.
-_SAMPLED_PER_SALT = 100
+# A key is hot if it fills over half of an average shuffle partition, and has this many rows.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 500
+SAMPLE_FRACTION = 0.005
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -22,22 +21,27 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    tables: Mapping[str, DataFrame], on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    tables: Mapping[str, DataFrame],
+    on: Sequence[str],
+    lookups: Sequence[DataFrame] = (),
+    min_hot_rows: int = MIN_HOT_ROWS,
+    fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
-    """Inner-join the tables on ``on``, spreading each hot key over many tasks.
+    """Inner-join ``tables`` and ``lookups`` on ``on``, spreading each hot key over many tasks.
 
-    ``tables`` maps the name of a column that tells a table's rows apart to that table. A sample
-    finds the heaviest keys. The table in which such a key is largest deals its rows out by that
-    column, and the other tables repeat their rows of the key once per salt. The result is that
-    of the plain join whatever the sample finds.
+    ``tables`` maps the name of a column that tells a table's rows apart to that table;
+    ``lookups`` have one row per key. A sample finds the hot keys. The table in which such a key
+    is largest deals its rows out by that column, and the others repeat their rows of the key once
+    per salt. The result is that of the plain join, whatever the sample finds.
 
     Spark's own skew handling only covers a join of two tables straight after their shuffle; this
     also covers longer chains, while still shuffling each table once.
     """
-    hot_keys = _find_hot_keys(tables, on, rows_per_salt)
-    if hot_keys is None:
-        return _join_all(list(tables.values()), on)
-    salted = [_add_salt(table, row_id, on, hot_keys) for row_id, table in tables.items()]
+    hot_keys = _find_hot_keys(tables, on, min_hot_rows, fraction)
+    if not hot_keys:
+        return _join_all([*tables.values(), *lookups], on)
+    sides = [*tables.items(), *((None, lookup) for lookup in lookups)]
+    salted = [df.withColumn("_salt", F.explode(_salts(on, hot_keys, id_))) for id_, df in sides]
     return _join_all(salted, [*on, "_salt"]).drop("_salt")
 
 
@@ -46,10 +50,9 @@ def _join_all(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
 
 
 def _find_hot_keys(
-    tables: Mapping[str, DataFrame], on: Sequence[str], rows_per_salt: int
-) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` key hashes, each with the table to split and its number of salts."""
-    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    tables: Mapping[str, DataFrame], on: Sequence[str], min_hot_rows: int, fraction: float
+) -> dict[int, tuple[str, int]]:
+    """By the hash of a hot key: the row id of the table to split, and the number of salts."""
     sample = union_all(
         [
             table.select(*on)
@@ -58,29 +61,28 @@ def _find_hot_keys(
             for row_id, table in tables.items()
         ]
     )
+    # The first row, if there is one, is the total.
     heaviest = (
-        sample.groupBy("key", "row_id")
+        sample.groupingSets([["key", "row_id"], []], "key", "row_id")
         .agg((F.count("*") / fraction).alias("n_rows"))
-        .where(F.col("n_rows") > rows_per_salt)
-        .orderBy(F.desc("n_rows"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    plan = {}
-    for key, row_id, n_rows in heaviest:
-        plan.setdefault(key, (key, row_id, min(MAX_SALTS, math.ceil(n_rows / rows_per_salt))))
-    if not plan:
-        return None
-    return literal_table(
-        sample.sparkSession, plan.values(), "_key bigint, _split_by string, _salts int"
-    )
-
-
-def _add_salt(table: DataFrame, row_id: str, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.array(F.pmod(F.hash(row_id), salts))
-    every_salt = F.sequence(F.lit(0), salts - 1)
-    row_salts = F.when(F.col("_split_by") == row_id, own_salt).otherwise(every_salt)
-    return table.join(F.broadcast(hot_keys), F.xxhash64(*on) == F.col("_key"), "left").select(
-        *table.columns, F.explode(row_salts).alias("_salt")
+        .orderBy(F.desc("n_rows"), "row_id")
+        .take(MAX_HOT_KEYS + 1)
     )
+    partitions, hot_keys = shuffle_partitions(sample.sparkSession), {}
+    for key, row_id, n_rows in heaviest[1:]:
+        n_salts = math.ceil(2 * partitions * n_rows / heaviest[0].n_rows)
+        if n_salts > 1 and n_rows >= min_hot_rows:
+            # Salts land in partitions at random, so smaller pieces even out better.
+            hot_keys.setdefault(key, (row_id, 4 * n_salts))
+    return hot_keys
+
+
+def _salts(on: Sequence[str], hot_keys: dict[int, tuple[str, int]], row_id: str | None) -> Column:
+    """The salts of a row: 0 for an ordinary key, one if its table is split, else all of them."""
+    key, sizes = F.xxhash64(*on), [n_salts for _, n_salts in hot_keys.values()]
+    n_salts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(sizes))[key]
+    salts = F.when(~key.isin(*hot_keys), F.array(F.lit(0)))
+    own_keys = [hot for hot, (split_by, _) in hot_keys.items() if split_by == row_id]
+    if own_keys:
+        salts = salts.when(key.isin(own_keys), F.array(F.pmod(F.hash(row_id), n_salts)))
+    return salts.otherwise(F.sequence(F.lit(0), n_salts - 1))

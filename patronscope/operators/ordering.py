@@ -8,45 +8,47 @@ from pyspark.sql import functions as F
 from patronscope.sources.scratch import materialize
 
 
+class Ranges:
+    """Each group's rows in ``order``, cut into ranges of about equal size.
+
+    A running sum is the sum ``so_far`` within a row's range plus the totals of the ``earlier``
+    ranges, of which there is one row per range. So no task sees a whole group, however the rows
+    are spread over groups. ``by`` must not be null, and ``order`` must tell a group's rows apart.
+    """
+
+    def __init__(self, by: Sequence[str], order: Sequence[Column | str]):
+        self._sort, self.key = [*by, *order], [*by, "_range"]
+        start = Window.unboundedPreceding
+        self.so_far = Window.partitionBy(*self.key).orderBy(*order).rowsBetween(start, 0)
+        self.earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(start, -1)
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Add the range of each row. Its bounds come from a sample, drawn anew by each action."""
+        return df.repartitionByRange(*self._sort).withColumn("_range", F.spark_partition_id())
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_running``, the row included, and ``<amount>_total`` for each group.
-
-    ``by`` must not be null and ``order`` must tell a group's rows apart. The rows are cut into
-    ranges of about equal size, however they are spread over groups. Each range is summed on its
-    own and shifted by the totals of the ranges before it, of which there is one row per range.
-    """
-    # Stored, because the range bounds come from a sample and both readers must see the same ones.
-    ranges = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
-    in_group = Window.partitionBy(*by)
-    earlier_ranges = in_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``<amount>_running``, the row included, and ``<amount>_total``, by way of ``Ranges``."""
+    ranges = Ranges(by, order)
+    # Stored, so that both readers see the same ranges.
+    rows = materialize(ranges.cut(df))
     offsets = (
-        ranges.groupBy(*by, "_range")
+        rows.groupBy(*ranges.key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *by,
-            "_range",
-            *(F.sum(name).over(earlier_ranges).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(in_group).alias(f"{name}_total") for name in amounts),
+            *ranges.key,
+            *(F.sum(name).over(ranges.earlier).alias(f"{name}_before") for name in amounts),
+            *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts),
         )
     )
-    in_range = (
-        Window.partitionBy(*by, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_range = {f"{name}_running": F.sum(name).over(ranges.so_far) for name in amounts}
+    shifted = {f"{a}_running": F.col(f"{a}_running") + F.zeroifnull(f"{a}_before") for a in amounts}
     return (
-        ranges.withColumns({f"{name}_running": F.sum(name).over(in_range) for name in amounts})
-        .join(offsets, [*by, "_range"])
-        .withColumns(
-            {
-                f"{name}_running": F.col(f"{name}_running") + F.zeroifnull(f"{name}_before")
-                for name in amounts
-            }
-        )
+        rows.withColumns(in_range)
+        .join(offsets, ranges.key)
+        .withColumns(shifted)
         .drop("_range", *(f"{name}_before" for name in amounts))
     )
 

@@ -64,7 +64,7 @@ def deal(
 
 @dataclass
 class _Search:
-    """Narrows down the ticket of a given rank: it is the ``rank``-th of ``n_rows`` in ``bucket``."""
+    """Narrows down a wanted ticket, which is the ``rank``-th of ``n_rows`` in ``bucket``."""
 
     group: Group
     rank: int

@@ -192,9 +192,9 @@ def held_out_metrics(scored: DataFrame, groups: DataFrame) -> DataFrame:
 
 def tune(split: DataFrame, search: Search, n_settings: int = 10) -> DataFrame:
     """Run a search on one product's train rows: a row per setting, the winner in ``place`` 1."""
-    rows = _train_rows(split)
+    rows, features = _train_rows(split), _features(split)
     result = random_search(
-        rows, _features(rows), ROW_KEY, search.family, search.grid, n_settings, repeats=search.repeats
+        rows, features, ROW_KEY, search.family, search.grid, n_settings, repeats=search.repeats
     )
     table = [
         (

@@ -15,10 +15,9 @@ from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
 from patronscope.sources.scratch import materialize
 
+_ROW_NUMBERS = ["activity_row", "demographics_row", "products_row"]
 PANEL_COLUMNS = [
-    "activity_row",
-    "demographics_row",
-    "products_row",
+    *_ROW_NUMBERS,
     *SNAPSHOT_KEY,
     "entry_date",
     "entry_channel",
@@ -97,19 +96,18 @@ def _clean(rows: DataFrame, wanted: Sequence[str], weight: str | None = None) ->
         rows = rows.withColumn("customer_category", holding_category("total_products"))
     cleaned = impute_salary(rows, weight) if "salary_imp" in wanted else rows
     if "customer_seniority" in wanted:
-        cleaned = cleaned.join(_seniorities(rows), "pk_cid")
+        cleaned = _add_seniority(cleaned, rows)
     return cleaned.withColumns(
         {name: rule.vocabulary(rankings[name]).pool(name) for name, rule in pooled.items()}
     )
 
 
-def _seniorities(rows: DataFrame) -> DataFrame:
-    """Each customer's seniority.
-
-    A window by customer would send a pooled account to one task. This table is stored instead, so
-    Spark broadcasts it if it proves small and otherwise splits that account's share of the join.
-    """
-    first_entry = F.min("entry_date")
-    return materialize(
-        rows.groupBy("pk_cid").agg(seniority(first_entry).alias("customer_seniority"))
+def _add_seniority(cleaned: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join each customer's seniority on; a window would send a pooled account to one task."""
+    seniorities = materialize(
+        rows.groupBy("pk_cid").agg(seniority(F.min("entry_date")).alias("customer_seniority"))
     )
+    # Rows of the whole panel differ in their row numbers, rows of counts in their values.
+    identity = [name for name in rows.columns if name in _ROW_NUMBERS] or rows.columns
+    identified = cleaned.withColumn("_row", F.xxhash64(*identity))
+    return salted_join({"_row": identified}, ["pk_cid"], [seniorities])

@@ -8,7 +8,8 @@ PRODUCT_COUNT = " + ".join(f"coalesce({flag} = 1, false)::INT" for flag in PRODU
 
 SNAPSHOT_PAIRS = """
 SELECT a.row_no AS activity_row, d.row_no AS demographics_row, pk_cid, pk_partition, entry_date,
-       entry_channel, CASE WHEN isfinite(active_customer) THEN active_customer END AS active_customer,
+       entry_channel,
+       CASE WHEN isfinite(active_customer) THEN active_customer END AS active_customer,
        segment, CASE WHEN isfinite(region_code) THEN region_code END AS region_code, gender, age,
        CASE WHEN isfinite(salary) THEN salary END AS salary,
        (pk_partition - entry_date)::INT AS afiliation_days

@@ -10,6 +10,8 @@ that applies:
 - 'ok'.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,16 @@ EXPORT_NAMES = {
     "sales": schemas.SALES,
 }
 
-# Possessive quantifiers keep matching linear, and the stack flat, on long junk lines.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A[+-]?[0-9]++(\.0)?\z"
-_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# How a field of each type is written. Possessive quantifiers keep long junk lines cheap to refuse.
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INTEGER = r"[+-]?[0-9]++(?:\.0)?"
+_FORMATS = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+_NULL_TEXTS = ("NaN", "NA", "")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,31 +110,31 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     A line holds the row index and then the table's data columns. Nothing is trimmed, and fields
     that are empty, NA or NaN are null.
     """
-    positions = {name: place for place, name in enumerate(["row_no", *table.data_columns])}
-    columns = table.schema.fields
-    unreadable = " OR ".join(f"({c.name} IS NULL AND {c.name}_text IS NOT NULL)" for c in columns)
-    missing = " OR ".join(f"{c.name} IS NULL" for c in columns if not c.nullable)
-    verdict = f"""CASE WHEN NOT well_shaped THEN 'bad_shape'
-                       WHEN {unreadable} THEN 'bad_value'
-                       WHEN {missing} THEN 'missing_value'
-                       ELSE '{OK}' END"""
+    line, kinds = F.col("line_text"), {c.name: c.dataType.simpleString() for c in table.schema}
+    fields = ["row_no", *table.data_columns]
+
+    def text(name: str) -> str:
+        return f"get(fields, {fields.index(name)})"
+
+    def matches(patterns: Iterable[str]) -> Column:
+        return line.rlike(rf"\A{','.join(patterns)}\z")
+
+    # A well-written field that still gives null is out of range, or a day that doesn't exist.
+    impossible = " OR ".join(f"({name} IS NULL AND {text(name)} IS NOT NULL)" for name in kinds)
+    missing = " OR ".join(f"{c.name} IS NULL" for c in table.schema if not c.nullable)
+    badly_written = F.when(matches([_ANY_FIELD] * len(fields)), "bad_value").otherwise("bad_shape")
+    verdict = (
+        F.when(~matches(_field_pattern(kinds.get(name)) for name in fields), badly_written)
+        .when(F.expr(impossible), "bad_value")
+        .when(F.expr(missing), "missing_value")
+        .otherwise(OK)
+    )
     return (
-        lines.withColumn("fields", _split_fields(F.col("line_text")))
-        .selectExpr(
-            *EXPORT_LINES.schema.names,
-            f"array_size(fields) <=> {len(positions)} AS well_shaped",
-            *(f"{_field_text(positions[c.name])} AS {c.name}_text" for c in columns),
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"{_typed(f'{c.name}_text', c.dataType.simpleString())} AS {c.name}"
-                for c in columns
-            ),
-        )
-        .withColumn("verdict", F.expr(verdict))
-        .withColumn("line_text", F.when(F.col("verdict") != OK, F.col("line_text")))
-        .select(*QUARANTINE_COLUMNS, *table.schema.names)
+        lines.withColumn("fields", _split_fields(line))
+        .selectExpr("*", *(f"{_typed(text(name), kind)} AS {name}" for name, kind in kinds.items()))
+        .withColumn("verdict", verdict)
+        .withColumn("line_text", F.when(F.col("verdict") != OK, line))
+        .select(*QUARANTINE_COLUMNS, *kinds)
     )
 
 
@@ -142,28 +148,30 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != OK).select(*QUARANTINE_COLUMNS)
 
 
+def _field_pattern(kind: str | None) -> str:
+    if kind not in _FORMATS:
+        return _ANY_FIELD
+    value = "|".join([_FORMATS[kind], *_NULL_TEXTS])
+    return f'(?:{value}|"(?:{value})")'
+
+
 def _split_fields(line: Column) -> Column:
-    """The fields, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
-
-
-def _field_text(position: int) -> str:
-    field = f"get(fields, {position})"
-    return f"""CASE WHEN {field} IN ('', 'NA', 'NaN', '""', '"NA"', '"NaN"') THEN NULL
-                    WHEN startswith({field}, '"')
-                        THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                    ELSE {field} END"""
-
-
-def _typed(text: str, data_type: str) -> str:
-    """SQL that converts a text column, giving null where the text doesn't fit the type."""
-    if data_type == "string":
-        return text
-    if data_type == "date":
-        return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
-    if data_type == "double":
+    """The fields' text, without enclosing quotes and with null for a missing value."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"), 1)
+    fields = F.when(line.contains('"'), F.transform(found, unquoted)).otherwise(F.split(line, ","))
+    return F.transform(fields, lambda field: F.when(~field.isin(*_NULL_TEXTS), field))
+
+
+def _typed(text: str, kind: str) -> str:
+    """SQL that converts a well-written field, giving null if it is beyond its type."""
+    if kind == "double":
         number = f"try_cast({text} AS double)"
-        return f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
-    digits = f"substring_index({text}, '.', 1)"
-    return f"if({text} RLIKE r'{_INTEGER}', try_cast({digits} AS {data_type}), NULL)"
+        return f"if(abs({number}) < double('inf'), {number}, NULL)"
+    if kind in ("int", "bigint"):
+        text = f"substring_index({text}, '.', 1)"
+    return f"try_cast({text} AS {kind})"

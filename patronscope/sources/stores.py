@@ -48,11 +48,9 @@ class _VersionedFolder:
         return f"{self.path}/version={version}"
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Few files for a small partition, and many tasks for a large one.
-            rows = rows.hint("rebalance", F.col(self.partition_by))
-        rows.write.parquet(self._folder(version), mode="overwrite", partitionBy=self.partition_by)
+        """Write an uncommitted version, in place of whatever a stopped attempt left there."""
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.parquet(self._folder(version), partitionBy=self.partition_by)
 
     def _commit(self, version: int) -> None:
         files.write_text(self.spark, f"{self._folder(version)}/_committed", "")

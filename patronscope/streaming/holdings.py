@@ -64,7 +64,7 @@ def stream_model_scoring(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         states = attach_features(batch.select(*ROW_KEY).distinct(), matrix)
         scored = materialize(models.apply_model(model, states).select(*ROW_KEY, "score"))
-        scores.append(salted_join({"row_no": batch, "score": scored}, ROW_KEY), batch_id)
+        scores.append(salted_join({"row_no": batch}, ROW_KEY, [scored]), batch_id)
 
     drain(arrivals, folder, write_batch)
     return scores.read()

@@ -25,7 +25,8 @@ def stream_ingest_activity(
     """
     folder = f"{output_folder(spark, output_dir)}/streams/activity"
     lines = stream_table(spark, input_dir, EXPORT_LINES, files_per_batch)
-    parsed = deliveries.parse_lines(first_arrivals(deliveries.feed_lines(lines, ACTIVITY)), ACTIVITY)
+    new_lines = first_arrivals(deliveries.feed_lines(lines, ACTIVITY))
+    parsed = deliveries.parse_lines(new_lines, ACTIVITY)
     rows = AppendTable(spark, f"{folder}/rows", deliveries.accepted(parsed).schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", deliveries.rejected(parsed).schema)
 

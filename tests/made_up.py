@@ -75,8 +75,9 @@ def one_blank_customer() -> Tables:
 
 _NOT_FINITE = [math.nan, math.inf, -math.inf, None]
 _CHANNELS = ["Others", "web", "WEB", "a.b", "x`y", "", " ", 'a,"b"', "two\nlines", "ZZZ"]
-_CHANNELS += ["café", "café", "\U0001f600", "～", "back\\slash", None]
-_SEGMENTS = ["Other", "other", "03 - Other", "02. Retail", " padded ", "long" * 80, "cr\r\nlf", None]
+_CHANNELS += ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+_CHANNELS += ["\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "back\\slash", None]
+_SEGMENTS = ["Other", "other", "03 - Other", "02. Retail", " padded ", "long" * 80, "a\r\nb", None]
 _MONTHS = [date(2018, 12, 28), JANUARY, date(2019, 2, 1), FEBRUARY, MARCH]
 _CATALOG = {3819: "debit_card", 8871: "emc_account", 5: "Fund", 6: "fund", 7: "fund", 8: 'a, "b"'}
 
@@ -109,7 +110,7 @@ def odd_tables(seed: int = 1) -> Tables:
 
     sales = [_sale(draw, customers) | {"row_no": number} for number in range(400)]
     tables[SALES] = sales + draw.sample(sales, 20) + sales[:1] * 30
-    tables[CATALOG] = [{"pk_product_id": id_, "product_desc": name} for id_, name in _CATALOG.items()]
+    tables[CATALOG] = [{"pk_product_id": i, "product_desc": name} for i, name in _CATALOG.items()]
 
     def delivered(make) -> dict:
         month = draw.choice([FEBRUARY, MARCH, date(2019, 4, 28)])
@@ -136,9 +137,10 @@ def _activity(draw: random.Random) -> dict:
 
 def _demographics(draw: random.Random) -> dict:
     salaries = [round(draw.uniform(20_000, 400_000), 3) for _ in range(8)]
+    regions = [*map(float, range(1, 56)), 2.5, *[99.0, 8.0] * 9]
     return {
         "country_id": draw.choice(["ES"] * 30 + ["es", "ES ", "FR", None]),
-        "region_code": draw.choice([*map(float, range(1, 56)), 2.5, *[99.0, 8.0] * 9, *_NOT_FINITE]),
+        "region_code": draw.choice(regions + _NOT_FINITE),
         "gender": draw.choice(["F", "M", "f", "", None]),
         "age": draw.choice([-2, 20, 20, 20, 44, 45, 45, 45, 73, 123, None]),
         "deceased": draw.choice(["N"] * 30 + ["n", "Y", None]),
@@ -153,17 +155,19 @@ def _holdings(draw: random.Random) -> dict:
 
 def _sale(draw: random.Random, customers: Sequence[int]) -> dict:
     margins = [round(draw.uniform(-50, 900), 2) for _ in range(12)]
+    months = [1, 2, 3, 5, 6, 7, 8, 10, 12]
     return {
         "pk_sale": draw.randrange(500),
         "cid": draw.choice([draw.choice(customers), draw.choice(customers), POOLED_ACCOUNT, 404]),
-        "month_sale": date(2018, draw.choice([1, 2, 3, 5, 6, 7, 8, 10, 12]), draw.choice([1, 1, 28])),
+        "month_sale": date(2018, draw.choice(months), draw.choice([1, 1, 28])),
         "product_id": draw.choice([*_CATALOG, 1364, 9999]),
         "net_margin": draw.choice(margins + [0.0, 2.5] + _NOT_FINITE),
     }
 
 
-_ODD_FIELDS = ["", "NA", '"NaN"', "nan", " 1", "+7", "1.0", "1.00", "1e3", ".5", "5.", "1e999", "1d"]
-_ODD_FIELDS += ["2147483648", "9" * 20, "٣", "2019-02-30", "2019-2-3", "0000-01-01", "1\n"]
+_ODD_FIELDS = ["", "NA", '"NaN"', "nan", " 1", "+7", "1.0", "1.00", "1e3", ".5", "5.", "1e999"]
+_ODD_FIELDS += ["1d", "2147483648", "9" * 20, "2019-02-30", "2019-2-3", "0000-01-01"]
+_ODD_FIELDS += ["1\n", "\N{ARABIC-INDIC DIGIT THREE}"]
 _ODD_FIELDS += ['"1"', '"open', 'in"side', '"a"b', "1,5", '"a,""b"""']
 
 

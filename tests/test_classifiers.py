@@ -13,7 +13,6 @@ from patronscope.ml.classifiers import (
     RandomForest,
     TrainingSet,
     fit_classifier,
-    fit_predictor,
     load_model,
     save_model,
     score_rows,
@@ -82,9 +81,10 @@ def test_a_fit_does_not_depend_on_how_the_rows_came(planted, training):
     assert rows(first) == rows(second)
 
 
-@pytest.mark.parametrize(("kept", "score"), [("label = 1", 1.0), ("label = 0", 0.0), ("false", 0.0)])
+@pytest.mark.parametrize(("kept", "score"), [("label = 1", 1), ("label = 0", 0), ("false", 0)])
 def test_without_both_labels_the_score_is_constant(planted, kept, score, tmp_path):
-    model = fit_classifier(SMALL_BOOSTER, TrainingSet.prepare(planted.where(kept), FEATURES, ["id"]))
+    one_sided = TrainingSet.prepare(planted.where(kept), FEATURES, ["id"])
+    model = fit_classifier(SMALL_BOOSTER, one_sided)
     save_model(model, str(tmp_path / "model"))
     scored = score_rows(load_model(str(tmp_path / "model")), planted)
     assert rows(scored.select("score").distinct()) == [(score,)]
@@ -129,5 +129,5 @@ def test_search_judges_on_held_out_folds_and_refits_the_winner(planted, training
     assert stump.cv_accuracy == pytest.approx(1 - training.n_positive / 2000)
     assert deep.train_accuracy > shallow.train_accuracy > shallow.cv_accuracy > deep.cv_accuracy
 
-    refitted = to_pandas(score_rows(fit_predictor(DecisionTree(3, 1), training), training.rows).drop("features"))
+    refitted = to_pandas(score_rows(fit_classifier(DecisionTree(3, 1), training), df))
     assert result.refit_accuracy == ((refitted["score"] > 0.5) == refitted["label"]).mean()

@@ -69,10 +69,10 @@ def test_customer_table_keeps_non_buyers_but_not_those_without_holdings(spark, p
     tables = snapshots(*({"pk_cid": customer, "active_customer": 1.0} for customer in (1, 2, 3)))
     tables[HOLDINGS] = [{"pk_cid": 1}, {"pk_cid": 2}]
     tables[CATALOG] = [{"pk_product_id": 3819, "product_desc": "debit_card"}]
-    tables[SALES] = [{"net_margin": 10.0}, {"net_margin": 30.0}, {"product_id": 1, "net_margin": 5.0}]
+    tables[SALES] = [{"net_margin": 10}, {"net_margin": 30}, {"product_id": 1, "net_margin": 5}]
     customers = customer_table(inputs_of(spark, tables), profile)
     columns = ["pk_cid", "act_cust_std", "std_products_contracted", "n_product", "mean_net_margin"]
-    assert rows(customers, *columns) == [(1, deviation, -1.0, 2, 20.0), (2, deviation, -1.0, 0, 0.0)]
+    assert rows(customers, *columns) == [(1, deviation, -1, 2, 20), (2, deviation, -1, 0, 0)]
 
 
 def test_newcomers_are_judged_on_eligible_months_only(spark):

@@ -81,4 +81,5 @@ def test_a_folder_of_csv_files_becomes_an_input_folder(spark, tmp_path):
     assert rows(inputs.sales) == [(1, 2, 3, date(2019, 7, 1), 4, 5.5)]
     assert rows(inputs.catalog) == [(4, "fund")]
     assert inputs.holdings.isEmpty()
-    assert rows(spark.read.parquet(f"{output}/quarantine"), "line_text") == [("broken",), ("hello",)]
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert rows(quarantine, "line_text") == [("broken",), ("hello",)]

@@ -30,7 +30,8 @@ def test_exploration_writes_every_report_as_its_query_defines_it(spark, odd_dir,
     definitions = vars(panel_sql) | vars(sales_sql) | {"SALES_WITH_PRODUCTS": sales_sql.NAMED_SALES}
     assert len(sizes) == 17
     for name, size in sizes.items():
-        expected, output = run_sql(definitions[name.upper()], odd_dir), tmp_path / "exploration" / name
+        expected = run_sql(definitions[name.upper()], odd_dir)
+        output = tmp_path / "exploration" / name
         assert size == expected.num_rows
         if name in ("exploration_panel", "sales_with_products"):
             schema = spark.createDataFrame(expected).schema
@@ -86,7 +87,8 @@ def test_prospects_forecast_and_scoring_share_the_saved_models(spark, small_dir,
     assert prospects.num_rows > 0
 
     scores = propensity.saved_model_scoring(*folders, QUICK_TRAINING)
-    means = scores.where("label = 0").groupBy("product", "pk_cid").agg(F.avg("score").alias("propensity"))
+    not_held = scores.where("label = 0")
+    means = not_held.groupBy("product", "pk_cid").agg(F.avg("score").alias("propensity"))
     assert_same_rows(prospects, means.where("propensity > 0.8"))
     assert scores.where("predicted != int(score >= 0.5)").isEmpty()
     assert_same_rows(scores.toArrow(), propensity.scoring_job(*folders))
@@ -98,7 +100,9 @@ def test_prospects_forecast_and_scoring_share_the_saved_models(spark, small_dir,
     assert auc.where("train_auc > 0.9").count() == 3
 
 
-def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(
+    spark, small_dir, tmp_path, monkeypatch
+):
     unbroken = refresh.full_refresh_job(spark, small_dir, None, QUICK_TRAINING)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(propensity, "export_csv", Mock(side_effect=InterruptedError))
@@ -147,7 +151,9 @@ def test_a_stage_runs_again_when_inputs_or_settings_change(spark, tmp_path):
         (upserts.incremental_holding_features, []),
     ],
 )
-def test_applying_a_delivery_again_changes_no_value(spark, odd_dir, tmp_path, job, about_this_delivery):
+def test_applying_a_delivery_again_changes_no_value(
+    spark, odd_dir, tmp_path, job, about_this_delivery
+):
     first, second = (
         rows(job(spark, odd_dir, str(tmp_path)).drop(*about_this_delivery)) for _ in range(2)
     )

@@ -65,10 +65,10 @@ def test_leak_free_training_holds_out_whole_customers_and_hides_the_target(spark
 def test_families_are_compared_on_the_same_rows(spark, small_dir, tmp_path):
     families = {"tree": DecisionTree(min_leaf_rows=10), "boosted": QUICK_TRAINING.family}
     result = to_pandas(compare_models(spark, small_dir, str(tmp_path), families)).set_index("model")
-    curves = to_pandas(spark.read.parquet(f"{tmp_path}/{FAMILY_ROC_CURVES}")).sort_values("point_no")
+    curves = to_pandas(spark.read.parquet(f"{tmp_path}/{FAMILY_ROC_CURVES}"))
     assert set(result.index) == set(families) and result.eval("true_pos + false_neg").nunique() == 1
     for name, row in result.iterrows():
-        curve = curves[curves["model"] == name]
+        curve = curves[curves["model"] == name].sort_values("point_no")
         errors = row.false_pos + row.false_neg
         assert row.n_test == row.true_pos + row.true_neg + errors
         assert row.accuracy_test == round(1 - errors / row.n_test, 3)

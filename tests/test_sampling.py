@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, rows, run_sql, table, to_pandas
 
 
 def counts(df, *columns):
-    return {row[:-1] if len(columns) > 1 else row[0]: row[-1] for row in rows(df.groupBy(*columns).count())}
+    return {row[:-1]: row[-1] for row in rows(df.groupBy(*columns).count())}
 
 
 def split_sizes(n: int) -> dict[str, int]:
@@ -44,8 +44,8 @@ def test_another_seed_draws_other_rows(spark):
 def test_tables_sampled_together_keep_the_same_keys(spark):
     left = spark.range(2000).selectExpr("id AS key", "id AS row_no")
     right = spark.range(2000).selectExpr("id AS key", "9000 - id AS row_no")
-    left, right = (sampling.sample_exact(t, ["row_no"], 0.1, together=["key"]) for t in (left, right))
-    assert left.join(right, "key").count() == 200
+    samples = [sampling.sample_exact(t, ["row_no"], 0.1, together=["key"]) for t in (left, right)]
+    assert rows(samples[0], "key") == rows(samples[1], "key") and samples[0].count() == 200
 
 
 def test_copies_are_numbered_also_when_many_tasks_share_them(spark):
@@ -58,7 +58,7 @@ def test_copies_are_numbered_also_when_many_tasks_share_them(spark):
 @given(sizes=st.lists(st.integers(1, 300), min_size=1, max_size=3))
 def test_every_group_is_split_64_16_20(spark, sizes):
     df = table(spark, "g int, id int", *((g, i) for g, n in enumerate(sizes) for i in range(n)))
-    expected = {(g, name): size for g, n in enumerate(sizes) for name, size in split_sizes(n).items()}
+    expected = {(g, name): m for g, n in enumerate(sizes) for name, m in split_sizes(n).items()}
     assert counts(sampling.holdout_split(df, ["id"], ["g"]), "g", "split") == expected
 
 

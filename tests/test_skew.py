@@ -43,14 +43,14 @@ def test_salted_join_spreads_the_hot_key_of_any_table(spark):
         "c": keyed(spark, "c", 900).hint("merge"),
     }
     plain = tables["a"].join(tables["b"], "key").join(tables["c"], "key")
-    salted = salted_join(tables, ["key"], rows_per_salt=200)
+    salted = salted_join(tables, ["key"], min_hot_rows=100, fraction=0.5)
     assert_same_rows(salted, plain)
     assert largest_share(salted) < 0.2 < 0.33 < largest_share(plain)
 
 
 def test_salted_join_keeps_every_pair_of_a_key_that_is_hot_on_both_sides(spark):
     tables = {"a": keyed(spark, "a", 300, hot_key=7), "b": keyed(spark, "b", 600, hot_key=7)}
-    salted = salted_join(tables, ["key"], rows_per_salt=20)
+    salted = salted_join(tables, ["key"], min_hot_rows=10, fraction=1.0)
     assert_same_rows(salted, tables["a"].join(tables["b"], "key"))
 
 
@@ -67,9 +67,8 @@ def test_spark_splits_a_hot_key_of_the_snapshot_join(spark):
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
     df = spark.range(5000).selectExpr("int(id % 10 = 0) AS g", "hash(id) AS x", "id % 7 AS n")
     group = Window.partitionBy("g")
-    expected = df.withColumns(
-        {"n_running": F.sum("n").over(group.orderBy(F.desc("x"))), "n_total": F.sum("n").over(group)}
-    )
+    running, total = F.sum("n").over(group.orderBy(F.desc("x"))), F.sum("n").over(group)
+    expected = df.withColumns({"n_running": running, "n_total": total})
     assert_same_rows(running_totals(df, ["g"], [F.desc("x")], ["n"]), expected)
 
 

@@ -5,7 +5,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from patronscope.operators import distributions, timeseries
 from patronscope.operators.intervals import bootstrap_intervals
@@ -83,7 +82,8 @@ def test_bootstrap_of_a_group_in_many_blocks_matches_plain_resampling(spark):
     limits = np.percentile(means, [0.5, 6, 94, 99.5])
     ((_, _, _, low, high),) = rows(result)
     assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
-    assert_same_rows(bootstrap_intervals(df.repartition(3), ["g"], "x", values_per_block=100), result)
+    again = bootstrap_intervals(df.repartition(3), ["g"], "x", values_per_block=100)
+    assert_same_rows(again, result)
 
 
 def test_margin_intervals_cover_every_product_month_with_a_margin(spark, odd_dir):
@@ -106,7 +106,9 @@ def test_buyer_estimates_are_exact_for_few_buyers(spark, odd_dir):
 
 def test_buyer_estimates_are_close_for_many_and_ignore_repeats(spark):
     ledger = spark.range(200_000).selectExpr(
-        "1 AS product_id", "make_date(2019, 1 + int(id >= 100000), 1) AS month_sale", "id % 150000 AS cid"
+        "1 AS product_id",
+        "make_date(2019, 1 + int(id >= 100000), 1) AS month_sale",
+        "id % 150000 AS cid",
     )
     repeated = ledger.union(ledger.where("cid % 3 = 0")).repartition(3)
     columns = ["month_end", "buyers", "buyers_to_date"]
@@ -136,6 +138,7 @@ def test_partial_autocorrelation_solves_the_yule_walker_equations(spark, odd_dir
 
 
 def test_short_series_have_fewer_lags_and_constant_ones_none(spark):
-    series = table(spark, "g int, series array<double>", (1, [1.0, 3.0]), (2, [4.0] * 9), (3, [5.0]))
-    assert rows(timeseries.partial_autocorrelation(series, ["g"]), "g", "lag", "pacf") == [(1, 1, -0.5)]
-    assert rows(timeseries.autocorrelation(series, ["g"]).select("g", F.col("acf"))) == [(1, -0.5), (1, 1)]
+    values = [(1, [1.0, 3.0]), (2, [4.0] * 9), (3, [5.0])]
+    series = table(spark, "g int, series array<double>", *values)
+    assert rows(timeseries.autocorrelation(series, ["g"]).drop("band")) == [(1, 0, 1), (1, 1, -0.5)]
+    assert rows(timeseries.partial_autocorrelation(series, ["g"]).drop("band")) == [(1, 1, -0.5)]

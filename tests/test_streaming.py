@@ -61,7 +61,9 @@ def test_single_files_stream_in_one_batch(spark, small_dir, empty_dir, stream):
 
 
 @each_stream
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, odd_dir, tmp_path, monkeypatch, stream):
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, stream
+):
     streamed, definition = STREAMS[stream]
     landing, output = Landing(odd_dir, tmp_path / "input", streamed), str(tmp_path / "output")
     commit = stores._VersionedFolder._commit

@@ -29,8 +29,10 @@ JOBS = _by_name(
         exploration.exploration_panel,
         exploration.sales_with_products,
         segmentation.segmentation_prep_job,
+        segmentation.segmentation_prep_sampled_job,
         segmentation.segmentation_job,
         segmentation.segment_assignment_job,
+        segmentation.segment_update_job,
         propensity.propensity_prep_job,
         propensity.propensity_prep_buyers_job,
         propensity.propensity_prep_sampled_job,
@@ -40,6 +42,7 @@ JOBS = _by_name(
         propensity.scoring_job,
         propensity.compare_models,
         refresh.full_refresh_job,
+        refresh.campaign_reports_job,
         upserts.demographics_upsert,
         upserts.sales_upsert,
         upserts.holdings_month_store,

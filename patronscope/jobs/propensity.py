@@ -16,6 +16,7 @@ from patronscope.operators.evaluation import (
     classification_report,
     confusion_matrix,
     roc_curve,
+    thin_roc_curve,
 )
 from patronscope.operators.joins import union_all
 from patronscope.plans import models
@@ -43,6 +44,7 @@ MODELS = "propensity/models"
 ROLES = "propensity/row_roles"
 EVALUATION = "propensity/evaluation"
 SCORES = "propensity/scores"
+NEW_SCORES = "propensity/new_scores"
 PROSPECTS = "propensity/prospects"
 PROSPECTS_CSV = "propensity/prospects_csv"
 FORECAST_CSV = "propensity/profit_forecast_csv"
@@ -149,14 +151,15 @@ def export_prospects(prospect_list: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def score_with_saved_models(labelled: DataFrame, output_dir: str) -> DataFrame:
+def score_with_saved_models(labelled: DataFrame, output_dir: str, name: str = SCORES) -> DataFrame:
     """Load the saved models and write each labelled row's probability, raw margin and class."""
     scored = models.score_products(load_models(labelled.sparkSession, output_dir), labelled)
     scored = scored.withColumn("predicted", STANDARD_CUT.predicted())
-    return write_table(scored, f"{output_dir}/{SCORES}")
+    return write_table(scored, f"{output_dir}/{name}")
 
 
 def find_prospects(run: Run, training: Training) -> None:
+    """Score with the saved models, and write the prospect lists and the models' evaluation."""
     run.resume(train_models, training)
     scores = score_with_saved_models(_campaign_rows(run), run.output_dir)
     scored = materialize(scores.join(run.read(ROLES), ["product", *ROW_KEY]))
@@ -171,7 +174,7 @@ def find_prospects(run: Run, training: Training) -> None:
         lambda: report("auc", models.train_and_validation_auc(scored, by)),
         lambda: report("test_report", classification_report(test, by)),
         lambda: report("test_confusion", confusion_matrix(test, by)),
-        lambda: report("test_roc_curve", roc_curve(test, by)),
+        lambda: report("test_roc_curve", thin_roc_curve(roc_curve(test, by), by)),
     )
 
 
@@ -231,7 +234,7 @@ def scoring_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     encoder = FeatureEncoderModel.load(run.path(f"{LABELLED}/encoder"))
     matrix = encode(encoder, customer_table(run.inputs, PROPENSITY), ["pk_cid"])
     labelled = attach_features(product_labels(run.inputs.holdings, CAMPAIGN_PRODUCTS), matrix)
-    return score_with_saved_models(materialize(labelled), run.output_dir)
+    return score_with_saved_models(materialize(labelled), run.output_dir, NEW_SCORES)
 
 
 def compare_models(

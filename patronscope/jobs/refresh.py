@@ -1,18 +1,38 @@
-"""Segments and prospects in one run that can resume after a stop."""
+"""Segments and prospects in one run that can resume after a stop, and the reports on both."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.concurrency import run_concurrently
-from patronscope.jobs.propensity import find_prospects, prepare_labels, read_prospects
+from patronscope.concurrency import map_concurrently, run_concurrently
+from patronscope.jobs.propensity import SCORES, find_prospects, prepare_labels, read_prospects
 from patronscope.jobs.runs import Run
 from patronscope.jobs.segmentation import SEGMENTED, prepare_segmentation, segment_customers
 from patronscope.plans.models import DEFAULT_TRAINING, Training
-from patronscope.plans.prospects import with_propensities
+from patronscope.plans.prospects import profit_by_threshold, prospects_by_segment, with_propensities
+from patronscope.plans.sales import named_sales
+from patronscope.plans.segment_reports import segment_monthly_sales, segment_product_holding
 from patronscope.plans.segments import N_SEGMENTS
 from patronscope.sources.inputs import require_columns
 from patronscope.sources.outputs import write_table
 
 CUSTOMER_OUTLOOK = "customer_outlook"
+CAMPAIGN = "campaign"
+
+
+def _refresh(run: Run, training: Training) -> tuple[DataFrame, DataFrame]:
+    """Each customer's cluster and the prospect lists, from whichever stages are still to run."""
+    require_columns(run.spark, run.input_dir)
+
+    def segments() -> DataFrame:
+        run.resume(prepare_segmentation)
+        run.resume(segment_customers, N_SEGMENTS, None)
+        return run.read(SEGMENTED).select("pk_cid", "cluster")
+
+    def prospects() -> DataFrame:
+        run.resume(prepare_labels)
+        run.resume(find_prospects, training)
+        return read_prospects(run)
+
+    return tuple(run_concurrently(run.spark, segments, prospects))
 
 
 def full_refresh_job(
@@ -26,18 +46,31 @@ def full_refresh_job(
     Nothing is written if an input lacks a column. Segmentation and propensity run side by side,
     and a restart skips the stages that have finished on the same input files.
     """
-    require_columns(spark, input_dir)
     run = Run(spark, input_dir, output_dir)
+    return write_table(with_propensities(*_refresh(run, training)), run.path(CUSTOMER_OUTLOOK))
 
-    def segments() -> DataFrame:
-        run.resume(prepare_segmentation)
-        run.resume(segment_customers, N_SEGMENTS, None)
-        return run.read(SEGMENTED).select("pk_cid", "cluster")
 
-    def prospects() -> DataFrame:
-        run.resume(prepare_labels)
-        run.resume(find_prospects, training)
-        return read_prospects(run)
+def campaign_reports_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    training: Training = DEFAULT_TRAINING,
+) -> DataFrame:
+    """Write what each fitted segment buys, holds and promises, and the profit at other cuts.
+
+    It builds on the stages of ``full_refresh_job``. Returns prospects and profit per segment.
+    """
+    run = Run(spark, input_dir, output_dir)
+    (segmented, prospects), inputs = _refresh(run, training), run.inputs
+    named = named_sales(inputs.sales, inputs.catalog)
+    reports = {
+        "prospects_by_segment": prospects_by_segment(segmented, prospects, inputs.sales),
+        "profit_by_threshold": profit_by_threshold(run.read(SCORES), inputs.sales),
+        "segment_monthly_sales": segment_monthly_sales(segmented, named),
+        "segment_product_holding": segment_product_holding(segmented, inputs.holdings),
+    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name], run.path(f"{CAMPAIGN}/{name}"))
 
-    outlook = with_propensities(*run_concurrently(spark, segments, prospects))
-    return write_table(outlook, run.path(CUSTOMER_OUTLOOK))
+    return map_concurrently(spark, write, reports)[0]

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import run_concurrently
+from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.runs import Run
 from patronscope.ml.clustering import Centres, assign_clusters, cluster_means, refine_centres
 from patronscope.ml.encoding import FeatureEncoderModel, encode
 from patronscope.plans import segment_reports as reports
+from patronscope.plans import segments
 from patronscope.plans.features import SEGMENTATION, customer_table, fit_encoder
-from patronscope.plans.segments import N_SEGMENTS, clustering_space, encode_segmented, fit_segments
+from patronscope.plans.segments import N_SEGMENTS
+from patronscope.sources.inputs import Inputs
 from patronscope.sources.outputs import export_csv, write_table
 from patronscope.sources.scratch import materialize
 
@@ -24,34 +27,44 @@ SEGMENTED_CSV = "segmentation/segmented_csv"
 ASSIGNED = "segmentation/assigned"
 SUMMARY = "segmentation/summary"
 CATEGORICAL_PROFILE = "segmentation/categorical_profile"
+FEATURES = "segmentation/distinguishing_features"
 REPORT_CSV = "segmentation/report_csv"
+TRIAL = "trial"
 
 
-def prepare_segmentation(run: Run) -> None:
-    customers = write_table(customer_table(run.inputs, SEGMENTATION), run.path(CUSTOMERS))
+def _write_customers(inputs: Inputs, folder: str) -> DataFrame:
+    customers = write_table(customer_table(inputs, SEGMENTATION), f"{folder}/{CUSTOMERS}")
     encoder = fit_encoder(customers, SEGMENTATION)
     run_concurrently(
-        run.spark,
-        lambda: write_table(encode(encoder, customers, ["pk_cid"]), run.path(MATRIX)),
-        lambda: encoder.write().overwrite().save(run.path(ENCODER)),
+        customers.sparkSession,
+        lambda: write_table(encode(encoder, customers, ["pk_cid"]), f"{folder}/{MATRIX}"),
+        lambda: encoder.write().overwrite().save(f"{folder}/{ENCODER}"),
     )
+    return customers
+
+
+def prepare_segmentation(run: Run) -> None:
+    _write_customers(run.inputs, run.output_dir)
 
 
 def segment_customers(run: Run, k: int, cluster_names: Sequence[str] | None) -> None:
+    """Fit the segments on the prepared tables, and write them with all their reports."""
     if cluster_names and len(cluster_names) != k:
         raise ValueError(f"Expected {k} cluster names, got {len(cluster_names)}")
-    points = clustering_space(run.read(MATRIX))
-    centres, _ = fit_segments(points, k)
+    points = segments.clustering_space(run.read(MATRIX))
+    centres, _ = segments.fit_segments(points, k)
     clusters = assign_clusters(points, centres).select("pk_cid", "cluster")
     segmented = write_table(run.read(CUSTOMERS).join(clusters, "pk_cid"), run.path(SEGMENTED))
-    profile = reports.segment_categorical_profile
+    profile = reports.segment_categorical_profile(segmented)
+    centre_table = centres.to_table(run.spark)
     run_concurrently(
         run.spark,
         lambda: export_report(segmented, run.output_dir, k, cluster_names),
         lambda: export_segments(segmented, run.output_dir),
         lambda: write_table(reports.segment_summary(segmented), run.path(SUMMARY)),
-        lambda: write_table(profile(segmented), run.path(CATEGORICAL_PROFILE)),
-        lambda: write_table(centres.to_table(run.spark), run.path(CENTRES)),
+        lambda: write_table(profile, run.path(CATEGORICAL_PROFILE)),
+        lambda: write_table(centre_table, run.path(CENTRES)),
+        lambda: write_table(segments.distinguishing_features(centre_table, k), run.path(FEATURES)),
     )
 
 
@@ -64,6 +77,18 @@ def segmentation_prep_job(
     return run.read(CUSTOMERS)
 
 
+def segmentation_prep_sampled_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    fraction: float = SAMPLE_FRACTION,
+) -> DataFrame:
+    """As ``segmentation_prep_job``, on a sample of each input but the catalog, for trial runs."""
+    run = Run(spark, input_dir, output_dir)
+    samples = write_samples(run.inputs, run.path(f"{TRIAL}/inputs"), fraction, align_snapshots=True)
+    return _write_customers(samples, run.path(TRIAL))
+
+
 def segmentation_job(
     spark: SparkSession,
     input_dir: str,
@@ -99,7 +124,9 @@ def export_report(
     return export_csv(named, f"{output_dir}/{REPORT_CSV}").toDF(*report.columns)
 
 
-def _save_model(spark: SparkSession, encoder, centres: Centres, output_dir: str) -> None:
+def _save_model(
+    spark: SparkSession, encoder: FeatureEncoderModel, centres: Centres, output_dir: str
+) -> None:
     run_concurrently(
         spark,
         lambda: encoder.write().overwrite().save(f"{output_dir}/{ENCODER}"),
@@ -112,7 +139,7 @@ def refine_segments(segmented: DataFrame, output_dir: str) -> DataFrame:
 
     Returns each customer's ``start_cluster`` and final ``cluster``.
     """
-    encoder, points = encode_segmented(materialize(segmented))
+    encoder, points = segments.encode_segmented(materialize(segmented))
     points = materialize(points.withColumnRenamed("cluster", "start_cluster"))
     centres = refine_centres(points, cluster_means(points, "start_cluster"))
     _save_model(segmented.sparkSession, encoder, centres, output_dir)
@@ -134,12 +161,21 @@ def segment_assignment_job(spark: SparkSession, input_dir: str, output_dir: str)
     return write_table(assigned, run.path(ASSIGNED))
 
 
+def segment_update_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Move the segments saved in ``output_dir`` to fit newer inputs, keeping their numbers."""
+    run = Run(spark, input_dir, output_dir)
+    customers = materialize(customer_table(run.inputs, SEGMENTATION))
+    start = assign_to_saved_segments(customers, run.output_dir).select("pk_cid", "cluster")
+    refined = refine_segments(customers.join(start, "pk_cid"), run.output_dir)
+    return write_table(refined, run.path(ASSIGNED))
+
+
 def place_newcomers(segmented: DataFrame, newcomers: DataFrame, output_dir: str) -> DataFrame:
     """Save the encoder and centres of the established customers, and assign the others by them.
 
     ``newcomers`` lists the ``pk_cid`` to assign; the cluster they have in ``segmented`` is ignored.
     """
     customers = materialize(segmented)
-    encoder, points = encode_segmented(customers.join(newcomers, "pk_cid", "left_anti"))
+    encoder, points = segments.encode_segmented(customers.join(newcomers, "pk_cid", "left_anti"))
     _save_model(segmented.sparkSession, encoder, cluster_means(points), output_dir)
     return assign_to_saved_segments(customers.join(newcomers, "pk_cid", "left_semi"), output_dir)

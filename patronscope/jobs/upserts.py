@@ -1,10 +1,12 @@
 """Merging a month's delivery, with its corrections of earlier months, into stored tables.
 
-Each job creates its store below ``stores/`` from the input table on the first run, and then
-applies the delivery found in the input folder. Applying a delivery again changes no value, and a
-run that stops midway leaves the earlier version readable.
+On its first run a job creates its store below ``stores/`` from the input table; later runs need
+only the delivery. Applying a delivery again changes no value, and a run that stops midway leaves
+the earlier version readable.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,36 +15,40 @@ from patronscope.functions.products import holding_count
 from patronscope.jobs.runs import Run
 from patronscope.operators.ordering import latest_per_key
 from patronscope.operators.profiling import nulls_for_non_finite
-from patronscope.plans.holdings import features_from_totals, holding_totals, merge_totals
+from patronscope.plans.holdings import TOTALS, features_from_totals, holding_totals, merge_totals
 from patronscope.sources import deliveries
 from patronscope.sources.deliveries import LINE_KEY
 from patronscope.sources.outputs import write_table
 from patronscope.sources.schemas import DEMOGRAPHICS, HOLDINGS, SALES, SNAPSHOT_KEY, Table
-from patronscope.sources.stores import MonthlyTable, SnapshotTable
+from patronscope.sources.stores import VersionedTable
 
 
-def _delivered(run: Run, table: Table) -> DataFrame:
-    """The good lines of the table's feed. The others are written to its quarantine."""
-    parsed = deliveries.parse_feed(deliveries.read_delivery(run.spark, run.input_dir), table)
-    write_table(deliveries.rejected(parsed), run.path(f"stores/{table.name}_quarantine"))
-    return deliveries.accepted(parsed)
+def _take_delivery(
+    run: Run, table: Table, store: VersionedTable, first_version: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The good lines of the table's feed; the others are quarantined beside the store.
 
+    Meanwhile a store that doesn't exist yet is filled with ``first_version`` of the input table.
+    """
 
-def _open_store(
-    run: Run, table: Table, history: DataFrame, month: str
-) -> tuple[MonthlyTable, DataFrame]:
-    """The table's store, filled with ``history`` if it is new, and the delivered lines."""
-    store = MonthlyTable(run.spark, run.path(f"stores/{table.name}"), history.schema, month)
-    _, delivered = run_concurrently(
-        run.spark, lambda: store.load_if_new(history), lambda: _delivered(run, table)
-    )
-    return store, delivered
+    def create_store() -> None:
+        if not store.exists():
+            store.replace(first_version(run.inputs.load(table)))
+
+    def parse() -> DataFrame:
+        parsed = deliveries.parse_feed(deliveries.read_delivery(run.spark, run.input_dir), table)
+        write_table(deliveries.rejected(parsed), f"{store.path}_quarantine")
+        return deliveries.accepted(parsed)
+
+    return run_concurrently(run.spark, parse, create_store)[0]
 
 
 def _upsert(run: Run, table: Table, key: list[str], month: str) -> DataFrame:
     """Keep one current row per key. Returns them with ``outcome`` and the ``previous`` row."""
-    history = nulls_for_non_finite(latest_per_key(run.inputs.load(table), key, ["row_no"]))
-    store, delivered = _open_store(run, table, history, month)
+    store = VersionedTable(run.spark, run.path(f"stores/{table.name}"), month)
+    delivered = _take_delivery(
+        run, table, store, lambda rows: nulls_for_non_finite(latest_per_key(rows, key, ["row_no"]))
+    )
     winners = latest_per_key(delivered.drop("row_no"), key, LINE_KEY)
     replaced = store.replace_keys(winners, key).select(*key, F.struct("*").alias("previous"))
 
@@ -73,7 +79,8 @@ def holdings_month_store(
     A key may have many rows, as a pooled account does. Other months' files are not touched.
     """
     run, month = Run(spark, input_dir, output_dir), "pk_partition"
-    store, delivered = _open_store(run, HOLDINGS, run.inputs.holdings, month)
+    store = VersionedTable(spark, run.path(f"stores/{HOLDINGS.name}"), month)
+    delivered = _take_delivery(run, HOLDINGS, store, lambda rows: rows)
     removed = store.replace_keys(delivered.drop(*LINE_KEY), SNAPSHOT_KEY)
     return (
         store.read()
@@ -95,22 +102,20 @@ def incremental_holding_features(
     """Add the delivery's new months to the stored holding features without reading the history.
 
     The store keeps the sums behind the features and the last month they cover. Delivered rows up
-    to that month are left out, so a month is never counted twice.
+    to that month are left out, so a month is never counted twice. ``n_new_rows`` is about the last
+    delivery that brought a new month.
     """
-    run = Run(spark, input_dir, output_dir)
-    history = holding_totals(run.inputs.holdings).withColumn("n_new_rows", F.lit(0).cast("bigint"))
+    run, no_rows = Run(spark, input_dir, output_dir), F.lit(0).cast("bigint")
+    store = VersionedTable(spark, run.path("stores/holding_features"))
 
-    def with_features(totals: DataFrame) -> DataFrame:
-        return features_from_totals(totals, keep=history.columns[1:])
-
-    store = SnapshotTable(spark, run.path("stores/holding_features"), with_features(history).schema)
-    _, delivered = run_concurrently(
-        spark, lambda: store.load_if_new(with_features(history)), lambda: _delivered(run, HOLDINGS)
-    )
+    def of_history(rows: DataFrame) -> DataFrame:
+        return features_from_totals(holding_totals(rows), TOTALS).withColumn("n_new_rows", no_rows)
 
-    saved = store.read().select(*history.columns)
+    delivered = _take_delivery(run, HOLDINGS, store, of_history)
+    saved = store.read().select("pk_cid", *TOTALS)
     (covered,) = saved.agg(F.max("last_month")).first()
     new_rows = delivered.where(F.col("pk_partition") > covered) if covered else delivered
     if not new_rows.isEmpty():
-        store.replace(with_features(merge_totals(saved, holding_totals(new_rows))))
-    return features_from_totals(store.read(), keep=["n_rows", "n_new_rows"])
+        merged = merge_totals(saved, holding_totals(new_rows))
+        store.replace(features_from_totals(merged, [*TOTALS, "n_new_rows"]))
+    return features_from_totals(store.read(), ["n_rows", "n_new_rows"])

@@ -16,9 +16,11 @@ from patronscope.sources.schemas import PRODUCT_FLAGS
 # Stands for the deviation of a customer who has a single row.
 UNDEFINED_DEVIATION = -1.0
 
+TOTALS = ["n_rows", "products", "squares", "most", "fewest", "last_month"]
+
 
 def holding_totals(holdings: DataFrame) -> DataFrame:
-    """Per customer, sums over their rows' product counts that ``merge_totals`` can add up."""
+    """Per customer, the ``TOTALS`` of their rows' product counts, which can be merged."""
     count = F.col("count")
     return (
         holdings.withColumn("count", holding_count())
@@ -49,6 +51,7 @@ def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The holding features, followed by the ``keep`` columns of the totals."""
     deviation = deviation_from_sums(F.col("n_rows"), F.col("products"), F.col("squares"))
     return totals.select(
         "pk_cid",

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronscope.ml.encoding import feature_columns
 from patronscope.operators.profiling import share_within
 from patronscope.operators.sampling import holdout_split, undersample
 from patronscope.plans.features import PROPENSITY, customers_with_snapshots, feature_matrix
@@ -33,9 +34,7 @@ def label_keys(inputs: Inputs, products: Sequence[str]) -> DataFrame:
 
 def attach_features(labels: DataFrame, matrix: DataFrame) -> DataFrame:
     """The labelled rows of the customers in ``matrix``, with their features."""
-    return labels.join(matrix.withColumnRenamed("pk_cid", "_cid"), F.expr("pk_cid = _cid")).drop(
-        "_cid"
-    )
+    return labels.join(matrix, "pk_cid").select(*labels.columns, *feature_columns(matrix))
 
 
 def labelled_rows(inputs: Inputs, products: Sequence[str]) -> DataFrame:

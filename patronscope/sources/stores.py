@@ -1,9 +1,4 @@
-"""Parquet tables that change over time and stay readable when a write stops midway.
-
-Every change goes to a new folder ``version=N``, which counts only once its ``_committed`` marker
-exists. Committed files are never changed or removed, so a reader always sees a whole version.
-A table must have one writer at a time.
-"""
+"""Parquet tables that change over time and stay readable when a write stops midway."""
 
 import json
 from collections.abc import Sequence
@@ -11,156 +6,123 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from patronscope.operators.ordering import latest_per_key
 from patronscope.sources import files
 from patronscope.sources.scratch import materialize
-from patronscope.sources.small import collect_at_most, literal_table
+from patronscope.sources.small import collect_at_most
 
-MAX_PARTITIONS = 100_000
+MAX_MONTHS = 100_000
 
 
 def months_of(rows: DataFrame, month: str) -> list[date]:
-    """The partitions that the rows fall into."""
+    """The month folders that the rows fall into."""
     distinct = rows.select(month).distinct()
-    return [row[0] for row in collect_at_most(distinct, MAX_PARTITIONS, f"values of {month}")]
-
-
-class _VersionedFolder:
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
-    ):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
-
-    def versions(self) -> list[int]:
-        """The committed versions, ascending."""
-        markers = files.glob(self.spark, f"{self._folder('*')}/_committed")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-
-    def has_version(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(version)}/_committed")
+    return [row[0] for row in collect_at_most(distinct, MAX_MONTHS, f"values of {month}")]
 
-    def _next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
 
-    def _folder(self, version: int | str) -> str:
-        return f"{self.path}/version={version}"
+class VersionedTable:
+    """A folder in which each change is written to a new subfolder ``version=N``.
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        """Write an uncommitted version, in place of whatever a stopped attempt left there."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.parquet(self._folder(version), partitionBy=self.partition_by)
-
-    def _commit(self, version: int) -> None:
-        files.write_text(self.spark, f"{self._folder(version)}/_committed", "")
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema.toNullable(), StructField("version", LongType())])
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+    A version lists the folders that make up the table, its own and earlier ones, and counts only
+    once its ``_committed`` marker exists. Committed files are never changed or removed, so a reader
+    always sees a whole version. There must be one writer at a time. With ``month``, the name of a
+    date column, each of its values gets a folder of its own.
 
-
-class AppendTable(_VersionedFolder):
-    """A stream's sink: each micro-batch adds its rows under its batch id, exactly once."""
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        if not self.has_version(version):
-            self._write(rows, version)
-            self._commit(version)
-
-    def history(self) -> DataFrame:
-        """All rows, with the ``version`` that added them."""
-        return self._read([self._folder(version) for version in self.versions()])
-
-    def read(self) -> DataFrame:
-        return self.history().drop("version")
-
-
-class UpsertTable:
-    """A stream's sink with one row per key.
-
-    A micro-batch writes only the rows it changed, and reading takes each key's newest. A batch's
-    keys are scattered all over the table, so merging on write would rewrite all of it each time.
+    Streams pass their batch id as ``version``; a batch that comes again is then written once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self.changes, self.key = AppendTable(spark, path, schema), key
+    def __init__(self, spark: SparkSession, path: str, month: str | None = None):
+        self.spark, self.path, self.month = spark, path, month
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        self.changes.append(rows, version)
+    def exists(self) -> bool:
+        return self._last_version() >= 0
 
     def read(self) -> DataFrame:
-        return latest_per_key(self.changes.history(), self.key, ["version"])
-
+        """The current rows."""
+        manifest = self._manifest()
+        if manifest["key"]:
+            return latest_per_key(self._read(manifest), manifest["key"], ["version"])
+        return self._read(manifest).drop("version")
 
-class SnapshotTable(_VersionedFolder):
-    """A table that each change replaces as a whole."""
-
-    def load_if_new(self, rows: DataFrame) -> None:
-        """Store ``rows`` unless the table already exists."""
-        if not self.versions():
-            self.replace(rows)
+    def read_with_versions(self) -> DataFrame:
+        """All rows of the listed folders, with the ``version`` that wrote them."""
+        return self._read(self._manifest())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit ``rows`` as the next version, or as the given later one."""
-        version = self._next_version() if version is None else version
-        self._write(rows, version)
-        self._commit(version)
-
-    def read(self) -> DataFrame:
-        return self._read([self._folder(last) for last in self.versions()[-1:]]).drop("version")
-
+        self._write(rows, [], version)
 
-class MonthlyTable(_VersionedFolder):
-    """A table with one folder per value of a date column; a change rewrites only its own months.
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        self._write(rows, self._folders(), version)
 
-    Each version lists, in ``_months.json``, the version that holds every month's current rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, month: str):
-        super().__init__(spark, path, schema, partition_by=month)
-
-    def read(self) -> DataFrame:
-        folders = [
-            f"{self._folder(version)}/{self.partition_by}={month}"
-            for month, version in self._current_months().items()
-        ]
-        return self._read(folders).drop("version")
+    def upsert(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
+        """Make ``rows`` the current ones of their keys, by having readers take each key's newest.
 
-    def load_if_new(self, rows: DataFrame) -> None:
-        """Store ``rows`` unless the table already exists."""
-        if not self.versions():
-            self._replace_months(rows, [])
+        For keys that are scattered all over the table, where a merge would rewrite all of it.
+        """
+        self._write(rows, self._folders(), version, key)
 
     def replace_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace all stored rows that share a key with ``rows`` by ``rows``; return the former."""
+        """Put ``rows`` in place of all stored rows with their keys, and return the latter.
+
+        Only the months that lose or gain a row are written again.
+        """
         keys, stored = materialize(rows.select(*key).distinct()), self.read()
         replaced = stored.join(keys, list(key), "left_semi")
-        touched = rows.select(self.partition_by)
-        if self.partition_by not in key:
-            # The key may move, so its old month changes too.
-            touched = touched.union(replaced.select(self.partition_by))
-        months = months_of(touched, self.partition_by)
-        in_months = F.col(self.partition_by).isin(months)
+        touched = rows.select(self.month)
+        if self.month not in key:
+            touched = touched.union(replaced.select(self.month))
+        months = months_of(touched, self.month)
+        in_months = F.col(self.month).isin(months)
         if months:
-            kept = stored.where(in_months).join(keys, list(key), "left_anti")
-            self._replace_months(kept.unionByName(rows), [str(month) for month in months])
+            others = stored.where(in_months).join(keys, list(key), "left_anti")
+            rewritten = tuple(f"/{self.month}={month}" for month in months)
+            untouched = [folder for folder in self._folders() if not folder.endswith(rewritten)]
+            self._write(others.unionByName(rows).select(*stored.columns), untouched)
         return replaced.where(in_months)
 
-    def _current_months(self) -> dict[str, int]:
-        versions = self.versions()
-        if not versions:
-            return {}
-        return json.loads(files.read_text(self.spark, f"{self._folder(versions[-1])}/_months.json"))
-
-    def _replace_months(self, rows: DataFrame, replaced: Sequence[str]) -> None:
-        months = {m: version for m, version in self._current_months().items() if m not in replaced}
-        version = self._next_version()
-        self._write(rows, version)
-        for folder in files.glob(self.spark, f"{self._folder(version)}/{self.partition_by}=*"):
-            months[folder.rpartition("=")[2]] = version
-        files.write_text(self.spark, f"{self._folder(version)}/_months.json", json.dumps(months))
+    def _last_version(self) -> int:
+        markers = files.glob(self.spark, f"{self.path}/version=*/_committed")
+        return max((int(marker.split("/")[-2].split("=")[1]) for marker in markers), default=-1)
+
+    def _manifest(self) -> dict:
+        version = self._last_version()
+        text = files.read_text(self.spark, f"{self.path}/version={version}/_table.json")
+        if text is None:
+            raise FileNotFoundError(f"No version of {self.path} has been committed")
+        return json.loads(text)
+
+    def _folders(self) -> list[str]:
+        return self._manifest()["folders"] if self.exists() else []
+
+    def _read(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add("version", LongType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: Sequence[str],
+        version: int | None = None,
+        key: Sequence[str] = (),
+    ) -> None:
+        last = self._last_version()
+        version = last + 1 if version is None else version
+        if version <= last:
+            return
+        own = f"version={version}"
+        # A stopped attempt may have left files here, but no marker.
+        rows.write.parquet(f"{self.path}/{own}", mode="overwrite", partitionBy=self.month)
+        written = [own]
+        if self.month:
+            found = files.glob(self.spark, f"{self.path}/{own}/{self.month}=*")
+            written = [f"{own}/{folder.rpartition('/')[2]}" for folder in found]
+        manifest = {"schema": rows.schema.jsonValue(), "folders": [*kept, *written], "key": key}
+        files.write_text(self.spark, f"{self.path}/{own}/_table.json", json.dumps(manifest))
         self._commit(version)
+
+    def _commit(self, version: int) -> None:
+        files.write_text(self.spark, f"{self.path}/version={version}/_committed", "")

@@ -1,6 +1,7 @@
 """The holdings feed as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronscope.functions.products import held, holding_count
 from patronscope.ml.classifiers import load_model, save_model
@@ -15,8 +16,8 @@ from patronscope.sources.inputs import Inputs, read_inputs, stream_table
 from patronscope.sources.outputs import write_table
 from patronscope.sources.schemas import HOLDINGS, SNAPSHOT_KEY
 from patronscope.sources.scratch import materialize, output_folder
-from patronscope.sources.stores import AppendTable
-from patronscope.streaming.running import drain, first_arrivals
+from patronscope.sources.stores import VersionedTable
+from patronscope.streaming.running import drain, first_arrivals, rows_so_far
 
 
 def stream_holding_states(
@@ -29,9 +30,9 @@ def stream_holding_states(
     folder = f"{output_folder(spark, output_dir)}/streams/holding_states"
     holdings = stream_table(spark, input_dir, HOLDINGS, files_per_batch)
     states = unpack_states(first_arrivals(packed_states(holdings)))
-    table = AppendTable(spark, f"{folder}/states", states.schema)
+    table = VersionedTable(spark, f"{folder}/states")
     drain(states, folder, table.append)
-    return table.read()
+    return rows_so_far(table, states)
 
 
 def stream_model_scoring(
@@ -59,15 +60,16 @@ def stream_model_scoring(
         holding_count().alias("products_holding_sum"),
         held(product).alias("label"),
     )
-    scores = AppendTable(spark, f"{folder}/scores", arrivals.selectExpr("*", "0D AS score").schema)
+    scores = VersionedTable(spark, f"{folder}/scores")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         states = attach_features(batch.select(*ROW_KEY).distinct(), matrix)
         scored = materialize(models.apply_model(model, states).select(*ROW_KEY, "score"))
-        scores.append(salted_join({"row_no": batch}, ROW_KEY, [scored]), batch_id)
+        rows = salted_join({"row_no": batch}, ROW_KEY, [scored])
+        scores.append(rows.select(*batch.columns, "score"), batch_id)
 
     drain(arrivals, folder, write_batch)
-    return scores.read()
+    return rows_so_far(scores, arrivals.withColumn("score", F.lit(0.0)))
 
 
 def _save_model_and_features(inputs: Inputs, folder: str, product: str, training: Training) -> None:

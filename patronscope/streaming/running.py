@@ -7,6 +7,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronscope.sources.small import literal_table
+from patronscope.sources.stores import VersionedTable
+
 # State never expires, so it belongs on disk and not in the executors' memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +58,11 @@ def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
+def rows_so_far(table: VersionedTable, like: DataFrame) -> DataFrame:
+    """The table's rows; before its first batch there are none, with the columns of ``like``."""
+    return table.read() if table.exists() else literal_table(table.spark, [], like.schema)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 

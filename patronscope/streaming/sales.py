@@ -8,8 +8,8 @@ from patronscope.plans.sales import features_from_totals, month_totals, named_sa
 from patronscope.sources.inputs import read_table, stream_table
 from patronscope.sources.schemas import CATALOG, SALES
 from patronscope.sources.scratch import output_folder
-from patronscope.sources.stores import SnapshotTable, UpsertTable
-from patronscope.streaming.running import drain, first_arrivals
+from patronscope.sources.stores import VersionedTable
+from patronscope.streaming.running import drain, first_arrivals, rows_so_far
 
 
 def stream_monthly_sales(
@@ -22,24 +22,22 @@ def stream_monthly_sales(
     folder = f"{output_folder(spark, output_dir)}/streams/monthly_sales"
     sales = first_arrivals(stream_table(spark, input_dir, SALES, files_per_batch))
     named = named_sales(sales, read_table(spark, input_dir, CATALOG))
-    totals = SnapshotTable(spark, f"{folder}/totals", month_totals(named, "product_desc").schema)
+    totals = VersionedTable(spark, f"{folder}/totals")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if totals.has_version(batch_id):
-            return
-        totals.replace(
-            month_totals(batch, "product_desc")
-            .unionByName(totals.read())
+        added = month_totals(batch, "product_desc")
+        updated = (
+            added.unionByName(rows_so_far(totals, added))
             .groupBy("month_end", "product_desc")
             .agg(
                 F.sum("t_month_sales").alias("t_month_sales"),
                 stable_sum("t_month_netmargin").alias("t_month_netmargin"),
-            ),
-            batch_id,
+            )
         )
+        totals.replace(updated, batch_id)
 
     drain(named, folder, write_batch)
-    return totals.read()
+    return rows_so_far(totals, month_totals(named, "product_desc"))
 
 
 def stream_sales_features(
@@ -59,6 +57,6 @@ def stream_sales_features(
         .groupBy("cid")
         .agg(*sales_totals(), F.mode("product_id", deterministic=True).alias("product_moda"))
     )
-    table = UpsertTable(spark, f"{folder}/features", features.schema, ["pk_cid"])
-    drain(features, folder, table.upsert)
-    return table.read()
+    table = VersionedTable(spark, f"{folder}/features")
+    drain(features, folder, lambda changed, batch_id: table.upsert(changed, ["pk_cid"], batch_id))
+    return rows_so_far(table, features)

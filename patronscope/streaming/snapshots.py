@@ -9,8 +9,8 @@ from patronscope.sources import deliveries
 from patronscope.sources.inputs import stream_table
 from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, EXPORT_LINES
 from patronscope.sources.scratch import output_folder
-from patronscope.sources.stores import AppendTable, months_of
-from patronscope.streaming.running import drain, first_arrivals
+from patronscope.sources.stores import VersionedTable, months_of
+from patronscope.streaming.running import drain, first_arrivals, rows_so_far
 
 
 def stream_ingest_activity(
@@ -27,15 +27,15 @@ def stream_ingest_activity(
     lines = stream_table(spark, input_dir, EXPORT_LINES, files_per_batch)
     new_lines = first_arrivals(deliveries.feed_lines(lines, ACTIVITY))
     parsed = deliveries.parse_lines(new_lines, ACTIVITY)
-    rows = AppendTable(spark, f"{folder}/rows", deliveries.accepted(parsed).schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantine", deliveries.rejected(parsed).schema)
+    rows = VersionedTable(spark, f"{folder}/rows")
+    quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows.append(deliveries.accepted(batch), batch_id)
         quarantine.append(deliveries.rejected(batch), batch_id)
 
     drain(parsed, folder, write_batch)
-    return rows.read()
+    return rows_so_far(rows, deliveries.accepted(parsed))
 
 
 def stream_snapshot_join(
@@ -57,23 +57,25 @@ def stream_snapshot_join(
         demographics.where(is_eligible()).withColumn("is_activity", F.lit(False)),
         allowMissingColumns=True,
     )
-    seen_activity = AppendTable(spark, f"{folder}/activity", activity.schema, month)
-    seen_demographics = AppendTable(spark, f"{folder}/demographics", demographics.schema, month)
-    pairs = AppendTable(spark, f"{folder}/pairs", pair_snapshots(activity, demographics).schema)
+    seen_activity = VersionedTable(spark, f"{folder}/activity", month)
+    seen_demographics = VersionedTable(spark, f"{folder}/demographics", month)
+    pairs = VersionedTable(spark, f"{folder}/pairs")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new_activity = batch.where("is_activity").select(*activity.columns)
+        new_demographics = batch.where("NOT is_activity").select(*demographics.columns)
         months, *_ = run_concurrently(
             spark,
             lambda: months_of(batch, month),
-            lambda: seen_activity.append(batch.where("is_activity"), batch_id),
-            lambda: seen_demographics.append(batch.where("NOT is_activity"), batch_id),
+            lambda: seen_activity.append(new_activity, batch_id),
+            lambda: seen_demographics.append(new_demographics, batch_id),
         )
-        left = seen_activity.history().where(F.col(month).isin(months))
-        right = seen_demographics.history().where(F.col(month).isin(months))
+        left = seen_activity.read_with_versions().where(F.col(month).isin(months))
+        right = seen_demographics.read_with_versions().where(F.col(month).isin(months))
         new = F.col("version") == batch_id
         with_new_activity = pair_snapshots(left.where(new), right)
         with_new_demographics = pair_snapshots(left.where(~new), right.where(new))
         pairs.append(with_new_activity.unionByName(with_new_demographics), batch_id)
 
     drain(arrivals, folder, write_batch)
-    return pairs.read()
+    return rows_so_far(pairs, pair_snapshots(activity, demographics))

@@ -63,7 +63,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 
 def test_a_folder_of_csv_files_becomes_an_input_folder(spark, tmp_path):
-    source, output = tmp_path / "csv", str(tmp_path / "tables")
+    source, output = tmp_path / "csv", str(tmp_path / "output")
     source.mkdir()
     (source / "sales.csv").write_bytes(b"header\r\n1,2,3,2019-07-01,4,5.5\r\n\r\nbroken\r\n")
     (source / "product_catalog_1.csv.gz").write_bytes(gzip.compress(b"header\n0,4,fund\n"))
@@ -77,7 +77,7 @@ def test_a_folder_of_csv_files_becomes_an_input_folder(spark, tmp_path):
         ("sales.csv", 2, "product_sales", "ok"),
         ("sales.csv", 4, "product_sales", "bad_shape"),
     ]
-    inputs = read_inputs(spark, output)
+    inputs = read_inputs(spark, f"{output}/tables")
     assert rows(inputs.sales) == [(1, 2, 3, date(2019, 7, 1), 4, 5.5)]
     assert rows(inputs.catalog) == [(4, "fund")]
     assert inputs.holdings.isEmpty()

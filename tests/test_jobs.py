@@ -14,7 +14,7 @@ from patronscope.jobs.runs import Run
 from patronscope.queries import customers_sql, labels_sql, panel_sql, sales_sql
 from patronscope.sources.inputs import read_table
 from patronscope.sources.outputs import read_csv_export
-from patronscope.sources.schemas import CATALOG
+from patronscope.sources.schemas import CATALOG, HOLDINGS
 from tests import made_up
 from tests.kmeans_by_hand import best_sse, segmentation_points, squared_distances
 from tests.support import QUICK_TRAINING, assert_same_rows, rows, run_sql, to_pandas
@@ -50,11 +50,13 @@ def test_samples_are_a_tenth_of_each_table_copies_included(spark, odd_dir, tmp_p
     assert_same_rows(ingest.sample_tables(spark, odd_dir), listing)
 
 
-def test_the_sampled_preparation_is_the_full_one_on_its_samples(spark, small_dir, tmp_path):
+def test_a_sampled_preparation_is_the_full_one_on_its_samples(spark, small_dir, tmp_path):
     labelled = propensity.propensity_prep_sampled_job(spark, small_dir, str(tmp_path))
+    customers = segmentation.segmentation_prep_sampled_job(spark, small_dir, str(tmp_path))
     samples = tmp_path / propensity.LABELLED_SAMPLE / "inputs"
     read_table(spark, small_dir, CATALOG).write.parquet(f"{samples}/product_catalog.parquet")
     assert_same_rows(labelled, run_sql(labels_sql.LABELLED_ROWS, str(samples)))
+    assert_same_rows(customers, run_sql(customers_sql.SEGMENTATION_FEATURES, str(samples)))
     sampled, whole = (run_sql(customers_sql.SNAPSHOT_PAIRS, f) for f in (str(samples), small_dir))
     assert sampled.num_rows > 0.07 * whole.num_rows
     assert not (tmp_path / propensity.LABELLED).exists()
@@ -76,8 +78,9 @@ def test_segmentation_reads_the_prepared_tables_and_finds_good_clusters(spark, o
 
     summary = spark.read.parquet(f"{tmp_path}/{segmentation.SUMMARY}")
     assert rows(summary, "cluster", "n_customers") == list(enumerate(sizes))
-    assigned = segmentation.segment_assignment_job(spark, odd_dir, str(tmp_path))
-    assert rows(assigned, "pk_cid", "cluster") == rows(result, "pk_cid", "cluster")
+    for job in (segmentation.segment_assignment_job, segmentation.segment_update_job):
+        unchanged = job(spark, odd_dir, str(tmp_path))
+        assert rows(unchanged, "pk_cid", "cluster") == rows(result, "pk_cid", "cluster")
 
 
 def test_prospects_forecast_and_scoring_share_the_saved_models(spark, small_dir, tmp_path):
@@ -115,6 +118,11 @@ def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(
     assert finished < data_files(tmp_path)
     assert half_written and half_written.isdisjoint(data_files(tmp_path))
 
+    campaign = refresh.campaign_reports_job(spark, small_dir, str(tmp_path), QUICK_TRAINING)
+    expected = resumed.groupBy("cluster").agg(F.count("*"), F.count("debit_card_propensity"))
+    debit_card = campaign.where("product = 'debit_card'")
+    assert rows(debit_card, "cluster", "n_customers", "n_prospects") == rows(expected)
+
 
 def test_a_refresh_of_empty_inputs_is_empty(spark, empty_dir):
     assert refresh.full_refresh_job(spark, empty_dir).isEmpty()
@@ -160,6 +168,16 @@ def test_applying_a_delivery_again_changes_no_value(
     assert first == second
 
 
+def test_a_later_delivery_needs_the_store_but_not_the_history(spark, tmp_path):
+    inputs = made_up.write_tables(tmp_path / "first", {HOLDINGS: [{"loans": 1}]})
+    upserts.incremental_holding_features(spark, inputs, str(tmp_path))
+    (tmp_path / "second").mkdir()
+    flags = ",".join(["1"] * 3 + ["0"] * 12)
+    (tmp_path / "second/customer_products.csv").write_text(f"header\n0,1,2019-02-28,{flags}\n")
+    features = upserts.incremental_holding_features(spark, str(tmp_path / "second"), str(tmp_path))
+    assert rows(features) == [(1, 2.0, 2**0.5, 3, 1, 2, 1)]
+
+
 def test_the_command_line_runs_queries_and_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["monthly_sales", small_dir, str(tmp_path), "--csv", "--show", "2"])
     assert "t_month_netmargin" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from patronscope.concurrency import map_concurrently
 from patronscope.sources import files, scratch
 from patronscope.sources.outputs import export_csv
 from patronscope.sources.small import collect_at_most
-from patronscope.sources.stores import AppendTable, MonthlyTable, UpsertTable
+from patronscope.sources.stores import VersionedTable
 from tests.made_up import FEBRUARY, JANUARY, MARCH
 from tests.support import rows, table
 
@@ -63,8 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.fixture
 def ledger(spark, tmp_path):
     history = table(spark, LEDGER, (1, JANUARY, 10), (2, FEBRUARY, 20), (3, FEBRUARY, 30))
-    store = MonthlyTable(spark, str(tmp_path / "ledger"), history.schema, "month")
-    store.load_if_new(history)
+    store = VersionedTable(spark, str(tmp_path / "ledger"), "month")
+    store.replace(history)
     return store
 
 
@@ -89,11 +89,10 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, ledger, mon
 
 def test_a_batch_that_comes_again_is_written_once(spark, tmp_path):
     first, second = (table(spark, LEDGER, (1, JANUARY, amount)) for amount in (10, 11))
-    log = AppendTable(spark, str(tmp_path / "log"), first.schema)
-    current = UpsertTable(spark, str(tmp_path / "current"), first.schema, ["id"])
-    assert log.read().isEmpty() and current.read().isEmpty()
+    log, current = (VersionedTable(spark, str(tmp_path / name)) for name in ("log", "current"))
+    assert not log.exists()
     for batch, batch_id in [(first, 0), (second, 1), (second, 1)]:
         log.append(batch, batch_id)
-        current.upsert(batch, batch_id)
+        current.upsert(batch, ["id"], batch_id)
     assert rows(log.read(), "amount") == [(10,), (11,)]
     assert rows(current.read()) == [(1, JANUARY, 11)]

@@ -11,7 +11,6 @@ from patronscope.jobs.ingest_sql import LINE_VERDICTS
 from patronscope.plans.labels import ROW_KEY
 from patronscope.queries import customers_sql
 from patronscope.queries.models import boosted_tree_scores
-from patronscope.sources import stores
 from patronscope.sources.schemas import (
     ACTIVITY,
     DEMOGRAPHICS,
@@ -20,6 +19,7 @@ from patronscope.sources.schemas import (
     INPUT_TABLES,
     SALES,
 )
+from patronscope.sources.stores import VersionedTable
 from patronscope.streaming import final_tables_sql, holdings, sales, snapshots
 from tests.support import QUICK_TRAINING, assert_same_rows, run_sql
 
@@ -66,7 +66,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
 ):
     streamed, definition = STREAMS[stream]
     landing, output = Landing(odd_dir, tmp_path / "input", streamed), str(tmp_path / "output")
-    commit = stores._VersionedFolder._commit
+    commit = VersionedTable._commit
 
     def stop_before_commit(table, version):
         raise InterruptedError
@@ -76,10 +76,11 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
         if version == 1:
             raise InterruptedError
 
+    assert stream(spark, landing.folder, output).isEmpty()
     for part, failure in enumerate([stop_before_commit, stop_after_second_commit]):
         landing.deliver(part)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(stores._VersionedFolder, "_commit", failure)
+            patched.setattr(VersionedTable, "_commit", failure)
             stream(spark, landing.folder, output, files_per_batch=1)
     landing.deliver(2)
     final = stream(spark, landing.folder, output, files_per_batch=1)
@@ -88,9 +89,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
 
 def test_rejected_activity_lines_are_quarantined_once(spark, odd_dir, tmp_path):
     snapshots.stream_ingest_activity(spark, odd_dir, str(tmp_path))
-    quarantine = spark.read.parquet(f"{tmp_path}/streams/activity/quarantine")
+    quarantine = VersionedTable(spark, f"{tmp_path}/streams/activity/quarantine").read()
     sql = f"FROM ({LINE_VERDICTS}) WHERE feed = 'customer_activity' AND verdict <> 'ok'"
-    assert_same_rows(quarantine.drop("line_text", "version"), run_sql(sql, odd_dir))
+    assert_same_rows(quarantine.drop("line_text"), run_sql(sql, odd_dir))
 
 
 def test_streamed_scores_are_those_of_the_model_fitted_at_the_start(spark, odd_dir, tmp_path):

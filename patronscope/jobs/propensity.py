@@ -249,9 +249,5 @@ def compare_models(
     scored = materialize(models.try_families(split, families))
     names = literal_table(spark, [(name,) for name in families], "model string")
     test = scored.where(F.col("split") == "test")
-    comparison, _ = run_concurrently(
-        spark,
-        lambda: models.held_out_metrics(scored, names),
-        lambda: write_table(roc_curve(test, ["model"]), run.path(FAMILY_ROC_CURVES)),
-    )
-    return comparison
+    write_table(roc_curve(test, ["model"]), run.path(FAMILY_ROC_CURVES))
+    return models.held_out_metrics(scored, names)

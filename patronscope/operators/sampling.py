@@ -44,12 +44,12 @@ def deal(
 ) -> DataFrame:
     """Put each group's rows in random order, cut them into parts and add ``part``, from 0.
 
-    ``key`` tells a group's rows apart, and ``by`` forms a few groups. ``cuts`` gets the size of
-    every group and gives, per group, the ascending numbers of rows before each cut. Rows that
-    agree in ``together`` come next to each other in the order, at the same place in every table.
-    ``df`` is read a few times, so it should be a stored table.
+    ``key`` tells a group's rows apart and decides their order; ``by`` forms a few groups. ``cuts``
+    gets the size of every group and gives, per group, the ascending numbers of rows before each
+    cut. Rows that agree in ``together`` come next to each other in the order, at the same place
+    in every table. ``df`` is read a few times, so it should be a stored table.
     """
-    ticket = F.xxhash64(F.lit(seed), *by, *key)
+    ticket = F.xxhash64(F.lit(seed), *key)
     if together:
         shared = F.shiftleft(F.xxhash64(F.lit(seed), *together), 32)
         ticket = shared.bitwiseOR(F.shiftrightunsigned(ticket, 32))
@@ -188,8 +188,8 @@ def holdout_split(
     def held_out(sizes):
         return {group: [math.ceil(n * _exact(share))] for group, n in sizes.items()}
 
-    first = deal(df, key, held_out, seeds[0], by).withColumnRenamed("part", "_rest")
-    second = deal(first, key, held_out, seeds[1], [*by, "_rest"])
+    first = deal(df, [*by, *key], held_out, seeds[0], by).withColumnRenamed("part", "_rest")
+    second = deal(first, [*by, *key], held_out, seeds[1], [*by, "_rest"])
     split = (
         F.when(F.col("_rest") == 0, "validation")
         .when(F.col("part") == 0, "test")
@@ -222,7 +222,9 @@ def undersample(
                 thinned[(*group, candidate, own_label)] = [allowed]
         return thinned
 
-    dealt = deal(df.withColumn("_candidate", where), key, cuts, seed, [*by, "_candidate", label])
+    # The name in the seed keeps this draw independent of a split that uses the same number.
+    marked, groups = df.withColumn("_candidate", where), [*by, "_candidate", label]
+    dealt = deal(marked, [*by, *key], cuts, f"undersample {seed}", groups)
     return dealt.withColumn("kept", F.col("part") == 0).drop("_candidate", "part")
 
 
@@ -235,4 +237,5 @@ def assign_folds(
         return {group: [n * i // folds for i in range(1, folds)] for group, n in sizes.items()}
 
     repeated = df.withColumn("repeat_no", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    return deal(repeated, key, cuts, seed, ["repeat_no"]).withColumnRenamed("part", "fold")
+    dealt = deal(repeated, ["repeat_no", *key], cuts, seed, ["repeat_no"])
+    return dealt.withColumnRenamed("part", "fold")

@@ -25,19 +25,15 @@ def fill_months(totals: DataFrame, month_end: str) -> DataFrame:
 
 def monthly_series(df: DataFrame, by: Sequence[str], date: str) -> DataFrame:
     """Per group, ``series``: its rows in each month from the first to the last of any group."""
-    month = (F.year(date) * 12 + F.month(date)).alias("month")
-    counts = materialize(df.groupBy(*by, month).count())
+    month_no = F.year(date) * 12 + F.month(date)
+    counts = materialize(df.groupBy(*by, month_no.alias("month")).count())
     months = counts.select(F.sequence(F.min("month"), F.max("month"))).scalar()
+    series = F.transform("months", lambda month: F.coalesce(F.col("counts")[month], F.lit(0.0)))
     return (
         counts.groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"))
         .withColumn("months", months)
-        .select(
-            *by,
-            F.transform("months", lambda m: F.coalesce(F.col("counts")[m], F.lit(0.0))).alias(
-                "series"
-            ),
-        )
+        .select(*by, series.alias("series"))
     )
 
 
@@ -72,10 +68,11 @@ def autocorrelation(series: DataFrame, by: Sequence[str]) -> DataFrame:
     lag, n = F.col("lag"), F.col("n")
     earlier = F.slice("all_lags", 2, lag - 1)
     band = F.when(lag == 0, 0.0).otherwise(Z_95 * F.sqrt((1 + 2 * _dot(earlier, earlier)) / n))
+    # The outer form keeps Spark from computing the arrays again just to see that they have items.
     return (
         _correlations(series, by, F.ceil(10 * F.log10(n)))
         .withColumnRenamed("acf", "all_lags")
-        .select("*", F.posexplode("all_lags").alias("lag", "acf"))
+        .select("*", F.posexplode_outer("all_lags").alias("lag", "acf"))
         .select(*by, lag, "acf", band.alias("band"))
     )
 

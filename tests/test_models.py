@@ -87,7 +87,7 @@ def split(spark, small_dir):
     [
         replace(models.TREE_SEARCH, repeats=2),
         replace(models.BOOSTING_SEARCH, family=BoostedTrees(n_trees=2)),
-        models.FOREST_SEARCH,
+        replace(models.FOREST_SEARCH, grid={"max_depth": models.DEPTHS, "n_trees": [5, 10, 20]}),
     ],
     ids=["tree", "boosting", "forest"],
 )

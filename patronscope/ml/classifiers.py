@@ -124,11 +124,16 @@ class TrainingSet:
 
 
 def fit_predictor(family: Family, training: TrainingSet) -> Transformer:
-    """Fit on the ``features`` vector. With one label only, or no rows, the score is constant."""
-    if training.has_both_labels:
+    """Fit on the ``features`` vector.
+
+    Where nothing can be learnt, the score is the share of label 1 and no job is started: with one
+    label only, without rows, and for a tree with too few rows for two leaves.
+    """
+    one_leaf = isinstance(family, DecisionTree) and training.n_rows < 2 * family.min_leaf_rows
+    if training.has_both_labels and not one_leaf:
         return family.estimator(training.n_rows).fit(training.rows)
-    label = int(training.n_positive > 0)
-    return SQLTransformer(statement=f"SELECT *, {label}D AS prediction FROM __THIS__")
+    share = training.n_positive / max(training.n_rows, 1)
+    return SQLTransformer(statement=f"SELECT *, {share!r}D AS prediction FROM __THIS__")
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:

@@ -1,8 +1,8 @@
 """Quality of binary scores.
 
-Every operator takes rows with a 0/1 ``label`` and a ``score``, and non-null grouping columns
-``by``, so one pass covers many products, models or months. ``groups``, where accepted, is a table
-of the groups that must appear in the result even if they have no rows.
+Every operator takes rows with a 0/1 ``label`` and a ``score``, and grouping columns ``by``, so one
+pass covers many products, models or months. ``groups``, where accepted, is a table of the groups
+that must appear in the result even if they have no rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -139,7 +139,7 @@ def classifier_metrics(
     pairs_won = F.sum(F.col("negative") * F.col("positives_above").cast("double"))
     above_in_range = F.sum("positive").over(ranges.so_far) - F.col("positive") / 2
     outcomes = (
-        ranges.cut(_label_counts(scored, by))
+        ranges.gather(ranges.cut(_label_counts(scored, by)))
         .withColumn("positives_above", above_in_range)
         .groupBy(*ranges.key)
         .agg(
@@ -206,7 +206,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str], groups: DataFrame | None = N
     curve = ranked.select(*by, F.inline(points))
     if groups is None:
         return curve
-    without_rows = groups.subtract(ranked.select(*by).distinct()).withColumn("point_no", zero)
+    without_rows = groups.subtract(scored.select(*by).distinct()).withColumn("point_no", zero)
     return curve.unionByName(without_rows, allowMissingColumns=True)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import count_rows, round_half_even, stable_mean, stable_sum
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.sources.scratch import materialize
 
 
@@ -27,8 +28,7 @@ def impute_group_mean(
     """Add ``output``: the value or else its group's mean, both rounded to ``places``.
 
     A row with a null in ``by`` has no group. Rows still without a value get the unrounded mean of
-    all the rounded ones. Both means come from one pass over ``df``. The group table is stored,
-    so Spark broadcasts it if it proves small and otherwise splits the join's hot groups.
+    all the rounded ones. Both means come from one pass over ``df``.
     """
     rounded = round_half_even(column, places)
     has_group = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in by))
@@ -49,6 +49,6 @@ def impute_group_mean(
             count_rows("_known") + count_rows("_missing", F.isnotnull("_mean")),
         )
     ).scalar()
-    return df.join(groups.select(*by, "_mean"), list(by), "left").select(
+    return df.join(broadcast_if_small(groups.select(*by, "_mean")), list(by), "left").select(
         *df.columns, F.coalesce(rounded, "_mean", overall_mean).alias(output)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import count_rows, deviation_from_sums, stable_mean, stable_sum
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.session import shuffle_partitions
 from patronscope.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def bootstrap_intervals(
         )
     )
     blocks = (
-        counts.join(groups.select(*by, "n_blocks"), by)
+        counts.join(broadcast_if_small(groups.select(*by, "n_blocks")), by)
         .withColumn("block", F.pmod(F.xxhash64("value"), "n_blocks"))
         .repartition(shuffle_partitions(df.sparkSession), *by, "block")
         .groupBy(*by, "block", "n_blocks")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from patronscope.session import shuffle_partitions
 
+MAX_BROADCAST_ROWS = 200_000
+
 # A key is hot if it fills over half of an average shuffle partition, and has this many rows.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 500
@@ -20,6 +22,15 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored lookup table for broadcast if it has at most ``max_rows`` rows.
+
+    The other side then isn't shuffled on a key that has few values. A larger table is left to a
+    shuffle join, whose hot keys Spark splits.
+    """
+    return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
+
+
 def salted_join(
     tables: Mapping[str, DataFrame],
     on: Sequence[str],

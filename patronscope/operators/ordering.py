@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronscope.session import shuffle_partitions
 from patronscope.sources.scratch import materialize
 
 
@@ -13,7 +14,7 @@ class Ranges:
 
     A running sum is the sum ``so_far`` within a row's range plus the totals of the ``earlier``
     ranges, of which there is one row per range. So no task sees a whole group, however the rows
-    are spread over groups. ``by`` must not be null, and ``order`` must tell a group's rows apart.
+    are spread over groups. ``order`` must tell a group's rows apart.
     """
 
     def __init__(self, by: Sequence[str], order: Sequence[Column | str]):
@@ -26,30 +27,42 @@ class Ranges:
         """Add the range of each row. Its bounds come from a sample, drawn anew by each action."""
         return df.repartitionByRange(*self._sort).withColumn("_range", F.spark_partition_id())
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Give each range a task of its own for ``so_far``; hashing would pile up several."""
+        return df.repartitionById(shuffle_partitions(df.sparkSession), F.col("_range"))
+
 
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_running``, the row included, and ``<amount>_total``, by way of ``Ranges``."""
-    ranges = Ranges(by, order)
+    """Add ``<amount>_running``, the row included, and the group's ``<amount>_total``.
+
+    Each of the ``Ranges`` gets an opening row that carries the earlier ones' sums, so nothing
+    needs to be joined or broadcast.
+    """
+    ranges, group = Ranges(by, ["_is_data", *order]), Window.partitionBy(*by)
     # Stored, so that both readers see the same ranges.
-    rows = materialize(ranges.cut(df))
-    offsets = (
+    rows = materialize(ranges.cut(df.withColumn("_is_data", F.lit(True))))
+    openings = (
         rows.groupBy(*ranges.key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *ranges.key,
-            *(F.sum(name).over(ranges.earlier).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts),
+            F.lit(False).alias("_is_data"),
+            *(F.sum(name).over(ranges.earlier).alias(name) for name in amounts),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    in_range = {f"{name}_running": F.sum(name).over(ranges.so_far) for name in amounts}
-    shifted = {f"{a}_running": F.col(f"{a}_running") + F.zeroifnull(f"{a}_before") for a in amounts}
     return (
-        rows.withColumns(in_range)
-        .join(offsets, ranges.key)
-        .withColumns(shifted)
-        .drop("_range", *(f"{name}_before" for name in amounts))
+        ranges.gather(rows.unionByName(openings, allowMissingColumns=True))
+        .select(
+            *df.columns,
+            "_is_data",
+            *(F.sum(a).over(ranges.so_far).alias(f"{a}_running") for a in amounts),
+            *(F.first(f"{a}_total").over(ranges.so_far).alias(f"{a}_total") for a in amounts),
+        )
+        .where("_is_data")
+        .drop("_is_data")
     )
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from patronscope.concurrency import run_concurrently
 from patronscope.functions.dates import date_key
 from patronscope.ml.encoding import FeatureEncoder, FeatureEncoderModel, encode, unpivot_features
 from patronscope.operators.categories import Pooling
@@ -56,10 +57,15 @@ def customer_table(inputs: Inputs, profile: Profile, complete_only: bool = False
     are dropped instead, which leaves past buyers only. The three parts are each aggregated by
     customer before they meet, so the joins add no shuffle and see no hot key.
     """
+    profiles, holdings, sales = run_concurrently(
+        inputs.activity.sparkSession,
+        lambda: customer_features(inputs, profile.pooling),
+        lambda: holding_features(inputs.holdings),
+        lambda: sales_features(named_sales(inputs.sales, inputs.catalog)),
+    )
     customers = (
-        customer_features(inputs, profile.pooling)
-        .join(holding_features(inputs.holdings), "pk_cid")
-        .join(sales_features(named_sales(inputs.sales, inputs.catalog)), "pk_cid", "left")
+        profiles.join(holdings, "pk_cid")
+        .join(sales, "pk_cid", "left")
         .fillna(profile.undefined_activity_deviation, "act_cust_std")
     )
     if profile.with_history:

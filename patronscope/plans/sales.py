@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronscope.functions.dates import date_key
 from patronscope.functions.numeric import finite, stable_sum
 from patronscope.operators.intervals import bootstrap_intervals, mean_intervals
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.operators.ordering import top_rows
 from patronscope.operators.timeseries import fill_months
 
@@ -19,11 +20,9 @@ _SKETCH_BITS = 14
 
 
 def named_sales(sales: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """The sales with their product's name. By default, sales of unknown products drop out.
-
-    Spark broadcasts the catalog after checking its size on disk.
-    """
-    return sales.join(catalog, sales.product_id == catalog.pk_product_id, how).select(
+    """The sales with their product's name. By default, sales of unknown products drop out."""
+    names = broadcast_if_small(catalog.withColumnRenamed("pk_product_id", "product_id"))
+    return sales.join(names, "product_id", how).select(
         "pk_sale",
         "cid",
         "month_sale",

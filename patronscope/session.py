@@ -33,5 +33,5 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """For work that is large although its input is small, which Spark would otherwise coalesce."""
+    """The session's number of shuffle partitions, before Spark coalesces small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

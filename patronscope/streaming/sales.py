@@ -21,11 +21,14 @@ def stream_monthly_sales(
     """Keep sales and margin per month and product up to date, counting a resent row once."""
     folder = f"{output_folder(spark, output_dir)}/streams/monthly_sales"
     sales = first_arrivals(stream_table(spark, input_dir, SALES, files_per_batch))
-    named = named_sales(sales, read_table(spark, input_dir, CATALOG))
+    catalog = read_table(spark, input_dir, CATALOG)
     totals = VersionedTable(spark, f"{folder}/totals")
 
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return month_totals(named_sales(rows, catalog), "product_desc")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        added = month_totals(batch, "product_desc")
+        added = totals_of(batch)
         updated = (
             added.unionByName(rows_so_far(totals, added))
             .groupBy("month_end", "product_desc")
@@ -36,8 +39,8 @@ def stream_monthly_sales(
         )
         totals.replace(updated, batch_id)
 
-    drain(named, folder, write_batch)
-    return rows_so_far(totals, month_totals(named, "product_desc"))
+    drain(sales, folder, write_batch)
+    return rows_so_far(totals, totals_of(sales))
 
 
 def stream_sales_features(

@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patronscope.operators.joins import salted_join
+from patronscope.operators.joins import broadcast_if_small, salted_join
 from patronscope.operators.ordering import latest_per_key, running_totals
 from patronscope.plans.holdings import holding_features
 from patronscope.plans.snapshots import pair_snapshots
 from patronscope.queries.customers import propensity_features
+from patronscope.queries.customers_sql import PROPENSITY_FEATURES
 from patronscope.sources.inputs import read_inputs
 from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS
 from tests.made_up import inputs_of
-from tests.support import assert_same_rows, physical_plan, rows, settings, table
+from tests.support import assert_same_rows, physical_plan, rows, run_sql, settings, table
 
 # Thresholds that make Spark treat a few thousand rows as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -93,11 +94,19 @@ def test_eligibility_is_pushed_into_the_scan(spark, small_dir):
     assert "EqualTo(deceased,N), EqualTo(country_id,ES)" in plan
 
 
-def test_customer_features_need_no_broadcast_window_or_python(spark, small_dir):
-    expected = propensity_features(spark, small_dir).toArrow()
+@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, max_rows, join):
+    with settings(spark, AS_IF_LARGE):
+        lookup = broadcast_if_small(spark.range(10), max_rows)
+        assert join in physical_plan(spark.range(100).join(lookup, "id"))
+
+
+def test_customer_features_broadcast_nothing_that_grows_with_the_customers(spark, small_dir):
     with settings(spark, AS_IF_LARGE):
         features = propensity_features(spark, small_dir)
         plan = physical_plan(features)
-        assert_same_rows(features, expected)
-    for operator in ("Broadcast", "Cartesian", "Window", "Python"):
+        assert_same_rows(features, run_sql(PROPENSITY_FEATURES, small_dir))
+    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert len(broadcasts) == 2 and not any("cid" in line for line in broadcasts)
+    for operator in ("NestedLoop", "Cartesian", "Window", "Python"):
         assert operator not in plan

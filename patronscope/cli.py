@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
 from patronscope.jobs import exploration, ingest, propensity, refresh, segmentation, upserts
+from patronscope.plans.models import LEAK_FREE_TRAINING
 from patronscope.queries import customers, labels, models, panel, quality, sales, segments
 from patronscope.session import build_session
 from patronscope.sources.outputs import export_csv, write_table
@@ -63,15 +63,8 @@ QUERIES = _by_name(
     if function.__module__ == module.__name__ and not name.startswith("_")
 )
 
-
-def run(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, as_csv: bool = False
-) -> DataFrame:
-    """Run a job, or run a query and write its result to ``reports/<name>``."""
-    if name in JOBS:
-        return JOBS[name](spark, input_dir, output_dir)
-    write = export_csv if as_csv else write_table
-    return write(QUERIES[name](spark, input_dir), f"{output_dir}/reports/{name}")
+# Options that are handed on to the jobs and queries that have a parameter of that name.
+_PARAMETERS = ("k", "cluster_names", "fraction", "files_per_batch", "training")
 
 
 def _listing(title: str, functions: dict[str, Callable]) -> str:
@@ -88,16 +81,46 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", choices=[*JOBS, *QUERIES], metavar="name", help="a job or query")
     parser.add_argument("input_dir", help="the folder of the input tables")
     parser.add_argument("output_dir", help="the folder to write to")
-    parser.add_argument("--master", help="a Spark master, if spark-submit doesn't set one")
     parser.add_argument("--csv", action="store_true", help="write a query's result as CSV")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+    parser.add_argument("--master", help="a Spark master, if spark-submit doesn't set one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
+
+    own = parser.add_argument_group("options of some jobs", argument_default=argparse.SUPPRESS)
+    own.add_argument("-k", type=int, help="the number of segments")
+    own.add_argument("--cluster-names", nargs="+", metavar="NAME", help="the segments' names")
+    own.add_argument("--fraction", type=float, help="the share of rows to sample")
+    own.add_argument("--files-per-batch", type=int, metavar="N", help="a stream's batch size")
+    own.add_argument(
+        "--leak-free",
+        dest="training",
+        action="store_const",
+        const=LEAK_FREE_TRAINING,
+        help="hold out whole customers and leave the target out of the product count",
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    spark = build_session(options.master)
+    """Run a job, or run a query and write its result to ``reports/<name>``."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    function = (JOBS | QUERIES)[options.name]
+    parameters = {name: getattr(options, name) for name in _PARAMETERS if name in options}
+    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
+        parser.error(f"{options.name} has no setting for {', '.join(sorted(unknown))}")
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("patronscope").setLevel(logging.INFO)
+    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
     with temporary_intermediates(spark):
-        result = run(spark, options.name, options.input_dir, options.output_dir, options.csv)
+        if options.name in JOBS:
+            result = function(spark, options.input_dir, options.output_dir, **parameters)
+        else:
+            write = export_csv if options.csv else write_table
+            path = f"{options.output_dir}/reports/{options.name}"
+            result = write(function(spark, options.input_dir, **parameters), path)
         if options.show:
             result.show(options.show)

@@ -10,7 +10,7 @@ from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.runs import Run
 from patronscope.ml.classifiers import Family, load_model, save_model
-from patronscope.ml.encoding import FeatureEncoderModel, encode
+from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
 from patronscope.operators.evaluation import (
     STANDARD_CUT,
     classification_report,
@@ -43,6 +43,7 @@ LABELLED_SAMPLE = "propensity/labelled_sample"
 MODELS = "propensity/models"
 ROLES = "propensity/row_roles"
 EVALUATION = "propensity/evaluation"
+EVALUATED = "propensity/evaluation/rows"
 SCORES = "propensity/scores"
 NEW_SCORES = "propensity/new_scores"
 PROSPECTS = "propensity/prospects"
@@ -87,6 +88,7 @@ def _fixed_columns(labelled: DataFrame) -> DataFrame:
 
 
 def prepare_labels(run: Run) -> None:
+    """Write the labelled tables that the production models are trained on."""
     write_labelled_tables(run.inputs, run.path(LABELLED))
 
 
@@ -122,15 +124,20 @@ def propensity_prep_sampled_job(
 
 
 def train_models(run: Run, training: Training) -> None:
-    """Fit and save a model per campaign product, with the role that each labelled row played."""
+    """Save a fitted model per campaign product, their encoder and each labelled row's role."""
     marked = models.mark_training_rows(_campaign_rows(run), training)
     fitted = models.fit_product_models(marked, list(CAMPAIGN_PRODUCTS), training)
 
     def save(product: str) -> None:
         save_model(fitted[product], run.path(f"{MODELS}/{product}"))
 
-    map_concurrently(run.spark, save, fitted)
-    write_table(marked.select("product", *ROW_KEY, "split", "trained_on"), run.path(ROLES))
+    roles = marked.select("product", *ROW_KEY, "split", "trained_on")
+    run_concurrently(
+        run.spark,
+        lambda: map_concurrently(run.spark, save, fitted),
+        lambda: copy_encoder(run.path(f"{LABELLED}/encoder"), run.path(f"{MODELS}/encoder")),
+        lambda: write_table(roles, run.path(ROLES)),
+    )
 
 
 def load_models(spark: SparkSession, output_dir: str) -> dict[str, PipelineModel]:
@@ -162,7 +169,7 @@ def find_prospects(run: Run, training: Training) -> None:
     """Score with the saved models, and write the prospect lists and the models' evaluation."""
     run.resume(train_models, training)
     scores = score_with_saved_models(_campaign_rows(run), run.output_dir)
-    scored = materialize(scores.join(run.read(ROLES), ["product", *ROW_KEY]))
+    scored = write_table(scores.join(run.read(ROLES), ["product", *ROW_KEY]), run.path(EVALUATED))
     test, by = scored.where(F.col("split") == "test"), ["product"]
 
     def report(name: str, table: DataFrame) -> None:
@@ -179,6 +186,7 @@ def find_prospects(run: Run, training: Training) -> None:
 
 
 def read_prospects(run: Run) -> DataFrame:
+    """The saved prospect lists as one table."""
     lists = _read_per_product(run, PROSPECTS, CAMPAIGN_PRODUCTS)
     return lists.select("product", "pk_cid", "propensity")
 
@@ -229,9 +237,12 @@ def saved_model_scoring(
 
 
 def scoring_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Score newer inputs with the encoder and the models in ``output_dir``. Nothing is trained."""
+    """Score newer inputs with the encoder and the models in ``output_dir``. Nothing is trained.
+
+    Missing salaries and rare categories are still treated by what the newer inputs show.
+    """
     run = Run(spark, input_dir, output_dir)
-    encoder = FeatureEncoderModel.load(run.path(f"{LABELLED}/encoder"))
+    encoder = FeatureEncoderModel.load(run.path(f"{MODELS}/encoder"))
     matrix = encode(encoder, customer_table(run.inputs, PROPENSITY), ["pk_cid"])
     labelled = attach_features(product_labels(run.inputs.holdings, CAMPAIGN_PRODUCTS), matrix)
     return score_with_saved_models(materialize(labelled), run.output_dir, NEW_SCORES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import map_concurrently, run_concurrently
-from patronscope.jobs.propensity import SCORES, find_prospects, prepare_labels, read_prospects
+from patronscope.jobs.propensity import EVALUATED, find_prospects, prepare_labels, read_prospects
 from patronscope.jobs.runs import Run
 from patronscope.jobs.segmentation import SEGMENTED, prepare_segmentation, segment_customers
 from patronscope.plans.models import DEFAULT_TRAINING, Training
@@ -65,7 +65,7 @@ def campaign_reports_job(
     named = named_sales(inputs.sales, inputs.catalog)
     reports = {
         "prospects_by_segment": prospects_by_segment(segmented, prospects, inputs.sales),
-        "profit_by_threshold": profit_by_threshold(run.read(SCORES), inputs.sales),
+        "profit_by_threshold": profit_by_threshold(run.read(EVALUATED), inputs.sales),
         "segment_monthly_sales": segment_monthly_sales(segmented, named),
         "segment_product_holding": segment_product_holding(segmented, inputs.holdings),
     }

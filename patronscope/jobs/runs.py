@@ -1,5 +1,6 @@
 """Stages that hand their tables on through an output folder and need not be repeated."""
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -14,6 +15,8 @@ from patronscope.sources.scratch import output_folder
 
 Stage = Callable[..., None]
 
+log = logging.getLogger(__name__)
+
 
 class Run:
     """An input and an output folder. A stage is a function of a run and the stage's settings.
@@ -36,16 +39,20 @@ class Run:
 
     def execute(self, stage: Stage, *settings) -> None:
         """Run the stage, replacing what it wrote before."""
+        log.info("%s: started", stage.__name__)
         files.write_text(self.spark, self._marker(stage), "")
         signature, _ = run_concurrently(
             self.spark, lambda: self._signature(settings), lambda: stage(self, *settings)
         )
         files.write_text(self.spark, self._marker(stage), signature)
+        log.info("%s: finished", stage.__name__)
 
     def resume(self, stage: Stage, *settings) -> None:
         """Run the stage unless it has finished on these inputs with these settings."""
         finished = files.read_text(self.spark, self._marker(stage))
-        if not finished or finished != self._signature(settings):
+        if finished and finished == self._signature(settings):
+            log.info("%s: up to date in %s", stage.__name__, self.output_dir)
+        else:
             self.execute(stage, *settings)
 
     def _marker(self, stage: Stage) -> str:

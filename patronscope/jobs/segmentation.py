@@ -8,7 +8,7 @@ from patronscope.concurrency import run_concurrently
 from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.runs import Run
 from patronscope.ml.clustering import Centres, assign_clusters, cluster_means, refine_centres
-from patronscope.ml.encoding import FeatureEncoderModel, encode
+from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
 from patronscope.plans import segment_reports as reports
 from patronscope.plans import segments
 from patronscope.plans.features import SEGMENTATION, customer_table, fit_encoder
@@ -21,7 +21,8 @@ from patronscope.sources.scratch import materialize
 CUSTOMERS = "segmentation/customers"
 MATRIX = "segmentation/matrix"
 ENCODER = "segmentation/encoder"
-CENTRES = "segmentation/centres"
+MODEL_ENCODER = "segmentation/model/encoder"
+CENTRES = "segmentation/model/centres"
 SEGMENTED = "segmentation/segmented"
 SEGMENTED_CSV = "segmentation/segmented_csv"
 ASSIGNED = "segmentation/assigned"
@@ -44,6 +45,7 @@ def _write_customers(inputs: Inputs, folder: str) -> DataFrame:
 
 
 def prepare_segmentation(run: Run) -> None:
+    """Write the customer table, its matrix and the encoder between them."""
     _write_customers(run.inputs, run.output_dir)
 
 
@@ -63,6 +65,7 @@ def segment_customers(run: Run, k: int, cluster_names: Sequence[str] | None) ->
         lambda: export_segments(segmented, run.output_dir),
         lambda: write_table(reports.segment_summary(segmented), run.path(SUMMARY)),
         lambda: write_table(profile, run.path(CATEGORICAL_PROFILE)),
+        lambda: copy_encoder(run.path(ENCODER), run.path(MODEL_ENCODER)),
         lambda: write_table(centre_table, run.path(CENTRES)),
         lambda: write_table(segments.distinguishing_features(centre_table, k), run.path(FEATURES)),
     )
@@ -129,7 +132,7 @@ def _save_model(
 ) -> None:
     run_concurrently(
         spark,
-        lambda: encoder.write().overwrite().save(f"{output_dir}/{ENCODER}"),
+        lambda: encoder.write().overwrite().save(f"{output_dir}/{MODEL_ENCODER}"),
         lambda: write_table(centres.to_table(spark), f"{output_dir}/{CENTRES}"),
     )
 
@@ -148,7 +151,7 @@ def refine_segments(segmented: DataFrame, output_dir: str) -> DataFrame:
 
 def assign_to_saved_segments(customers: DataFrame, output_dir: str) -> DataFrame:
     """Each customer's nearest segment by the saved encoder and centres. Nothing is fitted."""
-    encoder = FeatureEncoderModel.load(f"{output_dir}/{ENCODER}")
+    encoder = FeatureEncoderModel.load(f"{output_dir}/{MODEL_ENCODER}")
     centres = Centres.from_table(customers.sparkSession.read.parquet(f"{output_dir}/{CENTRES}"))
     assigned = assign_clusters(encode(encoder, customers, ["pk_cid"]), centres)
     return assigned.select("pk_cid", "cluster", "squared_distance")

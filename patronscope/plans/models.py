@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
@@ -53,6 +53,7 @@ class Training:
 
 
 DEFAULT_TRAINING = Training()
+LEAK_FREE_TRAINING = Training(leak_free=True)
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,7 @@ def held_out_metrics(scored: DataFrame, groups: DataFrame) -> DataFrame:
     """For each row of ``groups``: test outcomes, test and validation accuracy, test F1 and AUC."""
     by, outcomes = groups.columns, ["true_pos", "false_pos", "false_neg", "true_neg"]
 
-    def of_split(split: str, metric: str):
+    def of_split(split: str, metric: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(metric)))
 
     metrics = classifier_metrics(scored.where(F.col("split") != "train"), [*by, "split"])

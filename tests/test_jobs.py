@@ -182,8 +182,15 @@ def test_the_command_line_runs_queries_and_jobs(spark, small_dir, tmp_path, caps
     cli.main(["monthly_sales", small_dir, str(tmp_path), "--csv", "--show", "2"])
     assert "t_month_netmargin" in capsys.readouterr().out
     assert list((tmp_path / "reports" / "monthly_sales").glob("*.csv"))
-    cli.main(["input_validation", small_dir, str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "input_validation")).count() == 13
+    cli.main(["sample_tables", small_dir, str(tmp_path), "--fraction", "0.5"])
+    whole, half = (read_table(spark, f, HOLDINGS) for f in (small_dir, f"{tmp_path}/samples"))
+    assert half.count() == whole.count() // 2
+
+
+def test_an_option_that_a_job_lacks_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["exploration_job", "in", "out", "-k", "3"])
+    assert "has no setting for k" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_command(capsys):

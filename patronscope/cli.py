@@ -111,6 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = {name: getattr(options, name) for name in _PARAMETERS if name in options}
     if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
         parser.error(f"{options.name} has no setting for {', '.join(sorted(unknown))}")
+    if not all("=" in pair for pair in options.conf):
+        parser.error("--conf takes KEY=VALUE")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("patronscope").setLevel(logging.INFO)

@@ -136,6 +136,8 @@ def _comes_after(last: tuple[int, int] | None) -> str:
 
 def _exact(share: float) -> Fraction:
     """The share as it is written, so that 0.1 of 30 rows is 3 and not 3.0000000000000004."""
+    if not 0 < share <= 1:
+        raise ValueError(f"A share must be above 0 and at most 1, not {share}")
     return Fraction(str(share))
 
 

@@ -58,8 +58,11 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     the lines of the file's earlier blocks.
     """
     block = ["file_name", "block_start"]
+    text = spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV lines")
     lines = materialize(
-        spark.read.text(folder, pathGlobFilter="*.{csv,csv.*}").select(
+        text.select(
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),

@@ -3,6 +3,8 @@
 import gzip
 from datetime import date
 
+import pytest
+
 from patronscope.jobs.ingest import ingest_exports_job
 from patronscope.sources import deliveries
 from patronscope.sources.inputs import read_inputs
@@ -62,6 +64,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert lines.where("line_no = line_text AND feed = 'product_sales'").count() == 6000
 
 
+def test_a_folder_without_csv_files_does_not_empty_the_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest_exports_job(spark, str(tmp_path), str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_folder_of_csv_files_becomes_an_input_folder(spark, tmp_path):
     source, output = tmp_path / "csv", str(tmp_path / "output")
     source.mkdir()

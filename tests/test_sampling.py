@@ -36,6 +36,11 @@ def test_a_sample_is_the_lowest_tickets_however_many_passes_it_takes(spark, monk
     assert_same_rows(sampling.sample_exact(df, ["id"], 0.1), lowest)
 
 
+def test_a_sample_cannot_be_larger_than_its_table(spark):
+    with pytest.raises(ValueError, match="at most 1"):
+        sampling.sample_exact(spark.range(10), ["id"], 2)
+
+
 def test_another_seed_draws_other_rows(spark):
     first, second = (sampling.sample_exact(spark.range(1000), ["id"], 0.1, s) for s in (1, 2))
     assert first.intersect(second).count() < 30

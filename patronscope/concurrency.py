@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,8 +26,11 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(workers)
     try:
-        # Wrapped once per item: threads must not share one copy of Spark's local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each item gets its own copy of the caller's context and of Spark's local properties.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

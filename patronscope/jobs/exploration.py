@@ -9,7 +9,7 @@ from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.plans import panel, panel_reports, sales
 from patronscope.sources.inputs import Inputs, read_inputs
 from patronscope.sources.outputs import export_csv, write_table
-from patronscope.sources.scratch import materialize, output_folder
+from patronscope.sources.scratch import materialize, output_folder, temporary_intermediates
 from patronscope.sources.small import literal_table
 
 PANEL_EXPORT = "exploration/exploration_panel"
@@ -91,7 +91,8 @@ def exploration_job(
 
         return map_concurrently(spark, write_one, outputs)
 
-    of_customers, of_sales = run_concurrently(
-        spark, lambda: write(_customer_outputs(inputs)), lambda: write(_sales_outputs(inputs))
-    )
+    with temporary_intermediates(spark):
+        of_customers, of_sales = run_concurrently(
+            spark, lambda: write(_customer_outputs(inputs)), lambda: write(_sales_outputs(inputs))
+        )
     return literal_table(spark, of_customers + of_sales, "output_name string, n_rows bigint")

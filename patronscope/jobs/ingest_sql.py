@@ -1,6 +1,6 @@
-"""The parsing of delivered lines in DuckDB SQL."""
+"""The parsing of delivered lines and the validation of the inputs in DuckDB SQL."""
 
-from patronscope.sources.schemas import INPUT_TABLES, Table
+from patronscope.sources.schemas import INPUT_TABLES, PRODUCT_FLAGS, Table
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _INTEGER = r"[+-]?[0-9]+(\.0)?"
@@ -57,3 +57,37 @@ LINE_VERDICTS = f"""
 SELECT file_name, line_no, feed, coalesce(verdict, 'bad_shape') AS verdict
 FROM ({_DATA_LINES}) LEFT JOIN ({_KNOWN_FEEDS}) USING (file_name, line_no)
 """
+
+_KEYS = {
+    "customer_activity": "pk_cid, pk_partition",
+    "customer_demographics": "pk_cid, pk_partition",
+    "customer_products": "pk_cid, pk_partition",
+    "product_sales": "pk_sale",
+}
+_BAD_FLAG = "NOT coalesce({} IN (0, 1), false)"
+_ROW_RULES = [
+    ("customer_activity", "bad_flag", _BAD_FLAG.format("active_customer")),
+    ("customer_activity", "entry_after_snapshot", "entry_date > pk_partition"),
+    ("customer_products", "bad_flag", " OR ".join(map(_BAD_FLAG.format, PRODUCT_FLAGS))),
+    (
+        "product_sales",
+        "unknown_product",
+        "product_id NOT IN (SELECT pk_product_id FROM product_catalog)",
+    ),
+    ("product_sales", "unknown_customer", "cid NOT IN (SELECT pk_cid FROM customer_activity)"),
+]
+
+INPUT_VALIDATION = " UNION ALL ".join(
+    [
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule,
+                   count(*) - (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {table}))
+                       AS violations
+            FROM {table}"""
+        for table, key in _KEYS.items()
+        for rule, columns in [("repeated_key", key), ("repeated_row", "* EXCLUDE row_no")]
+    ]
+    + [
+        f"SELECT '{table}', '{rule}', count(*) FROM {table} WHERE {broken}"
+        for table, rule, broken in _ROW_RULES
+    ]
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
+from patronscope.jobs.rollups import saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.ml.classifiers import Family, load_model, save_model
 from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
@@ -20,7 +21,7 @@ from patronscope.operators.evaluation import (
 )
 from patronscope.operators.joins import union_all
 from patronscope.plans import models
-from patronscope.plans.features import PROPENSITY, customer_table, fit_encoder
+from patronscope.plans.features import PROPENSITY, Rollups, customer_table, fit_encoder, roll_up
 from patronscope.plans.holdings import product_labels
 from patronscope.plans.labels import (
     LABELLED_PRODUCTS,
@@ -31,7 +32,6 @@ from patronscope.plans.labels import (
 )
 from patronscope.plans.models import DEFAULT_TRAINING, FAMILIES, TRIAL_PRODUCT, Training
 from patronscope.plans.prospects import CAMPAIGN_PRODUCTS, profit_forecast, prospects
-from patronscope.sources.inputs import Inputs
 from patronscope.sources.outputs import export_csv, write_table
 from patronscope.sources.scratch import materialize
 from patronscope.sources.small import literal_table
@@ -52,13 +52,15 @@ FORECAST_CSV = "propensity/profit_forecast_csv"
 FAMILY_ROC_CURVES = "propensity/family_roc_curves"
 
 
-def write_labelled_tables(inputs: Inputs, folder: str, complete_only: bool = False) -> DataFrame:
+def write_labelled_tables(
+    rollups: Rollups, holdings: DataFrame, folder: str, complete_only: bool = False
+) -> DataFrame:
     """Write the encoder, the customer features and one labelled table per product."""
-    spark = inputs.holdings.sparkSession
+    spark = holdings.sparkSession
     customers, labels = run_concurrently(
         spark,
-        lambda: materialize(customer_table(inputs, PROPENSITY, complete_only)),
-        lambda: materialize(product_labels(inputs.holdings, LABELLED_PRODUCTS)),
+        lambda: materialize(customer_table(rollups, PROPENSITY, complete_only)),
+        lambda: materialize(product_labels(holdings, LABELLED_PRODUCTS)),
     )
     encoder = fit_encoder(customers, PROPENSITY)
     matrix, _ = run_concurrently(
@@ -89,7 +91,7 @@ def _fixed_columns(labelled: DataFrame) -> DataFrame:
 
 def prepare_labels(run: Run) -> None:
     """Write the labelled tables that the production models are trained on."""
-    write_labelled_tables(run.inputs, run.path(LABELLED))
+    write_labelled_tables(saved_rollups(run), run.inputs.holdings, run.path(LABELLED))
 
 
 def propensity_prep_job(
@@ -106,7 +108,9 @@ def propensity_prep_buyers_job(
 ) -> DataFrame:
     """As ``propensity_prep_job``, for past buyers with complete data and encoded on them alone."""
     run = Run(spark, input_dir, output_dir)
-    labelled = write_labelled_tables(run.inputs, run.path(LABELLED_BUYERS), complete_only=True)
+    labelled = write_labelled_tables(
+        saved_rollups(run), run.inputs.holdings, run.path(LABELLED_BUYERS), complete_only=True
+    )
     return _fixed_columns(labelled)
 
 
@@ -120,7 +124,7 @@ def propensity_prep_sampled_job(
     run = Run(spark, input_dir, output_dir)
     folder = run.path(LABELLED_SAMPLE)
     samples = write_samples(run.inputs, f"{folder}/inputs", fraction, align_snapshots=True)
-    return _fixed_columns(write_labelled_tables(samples, folder))
+    return _fixed_columns(write_labelled_tables(roll_up(samples), samples.holdings, folder))
 
 
 def train_models(run: Run, training: Training) -> None:
@@ -243,7 +247,7 @@ def scoring_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     """
     run = Run(spark, input_dir, output_dir)
     encoder = FeatureEncoderModel.load(run.path(f"{MODELS}/encoder"))
-    matrix = encode(encoder, customer_table(run.inputs, PROPENSITY), ["pk_cid"])
+    matrix = encode(encoder, customer_table(roll_up(run.inputs), PROPENSITY), ["pk_cid"])
     labelled = attach_features(product_labels(run.inputs.holdings, CAMPAIGN_PRODUCTS), matrix)
     return score_with_saved_models(materialize(labelled), run.output_dir, NEW_SCORES)
 

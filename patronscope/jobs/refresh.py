@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.jobs.propensity import EVALUATED, find_prospects, prepare_labels, read_prospects
+from patronscope.jobs.rollups import roll_up_inputs
 from patronscope.jobs.runs import Run
 from patronscope.jobs.segmentation import SEGMENTED, prepare_segmentation, segment_customers
 from patronscope.plans.models import DEFAULT_TRAINING, Training
@@ -21,6 +22,7 @@ CAMPAIGN = "campaign"
 def _refresh(run: Run, training: Training) -> tuple[DataFrame, DataFrame]:
     """Each customer's cluster and the prospect lists, from whichever stages are still to run."""
     require_columns(run.spark, run.input_dir)
+    run.resume(roll_up_inputs)
 
     def segments() -> DataFrame:
         run.resume(prepare_segmentation)

@@ -11,7 +11,7 @@ from patronscope.session import shuffle_partitions
 from patronscope.sources import files
 from patronscope.sources.inputs import read_inputs, table_path
 from patronscope.sources.schemas import INPUT_TABLES
-from patronscope.sources.scratch import output_folder
+from patronscope.sources.scratch import output_folder, temporary_intermediates
 
 Stage = Callable[..., None]
 
@@ -41,9 +41,10 @@ class Run:
         """Run the stage, replacing what it wrote before."""
         log.info("%s: started", stage.__name__)
         files.write_text(self.spark, self._marker(stage), "")
-        signature, _ = run_concurrently(
-            self.spark, lambda: self._signature(settings), lambda: stage(self, *settings)
-        )
+        with temporary_intermediates(self.spark):
+            signature, _ = run_concurrently(
+                self.spark, lambda: self._signature(settings), lambda: stage(self, *settings)
+            )
         files.write_text(self.spark, self._marker(stage), signature)
         log.info("%s: finished", stage.__name__)
 

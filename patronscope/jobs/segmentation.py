@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import run_concurrently
 from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
+from patronscope.jobs.rollups import saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.ml.clustering import Centres, assign_clusters, cluster_means, refine_centres
 from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
 from patronscope.plans import segment_reports as reports
 from patronscope.plans import segments
-from patronscope.plans.features import SEGMENTATION, customer_table, fit_encoder
+from patronscope.plans.features import SEGMENTATION, Rollups, customer_table, fit_encoder, roll_up
 from patronscope.plans.segments import N_SEGMENTS
-from patronscope.sources.inputs import Inputs
 from patronscope.sources.outputs import export_csv, write_table
 from patronscope.sources.scratch import materialize
 
@@ -33,8 +33,8 @@ REPORT_CSV = "segmentation/report_csv"
 TRIAL = "trial"
 
 
-def _write_customers(inputs: Inputs, folder: str) -> DataFrame:
-    customers = write_table(customer_table(inputs, SEGMENTATION), f"{folder}/{CUSTOMERS}")
+def _write_customers(rollups: Rollups, folder: str) -> DataFrame:
+    customers = write_table(customer_table(rollups, SEGMENTATION), f"{folder}/{CUSTOMERS}")
     encoder = fit_encoder(customers, SEGMENTATION)
     run_concurrently(
         customers.sparkSession,
@@ -46,7 +46,7 @@ def _write_customers(inputs: Inputs, folder: str) -> DataFrame:
 
 def prepare_segmentation(run: Run) -> None:
     """Write the customer table, its matrix and the encoder between them."""
-    _write_customers(run.inputs, run.output_dir)
+    _write_customers(saved_rollups(run), run.output_dir)
 
 
 def segment_customers(run: Run, k: int, cluster_names: Sequence[str] | None) -> None:
@@ -87,7 +87,7 @@ def segmentation_prep_sampled_job(
     """As ``segmentation_prep_job``, on a sample of each input but the catalog, for trial runs."""
     run = Run(spark, input_dir, output_dir)
     samples = write_samples(run.inputs, run.path(f"{TRIAL}/inputs"), fraction, align_snapshots=True)
-    return _write_customers(samples, run.path(TRIAL))
+    return _write_customers(roll_up(samples), run.path(TRIAL))
 
 
 def segmentation_job(
@@ -160,14 +160,14 @@ def assign_to_saved_segments(customers: DataFrame, output_dir: str) -> DataFrame
 def segment_assignment_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Place the customers of newer inputs into the segments saved in ``output_dir``."""
     run = Run(spark, input_dir, output_dir)
-    assigned = assign_to_saved_segments(customer_table(run.inputs, SEGMENTATION), run.output_dir)
-    return write_table(assigned, run.path(ASSIGNED))
+    customers = customer_table(roll_up(run.inputs), SEGMENTATION)
+    return write_table(assign_to_saved_segments(customers, run.output_dir), run.path(ASSIGNED))
 
 
 def segment_update_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Move the segments saved in ``output_dir`` to fit newer inputs, keeping their numbers."""
     run = Run(spark, input_dir, output_dir)
-    customers = materialize(customer_table(run.inputs, SEGMENTATION))
+    customers = materialize(customer_table(roll_up(run.inputs), SEGMENTATION))
     start = assign_to_saved_segments(customers, run.output_dir).select("pk_cid", "cluster")
     refined = refine_segments(customers.join(start, "pk_cid"), run.output_dir)
     return write_table(refined, run.path(ASSIGNED))

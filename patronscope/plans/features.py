@@ -3,13 +3,13 @@
 The two differ only in settings, which a ``Profile`` holds.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from patronscope.concurrency import run_concurrently
+from patronscope.concurrency import map_concurrently
 from patronscope.functions.dates import date_key
 from patronscope.ml.encoding import FeatureEncoder, FeatureEncoderModel, encode, unpivot_features
 from patronscope.operators.categories import Pooling
@@ -17,7 +17,7 @@ from patronscope.operators.ordering import top_rows
 from patronscope.operators.profiling import columns_of_type
 from patronscope.plans.holdings import UNDEFINED_DEVIATION, holding_features
 from patronscope.plans.sales import named_sales, sales_features
-from patronscope.plans.snapshots import customer_features, pair_snapshots
+from patronscope.plans.snapshots import customer_features, snapshot_spells
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.scratch import materialize
 
@@ -50,22 +50,43 @@ PROPENSITY = Profile(
 )
 
 
-def customer_table(inputs: Inputs, profile: Profile, complete_only: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Rollups:
+    """The inputs reduced to a few rows per customer. They are the same for every profile."""
+
+    spells: DataFrame
+    holdings: DataFrame
+    sales: DataFrame
+
+
+ROLLUP_PLANS: dict[str, Callable[[Inputs], DataFrame]] = {
+    "spells": snapshot_spells,
+    "holdings": lambda inputs: holding_features(inputs.holdings),
+    "sales": lambda inputs: sales_features(named_sales(inputs.sales, inputs.catalog)),
+}
+
+
+def roll_up(inputs: Inputs) -> Rollups:
+    """The roll-ups for a single use. Only the spells are read more than once, and so stored."""
+
+    def build(name: str) -> DataFrame:
+        table = ROLLUP_PLANS[name](inputs)
+        return materialize(table) if name == "spells" else table
+
+    return Rollups(*map_concurrently(inputs.activity.sparkSession, build, ROLLUP_PLANS))
+
+
+def customer_table(rollups: Rollups, profile: Profile, complete_only: bool = False) -> DataFrame:
     """One row per customer with eligible snapshots and holdings: profile, holdings and sales.
 
     Missing numbers become 0, so non-buyers have zero sales. With ``complete_only`` such customers
-    are dropped instead, which leaves past buyers only. The three parts are each aggregated by
-    customer before they meet, so the joins add no shuffle and see no hot key.
+    are dropped instead, which leaves past buyers only. The three parts have one row per customer
+    before they meet, so the joins see no hot key.
     """
-    profiles, holdings, sales = run_concurrently(
-        inputs.activity.sparkSession,
-        lambda: customer_features(inputs, profile.pooling),
-        lambda: holding_features(inputs.holdings),
-        lambda: sales_features(named_sales(inputs.sales, inputs.catalog)),
-    )
     customers = (
-        profiles.join(holdings, "pk_cid")
-        .join(sales, "pk_cid", "left")
+        customer_features(rollups.spells, profile.pooling)
+        .join(rollups.holdings, "pk_cid")
+        .join(rollups.sales, "pk_cid", "left")
         .fillna(profile.undefined_activity_deviation, "act_cust_std")
     )
     if profile.with_history:
@@ -76,11 +97,6 @@ def customer_table(inputs: Inputs, profile: Profile, complete_only: bool = False
     return customers.dropna() if complete_only else customers.fillna(0)
 
 
-def customers_with_snapshots(inputs: Inputs) -> DataFrame:
-    """The ``pk_cid`` of everyone with an eligible snapshot, without computing any feature."""
-    return pair_snapshots(inputs.activity, inputs.demographics).select("pk_cid").distinct()
-
-
 def fit_encoder(customers: DataFrame, profile: Profile) -> FeatureEncoderModel:
     """Learn to scale every number but the id and the region, and to encode the categories."""
     scaled = columns_of_type(customers, NumericType, exclude=["pk_cid", "cluster", "region_code"])
@@ -89,7 +105,7 @@ def fit_encoder(customers: DataFrame, profile: Profile) -> FeatureEncoderModel:
 
 def feature_matrix(inputs: Inputs, profile: Profile) -> DataFrame:
     """``pk_cid`` and one column per feature, encoded over all customers."""
-    customers = materialize(customer_table(inputs, profile))
+    customers = materialize(customer_table(roll_up(inputs), profile))
     return encode(fit_encoder(customers, profile), customers, ["pk_cid"])
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from patronscope.ml.encoding import feature_columns
 from patronscope.operators.profiling import share_within
 from patronscope.operators.sampling import holdout_split, undersample
-from patronscope.plans.features import PROPENSITY, customers_with_snapshots, feature_matrix
+from patronscope.plans.features import PROPENSITY, feature_matrix
 from patronscope.plans.holdings import product_labels
 from patronscope.plans.prospects import CAMPAIGN_PRODUCTS
+from patronscope.plans.snapshots import paired_months
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.scratch import materialize
 
@@ -28,8 +29,8 @@ ROW_KEY = ["pk_cid", "products_holding_sum", "label"]
 def label_keys(inputs: Inputs, products: Sequence[str]) -> DataFrame:
     """The labelled rows without their features, stored."""
     labels = product_labels(inputs.holdings, products)
-    kept = labels.join(customers_with_snapshots(inputs), "pk_cid", "left_semi")
-    return materialize(kept.select(*labels.columns))
+    customers = paired_months(inputs).select("pk_cid").distinct()
+    return materialize(labels.join(customers, "pk_cid", "left_semi").select(*labels.columns))
 
 
 def attach_features(labels: DataFrame, matrix: DataFrame) -> DataFrame:

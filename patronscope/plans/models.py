@@ -58,10 +58,11 @@ LEAK_FREE_TRAINING = Training(leak_free=True)
 
 @dataclass(frozen=True)
 class Search:
-    """A family, the values to try for its settings, and how often the five folds are dealt."""
+    """A family, the grid to draw its settings from, and how often the five folds are dealt."""
 
     family: Family
     grid: Mapping[str, Sequence]
+    n_settings: int = 10
     repeats: int = 1
 
 
@@ -191,11 +192,16 @@ def held_out_metrics(scored: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def tune(split: DataFrame, search: Search, n_settings: int = 10) -> DataFrame:
+def tune(split: DataFrame, search: Search) -> DataFrame:
     """Run a search on one product's train rows: a row per setting, the winner in ``place`` 1."""
-    rows, features = _train_rows(split), _features(split)
     result = random_search(
-        rows, features, ROW_KEY, search.family, search.grid, n_settings, repeats=search.repeats
+        _train_rows(split),
+        _features(split),
+        ROW_KEY,
+        search.family,
+        search.grid,
+        search.n_settings,
+        repeats=search.repeats,
     )
     table = [
         (

@@ -58,6 +58,12 @@ def pair_snapshots(activity: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
+def paired_months(inputs: Inputs) -> DataFrame:
+    """The customers and months that have a pair, perhaps repeatedly, without forming the pairs."""
+    eligible = eligible_rows(inputs.demographics).hint("merge")
+    return inputs.activity.select(*SNAPSHOT_KEY).join(eligible, SNAPSHOT_KEY, "left_semi")
+
+
 def impute_salary(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Add ``salary_imp``: the salary, else the mean of that age and region, else everyone's."""
     return impute_group_mean(rows, "salary", ["age", "region_code"], "salary_imp", weight=weight)
@@ -70,14 +76,14 @@ def clean_snapshots(inputs: Inputs) -> DataFrame:
     return impute_salary(pairs).select(*copied, "salary_imp", "afiliation_days")
 
 
-def _spells(inputs: Inputs) -> DataFrame:
+def snapshot_spells(inputs: Inputs) -> DataFrame:
     """The paired snapshots, merged over the months in which a customer's attributes were the same.
 
     Attributes seldom change, so this is several times smaller than the snapshots. It is all that
     the statistics and the roll-up need, so the large tables are read and joined only once.
     """
     active = F.col("active_customer") - F.col("active_customer") % 1
-    return materialize(
+    return (
         pair_snapshots(inputs.activity, inputs.demographics)
         .groupBy("pk_cid", *_CATEGORIES, "age", "salary")
         .agg(
@@ -91,14 +97,13 @@ def _spells(inputs: Inputs) -> DataFrame:
     )
 
 
-def customer_features(inputs: Inputs, pooling: Mapping[str, Pooling]) -> DataFrame:
-    """One profile per customer over all their paired snapshots.
+def customer_features(spells: DataFrame, pooling: Mapping[str, Pooling]) -> DataFrame:
+    """One profile per customer from their stored ``snapshot_spells``.
 
     ``pooling`` says which of channel, region and segment have their rare values pooled. A
     customer's typical value of a pooled column is their commonest, ties to the value that is
     commoner overall and the filler last; of another column, ties go to the smallest.
     """
-    spells = _spells(inputs)
     rankings, salaried = run_concurrently(
         spells.sparkSession,
         lambda: top_values(spells, {name: p.keep for name, p in pooling.items()}, "n_rows"),
@@ -140,7 +145,7 @@ def customer_features(inputs: Inputs, pooling: Mapping[str, Pooling]) -> DataFra
 def newcomers(inputs: Inputs) -> DataFrame:
     """The ``pk_cid`` of customers whose paired snapshots all lie in the latest month."""
     spans = materialize(
-        pair_snapshots(inputs.activity, inputs.demographics)
+        paired_months(inputs)
         .groupBy("pk_cid")
         .agg(F.min("pk_partition").alias("first"), F.max("pk_partition").alias("last"))
     )

@@ -13,8 +13,10 @@ from patronscope.plans.features import (
     customer_table,
     feature_matrix,
     preview,
+    roll_up,
 )
 from patronscope.sources.inputs import read_inputs
+from patronscope.sources.scratch import materialize
 
 
 def clean_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def clean_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """One profile per customer from their snapshots, with rare channels and regions pooled."""
-    return snapshots.customer_features(read_inputs(spark, input_dir), SEGMENTATION.pooling)
+    spells = materialize(snapshots.snapshot_spells(read_inputs(spark, input_dir)))
+    return snapshots.customer_features(spells, SEGMENTATION.pooling)
 
 
 def holding_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def sales_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def propensity_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The unscaled per-customer table of the purchase models."""
-    return customer_table(read_inputs(spark, input_dir), PROPENSITY)
+    return customer_table(roll_up(read_inputs(spark, input_dir)), PROPENSITY)
 
 
 def segmentation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,37 +1,6 @@
-"""The exploration panel and its reports in DuckDB SQL."""
+"""The reports on the exploration panel in DuckDB SQL."""
 
-from patronscope.queries.customers_sql import (
-    PRODUCT_COUNT,
-    SNAPSHOT_PAIRS,
-    commonest,
-    with_imputed_salary,
-)
-from patronscope.sources.schemas import PRODUCT_FLAGS
-
-_MODE_FILLED = ", ".join(
-    f"coalesce({column}, (SELECT value FROM ({commonest('joined', column, 1)}))) AS {column}"
-    for column in ("region_code", "gender", "payroll", "pension_plan")
-)
-
-EXPLORATION_PANEL = f"""
-WITH joined AS MATERIALIZED (
-    SELECT * FROM ({SNAPSHOT_PAIRS}) JOIN customer_products USING (pk_cid, pk_partition)),
-filled AS MATERIALIZED (
-    SELECT * REPLACE ({_MODE_FILLED}, coalesce(segment, 'Others') AS segment) FROM joined)
-SELECT activity_row, demographics_row, row_no AS products_row, pk_cid, pk_partition, entry_date,
-       CASE WHEN entry_channel IN (SELECT value FROM ({commonest("filled", "entry_channel", 10)}))
-            THEN entry_channel ELSE 'Others' END AS entry_channel,
-       active_customer, segment,
-       CASE WHEN region_code IN (SELECT value FROM ({commonest("filled", "region_code", 40)}))
-            THEN region_code ELSE 99.0 END AS region_code,
-       gender, age, salary, {", ".join(PRODUCT_FLAGS)}, salary_imp,
-       {PRODUCT_COUNT} AS total_products,
-       CASE WHEN total_products = 1 THEN 'Single Product' ELSE 'Multiple Products' END
-           AS customer_category,
-       CASE WHEN min(entry_date) OVER (PARTITION BY pk_cid) >= DATE '2018-01-01'
-            THEN 'New' ELSE 'Old' END AS customer_seniority
-FROM ({with_imputed_salary("filled")})
-"""
+from patronscope.jobs.exploration_sql import EXPLORATION_PANEL
 
 _WITH_PANEL = f"WITH panel AS MATERIALIZED ({EXPLORATION_PANEL})"
 _SALARIES = "SELECT salary_imp AS v FROM panel WHERE salary_imp <= 300000"

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,8 @@ from patronscope.sources.outputs import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The tables that ``materialize`` has written in this process. Nothing else is ever removed.
-_intermediates: list[str] = []
+# What ``materialize`` has written inside the current ``temporary_intermediates`` block.
+_written: ContextVar[list[str]] = ContextVar("written")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,22 +51,24 @@ def materialize(df: DataFrame) -> DataFrame:
     size, by which Spark decides whether the table is small enough to broadcast.
     """
     path = scratch_folder(df.sparkSession, "table")
-    _intermediates.append(path)
+    _written.get([]).append(path)
     return write_table(df, path)
 
 
 @contextmanager
 def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that were materialized while it ran.
+    """On leaving the block, remove the tables that its own code materialized, and nothing else.
 
     DataFrames built inside the block may read those tables, so write the results within it.
     """
-    first = len(_intermediates)
+    paths: list[str] = []
+    outer = _written.set(paths)
     try:
         yield
     finally:
-        while len(_intermediates) > first:
-            files.remove(spark, _intermediates.pop())
+        _written.reset(outer)
+        for path in paths:
+            files.remove(spark, path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

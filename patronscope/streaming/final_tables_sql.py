@@ -1,9 +1,13 @@
-"""In DuckDB SQL, what the streams that have no batch twin hold once all input has arrived."""
+"""In DuckDB SQL, what the streams' tables hold once all input has arrived."""
 
 from patronscope.jobs.ingest_sql import accepted_lines
+from patronscope.queries import customers_sql
 from patronscope.sources.schemas import ACTIVITY
 
 ACCEPTED_ACTIVITY_LINES = accepted_lines(ACTIVITY)
+SNAPSHOT_PAIRS = customers_sql.SNAPSHOT_PAIRS
+SALES_FEATURES = customers_sql.SALES_FEATURES
+HOLDING_STATES = customers_sql.HOLDING_STATES
 
 PRODUCT_MONTH_TOTALS = """
 SELECT last_day(month_sale) AS month_end, product_desc, count(*) AS t_month_sales,

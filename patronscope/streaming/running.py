@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronscope.sources.scratch import temporary_intermediates
 from patronscope.sources.small import literal_table
 from patronscope.sources.stores import VersionedTable
 
@@ -22,18 +23,16 @@ _STARTING = Lock()
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of the settings that the session doesn't make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
@@ -47,13 +46,14 @@ def drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int]
         batch.persist()
         try:
             batch.count()
-            write_batch(batch, batch_id)
+            with temporary_intermediates(stream.sparkSession):
+                write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
     # A stream takes its own copy of the session's settings when it starts.
-    with _STARTING, _settings(stream.sparkSession, STATE_SETTINGS):
+    with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     query.awaitTermination()
 

@@ -4,8 +4,8 @@ import pytest
 
 from patronscope.operators.categories import Pooling, group_modes, top_values
 from patronscope.operators.imputation import impute_group_mean, impute_mode
-from patronscope.plans.features import PROPENSITY, SEGMENTATION, customer_table
-from patronscope.plans.snapshots import customer_features, newcomers
+from patronscope.plans.features import PROPENSITY, SEGMENTATION, customer_table, roll_up
+from patronscope.plans.snapshots import customer_features, newcomers, snapshot_spells
 from patronscope.sources.schemas import ACTIVITY, CATALOG, DEMOGRAPHICS, HOLDINGS, SALES
 from tests.made_up import FEBRUARY, JANUARY, MARCH, inputs_of
 from tests.support import rows, table
@@ -59,7 +59,7 @@ def test_a_tie_goes_to_the_commoner_pooled_value_but_the_smaller_plain_one(spark
         {"pk_cid": 2, "pk_partition": JANUARY, "entry_channel": "b", "segment": "b"},
         {"pk_cid": 2, "pk_partition": FEBRUARY},
     )
-    profiles = customer_features(inputs_of(spark, tables), SEGMENTATION.pooling)
+    profiles = customer_features(snapshot_spells(inputs_of(spark, tables)), SEGMENTATION.pooling)
     expected = [(1, "b", "a"), (2, "b", "Other")]
     assert rows(profiles, "pk_cid", "entry_channel_most_freq", "segment") == expected
 
@@ -70,7 +70,7 @@ def test_customer_table_keeps_non_buyers_but_not_those_without_holdings(spark, p
     tables[HOLDINGS] = [{"pk_cid": 1}, {"pk_cid": 2}]
     tables[CATALOG] = [{"pk_product_id": 3819, "product_desc": "debit_card"}]
     tables[SALES] = [{"net_margin": 10}, {"net_margin": 30}, {"product_id": 1, "net_margin": 5}]
-    customers = customer_table(inputs_of(spark, tables), profile)
+    customers = customer_table(roll_up(inputs_of(spark, tables)), profile)
     columns = ["pk_cid", "act_cust_std", "std_products_contracted", "n_product", "mean_net_margin"]
     assert rows(customers, *columns) == [(1, deviation, -1, 2, 20), (2, deviation, -1, 0, 0)]
 

@@ -9,9 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronscope import cli
-from patronscope.jobs import exploration, ingest, propensity, refresh, segmentation, upserts
+from patronscope.jobs import (
+    exploration,
+    exploration_sql,
+    ingest,
+    propensity,
+    propensity_sql,
+    refresh,
+    segmentation,
+    upserts,
+)
 from patronscope.jobs.runs import Run
-from patronscope.queries import customers_sql, labels_sql, panel_sql, sales_sql
+from patronscope.queries import customers_sql, panel_sql, sales_sql
 from patronscope.sources.inputs import read_table
 from patronscope.sources.outputs import read_csv_export
 from patronscope.sources.schemas import CATALOG, HOLDINGS
@@ -27,7 +36,7 @@ def data_files(folder: Path) -> set[Path]:
 def test_exploration_writes_every_report_as_its_query_defines_it(spark, odd_dir, tmp_path):
     exploration.sales_with_products(spark, odd_dir, str(tmp_path))
     sizes = dict(rows(exploration.exploration_job(spark, odd_dir, str(tmp_path))))
-    definitions = vars(panel_sql) | vars(sales_sql) | {"SALES_WITH_PRODUCTS": sales_sql.NAMED_SALES}
+    definitions = vars(panel_sql) | vars(sales_sql) | vars(exploration_sql)
     assert len(sizes) == 17
     for name, size in sizes.items():
         expected = run_sql(definitions[name.upper()], odd_dir)
@@ -55,7 +64,7 @@ def test_a_sampled_preparation_is_the_full_one_on_its_samples(spark, small_dir,
     customers = segmentation.segmentation_prep_sampled_job(spark, small_dir, str(tmp_path))
     samples = tmp_path / propensity.LABELLED_SAMPLE / "inputs"
     read_table(spark, small_dir, CATALOG).write.parquet(f"{samples}/product_catalog.parquet")
-    assert_same_rows(labelled, run_sql(labels_sql.LABELLED_ROWS, str(samples)))
+    assert_same_rows(labelled, run_sql(propensity_sql.LABELLED_ROWS, str(samples)))
     assert_same_rows(customers, run_sql(customers_sql.SEGMENTATION_FEATURES, str(samples)))
     sampled, whole = (run_sql(customers_sql.SNAPSHOT_PAIRS, f) for f in (str(samples), small_dir))
     assert sampled.num_rows > 0.07 * whole.num_rows

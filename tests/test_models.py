@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from patronscope.concurrency import map_concurrently
 from patronscope.jobs.propensity import FAMILY_ROC_CURVES, compare_models
 from patronscope.ml.classifiers import BoostedTrees, DecisionTree
 from patronscope.plans import models
-from patronscope.plans.labels import labelled_rows, split_rows
+from patronscope.plans.labels import labelled_rows
 from patronscope.queries import models as queries
+from patronscope.queries.labels import holdout_split
 from patronscope.sources.inputs import read_inputs
-from patronscope.sources.scratch import materialize
 from tests.support import QUICK_TRAINING, data_dir, pairwise_auc, rows, to_pandas
 
 
@@ -18,12 +19,13 @@ def auc(frame, column="score") -> float:
     return pairwise_auc(frame["label"], frame[column])
 
 
-@pytest.mark.parametrize(
-    "query", [queries.decision_tree_scores, queries.random_forest_scores, queries.logistic_scores]
-)
-def test_a_model_beats_the_product_count_on_held_out_rows(spark, query):
-    held_out = to_pandas(query(spark, data_dir("sf0.01"))).query("split != 'train'")
-    assert auc(held_out) > auc(held_out, "products_holding_sum") + 0.03
+def test_each_model_beats_the_product_count_on_held_out_rows(spark):
+    def check(query) -> None:
+        held_out = to_pandas(query(spark, data_dir("sf0.01"))).query("split != 'train'")
+        assert auc(held_out) > auc(held_out, "products_holding_sum") + 0.03, query.__name__
+
+    scorers = [queries.decision_tree_scores, queries.random_forest_scores, queries.logistic_scores]
+    map_concurrently(spark, check, scorers)
 
 
 @pytest.fixture(scope="module")
@@ -77,26 +79,28 @@ def test_families_are_compared_on_the_same_rows(spark, small_dir, tmp_path):
         assert row.auc == pytest.approx(steps.sum(), abs=0.0005)
 
 
-@pytest.fixture(scope="module")
-def split(spark, small_dir):
-    return materialize(split_rows(labelled_rows(read_inputs(spark, small_dir), ["debit_card"])))
-
-
-@pytest.mark.parametrize(
-    "search",
-    [
-        replace(models.TREE_SEARCH, repeats=2),
-        replace(models.BOOSTING_SEARCH, family=BoostedTrees(n_trees=2)),
-        replace(models.FOREST_SEARCH, grid={"max_depth": models.DEPTHS, "n_trees": [5, 10, 20]}),
-    ],
-    ids=["tree", "boosting", "forest"],
-)
-def test_a_search_ranks_its_settings_on_the_train_rows(split, search):
-    trials = to_pandas(models.tune(split, search, n_settings=3))
-    order = ["cv_accuracy", *search.grid]
-    ranked = trials.sort_values(order, ascending=[False, True, True])
-    assert list(ranked["place"]) == [1, 2, 3]
-    assert list(ranked["refit_accuracy"].notna()) == [True, False, False]
-    train = to_pandas(split.where("split = 'train'"))
-    assert set(trials["n_train"]) == {len(train)}
-    assert trials["cv_accuracy"].max() >= 1 - train["label"].mean() - 0.02
+SMALL_SEARCHES = {
+    queries.tree_search: replace(models.TREE_SEARCH, repeats=2),
+    queries.boosting_search: replace(
+        models.BOOSTING_SEARCH, family=BoostedTrees(n_trees=2), n_settings=3
+    ),
+    queries.forest_search: replace(
+        models.FOREST_SEARCH, grid={"max_depth": models.DEPTHS, "n_trees": [5, 10, 20]}
+    ),
+}
+
+
+def test_each_search_ranks_its_settings_on_the_train_rows(spark, small_dir):
+    split = to_pandas(holdout_split(spark, small_dir))
+    train = split.query("product == 'debit_card' and split == 'train'")
+
+    def check(query) -> None:
+        search = SMALL_SEARCHES[query]
+        trials = to_pandas(query(spark, small_dir, search))
+        ranked = trials.sort_values(["cv_accuracy", *search.grid], ascending=[False, True, True])
+        assert list(ranked["place"]) == list(range(1, search.n_settings + 1))
+        assert list(ranked.dropna()["place"]) == [1]
+        assert set(trials["n_train"]) == {len(train)}
+        assert trials["cv_accuracy"].max() >= 1 - train["label"].mean() - 0.02
+
+    map_concurrently(spark, check, SMALL_SEARCHES)

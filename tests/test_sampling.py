@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from patronscope.jobs.propensity_sql import LABELLED_ROWS
 from patronscope.operators import sampling
 from patronscope.queries import labels
-from patronscope.queries.labels_sql import LABELLED_ROWS
 from tests.support import assert_same_rows, rows, run_sql, table, to_pandas
 
 

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from patronscope.jobs.ingest_sql import LINE_VERDICTS
 from patronscope.plans.labels import ROW_KEY
-from patronscope.queries import customers_sql
 from patronscope.queries.models import boosted_tree_scores
 from patronscope.sources.schemas import (
     ACTIVITY,
@@ -25,10 +24,10 @@ from tests.support import QUICK_TRAINING, assert_same_rows, run_sql
 
 STREAMS = {
     snapshots.stream_ingest_activity: ([EXPORT_LINES], final_tables_sql.ACCEPTED_ACTIVITY_LINES),
-    snapshots.stream_snapshot_join: ([ACTIVITY, DEMOGRAPHICS], customers_sql.SNAPSHOT_PAIRS),
+    snapshots.stream_snapshot_join: ([ACTIVITY, DEMOGRAPHICS], final_tables_sql.SNAPSHOT_PAIRS),
     sales.stream_monthly_sales: ([SALES], final_tables_sql.PRODUCT_MONTH_TOTALS),
-    sales.stream_sales_features: ([SALES], customers_sql.SALES_FEATURES),
-    holdings.stream_holding_states: ([HOLDINGS], customers_sql.HOLDING_STATES),
+    sales.stream_sales_features: ([SALES], final_tables_sql.SALES_FEATURES),
+    holdings.stream_holding_states: ([HOLDINGS], final_tables_sql.HOLDING_STATES),
 }
 each_stream = pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 

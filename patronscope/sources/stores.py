@@ -2,9 +2,8 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -16,12 +15,17 @@ from patronscope.sources.small import collect_at_most
 MAX_MONTHS = 100_000
 
 
-def months_of(rows: DataFrame, month: str) -> list[date]:
-    """The month folders that the rows fall into."""
-    distinct = rows.select(month).distinct()
+def months_of(rows: DataFrame, month: str) -> list[str]:
+    """The dates, as written in folder names, that the rows fall into."""
+    distinct = rows.select(month).distinct().select(F.col(month).cast("string"))
     return [row[0] for row in collect_at_most(distinct, MAX_MONTHS, f"values of {month}")]
 
 
+def in_months(month: str, months: Sequence[str]) -> Column:
+    """A filter by which Spark skips the folders of all other months."""
+    return F.col(month).cast("string").isin(list(months))
+
+
 class VersionedTable:
     """A folder in which each change is written to a new subfolder ``version=N``.
 
@@ -74,13 +78,13 @@ class VersionedTable:
         if self.month not in key:
             touched = touched.union(replaced.select(self.month))
         months = months_of(touched, self.month)
-        in_months = F.col(self.month).isin(months)
+        is_touched = in_months(self.month, months)
         if months:
-            others = stored.where(in_months).join(keys, list(key), "left_anti")
+            others = stored.where(is_touched).join(keys, list(key), "left_anti")
             rewritten = tuple(f"/{self.month}={month}" for month in months)
             untouched = [folder for folder in self._folders() if not folder.endswith(rewritten)]
             self._write(others.unionByName(rows).select(*stored.columns), untouched)
-        return replaced.where(in_months)
+        return replaced.where(is_touched)
 
     def _last_version(self) -> int:
         markers = files.glob(self.spark, f"{self.path}/version=*/_committed")

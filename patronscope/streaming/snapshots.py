@@ -9,7 +9,7 @@ from patronscope.sources import deliveries
 from patronscope.sources.inputs import stream_table
 from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, EXPORT_LINES
 from patronscope.sources.scratch import output_folder
-from patronscope.sources.stores import VersionedTable, months_of
+from patronscope.sources.stores import VersionedTable, in_months, months_of
 from patronscope.streaming.running import drain, first_arrivals, rows_so_far
 
 
@@ -70,8 +70,8 @@ def stream_snapshot_join(
             lambda: seen_activity.append(new_activity, batch_id),
             lambda: seen_demographics.append(new_demographics, batch_id),
         )
-        left = seen_activity.read_with_versions().where(F.col(month).isin(months))
-        right = seen_demographics.read_with_versions().where(F.col(month).isin(months))
+        left = seen_activity.read_with_versions().where(in_months(month, months))
+        right = seen_demographics.read_with_versions().where(in_months(month, months))
         new = F.col("version") == batch_id
         with_new_activity = pair_snapshots(left.where(new), right)
         with_new_demographics = pair_snapshots(left.where(~new), right.where(new))

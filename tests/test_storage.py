@@ -76,6 +76,12 @@ def test_a_key_that_moves_leaves_its_month_and_other_months_keep_their_files(spa
     assert set(february) < set(ledger.read().inputFiles())
 
 
+def test_a_mistyped_year_gets_a_folder_like_any_other(spark, ledger):
+    for amount in (40, 41):
+        ledger.replace_keys(table(spark, LEDGER, (4, date(19, 7, 28), amount)), ["id"])
+    assert rows(ledger.read().where("id = 4")) == [(4, date(19, 7, 28), 41)]
+
+
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, ledger, monkeypatch):
     before, delivery = rows(ledger.read()), table(spark, LEDGER, (2, FEBRUARY, 21))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

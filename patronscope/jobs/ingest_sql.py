@@ -45,6 +45,7 @@ def _parsed(table: Table) -> str:
 
 
 def accepted_lines(table: Table) -> str:
+    """The good lines of the table's feed, parsed."""
     columns = ", ".join(table.schema.names)
     return f"SELECT file_name, line_no, {columns} FROM ({_parsed(table)}) WHERE verdict = 'ok'"
 

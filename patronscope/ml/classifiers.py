@@ -20,6 +20,8 @@ from patronscope.ml.layout import lay_out_for_fitting
 
 
 class Family(Protocol):
+    """A frozen dataclass of model settings, whose fields a search may vary."""
+
     def estimator(self, n_rows: int) -> Estimator:
         """The MLlib estimator for a training set of this size."""
 
@@ -73,7 +75,7 @@ class Logistic:
 
     def estimator(self, n_rows: int) -> Estimator:
         return LogisticRegression(
-            regParam=1 / (self.c * n_rows), standardization=False, maxIter=1000, tol=1e-7
+            regParam=1 / (self.c * n_rows), standardization=False, maxIter=1000
         )
 
 
@@ -137,6 +139,7 @@ def fit_predictor(family: Family, training: TrainingSet) -> Transformer:
 
 
 def fit_classifier(family: Family, training: TrainingSet) -> PipelineModel:
+    """Fit a model that takes the named feature columns."""
     return PipelineModel([training.assembler, fit_predictor(family, training)])
 
 

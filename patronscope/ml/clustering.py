@@ -30,6 +30,7 @@ class Centres:
     coordinates: np.ndarray
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per cluster and feature."""
         rows = [
             (cluster, feature, value)
             for cluster, centre in zip(self.clusters, self.coordinates.tolist(), strict=True)

@@ -79,6 +79,7 @@ class Pooling:
     filler: Any
 
     def vocabulary(self, ranking: Sequence) -> "Vocabulary":
+        """The values left by pooling a column with this ranking, as given by ``top_values``."""
         kept = [value for value in ranking[: self.keep] if value != self.filler]
         return Vocabulary([*kept, self.filler])
 
@@ -99,4 +100,5 @@ class Vocabulary:
         return F.element_at(self._array, rank)
 
     def pool(self, column: str) -> Column:
+        """The column's value if it is kept, else the filler."""
         return self.value(self.rank(column))

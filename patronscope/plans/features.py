@@ -24,6 +24,11 @@ from patronscope.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Profile:
+    """The settings of one use of the customer table.
+
+    ``with_history`` adds the entry date, the first and last sale and the favourite product.
+    """
+
     pooling: Mapping[str, Pooling]
     undefined_activity_deviation: float
     with_history: bool

@@ -78,6 +78,7 @@ def packed_states(holdings: DataFrame) -> DataFrame:
 
 
 def unpack_states(states: DataFrame) -> DataFrame:
+    """Turn ``packed_states`` back into one 0/1 column per flag, and their sum."""
     flags = (f"int(bit_get(state, {bit})) AS {flag}" for bit, flag in enumerate(PRODUCT_FLAGS))
     return states.selectExpr("pk_cid", *flags, "bit_count(state) AS products_holding_sum")
 

@@ -45,6 +45,7 @@ def labelled_rows(inputs: Inputs, products: Sequence[str]) -> DataFrame:
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
+    """Per product and label that occurs: its rows and their share of the product's."""
     counts = labelled.groupBy("product", "label").agg(F.count("*").alias("n_rows"))
     return counts.withColumn("share", share_within("n_rows", ["product"]))
 

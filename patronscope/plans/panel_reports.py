@@ -39,6 +39,7 @@ _CATEGORIES = [SINGLE_PRODUCT, MULTIPLE_PRODUCTS]
 
 
 def stored_panel(panel: DataFrame) -> Panel:
+    """The ``Panel`` of a whole panel table, in which every row counts once."""
     return lambda columns: panel.select(*columns, F.lit(1).alias(WEIGHT))
 
 
@@ -47,14 +48,17 @@ def _up_to_cap(rows: DataFrame) -> DataFrame:
 
 
 def salary_histogram(panel: Panel) -> DataFrame:
+    """Filled salaries up to the cap; the long tail above it would flatten the chart."""
     return histogram(_up_to_cap(panel(["salary_imp"])), "salary_imp", SALARY_BINS, WEIGHT)
 
 
 def age_histogram(panel: Panel) -> DataFrame:
+    """Known ages, from the lowest to the highest."""
     return histogram(panel(["age"]), "age", AGE_BINS, WEIGHT)
 
 
 def density_curves(panel: Panel) -> DataFrame:
+    """Kernel densities of the values in the two histograms, as ``variable`` salary and age."""
     rows = panel(["salary_imp", "age"])
     salary, age = run_concurrently(
         rows.sparkSession,
@@ -67,6 +71,7 @@ def density_curves(panel: Panel) -> DataFrame:
 
 
 def panel_value_counts(panel: Panel) -> DataFrame:
+    """Channels, genders and the leading regions by frequency, ties to the smaller value."""
     columns = ["entry_channel", "gender", "region_code"]
     counts = value_counts(panel(columns), columns, weight=WEIGHT).withColumn("place", F.lit(1))
     place = F.col("place_running")
@@ -84,6 +89,7 @@ def panel_value_counts(panel: Panel) -> DataFrame:
 
 
 def entries_by_date(panel: Panel) -> DataFrame:
+    """Per entry date, its panel rows and the distinct customers among them."""
     return (
         panel(["entry_date", "pk_cid"])
         .where(F.isnotnull("entry_date"))
@@ -93,6 +99,7 @@ def entries_by_date(panel: Panel) -> DataFrame:
 
 
 def region_mean_intervals(panel: Panel) -> DataFrame:
+    """Per region and ``measure``, salary or activity: the mean with its 95% interval."""
     measures = ["salary_imp", "active_customer"]
     rows = panel(["region_code", *measures])
     stacked = rows.unpivot(["region_code", WEIGHT], measures, "measure", "value")
@@ -100,11 +107,13 @@ def region_mean_intervals(panel: Panel) -> DataFrame:
 
 
 def channel_salary_intervals(panel: Panel) -> DataFrame:
+    """Per entry channel, the mean of the uncapped salary with its 95% interval."""
     rows = panel(["entry_channel", "salary_imp"])
     return mean_intervals(rows, ["entry_channel"], "salary_imp", WEIGHT).drop("n_rows")
 
 
 def monthly_holdings(panel: Panel) -> DataFrame:
+    """Per month and followed product, the rows that hold it."""
     return (
         panel(["pk_partition", *FOLLOWED_PRODUCTS])
         .groupBy("pk_partition")
@@ -114,12 +123,14 @@ def monthly_holdings(panel: Panel) -> DataFrame:
 
 
 def category_by_month(panel: Panel) -> DataFrame:
+    """Per month, the rows with exactly one product and all others."""
     rows = panel(["pk_partition", "customer_category"])
     counts = crosstab(rows, "pk_partition", "customer_category", _CATEGORIES, WEIGHT)
     return counts.toDF("pk_partition", "single_product", "multiple_products")
 
 
 def seniority_category_crosstab(panel: Panel) -> DataFrame:
+    """Rows per seniority and product category that occur, and their share of the seniority."""
     seniority, category = "customer_seniority", "customer_category"
     return (
         crosstab(panel([seniority, category]), seniority, category, _CATEGORIES, WEIGHT)

@@ -15,6 +15,7 @@ from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY, Table
 
 
 def table_profile(inputs: Inputs) -> DataFrame:
+    """One row per data column of each input table."""
     return union_all(
         [
             profile_columns(inputs.load(table).select(*table.data_columns)).select(

@@ -44,6 +44,7 @@ def sales_totals() -> list[Column]:
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:
+    """The sales features of rows with ``cid``, the ``sales_totals`` and ``product_moda``."""
     return totals.select(
         F.col("cid").alias("pk_cid"),
         F.col("n_sales").alias("t_sales"),
@@ -96,6 +97,7 @@ def month_totals(named: DataFrame, *by: str) -> DataFrame:
 
 
 def monthly_sales(named: DataFrame) -> DataFrame:
+    """Totals for every month from the first sale to the last, with zeros in the gaps."""
     filled = fill_months(month_totals(named), "month_end")
     return filled.withColumn("t_month_product_sales", F.col("t_month_sales"))
 
@@ -106,19 +108,23 @@ def _top_products(named: DataFrame, measure: Column, name: str, n: int) -> DataF
 
 
 def top_products_by_sales(named: DataFrame, n: int = 5) -> DataFrame:
+    """The product names with the most sales, ties to the smaller name."""
     return _top_products(named, F.count("*"), "n_sales", n)
 
 
 def top_products_by_margin(named: DataFrame, n: int = 5) -> DataFrame:
+    """The product names with the highest total margin, ties to the smaller name."""
     return _top_products(named, stable_sum("net_margin"), "total_margin", n)
 
 
 def product_month_trend(named: DataFrame) -> DataFrame:
+    """Per product name and month with sales: their number, mean margin and its 95% interval."""
     trend = mean_intervals(named, ["product_desc", "month_sale"], "net_margin")
     return trend.withColumnsRenamed(_MARGIN_NAMES)
 
 
 def bootstrap_margin_intervals(named: DataFrame) -> DataFrame:
+    """As ``product_month_trend``, with intervals that don't assume symmetric margins."""
     intervals = bootstrap_intervals(named, ["product_desc", "month_sale"], "net_margin")
     return intervals.withColumnsRenamed(_MARGIN_NAMES)
 

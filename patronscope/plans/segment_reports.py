@@ -115,6 +115,7 @@ def segment_headline(report: DataFrame) -> DataFrame:
 
 
 def approx_segment_quartiles(segmented: DataFrame) -> DataFrame:
+    """Per cluster and indicator: exact extremes and, from a single pass, estimated quartiles."""
     quartiles = describe_approximately(segmented, ["cluster"], list(INDICATORS))
     return quartiles.withColumnRenamed("n_values", "n_customers")
 

@@ -27,10 +27,12 @@ def is_eligible(country: str = HOME_COUNTRY) -> Column:
 
 
 def activity_rows(activity: DataFrame) -> DataFrame:
+    """The activity table, ready to be joined."""
     return nulls_for_non_finite(activity).withColumnRenamed("row_no", "activity_row")
 
 
 def eligible_rows(demographics: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+    """The demographics rows of eligible months, ready to be joined."""
     eligible = demographics.where(is_eligible(country)).drop("deceased", "country_id")
     return nulls_for_non_finite(eligible).withColumnRenamed("row_no", "demographics_row")
 

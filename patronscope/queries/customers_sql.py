@@ -19,6 +19,7 @@ WHERE deceased = 'N' AND country_id = 'ES'
 
 
 def with_imputed_salary(rows: str) -> str:
+    """The named table with ``salary_imp``."""
     return f"""
     SELECT * REPLACE (coalesce(salary_imp, favg(salary_imp) OVER ()) AS salary_imp)
     FROM (SELECT r.*, round_even(coalesce(salary, group_mean) * 100, 0) / 100 AS salary_imp
@@ -29,6 +30,7 @@ def with_imputed_salary(rows: str) -> str:
 
 
 def commonest(rows: str, column: str, n: int) -> str:
+    """The ``n`` commonest values of a column, with their place."""
     return f"""
     SELECT {column} AS value, row_number() OVER (ORDER BY count(*) DESC, {column}) AS place
     FROM {rows} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY place <= {n}

@@ -9,6 +9,9 @@ from patronscope.concurrency import map_concurrently
 from patronscope.sources import files, schemas
 from patronscope.sources.schemas import Table
 
+# A stream works off a long backlog in batches of this size, so a stop loses little work.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
@@ -25,6 +28,8 @@ def stream_table(
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = table_path(folder, table)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the path of a single file.

@@ -38,6 +38,8 @@ SNAPSHOT_KEY = ["pk_cid", "pk_partition"]
 
 @dataclass(frozen=True)
 class Table:
+    """A table's name, which is also that of its file or folder and of its feed."""
+
     name: str
     schema: StructType = field(compare=False)
 

@@ -55,9 +55,11 @@ class VersionedTable:
         return self._read(self._manifest())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
         self._write(rows, [], version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to the table."""
         self._write(rows, self._folders(), version)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:

@@ -87,7 +87,7 @@ def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark ends up with, after running ``df``."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronscope.jobs.exploration_sql import EXPLORATION_PANEL
 from patronscope.operators.joins import broadcast_if_small, salted_join
 from patronscope.operators.ordering import latest_per_key, running_totals
 from patronscope.plans.holdings import holding_features
+from patronscope.plans.panel import exploration_panel
 from patronscope.plans.snapshots import pair_snapshots
 from patronscope.queries.customers import propensity_features
 from patronscope.queries.customers_sql import PROPENSITY_FEATURES
 from patronscope.sources.inputs import read_inputs
-from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS
-from tests.made_up import inputs_of
+from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, HOLDINGS
+from tests.made_up import POOLED_ACCOUNT, inputs_of, odd_tables, write_tables
 from tests.support import assert_same_rows, physical_plan, rows, run_sql, settings, table
 
 # Thresholds that make Spark treat a few thousand rows as it would treat gigabytes.
@@ -55,6 +57,15 @@ def test_salted_join_keeps_every_pair_of_a_key_that_is_hot_on_both_sides(spark):
     assert_same_rows(salted, tables["a"].join(tables["b"], "key"))
 
 
+def test_the_panel_of_a_pooled_account_is_salted_and_whole(spark, tmp_path):
+    tables = odd_tables()
+    pooled = [{"pk_cid": POOLED_ACCOUNT, "loans": number % 2} for number in range(30_000)]
+    folder = write_tables(tmp_path, {**tables, HOLDINGS: tables[HOLDINGS] + pooled})
+    panel = exploration_panel(read_inputs(spark, folder))
+    assert_same_rows(panel, run_sql(EXPLORATION_PANEL, folder))
+    assert "_salt" in physical_plan(panel.select("customer_seniority").distinct())
+
+
 def test_spark_splits_a_hot_key_of_the_snapshot_join(spark):
     customers = [{"pk_cid": customer} for customer in range(4000)]
     pooled = [{"pk_cid": 7, "entry_channel": str(number**5)} for number in range(2000)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.plans import panel, panel_reports, sales
-from patronscope.sources.inputs import Inputs, read_inputs
+from patronscope.sources.inputs import Inputs, read_inputs, require_columns
 from patronscope.sources.outputs import export_csv, write_table
 from patronscope.sources.scratch import materialize, output_folder, temporary_intermediates
 from patronscope.sources.small import literal_table
@@ -81,6 +81,7 @@ def exploration_job(
 
     The panel is built once for all its reports. Returns each output's rows, counted as read back.
     """
+    require_columns(spark, input_dir)
     inputs, folder = read_inputs(spark, input_dir), output_folder(spark, output_dir)
 
     def write(outputs: Outputs) -> list[tuple[str, int]]:

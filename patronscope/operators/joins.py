@@ -13,9 +13,11 @@ MAX_BROADCAST_ROWS = 200_000
 
 # A key is hot if it fills over half of an average shuffle partition, and has this many rows.
 MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 500
 SAMPLE_FRACTION = 0.005
 
+# Salts land in partitions at random, so pieces smaller than a partition even out better.
+PIECES_PER_PARTITION = 4
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables that have the same columns, matched by name."""
@@ -31,6 +33,34 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key_counts: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` on keys that have been counted, cutting hot keys into pieces.
+
+    ``key_counts`` has the key columns and ``n_rows``, their number in ``rows``. It is read several
+    times, so it should be stored. The rows of a key that is larger than one piece are dealt out by
+    the column ``spread_by``, and its lookup rows are repeated for each piece. Only those keys are
+    broadcast, and there cannot be more of them than there are pieces.
+    """
+    on = [name for name in key_counts.columns if name != "n_rows"]
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    piece_rows = key_counts.select(F.greatest(F.sum("n_rows") / pieces, F.lit(1))).scalar()
+    hot = F.broadcast(
+        key_counts.select(*on, F.ceil(F.col("n_rows") / piece_rows).alias("_salts")).where(
+            "_salts > 1"
+        )
+    )
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     tables: Mapping[str, DataFrame],
     on: Sequence[str],
@@ -72,19 +102,18 @@ def _find_hot_keys(
             for row_id, table in tables.items()
         ]
     )
-    # The first row, if there is one, is the total.
+    partitions, hot_keys = shuffle_partitions(sample.sparkSession), {}
+    # The first row, if there is one, is the total. Fewer than two keys per partition can be hot.
     heaviest = (
         sample.groupingSets([["key", "row_id"], []], "key", "row_id")
         .agg((F.count("*") / fraction).alias("n_rows"))
         .orderBy(F.desc("n_rows"), "row_id")
-        .take(MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
-    partitions, hot_keys = shuffle_partitions(sample.sparkSession), {}
     for key, row_id, n_rows in heaviest[1:]:
         n_salts = math.ceil(2 * partitions * n_rows / heaviest[0].n_rows)
         if n_salts > 1 and n_rows >= min_hot_rows:
-            # Salts land in partitions at random, so smaller pieces even out better.
-            hot_keys.setdefault(key, (row_id, 4 * n_salts))
+            hot_keys.setdefault(key, (row_id, PIECES_PER_PARTITION * n_salts))
     return hot_keys
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="patronscope-")
     if context.getCheckpointDir() is None:
@@ -50,9 +50,20 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache this needs no releasing, and it gives later plans column pruning and a true
     size, by which Spark decides whether the table is small enough to broadcast.
     """
-    path = scratch_folder(df.sparkSession, "table")
+    return write_table(df, _new_table(df.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it wrote on the way."""
+    path = _new_table(spark)
+    with temporary_intermediates(spark):
+        return write_table(build(), path)
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "table")
     _written.get([]).append(path)
-    return write_table(df, path)
+    return path
 
 
 @contextmanager

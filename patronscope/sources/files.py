@@ -28,15 +28,19 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

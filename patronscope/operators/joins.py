@@ -34,7 +34,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key_counts: DataFrame, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key_counts: DataFrame,
+    spread_by: str,
+    how: str = "inner",
+    one_per_key: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on keys that have been counted, cutting hot keys into pieces.
 
@@ -42,6 +47,8 @@ def spread_join(
     times, so it should be stored. The rows of a key that is larger than one piece are dealt out by
     the column ``spread_by``, and its lookup rows are repeated for each piece. Only those keys are
     broadcast, and there cannot be more of them than there are pieces.
+
+    With ``one_per_key``, any one of a key's lookup rows stands for all, at no further shuffle.
     """
     on = [name for name in key_counts.columns if name != "n_rows"]
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -58,6 +65,8 @@ def spread_join(
     n_salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if one_per_key:
+        repeated = repeated.dropDuplicates([*on, "_salt"])
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -15,6 +15,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str) -> Column:
+    """The text, or '' for null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def nested(df: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no ``working`` name can clash."""
     return df.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

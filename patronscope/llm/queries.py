@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronscope.llm.bpe import decode_ids, encode_texts
 from patronscope.llm.exact_dedup import find_duplicates
 from patronscope.llm.frames import text_or_empty
+from patronscope.llm.jaccard_join import Similarity, link_similar
+from patronscope.llm.language_id import fit_languages, identify_languages
 from patronscope.llm.line_dedup import drop_boilerplate
+from patronscope.llm.packing import cut_pieces, pack_pieces
 from patronscope.llm.sharding import assign_shards
 from patronscope.llm.tables import read_documents, read_pages
 from patronscope.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from patronscope.sources.small import literal_table
 
 N_SHARDS = 16
+N_FOLDS = 5
+CLOSE_COPIES = Similarity(shingle_words=3, percent=90)
 
 # The crawl policy: verdict, host and start of the path.
 URL_RULES = (
@@ -28,6 +34,35 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_duplicates(read_documents(spark, input_dir))
 
 
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every document, its group of close copies and the number that it links to directly."""
+    return link_similar(read_documents(spark, input_dir), CLOSE_COPIES)
+
+
+def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's language, by a model that hasn't seen the fifth marked ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS
+    docs = read_documents(spark, input_dir).withColumn("held_out", fold == 0)
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def token_round_trips(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+    encoded = encode_texts(read_documents(spark, input_dir)).select("doc_id", "ids")
+    return decode_ids(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, without the ids."""
+    return pack_pieces(cut_pieces(encode_texts(read_documents(spark, input_dir))).drop("ids"))
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every page, whether the crawl policy allows its URL, and by which rule."""
     pages = read_pages(spark, input_dir).select("page_id", "url")

@@ -1,17 +1,37 @@
-"""Make this library importable in the executors' Python workers."""
+"""Run the library's array functions in the executors' Python workers."""
 
 import io
 import zipfile
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 import patronscope
+from patronscope.llm.batches import CHUNK_BYTES, chunks
 from patronscope.sources import files
 from patronscope.sources.scratch import scratch_folder
 
 
+def in_chunks(
+    compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = CHUNK_BYTES
+) -> Column:
+    """Apply ``compute`` to a text or array column, to about ``size`` bytes or items at a time."""
+    ship_library(SparkSession.active())
+
+    @F.arrow_udf(result_type)
+    def chunk_by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in chunks(batch, size):
+                yield compute(batch[rows])
+
+    # The result is repeatable; the mark only stops Spark from computing it again for each use.
+    return chunk_by_chunk.asNondeterministic()(values)
+
+
 @lru_cache(maxsize=1)
 def ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, once per session, through the shared folder.

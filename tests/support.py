@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.ml.classifiers import BoostedTrees
 from patronscope.plans.models import Training
-from patronscope.sources.schemas import EXPORT_LINES, INPUT_TABLES
 from patronscope.sources.small import literal_table
 
 # Few small trees, for tests of what happens around a model.
@@ -21,17 +20,17 @@ QUICK_TRAINING = Training(BoostedTrees(n_trees=3, max_depth=3, min_leaf_rows=5))
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the folder's tables."""
     with duckdb.connect() as database:
-        for table in (*INPUT_TABLES, EXPORT_LINES):
-            path = Path(folder, f"{table.name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -128,11 +128,9 @@ class TrainingSet:
 def fit_predictor(family: Family, training: TrainingSet) -> Transformer:
     """Fit on the ``features`` vector.
 
-    Where nothing can be learnt, the score is the share of label 1 and no job is started: with one
-    label only, without rows, and for a tree with too few rows for two leaves.
+    With one label only, or without rows, there is nothing to learn: the score is the share of 1s.
     """
-    one_leaf = isinstance(family, DecisionTree) and training.n_rows < 2 * family.min_leaf_rows
-    if training.has_both_labels and not one_leaf:
+    if training.has_both_labels:
         return family.estimator(training.n_rows).fit(training.rows)
     share = training.n_positive / max(training.n_rows, 1)
     return SQLTransformer(statement=f"SELECT *, {share!r}D AS prediction FROM __THIS__")

@@ -69,7 +69,7 @@ class Search:
 # The settings that the searches draw from.
 DEPTHS = range(2, 15)
 BOOSTING_SEARCH = Search(
-    BoostedTrees(n_trees=10), {"max_depth": DEPTHS, "learning_rate": [0.1, 0.2, 0.3, 0.4]}
+    BoostedTrees(), {"max_depth": DEPTHS, "learning_rate": [0.1, 0.2, 0.3, 0.4]}
 )
 TREE_SEARCH = Search(
     DecisionTree(),

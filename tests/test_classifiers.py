@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
 
 from patronscope.ml.classifiers import (
     BoostedTrees,
@@ -18,8 +17,8 @@ from patronscope.ml.classifiers import (
     score_rows,
     staged_margins,
 )
-from patronscope.ml.forests import score_nested_forests
 from patronscope.ml.tuning import draw_settings, random_search
+from patronscope.operators.sampling import assign_folds
 from tests.support import assert_same_rows, pairwise_auc, rows, to_pandas
 
 FEATURES = ["x", "y", "noise"]
@@ -99,17 +98,19 @@ def test_a_staged_margin_is_that_of_a_model_with_fewer_trees(planted, training):
         assert_same_rows(staged.where(f"round_no = {n_trees}").drop("round_no"), expected)
 
 
-def test_nested_forests_score_like_forests_fitted_at_their_size(training):
-    def fit(depth: int):
-        estimator = RandomForestRegressor(numTrees=3, featureSubsetStrategy="all", seed=1)
-        return estimator.setMaxDepth(depth).fit(training.rows)
+def test_a_searched_forest_is_as_accurate_as_one_fitted_directly_on_each_fold(planted):
+    df, forest = planted.where("id < 2000"), RandomForest(n_trees=4)
+    result = random_search(df, FEATURES, ["id"], forest, {"max_depth": [2, 5]}, n_folds=3)
+    folded = df.join(assign_folds(df.select("id"), ["id"], 3, 1, 42), "id")
 
-    deep = fit(5)
-    sizes = [RandomForest(5, 3), RandomForest(2, 3), RandomForest(5, 1)]
-    nested = score_nested_forests(deep, training.rows, sizes)
-    for place, model in enumerate([deep, fit(2), deep.trees[0]]):
-        expected = model.transform(training.rows).select("id", "prediction")
-        assert_same_rows(nested.selectExpr("id", f"scores[{place}] AS prediction"), expected)
+    def accuracy(fold: int) -> float:
+        others = TrainingSet.prepare(folded.where(f"fold != {fold}"), FEATURES, ["id"])
+        model = fit_classifier(replace(forest, max_depth=2), others)
+        scored = to_pandas(score_rows(model, folded.where(f"fold = {fold}")))
+        return ((scored["score"] > 0.5) == scored["label"]).mean()
+
+    (shallow,) = (trial for trial in result.trials if trial.setting == {"max_depth": 2})
+    assert shallow.cv_accuracy == pytest.approx(np.mean([accuracy(fold) for fold in range(3)]))
 
 
 def test_settings_are_distinct_and_repeatable():

@@ -79,6 +79,10 @@ def test_families_are_compared_on_the_same_rows(spark, small_dir, tmp_path):
         assert row.auc == pytest.approx(steps.sum(), abs=0.0005)
 
 
+def test_the_boosting_search_fits_the_production_number_of_rounds():
+    assert models.BOOSTING_SEARCH.family.n_trees == models.DEFAULT_TRAINING.family.n_trees == 65
+
+
 SMALL_SEARCHES = {
     queries.tree_search: replace(models.TREE_SEARCH, repeats=2),
     queries.boosting_search: replace(

@@ -1,6 +1,6 @@
 """95% confidence intervals of group means."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -51,10 +51,9 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Per group: its non-null values, their mean and the percentile bootstrap interval of it.
 
-    The work grows with the distinct values, not the rows. A group that fits one block is
-    resampled exactly. A larger one is split into blocks that different tasks resample with Poisson
-    weights, which at that size gives the same distribution (Hanley and MacGibbon, 2006).
-    ``by`` must not be null.
+    The work grows with the distinct values, not the rows. These are split into blocks. Each draw
+    deals a group's picks over its blocks, and different tasks then pick within each block, which
+    together is an exact resample of the group. ``by`` must not be null.
     """
     by = list(by)
     counts = materialize(
@@ -71,52 +70,72 @@ def bootstrap_intervals(
             F.ceil(F.count("*") / values_per_block).alias("n_blocks"),
         )
     )
+    cells = counts.join(broadcast_if_small(groups.select(*by, "n_blocks")), by).withColumn(
+        "block", F.pmod(F.xxhash64("value"), "n_blocks")
+    )
+    block, partitions = [*by, "block"], shuffle_partitions(df.sparkSession)
     blocks = (
-        counts.join(broadcast_if_small(groups.select(*by, "n_blocks")), by)
-        .withColumn("block", F.pmod(F.xxhash64("value"), "n_blocks"))
-        .repartition(shuffle_partitions(df.sparkSession), *by, "block")
-        .groupBy(*by, "block", "n_blocks")
+        cells.repartition(partitions, *block)
+        .groupBy(*block)
         .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("cells"))
+        .join(_deal_picks(cells, by, draws, seed), block)
     )
-    resampled = _block_resampler(draws)(
-        F.col("cells.value"),
-        F.col("cells.n"),
-        F.col("n_blocks") == 1,
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, "block"), 1),
-    )
+    totals = _block_resampler()("cells.value", "cells.n", "picks", _seed(seed, block))
     bounds = (
-        blocks.select(*by, resampled.alias("draws"))
-        .select(*by, F.posexplode(F.arrays_zip("draws.total", "draws.n")).alias("draw", "sums"))
+        blocks.select(*by, totals.alias("totals"))
+        .select(*by, F.posexplode("totals").alias("draw", "total"))
         .groupBy(*by, "draw")
-        .agg(F.try_divide(F.sum("sums.total"), F.sum("sums.n")).alias("mean"))
+        .agg(stable_sum("total").alias("total"))
         .groupBy(*by)
-        .agg(F.percentile("mean", [0.025, 0.975]).alias("bounds"))
+        .agg(F.percentile("total", [0.025, 0.975]).alias("bounds"))
     )
 
     def bound(place: int) -> Column:
-        return F.least(F.greatest(F.col("bounds")[place], "low"), "high")
+        return F.least(F.greatest(F.col("bounds")[place] / F.col("n_values"), "low"), "high")
 
     return groups.join(bounds, by).select(
         *by, "n_values", "mean_value", bound(0).alias("ci_low"), bound(1).alias("ci_high")
     )
 
 
-def _block_resampler(draws: int):
-    """A UDF that gives, per draw, the sum and the number of the values drawn from a block."""
+def _seed(seed: int, key: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
+
+
+def _deal_picks(cells: DataFrame, by: list[str], draws: int, seed: int) -> DataFrame:
+    """Per block, its number of ``picks`` in each draw: a multinomial, drawn block after block."""
+    sizes = (
+        cells.groupBy(*by, "block")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("block", "n"))).alias("blocks"))
+        .select(_seed(seed, by), "blocks.block", "blocks.n", *by)
+    )
 
-    @F.pandas_udf("total array<double>, n array<bigint>")
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own_seed, blocks, counts, *key in batch.itertuples(index=False):
+                random, left = np.random.default_rng(own_seed), np.full(draws, counts.sum())
+                for block, share in zip(blocks, counts / counts[::-1].cumsum()[::-1], strict=True):
+                    picks = random.binomial(left, share)
+                    left -= picks
+                    yield pd.DataFrame([(*key, block, picks)], columns=[*by, "block", "picks"])
+
+    result = cells.select(*by, "block", F.lit(None).cast("array<bigint>").alias("picks"))
+    return sizes.mapInPandas(deal, result.schema)
+
+
+def _block_resampler():
+    """A UDF that gives, per draw, the sum of the values picked from a block."""
+
+    @F.pandas_udf("array<double>")
     def resample(
-        values: pd.Series, counts: pd.Series, whole_group: pd.Series, seeds: pd.Series
-    ) -> pd.DataFrame:
-        results = []
-        for value, count, whole, seed in zip(values, counts, whole_group, seeds, strict=True):
-            random = np.random.default_rng(seed)
-            if whole:
-                times = random.multinomial(count.sum(), count / count.sum(), size=draws)
-            else:
-                times = random.poisson(count, size=(draws, len(count)))
-            results.append(((times * value).sum(axis=1), times.sum(axis=1)))
-        return pd.DataFrame(results, columns=["total", "n"])
+        values: pd.Series, counts: pd.Series, picks: pd.Series, seeds: pd.Series
+    ) -> pd.Series:
+        return pd.Series(
+            (np.random.default_rng(seed).multinomial(times, count / count.sum()) * value).sum(1)
+            for value, count, times, seed in zip(values, counts, picks, seeds, strict=True)
+        )
 
     # Seeded, but marked so that the optimizer does not evaluate it a second time in a filter.
     return resample.asNondeterministic()

@@ -62,9 +62,11 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark):
     assert (row.q25, row.q50, row.q75) == pytest.approx((25_000, 50_000, 75_000), abs=101)
 
 
-def test_bootstrap_of_small_groups_follows_the_enumerated_distribution(spark):
+@pytest.mark.parametrize("values_per_block", [2, 2000])
+def test_bootstrap_of_small_groups_follows_the_enumerated_distribution(spark, values_per_block):
     groups = {"skewed": [1.0, 2.0, 2.0, 5.0, 90.0], "pair": [1.0, 3.0], "constant": [0.1] * 3}
-    result = rows(bootstrap_intervals(grouped(spark, groups | {"none": [None]}), ["g"], "x"))
+    df = grouped(spark, groups | {"none": [None]})
+    result = rows(bootstrap_intervals(df, ["g"], "x", values_per_block=values_per_block))
     assert [row[0] for row in result] == sorted(groups)
     for name, n, mean, low, high in result:
         means = np.mean(list(product(groups[name], repeat=n)), axis=1).round(9)

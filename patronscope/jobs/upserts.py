@@ -1,73 +1,76 @@
 """Merging a month's delivery, with its corrections of earlier months, into stored tables.
 
-On its first run a job creates its store below ``stores/`` from the input table; later runs need
-only the delivery. Applying a delivery again changes no value, and a run that stops midway leaves
-the earlier version readable.
+On its first run a job creates its ``DeliveryStore`` below ``stores/`` from the input tables; later
+runs need only the delivery. Applying a delivery again changes nothing, and a run that stops midway
+leaves the earlier state readable.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.concurrency import run_concurrently
+from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.functions.products import holding_count
 from patronscope.jobs.runs import Run
-from patronscope.operators.ordering import latest_per_key
-from patronscope.operators.profiling import nulls_for_non_finite
-from patronscope.plans.holdings import TOTALS, features_from_totals, holding_totals, merge_totals
+from patronscope.operators.joins import union_all
+from patronscope.plans import holdings
+from patronscope.plans.features import PROPENSITY, Profile, customer_table, roll_up
 from patronscope.sources import deliveries
-from patronscope.sources.deliveries import LINE_KEY
+from patronscope.sources.delivery_store import MERGE_RULES, DeliveryStore
 from patronscope.sources.outputs import write_table
-from patronscope.sources.schemas import DEMOGRAPHICS, HOLDINGS, SALES, SNAPSHOT_KEY, Table
-from patronscope.sources.stores import VersionedTable
-
-
-def _take_delivery(
-    run: Run, table: Table, store: VersionedTable, first_version: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The good lines of the table's feed; the others are quarantined beside the store.
-
-    Meanwhile a store that doesn't exist yet is filled with ``first_version`` of the input table.
-    """
-
-    def create_store() -> None:
-        if not store.exists():
-            store.replace(first_version(run.inputs.load(table)))
-
-    def parse() -> DataFrame:
-        parsed = deliveries.parse_feed(deliveries.read_delivery(run.spark, run.input_dir), table)
-        write_table(deliveries.rejected(parsed), f"{store.path}_quarantine")
-        return deliveries.accepted(parsed)
-
-    return run_concurrently(run.spark, parse, create_store)[0]
+from patronscope.sources.schemas import (
+    CATALOG,
+    DEMOGRAPHICS,
+    HOLDINGS,
+    INPUT_TABLES,
+    SALES,
+    SNAPSHOT_KEY,
+    Table,
+)
+from patronscope.sources.scratch import materialize
+
+# What the jobs write, below the output folder. A single table's store has the table's name.
+STORES = "stores"
+INPUT_STORE = "stores/inputs"
+HOLDING_FEATURE_STORE = "stores/holding_features"
+REFRESHED_FEATURES = "refreshed_features"
+
+
+def _open_and_parse(
+    run: Run, name: str, tables: Sequence[Table]
+) -> tuple[DeliveryStore, dict[Table, DataFrame]]:
+    """The store, created from the run's inputs if need be, and each table's parsed feed."""
+    store = DeliveryStore(run.spark, run.path(name))
+    lines = deliveries.read_delivery(run.spark, run.input_dir)
+    parsed, _ = run_concurrently(
+        run.spark,
+        lambda: map_concurrently(run.spark, lambda t: deliveries.parse_feed(lines, t), tables),
+        lambda: store.create(run.inputs, tables),
+    )
+    return store, dict(zip(tables, parsed, strict=True))
 
 
-def _upsert(run: Run, table: Table, key: list[str], month: str) -> DataFrame:
+def _upsert(run: Run, table: Table) -> DataFrame:
     """Keep one current row per key. Returns them with ``outcome`` and the ``previous`` row."""
-    store = VersionedTable(run.spark, run.path(f"stores/{table.name}"), month)
-    delivered = _take_delivery(
-        run, table, store, lambda rows: nulls_for_non_finite(latest_per_key(rows, key, ["row_no"]))
-    )
-    winners = latest_per_key(delivered.drop("row_no"), key, LINE_KEY)
-    replaced = store.replace_keys(winners, key).select(*key, F.struct("*").alias("previous"))
-
+    store, feeds = _open_and_parse(run, f"{STORES}/{table.name}", [table])
+    merge, key = store.merge(feeds)[table], MERGE_RULES[table].key
+    replaced = merge.removed.select(*key, F.struct("*").alias("previous"))
     outcome = F.when(F.isnull("previous"), "inserted").otherwise("updated")
-    changes = winners.select(*key).join(replaced, key, "left").withColumn("outcome", outcome)
-    return store.read().join(changes, key, "left").fillna("kept", "outcome")
+    changes = merge.added.select(*key).join(replaced, key, "left").withColumn("outcome", outcome)
+    return store.rows(table).read().join(changes, key, "left").fillna("kept", "outcome")
 
 
 def demographics_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest demographics row per customer and month, marked inserted, updated or kept."""
-    run = Run(spark, input_dir, output_dir)
-    return _upsert(run, DEMOGRAPHICS, SNAPSHOT_KEY, "pk_partition").drop("previous")
+    return _upsert(Run(spark, input_dir, output_dir), DEMOGRAPHICS).drop("previous")
 
 
 def sales_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest row per sale, with its outcome and the margin that an update replaced."""
-    merged = _upsert(Run(spark, input_dir, output_dir), SALES, ["pk_sale"], "month_sale")
+    merged = _upsert(Run(spark, input_dir, output_dir), SALES)
     return merged.withColumn("previous_margin", F.col("previous.net_margin")).drop("previous")
 
 
@@ -79,43 +82,66 @@ def holdings_month_store(
     A key may have many rows, as a pooled account does. Other months' files are not touched.
     """
     run, month = Run(spark, input_dir, output_dir), "pk_partition"
-    store = VersionedTable(spark, run.path(f"stores/{HOLDINGS.name}"), month)
-    delivered = _take_delivery(run, HOLDINGS, store, lambda rows: rows)
-    removed = store.replace_keys(delivered.drop(*LINE_KEY), SNAPSHOT_KEY)
+    store, feeds = _open_and_parse(run, f"{STORES}/{HOLDINGS.name}", [HOLDINGS])
+    merge = store.merge(feeds)[HOLDINGS]
     return (
-        store.read()
-        .groupBy(month)
+        store.inputs()
+        .holdings.groupBy(month)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("pk_cid").alias("n_customers"),
             F.sum(holding_count()).alias("products_held"),
         )
-        .join(removed.groupBy(month).agg(F.count("*").alias("rows_removed")), month, "left")
-        .join(delivered.groupBy(month).agg(F.count("*").alias("rows_added")), month, "left")
+        .join(merge.removed.groupBy(month).agg(F.count("*").alias("rows_removed")), month, "left")
+        .join(merge.added.groupBy(month).agg(F.count("*").alias("rows_added")), month, "left")
         .fillna(0)
     )
 
 
+def delivery_refresh_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    profile: Profile = PROPENSITY,
+) -> DataFrame:
+    """Merge a delivery into all five stored inputs at once, and rebuild the customer features.
+
+    ``n_delivered`` counts the delivery's good lines about a customer, superseded ones too.
+    """
+    run = Run(spark, input_dir, output_dir)
+    store, feeds = _open_and_parse(run, INPUT_STORE, INPUT_TABLES)
+    store.merge(feeds)
+    named = [
+        deliveries.accepted(parsed).withColumnRenamed("cid", "pk_cid").select("pk_cid")
+        for table, parsed in feeds.items()
+        if table != CATALOG
+    ]
+    delivered = union_all(named).groupBy("pk_cid").agg(F.count("*").alias("n_delivered"))
+    customers = customer_table(roll_up(store.inputs()), profile).join(delivered, "pk_cid", "left")
+    return write_table(customers.fillna(0, "n_delivered"), run.path(REFRESHED_FEATURES))
+
+
 def incremental_holding_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the delivery's new months to the stored holding features without reading the history.
 
-    The store keeps the sums behind the features and the last month they cover. Delivered rows up
-    to that month are left out, so a month is never counted twice. ``n_new_rows`` is about the last
-    delivery that brought a new month.
+    The store keeps the sums behind the features, which can't be corrected. So a month that the
+    history covers, or that was added for the customer before, is only listed in the table
+    ``left_out``. ``n_new_rows`` is about the last delivery that brought a new month.
     """
-    run, no_rows = Run(spark, input_dir, output_dir), F.lit(0).cast("bigint")
-    store = VersionedTable(spark, run.path("stores/holding_features"))
-
-    def of_history(rows: DataFrame) -> DataFrame:
-        return features_from_totals(holding_totals(rows), TOTALS).withColumn("n_new_rows", no_rows)
-
-    delivered = _take_delivery(run, HOLDINGS, store, of_history)
-    saved = store.read().select("pk_cid", *TOTALS)
-    (covered,) = saved.agg(F.max("last_month")).first()
-    new_rows = delivered.where(F.col("pk_partition") > covered) if covered else delivered
-    if not new_rows.isEmpty():
-        merged = merge_totals(saved, holding_totals(new_rows))
-        store.replace(features_from_totals(merged, [*TOTALS, "n_new_rows"]))
-    return features_from_totals(store.read(), ["n_rows", "n_new_rows"])
+    run = Run(spark, input_dir, output_dir)
+    store = DeliveryStore(spark, run.path(HOLDING_FEATURE_STORE))
+    parsed = deliveries.parse_feed(deliveries.read_delivery(spark, input_dir), HOLDINGS)
+    with store.change():
+        features = store.table("features")
+        if not features.exists():
+            features.replace(holdings.updatable_features(run.inputs.holdings))
+        if (delivered := store.take(HOLDINGS, parsed)) is not None:
+            months, saved = holdings.holding_totals(delivered, "pk_partition"), features.read()
+            new = materialize(holdings.uncounted_months(months, saved))
+            left_out = months.join(new, SNAPSHOT_KEY, "anti").select(*SNAPSHOT_KEY, "n_rows")
+            store.table("left_out").append(left_out)
+            if not new.isEmpty():
+                features.replace(holdings.add_months(saved, new))
+    return holdings.features_from_totals(features.read(), ["n_rows", "n_new_rows"])

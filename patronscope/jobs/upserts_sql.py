@@ -1,8 +1,8 @@
 """The stores after one delivery, in DuckDB SQL."""
 
 from patronscope.jobs.ingest_sql import accepted_lines
-from patronscope.queries.customers_sql import HOLDING_STATISTICS, PRODUCT_COUNT
-from patronscope.sources.schemas import DEMOGRAPHICS, HOLDINGS, SALES, Table
+from patronscope.queries.customers_sql import HOLDING_STATISTICS, PRODUCT_COUNT, PROPENSITY_FEATURES
+from patronscope.sources.schemas import ACTIVITY, CATALOG, DEMOGRAPHICS, HOLDINGS, SALES, Table
 
 
 def _finite(column: str, name: str) -> str:
@@ -58,3 +58,35 @@ FROM (SELECT pk_cid, {PRODUCT_COUNT} AS n, false AS is_new FROM customer_product
       WHERE coalesce(pk_partition > (SELECT max(pk_partition) FROM customer_products), true))
 GROUP BY pk_cid
 """
+
+
+def _merged(table: Table, key: str) -> str:
+    return f"{_with_merged(table, key)} SELECT * EXCLUDE outcome FROM merged"
+
+
+REFRESHED_FEATURES = f"""
+WITH new_holdings AS (SELECT * EXCLUDE (file_name, line_no) FROM ({accepted_lines(HOLDINGS)})),
+new_products AS (
+    SELECT DISTINCT ON (pk_product_id) pk_product_id, product_desc FROM ({accepted_lines(CATALOG)})
+    ORDER BY file_name DESC, line_no DESC),
+activity AS ({_merged(ACTIVITY, "pk_cid, pk_partition")}),
+demographics AS ({_merged(DEMOGRAPHICS, "pk_cid, pk_partition")}),
+sales AS ({_merged(SALES, "pk_sale")}),
+holdings AS (FROM customer_products ANTI JOIN new_holdings USING (pk_cid, pk_partition)
+             UNION ALL FROM new_holdings),
+products AS (FROM product_catalog ANTI JOIN new_products USING (pk_product_id)
+             UNION ALL FROM new_products),
+mentions AS (
+    SELECT pk_cid, count(*) AS n_delivered
+    FROM (SELECT pk_cid FROM new_holdings
+          UNION ALL SELECT pk_cid FROM ({accepted_lines(ACTIVITY)})
+          UNION ALL SELECT pk_cid FROM ({accepted_lines(DEMOGRAPHICS)})
+          UNION ALL SELECT cid FROM ({accepted_lines(SALES)}))
+    GROUP BY pk_cid)
+SELECT * REPLACE (coalesce(n_delivered, 0) AS n_delivered)
+FROM (WITH customer_activity AS (FROM activity), customer_demographics AS (FROM demographics),
+           customer_products AS (FROM holdings), product_catalog AS (FROM products),
+           product_sales AS (FROM sales)
+      FROM ({PROPENSITY_FEATURES}))
+LEFT JOIN mentions USING (pk_cid)
+"""

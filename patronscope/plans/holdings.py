@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import deviation_from_sums
 from patronscope.functions.products import held, holding_count
-from patronscope.sources.schemas import PRODUCT_FLAGS
+from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
 
 # Stands for the deviation of a customer who has a single row.
 UNDEFINED_DEVIATION = -1.0
 
-TOTALS = ["n_rows", "products", "squares", "most", "fewest", "last_month"]
+# What is stored beside the features so that months can be added to them.
+_STATE = ["n_rows", "products", "squares", "most", "fewest", "last_month", "added", "n_new_rows"]
 
 
-def holding_totals(holdings: DataFrame) -> DataFrame:
-    """Per customer, the ``TOTALS`` of their rows' product counts, which can be merged."""
+def holding_totals(holdings: DataFrame, *by: str) -> DataFrame:
+    """Per customer and ``by``, totals of their rows' product counts that can be merged."""
     count = F.col("count")
     return (
         holdings.withColumn("count", holding_count())
-        .groupBy("pk_cid")
+        .groupBy("pk_cid", *by)
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(count).alias("products"),
@@ -36,18 +37,33 @@ def holding_totals(holdings: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The ``holding_totals`` of two sets of rows together; ``n_new_rows`` counts the later set."""
-    both = earlier.withColumn("n_new_rows", F.lit(0)).unionByName(
-        later.withColumn("n_new_rows", F.col("n_rows"))
-    )
-    return both.groupBy("pk_cid").agg(
+def updatable_features(history: DataFrame) -> DataFrame:
+    """``holding_features`` with their totals, the history's ``last_month`` and none ``added``."""
+    start = {"added": F.array().cast("array<date>"), "n_new_rows": F.lit(0).cast("bigint")}
+    return features_from_totals(holding_totals(history).withColumns(start), _STATE)
+
+
+def uncounted_months(months: DataFrame, saved: DataFrame) -> DataFrame:
+    """The customer-months that lie after the history and aren't among the ``added`` ones yet."""
+    history_end = saved.select(F.max("last_month")).scalar()
+    added = saved.select("pk_cid", F.explode("added").alias("pk_partition"))
+    later = months.where(F.coalesce(F.col("pk_partition") > history_end, F.lit(True)))
+    return later.join(added, SNAPSHOT_KEY, "left_anti")
+
+
+def add_months(saved: DataFrame, months: DataFrame) -> DataFrame:
+    """Add monthly ``holding_totals`` to ``updatable_features``; ``n_new_rows`` counts their rows."""
+    new = months.withColumns({"added": F.array("pk_partition"), "n_new_rows": F.col("n_rows")})
+    both = saved.drop("n_new_rows").unionByName(new.drop("last_month"), allowMissingColumns=True)
+    merged = both.groupBy("pk_cid").agg(
         *(F.sum(name).alias(name) for name in ("n_rows", "products", "squares")),
         F.max("most").alias("most"),
         F.min("fewest").alias("fewest"),
         F.max("last_month").alias("last_month"),
-        F.sum("n_new_rows").alias("n_new_rows"),
+        F.flatten(F.collect_list("added")).alias("added"),
+        F.zeroifnull(F.sum("n_new_rows")).alias("n_new_rows"),
     )
+    return features_from_totals(merged, _STATE)
 
 
 def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

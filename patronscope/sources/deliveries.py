@@ -10,6 +10,7 @@ that applies:
 - 'ok'.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,14 +25,19 @@ OK = "ok"
 LINE_KEY = ["file_name", "line_no"]
 QUARANTINE_COLUMNS = [*LINE_KEY, "feed", "line_text", "verdict"]
 
-# A CSV file belongs to the table whose name, or one of these export names, its own starts with.
+# A CSV file belongs to the table whose name, or one of these export names, its own starts with,
+# in any case. A file of sales may add only numbers and single letters, unlike ``sales_plan.csv``.
 EXPORT_NAMES = {
     "customer_commercial_activity": schemas.ACTIVITY,
     "customer_sociodemographics": schemas.DEMOGRAPHICS,
     "product_description": schemas.CATALOG,
-    "sales": schemas.SALES,
+    r"sales([^a-z][a-z]?)*\.csv": schemas.SALES,
 }
 
+# Spark skips names that start with a dot or an underscore, such as ``_SUCCESS``.
+_CSV_NAME = re.compile(r"[^._].*\.(?i:csv)(\.gz|\.bz2)?")
+_MARKER_NAME = re.compile(r"\..*|_(?!.*\.(?i:csv)).*")
+
 # How a field of each type is written. Possessive quantifiers keep long junk lines cheap to refuse.
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER = r"[+-]?[0-9]++(?:\.0)?"
@@ -55,10 +61,13 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's CSV files, with the columns of ``export_lines``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the file's earlier blocks.
+    the lines of the file's earlier blocks. A folder that holds anything else is refused, so that no
+    part of a delivery goes unread.
     """
-    block = ["file_name", "block_start"]
-    text = spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+    names = (path.rpartition("/")[2] for path in files.glob(spark, f"{folder}/*"))
+    if unread := [n for n in names if not (_CSV_NAME.fullmatch(n) or _MARKER_NAME.fullmatch(n))]:
+        raise ValueError(f"Cannot read as CSV files in {folder}: {', '.join(unread)}")
+    block, text = ["file_name", "block_start"], spark.read.text(folder)
     if text.isEmpty():
         raise FileNotFoundError(f"{folder} holds no CSV lines")
     lines = materialize(
@@ -76,7 +85,10 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(*block, (F.sum("n_lines").over(up_to_block) - F.col("last")).alias("offset"))
     )
     tables = {table.name: table for table in schemas.INPUT_TABLES} | EXPORT_NAMES
-    feeds = [F.when(F.col("file_name").startswith(name), t.name) for name, t in tables.items()]
+    feeds = [
+        F.when(F.col("file_name").rlike(f"(?i)^{name}(?![a-z])"), table.name)
+        for name, table in tables.items()
+    ]
     return lines.join(materialize(offsets), block).select(
         "file_name",
         (F.col("position") + F.col("offset")).alias("line_no"),

@@ -1,12 +1,15 @@
 """Parquet tables that change over time and stay readable when a write stops midway."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.operators.ordering import latest_per_key
 from patronscope.sources import files
 from patronscope.sources.scratch import materialize
@@ -14,6 +17,11 @@ from patronscope.sources.small import collect_at_most
 
 MAX_MONTHS = 100_000
 
+# This many additions are merged into one, this many of those again, and so on.
+FAN_IN = 4
+
+_NO_VERSION = -1
+
 
 def months_of(rows: DataFrame, month: str) -> list[str]:
     """The dates, as written in folder names, that the rows fall into."""
@@ -26,109 +34,175 @@ def in_months(month: str, months: Sequence[str]) -> Column:
     return F.col(month).cast("string").isin(list(months))
 
 
+def _last_committed(spark: SparkSession, path: str) -> int:
+    markers = files.glob(spark, f"{path}/version=*/_committed")
+    return max((int(name.split("/")[-2].split("=")[1]) for name in markers), default=_NO_VERSION)
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The ``folders`` of a version; ``levels`` says how often each addition has been merged."""
+
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    key: Sequence[str] = ()
+    levels: dict[str, int] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A folder in which each change is written to a new subfolder ``version=N``.
 
     A version lists the folders that make up the table, its own and earlier ones, and counts only
     once its ``_committed`` marker exists. Committed files are never changed or removed, so a reader
-    always sees a whole version. There must be one writer at a time. With ``month``, the name of a
-    date column, each of its values gets a folder of its own.
+    always sees a whole version. With ``month``, the name of a date column, each of its values gets
+    a folder of its own.
 
-    Streams pass their batch id as ``version``; a batch that comes again is then written once.
+    The object shows the table ``as_of`` a version, by default the latest when it was made, and
+    follows its own changes. There must be one writer at a time. Streams pass their batch id as
+    ``version``; a batch that comes again is then written once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, month: str | None = None, as_of: int | None = None
+    ):
         self.spark, self.path, self.month = spark, path, month
+        self._latest = _last_committed(spark, path)
+        self.version = self._latest if as_of is None else as_of
+        text = files.read_text(spark, f"{path}/version={self.version}/_table.json")
+        self._manifest = _Manifest(**json.loads(text or "{}"))
 
     def exists(self) -> bool:
-        return self._last_version() >= 0
+        return self.version != _NO_VERSION
 
     def read(self) -> DataFrame:
         """The current rows."""
-        manifest = self._manifest()
-        if manifest["key"]:
-            return latest_per_key(self._read(manifest), manifest["key"], ["version"])
-        return self._read(manifest).drop("version")
-
-    def read_with_versions(self) -> DataFrame:
-        """All rows of the listed folders, with the ``version`` that wrote them."""
-        return self._read(self._manifest())
+        if not self.exists():
+            raise FileNotFoundError(f"No version of {self.path} has been committed")
+        return _current(self._read(self._manifest.folders), self._manifest.key)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, [], version)
+        self._write(rows, _Manifest(), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, self._folders(), version)
+        self.upsert(rows, (), version)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
         """Make ``rows`` the current ones of their keys, by having readers take each key's newest.
 
         For keys that are scattered all over the table, where a merge would rewrite all of it.
+        Recent additions are merged as they pile up, so after n of them a reader opens O(log n)
+        folders, and each row has been written O(log n) times.
         """
-        self._write(rows, self._folders(), version, key)
+        levels, level = dict(self._manifest.levels), 0
+        while list(levels.values())[1 - FAN_IN :] == [level] * (FAN_IN - 1):
+            levels, level = dict(list(levels.items())[: 1 - FAN_IN]), level + 1
+        absorbed, folders = self._manifest.levels.keys() - levels.keys(), self._manifest.folders
+        merged = [folder for folder in folders if folder.split("/")[0] in absorbed]
+        if merged:
+            newest = rows.withColumn("version", F.lit(self._latest + 1))
+            rows = _current(self._read(merged).unionByName(newest), key)
+        kept = sorted(set(folders) - set(merged))
+        self._write(rows, _Manifest(folders=kept, key=key, levels=levels), version, level)
 
     def replace_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return the latter.
 
-        Only the months that lose or gain a row are written again.
+        Only the months that lose or gain a row are written again. ``rows`` should be stored.
         """
-        keys, stored = materialize(rows.select(*key).distinct()), self.read()
-        replaced = stored.join(keys, list(key), "left_semi")
-        touched = rows.select(self.month)
-        if self.month not in key:
-            touched = touched.union(replaced.select(self.month))
-        months = months_of(touched, self.month)
-        is_touched = in_months(self.month, months)
-        if months:
-            others = stored.where(is_touched).join(keys, list(key), "left_anti")
+        keys, stored = broadcast_if_small(materialize(rows.select(*key).distinct())), self.read()
+        untouched = []
+        if self.month:
+            touched = rows.select(self.month)
+            if self.month not in key:
+                touched = touched.union(stored.join(keys, list(key), "semi").select(self.month))
+            months = months_of(touched, self.month)
+            stored = stored.where(in_months(self.month, months))
             rewritten = tuple(f"/{self.month}={month}" for month in months)
-            untouched = [folder for folder in self._folders() if not folder.endswith(rewritten)]
-            self._write(others.unionByName(rows).select(*stored.columns), untouched)
-        return replaced.where(is_touched)
-
-    def _last_version(self) -> int:
-        markers = files.glob(self.spark, f"{self.path}/version=*/_committed")
-        return max((int(marker.split("/")[-2].split("=")[1]) for marker in markers), default=-1)
-
-    def _manifest(self) -> dict:
-        version = self._last_version()
-        text = files.read_text(self.spark, f"{self.path}/version={version}/_table.json")
-        if text is None:
-            raise FileNotFoundError(f"No version of {self.path} has been committed")
-        return json.loads(text)
-
-    def _folders(self) -> list[str]:
-        return self._manifest()["folders"] if self.exists() else []
-
-    def _read(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"]).add("version", LongType())
+            untouched = [name for name in self._manifest.folders if not name.endswith(rewritten)]
+        merged = stored.join(keys, list(key), "anti").unionByName(rows).select(*stored.columns)
+        self._write(merged, _Manifest(folders=untouched))
+        return stored.join(keys, list(key), "semi")
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only earlier versions read, for whoever clears out old data."""
+        pattern = f"version=*/{self.month}=*" if self.month else "version=*"
+        in_use = tuple(f"/{folder}" for folder in self._manifest.folders)
+        found = files.glob(self.spark, f"{self.path}/{pattern}")
+        return [folder for folder in found if not folder.endswith(in_use)]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest.schema).add("version", LongType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
     def _write(
-        self,
-        rows: DataFrame,
-        kept: Sequence[str],
-        version: int | None = None,
-        key: Sequence[str] = (),
+        self, rows: DataFrame, kept: _Manifest, version: int | None = None, level: int | None = None
     ) -> None:
-        last = self._last_version()
-        version = last + 1 if version is None else version
-        if version <= last:
+        version = self._latest + 1 if version is None else version
+        if version <= self._latest:
             return
         own = f"version={version}"
+        # Without the hint, every task would write a small file into every month.
+        balanced = rows.hint("rebalance", self.month) if self.month else rows
         # A stopped attempt may have left files here, but no marker.
-        rows.write.parquet(f"{self.path}/{own}", mode="overwrite", partitionBy=self.month)
+        balanced.write.parquet(f"{self.path}/{own}", mode="overwrite", partitionBy=self.month)
         written = [own]
         if self.month:
             found = files.glob(self.spark, f"{self.path}/{own}/{self.month}=*")
             written = [f"{own}/{folder.rpartition('/')[2]}" for folder in found]
-        manifest = {"schema": rows.schema.jsonValue(), "folders": [*kept, *written], "key": key}
-        files.write_text(self.spark, f"{self.path}/{own}/_table.json", json.dumps(manifest))
+        manifest = replace(
+            kept,
+            schema=rows.schema.jsonValue(),
+            folders=[*kept.folders, *written],
+            levels=kept.levels if level is None else kept.levels | {own: level},
+        )
+        files.write_text(self.spark, f"{self.path}/{own}/_table.json", json.dumps(asdict(manifest)))
         self._commit(version)
+        self._manifest, self.version, self._latest = manifest, version, version
 
     def _commit(self, version: int) -> None:
         files.write_text(self.spark, f"{self.path}/version={version}/_committed", "")
+
+
+def _current(versioned: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_per_key(versioned, key, ["version"]) if key else versioned.drop("version")
+
+
+class TableGroup:
+    """Versioned tables in one folder that change together or not at all.
+
+    A version of the group names one version of each table. What a stopped change has written is
+    named by none, so readers don't see it and the next change doesn't build on it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._version = _last_committed(spark, path)
+        text = files.read_text(spark, f"{path}/version={self._version}/_tables.json")
+        self._committed: dict[str, int] = json.loads(text or "{}")
+        self._open: dict[str, VersionedTable] = {}
+
+    def table(self, name: str, month: str | None = None) -> VersionedTable:
+        if name not in self._open:
+            as_of = self._committed.get(name, _NO_VERSION)
+            self._open[name] = VersionedTable(self.spark, f"{self.path}/{name}", month, as_of)
+        return self._open[name]
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """Commit what the block writes to the group's tables, unless it fails."""
+        try:
+            yield
+            versions = self._committed | {name: t.version for name, t in self._open.items()}
+            if versions != self._committed:
+                self._commit(versions)
+        finally:
+            self._open = {}
+
+    def _commit(self, versions: dict[str, int]) -> None:
+        folder = f"{self.path}/version={self._version + 1}"
+        files.write_text(self.spark, f"{folder}/_tables.json", json.dumps(versions))
+        files.write_text(self.spark, f"{folder}/_committed", "")
+        self._version, self._committed = self._version + 1, versions

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.concurrency import run_concurrently
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.plans.snapshots import is_eligible, pair_snapshots
 from patronscope.sources import deliveries
 from patronscope.sources.inputs import stream_table
-from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, EXPORT_LINES
-from patronscope.sources.scratch import output_folder
+from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, EXPORT_LINES, SNAPSHOT_KEY
+from patronscope.sources.scratch import materialize, output_folder
 from patronscope.sources.stores import VersionedTable, in_months, months_of
-from patronscope.streaming.running import drain, first_arrivals, rows_so_far
+from patronscope.streaming.running import drain, rows_so_far
+
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def stream_ingest_activity(
@@ -21,11 +24,11 @@ def stream_ingest_activity(
 ) -> DataFrame:
     """Parse activity lines as they land: good rows go to a typed table, the rest to a quarantine.
 
-    A line that is sent twice counts once, also across batches.
+    A line that is sent twice counts once, also across batches; the state holds only its key.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/activity"
     lines = stream_table(spark, input_dir, EXPORT_LINES, files_per_batch)
-    new_lines = first_arrivals(deliveries.feed_lines(lines, ACTIVITY))
+    new_lines = deliveries.feed_lines(lines, ACTIVITY).dropDuplicates(deliveries.LINE_KEY)
     parsed = deliveries.parse_lines(new_lines, ACTIVITY)
     rows = VersionedTable(spark, f"{folder}/rows")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
@@ -48,7 +51,7 @@ def stream_snapshot_join(
 
     A partner may come at any later time, so a stream-stream join would keep both feeds in its
     state store for ever, and could not split a hot key. Here they are kept as Parquet by month,
-    and a batch joins its new rows with the other side of just the months that it touches.
+    and a batch reads just the months that it touches, and shuffles just the rows with its keys.
     """
     folder, month = f"{output_folder(spark, output_dir)}/streams/snapshots", "pk_partition"
     activity = stream_table(spark, input_dir, ACTIVITY, files_per_batch)
@@ -61,21 +64,27 @@ def stream_snapshot_join(
     seen_demographics = VersionedTable(spark, f"{folder}/demographics", month)
     pairs = VersionedTable(spark, f"{folder}/pairs")
 
+    def partners(seen: VersionedTable, like: DataFrame, new: DataFrame) -> DataFrame:
+        keys = materialize(new.select(*SNAPSHOT_KEY).distinct())
+        stored = rows_so_far(seen, like).where(in_months(month, months_of(keys, month)))
+        return stored.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), SNAPSHOT_KEY, "left_semi")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new_activity = batch.where("is_activity").select(*activity.columns)
         new_demographics = batch.where("NOT is_activity").select(*demographics.columns)
-        months, *_ = run_concurrently(
+        old_activity, old_demographics = run_concurrently(
+            spark,
+            lambda: partners(seen_activity, new_activity, new_demographics),
+            lambda: partners(seen_demographics, new_demographics, new_activity),
+        )
+        found = pair_snapshots(new_activity, old_demographics.unionByName(new_demographics))
+        # Pairs go first: a batch that comes again has either written them or is not yet stored.
+        pairs.append(found.unionByName(pair_snapshots(old_activity, new_demographics)), batch_id)
+        run_concurrently(
             spark,
-            lambda: months_of(batch, month),
             lambda: seen_activity.append(new_activity, batch_id),
             lambda: seen_demographics.append(new_demographics, batch_id),
         )
-        left = seen_activity.read_with_versions().where(in_months(month, months))
-        right = seen_demographics.read_with_versions().where(in_months(month, months))
-        new = F.col("version") == batch_id
-        with_new_activity = pair_snapshots(left.where(new), right)
-        with_new_demographics = pair_snapshots(left.where(~new), right.where(new))
-        pairs.append(with_new_activity.unionByName(with_new_demographics), batch_id)
 
     drain(arrivals, folder, write_batch)
     return rows_so_far(pairs, pair_snapshots(activity, demographics))

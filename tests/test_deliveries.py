@@ -91,3 +91,20 @@ def test_a_folder_of_csv_files_becomes_an_input_folder(spark, tmp_path):
     assert inputs.holdings.isEmpty()
     quarantine = spark.read.parquet(f"{output}/quarantine")
     assert rows(quarantine, "line_text") == [("broken",), ("hello",)]
+
+
+def test_every_file_is_read_or_the_folder_is_refused(spark, tmp_path):
+    feeds = {
+        "Customer_Products_b.CSV": "customer_products",
+        "sales_2019-07_a.csv": "product_sales",
+        "sales_plan.csv": "unknown",
+        "salesmen.csv": "unknown",
+    }
+    for name in [*feeds, "_SUCCESS"]:
+        (tmp_path / name).write_text("header\n")
+    assert dict(rows(deliveries.read_csv_lines(spark, str(tmp_path)), "file_name", "feed")) == feeds
+
+    for name in ("_sales.csv", "sales.txt"):
+        (tmp_path / name).write_text("header\n")
+    with pytest.raises(ValueError, match="_sales.csv, sales.txt"):
+        deliveries.read_csv_lines(spark, str(tmp_path))

@@ -17,7 +17,6 @@ from patronscope.jobs import (
     propensity_sql,
     refresh,
     segmentation,
-    upserts,
 )
 from patronscope.jobs.runs import Run
 from patronscope.queries import customers_sql, panel_sql, sales_sql
@@ -159,34 +158,6 @@ def test_a_stage_runs_again_when_inputs_or_settings_change(spark, tmp_path):
     assert calls == [1, 2, 2]
 
 
-@pytest.mark.parametrize(
-    ("job", "about_this_delivery"),
-    [
-        (upserts.demographics_upsert, ["outcome"]),
-        (upserts.sales_upsert, ["outcome", "previous_margin"]),
-        (upserts.holdings_month_store, ["rows_removed"]),
-        (upserts.incremental_holding_features, []),
-    ],
-)
-def test_applying_a_delivery_again_changes_no_value(
-    spark, odd_dir, tmp_path, job, about_this_delivery
-):
-    first, second = (
-        rows(job(spark, odd_dir, str(tmp_path)).drop(*about_this_delivery)) for _ in range(2)
-    )
-    assert first == second
-
-
-def test_a_later_delivery_needs_the_store_but_not_the_history(spark, tmp_path):
-    inputs = made_up.write_tables(tmp_path / "first", {HOLDINGS: [{"loans": 1}]})
-    upserts.incremental_holding_features(spark, inputs, str(tmp_path))
-    (tmp_path / "second").mkdir()
-    flags = ",".join(["1"] * 3 + ["0"] * 12)
-    (tmp_path / "second/customer_products.csv").write_text(f"header\n0,1,2019-02-28,{flags}\n")
-    features = upserts.incremental_holding_features(spark, str(tmp_path / "second"), str(tmp_path))
-    assert rows(features) == [(1, 2.0, 2**0.5, 3, 1, 2, 1)]
-
-
 def test_the_command_line_runs_queries_and_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["monthly_sales", small_dir, str(tmp_path), "--csv", "--show", "2"])
     assert "t_month_netmargin" in capsys.readouterr().out

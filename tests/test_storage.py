@@ -1,18 +1,19 @@
 import math
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from patronscope.concurrency import map_concurrently
+from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.sources import files, scratch
 from patronscope.sources.outputs import export_csv
 from patronscope.sources.small import collect_at_most
 from patronscope.sources.stores import VersionedTable
 from tests.made_up import FEBRUARY, JANUARY, MARCH
-from tests.support import rows, table
+from tests.support import rows, settings, table
 
 LEDGER = "id int, month date, amount int"
 
@@ -102,3 +103,24 @@ def test_a_batch_that_comes_again_is_written_once(spark, tmp_path):
         current.upsert(batch, ["id"], batch_id)
     assert rows(log.read(), "amount") == [(10,), (11,)]
     assert rows(current.read()) == [(1, JANUARY, 11)]
+
+
+def test_a_read_after_fifty_batches_opens_few_folders(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path / "log"), "month")
+    current = VersionedTable(spark, str(tmp_path / "current"))
+    for number in range(50):
+        batch = table(spark, LEDGER, (number % 20, JANUARY, number))
+        run_concurrently(spark, partial(log.append, batch), partial(current.upsert, batch, ["id"]))
+    for store, amounts in [(log, range(50)), (current, range(30, 50))]:
+        read = VersionedTable(spark, store.path).read()
+        assert rows(read, "amount") == [(amount,) for amount in amounts]
+        assert len({Path(name).parent for name in read.inputFiles()}) == 5
+        assert len(store.superseded_folders()) == 45
+
+
+def test_many_tasks_write_one_file_per_small_month(spark, tmp_path):
+    store = VersionedTable(spark, str(tmp_path), "month")
+    history = spark.range(5000, numPartitions=200).selectExpr("id", "make_date(2019, id % 3 + 1, 1)")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200"}):
+        store.replace(history.toDF("id", "month"))
+    assert len(store.read().inputFiles()) == 3

@@ -17,6 +17,10 @@ def holding_count(flags: Sequence[str] = PRODUCT_FLAGS) -> Column:
     return F.expr(" + ".join(f"int(`{flag}` <=> 1)" for flag in flags))
 
 
+def flags_other_than(*flags: str) -> list[str]:
+    return [flag for flag in PRODUCT_FLAGS if flag not in flags]
+
+
 def held(flag: str) -> Column:
     """1 if the flag equals 1, else 0."""
     return holding_count([flag])

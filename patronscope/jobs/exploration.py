@@ -9,7 +9,7 @@ from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.plans import panel, panel_reports, sales
 from patronscope.sources.inputs import Inputs, read_inputs, require_columns
 from patronscope.sources.outputs import export_csv, write_table
-from patronscope.sources.scratch import materialize, output_folder, temporary_intermediates
+from patronscope.sources.scratch import output_folder, temporary_intermediates
 from patronscope.sources.small import literal_table
 
 PANEL_EXPORT = "exploration/exploration_panel"
@@ -65,13 +65,9 @@ def _sales_outputs(inputs: Inputs) -> Outputs:
     }
 
 
-def _customer_outputs(inputs: Inputs) -> Outputs:
-    rows = materialize(panel.exploration_panel(inputs))
-    stored = panel_reports.stored_panel(rows)
-    return {
-        "exploration_panel": lambda: rows,
-        **{report.__name__: partial(report, stored) for report in CUSTOMER_REPORTS},
-    }
+def _customer_reports(joined: DataFrame) -> Outputs:
+    summarised = panel_reports.summarised_panel(joined)
+    return {report.__name__: partial(report, summarised) for report in CUSTOMER_REPORTS}
 
 
 def exploration_job(
@@ -79,7 +75,7 @@ def exploration_job(
 ) -> DataFrame:
     """Export the panel and the named sales as CSV, and write all fifteen reports as tables.
 
-    The panel is built once for all its reports. Returns each output's rows, counted as read back.
+    The panel is stored once for all outputs. Returns each output's rows, counted as read back.
     """
     require_columns(spark, input_dir)
     inputs, folder = read_inputs(spark, input_dir), output_folder(spark, output_dir)
@@ -92,8 +88,17 @@ def exploration_job(
 
         return map_concurrently(spark, write_one, outputs)
 
+    def write_customers() -> list[tuple[str, int]]:
+        joined = panel.joined_rows(inputs)
+        export, reports = run_concurrently(
+            spark,
+            lambda: write({"exploration_panel": partial(panel.clean_panel, joined)}),
+            lambda: write(_customer_reports(joined)),
+        )
+        return export + reports
+
     with temporary_intermediates(spark):
         of_customers, of_sales = run_concurrently(
-            spark, lambda: write(_customer_outputs(inputs)), lambda: write(_sales_outputs(inputs))
+            spark, write_customers, lambda: write(_sales_outputs(inputs))
         )
     return literal_table(spark, of_customers + of_sales, "output_name string, n_rows bigint")

@@ -89,13 +89,14 @@ def salted_join(
     """
     hot_keys = _find_hot_keys(tables, on, min_hot_rows, fraction)
     if not hot_keys:
-        return _join_all([*tables.values(), *lookups], on)
+        return join_all([*tables.values(), *lookups], on)
     sides = [*tables.items(), *((None, lookup) for lookup in lookups)]
     salted = [df.withColumn("_salt", F.explode(_salts(on, hot_keys, id_))) for id_, df in sides]
-    return _join_all(salted, [*on, "_salt"]).drop("_salt")
+    return join_all(salted, [*on, "_salt"]).drop("_salt")
 
 
-def _join_all(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+def join_all(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Inner-join the tables on the same key, shuffling each once."""
     return reduce(lambda left, right: left.join(right, list(on)), tables)
 
 

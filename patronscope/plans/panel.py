@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.dates import seniority
-from patronscope.functions.products import holding_category, holding_count
+from patronscope.functions.products import flags_other_than, holding_category, holding_count
 from patronscope.operators.categories import Pooling, top_values
 from patronscope.operators.imputation import impute_mode
-from patronscope.operators.joins import salted_join
+from patronscope.operators.joins import join_all, salted_join
 from patronscope.plans.snapshots import activity_rows, eligible_rows, impute_salary
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
@@ -52,31 +52,58 @@ _SOURCES = {
 }
 
 
+def joined_rows(inputs: Inputs) -> DataFrame:
+    """Every combination of an eligible customer's activity, demographics and holdings, stored."""
+    tables = {name: table.hint("merge") for name, table in _sides(inputs).items()}
+    return materialize(salted_join(tables, SNAPSHOT_KEY))
+
+
+def clean_panel(joined: DataFrame) -> DataFrame:
+    """The panel of the ``joined_rows``."""
+    return _clean(joined, PANEL_COLUMNS).select(*PANEL_COLUMNS)
+
+
 def exploration_panel(inputs: Inputs) -> DataFrame:
-    """Every combination of an eligible customer's activity, demographics and holdings rows."""
-    return _clean(materialize(_join_tables(inputs)), PANEL_COLUMNS).select(*PANEL_COLUMNS)
+    """The panel of the inputs."""
+    return clean_panel(joined_rows(inputs))
 
 
-def panel_counts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the panel, with equal rows merged and counted in ``weight``.
+def joined_counts(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the panel of ``joined_rows``, equal rows merged and counted in ``weight``."""
+    counts = joined.groupBy(*_sources(columns)).agg(F.count("*").alias(WEIGHT))
+    return _clean(materialize(counts), columns, WEIGHT).select(*columns, WEIGHT)
 
-    A single report needs no more than this. Only the columns behind ``columns`` are read and
-    shuffled, and the cleaning runs on the counts instead of on customer-months.
-    """
-    sources = dict.fromkeys(source for name in columns for source in _SOURCES.get(name, [name]))
-    counts = materialize(_join_tables(inputs).groupBy(*sources).agg(F.count("*").alias(WEIGHT)))
-    return _clean(counts, columns, WEIGHT).select(*columns, WEIGHT)
 
+def panel_counts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
+    """As ``joined_counts``, for a single report and without forming the panel's rows.
 
-def _join_tables(inputs: Inputs) -> DataFrame:
-    other_flags = [flag for flag in PRODUCT_FLAGS if flag not in FILLED_FLAGS]
-    holdings = inputs.holdings.withColumn("other_products", holding_count(other_flags))
-    tables = {
+    Only the columns behind ``columns`` are read. Each table is counted before the join, so a pooled
+    account shrinks in the tasks that read it, and a repeated key doesn't multiply into its pairs.
+    """
+    sources = _sources(columns)
+    counted = [
+        table.groupBy(*SNAPSHOT_KEY, *(c for c in table.drop(*SNAPSHOT_KEY).columns if c in sources))
+        .agg(F.count("*").alias(f"n_{name}"))
+        .hint("merge")
+        for name, table in _sides(inputs).items()
+    ]
+    combinations = F.expr(" * ".join(f"n_{name}" for name in _ROW_NUMBERS))
+    counts = join_all(counted, SNAPSHOT_KEY).groupBy(*sources).agg(F.sum(combinations).alias(WEIGHT))
+    return _clean(materialize(counts), columns, WEIGHT).select(*columns, WEIGHT)
+
+
+def _sources(columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(source for name in columns for source in _SOURCES.get(name, [name])))
+
+
+def _sides(inputs: Inputs) -> dict[str, DataFrame]:
+    other_products = holding_count(flags_other_than(*FILLED_FLAGS))
+    holdings = inputs.holdings.withColumn("other_products", other_products)
+    return {
         "activity_row": activity_rows(inputs.activity),
         "demographics_row": eligible_rows(inputs.demographics),
         "products_row": holdings.withColumnRenamed("row_no", "products_row"),
     }
-    return salted_join({name: table.hint("merge") for name, table in tables.items()}, SNAPSHOT_KEY)
 
 
 def _clean(rows: DataFrame, wanted: Sequence[str], weight: str | None = None) -> DataFrame:

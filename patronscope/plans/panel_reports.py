@@ -1,15 +1,16 @@
 """The customer reports. They count panel rows, so a customer counts once for every month.
 
 Each takes a ``Panel``: a function that gives the named panel columns with a ``weight``. That way
-a report runs alike on the stored panel and on ``panel_counts`` of just its own columns.
+a report runs alike on shared summaries and on ``panel_counts`` of just its own columns.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.concurrency import run_concurrently
+from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.functions.numeric import count_rows
 from patronscope.functions.products import MULTIPLE_PRODUCTS, SINGLE_PRODUCT
 from patronscope.operators.categories import value_counts
@@ -17,7 +18,7 @@ from patronscope.operators.distributions import density_curve, histogram
 from patronscope.operators.intervals import mean_intervals
 from patronscope.operators.ordering import running_totals
 from patronscope.operators.profiling import crosstab, share_within
-from patronscope.plans.panel import WEIGHT
+from patronscope.plans.panel import WEIGHT, joined_counts
 
 Panel = Callable[[Sequence[str]], DataFrame]
 
@@ -37,10 +38,33 @@ FOLLOWED_PRODUCTS = [
 
 _CATEGORIES = [SINGLE_PRODUCT, MULTIPLE_PRODUCTS]
 
-
-def stored_panel(panel: DataFrame) -> Panel:
-    """The ``Panel`` of a whole panel table, in which every row counts once."""
-    return lambda columns: panel.select(*columns, F.lit(1).alias(WEIGHT))
+# Between them these serve every report. The first has a row per spell of unchanged attributes, the
+# others a few rows per month and per customer.
+_SUMMARIES = (
+    [
+        "pk_cid",
+        "entry_date",
+        "entry_channel",
+        "active_customer",
+        "region_code",
+        "gender",
+        "age",
+        "salary_imp",
+    ],
+    ["pk_partition", "customer_category", *FOLLOWED_PRODUCTS],
+    ["customer_seniority", "customer_category"],
+)
+
+
+def summarised_panel(joined: DataFrame) -> Panel:
+    """The ``Panel`` of the ``joined_rows`` for all reports, which then scan only its summaries."""
+    summaries = map_concurrently(joined.sparkSession, partial(joined_counts, joined), _SUMMARIES)
+
+    def panel(columns: Sequence[str]) -> DataFrame:
+        covering = next(table for table in summaries if set(columns) <= set(table.columns))
+        return covering.select(*columns, WEIGHT)
+
+    return panel
 
 
 def _up_to_cap(rows: DataFrame) -> DataFrame:

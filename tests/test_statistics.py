@@ -5,9 +5,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patronscope.operators import distributions, timeseries
 from patronscope.operators.intervals import bootstrap_intervals
+from patronscope.operators.trends import MeanOfRanks, trend
 from patronscope.plans.sales import approx_distinct_buyers
 from patronscope.queries import sales, sales_sql
 from tests.support import assert_same_rows, rows, run_sql, table, to_pandas
@@ -88,6 +90,21 @@ def test_bootstrap_of_a_group_in_many_blocks_matches_plain_resampling(spark):
     assert_same_rows(again, result)
 
 
+@pytest.mark.parametrize(
+    ("aggregate", "expected"),
+    [
+        ("median", 3.0),
+        ("sum", 60.0),
+        (lambda value: F.max(value) - F.min(value), 44.0),
+        (MeanOfRanks(lambda n: (n - 2, n)), 25.5),
+    ],
+)
+def test_a_trend_takes_a_named_aggregate_or_the_caller_s_own(spark, aggregate, expected):
+    groups = {"a": [2.0, 45.0, 1.0, np.nan, 2.0, 4.0, 6.0], "b": [None, np.inf], None: [1.0]}
+    df = grouped(spark, groups).withColumn("month", F.lit(1))
+    assert rows(trend(df, "g", "month", "x", aggregate)) == [("a", 1, 6, expected), ("b", 1, 0, None)]
+
+
 def test_margin_intervals_cover_every_product_month_with_a_margin(spark, odd_dir):
     intervals = sales.bootstrap_margin_intervals(spark, odd_dir)
     exact = "product_desc, month_sale, n_margins, mean_margin"

@@ -3,13 +3,26 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
-
-from patronscope.jobs import exploration, ingest, propensity, refresh, segmentation, upserts
-from patronscope.plans.models import LEAK_FREE_TRAINING
-from patronscope.queries import customers, labels, models, panel, quality, sales, segments
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from typing import Any
+
+from patronscope.jobs import (
+    campaigns,
+    exploration,
+    ingest,
+    propensity,
+    refresh,
+    segmentation,
+    upserts,
+)
+from patronscope.ml.classifiers import Family
+from patronscope.plans.features import Profile
+from patronscope.queries import customers, labels, models, panel, quality, sales, segments, trends
 from patronscope.session import build_session
 from patronscope.sources.outputs import export_csv, write_table
+from patronscope.sources.schemas import PRODUCT_FLAGS
 from patronscope.sources.scratch import temporary_intermediates
 from patronscope.streaming import holdings as holding_streams
 from patronscope.streaming import sales as sales_streams
@@ -41,8 +54,11 @@ JOBS = _by_name(
         propensity.saved_model_scoring,
         propensity.scoring_job,
         propensity.compare_models,
+        campaigns.tuned_model_job,
+        campaigns.forecast_backtest_job,
         refresh.full_refresh_job,
         refresh.campaign_reports_job,
+        upserts.delivery_refresh_job,
         upserts.demographics_upsert,
         upserts.sales_upsert,
         upserts.holdings_month_store,
@@ -58,13 +74,12 @@ JOBS = _by_name(
 
 QUERIES = _by_name(
     function
-    for module in (quality, sales, panel, customers, segments, labels, models)
+    for module in (quality, sales, trends, panel, customers, segments, labels, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 )
 
-# Options that are handed on to the jobs and queries that have a parameter of that name.
-_PARAMETERS = ("k", "cluster_names", "fraction", "files_per_batch", "training")
+_COMMON_OPTIONS = ("name", "input_dir", "output_dir", "csv", "show", "master", "conf")
 
 
 def _listing(title: str, functions: dict[str, Callable]) -> str:
@@ -72,6 +87,13 @@ def _listing(title: str, functions: dict[str, Callable]) -> str:
     return "\n".join([f"{title}:", *lines]).replace("``", "")
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="patronscope",
@@ -84,39 +106,81 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--csv", action="store_true", help="write a query's result as CSV")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
     parser.add_argument("--master", help="a Spark master, if spark-submit doesn't set one")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    pairs = {"action": "append", "type": _pair, "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", default=[], help="a Spark setting", **pairs)
 
     own = parser.add_argument_group("options of some jobs", argument_default=argparse.SUPPRESS)
     own.add_argument("-k", type=int, help="the number of segments")
     own.add_argument("--cluster-names", nargs="+", metavar="NAME", help="the segments' names")
     own.add_argument("--fraction", type=float, help="the share of rows to sample")
     own.add_argument("--files-per-batch", type=int, metavar="N", help="a stream's batch size")
+    own.add_argument("--cut", type=float, help="the propensity that a prospect must exceed")
+    own.add_argument("--target", choices=PRODUCT_FLAGS, metavar="FLAG", help="the product to model")
+    own.add_argument("--model-dir", help="the output folder of the run whose model to use")
+    day = {"type": date.fromisoformat, "metavar": "DATE"}
+    own.add_argument("--before", help="learn from the months before this day only", **day)
+    own.add_argument("--new-from", help="the first entry date of a 'New' customer", **day)
+    own.add_argument("--keep", help="a pooled column's size, as entry_channel=20", **pairs)
+    own.add_argument("--model", help="a setting of the model, as max_depth=6", **pairs)
+    own.add_argument("--grid", help="the values to search, as max_depth=4,6,8", **pairs)
     own.add_argument(
         "--leak-free",
-        dest="training",
-        action="store_const",
-        const=LEAK_FREE_TRAINING,
-        help="hold out whole customers and leave the target out of the product count",
+        action="store_true",
+        help="hold out whole customers and keep the target out of all features",
     )
     return parser
 
 
+def _parameters(function: Callable, options: Mapping[str, Any]) -> dict[str, Any]:
+    """The options as the function's keyword arguments. Some adjust one of its default settings."""
+    given = {name: value for name, value in options.items() if name not in _COMMON_OPTIONS}
+    defaults = {name: p.default for name, p in inspect.signature(function).parameters.items()}
+
+    def setting(family: Family, name: str, text: str) -> int | float:
+        if name not in vars(family):
+            raise ValueError(f"The model's settings are {', '.join(vars(family))}")
+        return type(getattr(family, name))(text)
+
+    def adjusted_family(family: Family) -> Family:
+        chosen = given.pop("model", [])
+        return replace(family, **{name: setting(family, name, text) for name, text in chosen})
+
+    def adjusted_profile(profile: Profile) -> Profile:
+        sizes = {name: int(size) for name, size in given.pop("keep", [])}
+        return replace(profile.keeping(sizes), new_from=given.pop("new_from", profile.new_from))
+
+    if profile := defaults.get("profile"):
+        given["profile"] = adjusted_profile(profile)
+    if training := defaults.get("training"):
+        given["training"] = replace(
+            training,
+            family=adjusted_family(training.family),
+            leak_free=given.pop("leak_free", training.leak_free),
+            profile=adjusted_profile(training.profile),
+        )
+    if search := defaults.get("search"):
+        grid = dict(search.grid)
+        for name, values in given.pop("grid", []):
+            grid[name] = [setting(search.family, name, text) for text in values.split(",")]
+        given["search"] = replace(search, family=adjusted_family(search.family), grid=grid)
+    if unknown := given.keys() - defaults.keys():
+        raise ValueError(f"{function.__name__} has no setting for {', '.join(sorted(unknown))}")
+    return given
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, or run a query and write its result to ``reports/<name>``."""
     parser = _parser()
     options = parser.parse_args(arguments)
     function = (JOBS | QUERIES)[options.name]
-    parameters = {name: getattr(options, name) for name in _PARAMETERS if name in options}
-    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
-        parser.error(f"{options.name} has no setting for {', '.join(sorted(unknown))}")
-    if not all("=" in pair for pair in options.conf):
-        parser.error("--conf takes KEY=VALUE")
+    try:
+        parameters = _parameters(function, vars(options))
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("patronscope").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    spark = build_session(options.master, dict(options.conf))
     with temporary_intermediates(spark):
         if options.name in JOBS:
             result = function(spark, options.input_dir, options.output_dir, **parameters)

@@ -1,6 +1,8 @@
 """Who is likely to buy what: labelled tables, models, prospect lists and the profit forecast."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.rollups import saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.ml.classifiers import Family, load_model, save_model
-from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
+from patronscope.ml.encoding import encode
 from patronscope.operators.evaluation import (
     STANDARD_CUT,
     classification_report,
@@ -19,20 +21,20 @@ from patronscope.operators.evaluation import (
     roc_curve,
     thin_roc_curve,
 )
-from patronscope.operators.joins import union_all
-from patronscope.plans import models
-from patronscope.plans.features import PROPENSITY, Rollups, customer_table, fit_encoder, roll_up
-from patronscope.plans.holdings import product_labels
-from patronscope.plans.labels import (
-    LABELLED_PRODUCTS,
-    ROW_KEY,
-    attach_features,
-    labelled_rows,
-    split_rows,
-)
+from patronscope.plans import labels, models
+from patronscope.plans.features import PROPENSITY, Profile, roll_up
+from patronscope.plans.labels import LABELLED_PRODUCTS, ROW_KEY, View, views_of
 from patronscope.plans.models import DEFAULT_TRAINING, FAMILIES, TRIAL_PRODUCT, Training
-from patronscope.plans.prospects import CAMPAIGN_PRODUCTS, profit_forecast, prospects
-from patronscope.sources.outputs import export_csv, write_table
+from patronscope.plans.preparation import Preparation
+from patronscope.plans.prospects import (
+    CAMPAIGN_PRODUCTS,
+    PROSPECT_THRESHOLD,
+    mark_prospects,
+    profit_forecast,
+    prospects,
+)
+from patronscope.sources import files
+from patronscope.sources.outputs import export_csv, read_partitioned, write_partitioned, write_table
 from patronscope.sources.scratch import materialize
 from patronscope.sources.small import literal_table
 
@@ -41,47 +43,45 @@ LABELLED = "propensity/labelled"
 LABELLED_BUYERS = "propensity/labelled_buyers"
 LABELLED_SAMPLE = "propensity/labelled_sample"
 MODELS = "propensity/models"
-ROLES = "propensity/row_roles"
 EVALUATION = "propensity/evaluation"
 EVALUATED = "propensity/evaluation/rows"
 SCORES = "propensity/scores"
-NEW_SCORES = "propensity/new_scores"
 PROSPECTS = "propensity/prospects"
 PROSPECTS_CSV = "propensity/prospects_csv"
 FORECAST_CSV = "propensity/profit_forecast_csv"
 FAMILY_ROC_CURVES = "propensity/family_roc_curves"
+NEW_INPUTS = "new_inputs"
 
+# Features that the saved preparation fills in, pools and scales, shown beside new scores.
+SHOWN_FEATURES = ["salary", "entry_channel_most_freq", "scaler__afiliation_days"]
 
-def write_labelled_tables(
-    rollups: Rollups, holdings: DataFrame, folder: str, complete_only: bool = False
-) -> DataFrame:
-    """Write the encoder, the customer features and one labelled table per product."""
-    spark = holdings.sparkSession
-    customers, labels = run_concurrently(
-        spark,
-        lambda: materialize(customer_table(rollups, PROPENSITY, complete_only)),
-        lambda: materialize(product_labels(holdings, LABELLED_PRODUCTS)),
-    )
-    encoder = fit_encoder(customers, PROPENSITY)
-    matrix, _ = run_concurrently(
-        spark,
-        lambda: write_table(encode(encoder, customers, ["pk_cid"]), f"{folder}/features"),
-        lambda: encoder.write().overwrite().save(f"{folder}/encoder"),
-    )
-
-    def write(product: str) -> DataFrame:
-        own_labels = labels.where(F.col("product") == product)
-        return write_table(attach_features(own_labels, matrix), f"{folder}/{product}")
 
-    return union_all(map_concurrently(spark, write, LABELLED_PRODUCTS))
+def _save_preparations(
+    spark: SparkSession, preparations: Mapping[str, Preparation], folder: str
+) -> None:
+    for view, preparation in preparations.items():
+        preparation.save(f"{folder}/preparations/{view}")
+    files.write_text(spark, f"{folder}/preparations/views.json", json.dumps(list(preparations)))
 
 
-def _read_per_product(run: Run, folder: str, products: Iterable[str]) -> DataFrame:
-    return run.spark.read.parquet(*(run.path(f"{folder}/{product}") for product in products))
+def _load_preparations(spark: SparkSession, folder: str) -> dict[str, Preparation]:
+    views = files.read_text(spark, f"{folder}/preparations/views.json")
+    if views is None:
+        raise FileNotFoundError(f"Nothing has been saved in {folder}")
+    return {v: Preparation.load(spark, f"{folder}/preparations/{v}") for v in json.loads(views)}
 
 
-def _campaign_rows(run: Run) -> DataFrame:
-    return _read_per_product(run, LABELLED, CAMPAIGN_PRODUCTS)
+def write_labelled_tables(
+    views: Mapping[str, View], profile: Profile, folder: str, complete_only: bool = False
+) -> DataFrame:
+    """Write the fitted preparation, and one labelled table per product below ``rows``."""
+    preparations, labelled = labels.fit_and_label(views, profile, complete_only)
+    written, _ = run_concurrently(
+        labelled.sparkSession,
+        lambda: write_partitioned(labelled, f"{folder}/rows", "product"),
+        lambda: _save_preparations(labelled.sparkSession, preparations, folder),
+    )
+    return written
 
 
 def _fixed_columns(labelled: DataFrame) -> DataFrame:
@@ -89,29 +89,33 @@ def _fixed_columns(labelled: DataFrame) -> DataFrame:
     return labelled.drop(*(name for name in labelled.columns if name.startswith("encoder__")))
 
 
-def prepare_labels(run: Run) -> None:
+def prepare_labels(run: Run, profile: Profile, leak_free: bool) -> None:
     """Write the labelled tables that the production models are trained on."""
-    write_labelled_tables(saved_rollups(run), run.inputs.holdings, run.path(LABELLED))
+    views = views_of(run.inputs, saved_rollups(run), LABELLED_PRODUCTS, leak_free)
+    write_labelled_tables(views, profile, run.path(LABELLED))
+
+
+def _read_labelled(run: Run) -> DataFrame:
+    return read_partitioned(run.spark, run.path(f"{LABELLED}/rows"))
 
 
 def propensity_prep_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, profile: Profile = PROPENSITY
 ) -> DataFrame:
     """Write one labelled table per product; return their rows without the one-hot features."""
     run = Run(spark, input_dir, output_dir)
-    run.execute(prepare_labels)
-    return _fixed_columns(_read_per_product(run, LABELLED, LABELLED_PRODUCTS))
+    run.execute(prepare_labels, profile, DEFAULT_TRAINING.leak_free)
+    return _fixed_columns(_read_labelled(run))
 
 
 def propensity_prep_buyers_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, profile: Profile = PROPENSITY
 ) -> DataFrame:
     """As ``propensity_prep_job``, for past buyers with complete data and encoded on them alone."""
     run = Run(spark, input_dir, output_dir)
-    labelled = write_labelled_tables(
-        saved_rollups(run), run.inputs.holdings, run.path(LABELLED_BUYERS), complete_only=True
-    )
-    return _fixed_columns(labelled)
+    views = views_of(run.inputs, saved_rollups(run), LABELLED_PRODUCTS)
+    folder = run.path(LABELLED_BUYERS)
+    return _fixed_columns(write_labelled_tables(views, profile, folder, complete_only=True))
 
 
 def propensity_prep_sampled_job(
@@ -119,28 +123,48 @@ def propensity_prep_sampled_job(
     input_dir: str,
     output_dir: str | None = None,
     fraction: float = SAMPLE_FRACTION,
+    profile: Profile = PROPENSITY,
 ) -> DataFrame:
     """As ``propensity_prep_job``, on a sample of each input but the catalog, for trial runs."""
     run = Run(spark, input_dir, output_dir)
     folder = run.path(LABELLED_SAMPLE)
     samples = write_samples(run.inputs, f"{folder}/inputs", fraction, align_snapshots=True)
-    return _fixed_columns(write_labelled_tables(roll_up(samples), samples.holdings, folder))
+    views = views_of(samples, roll_up(samples), LABELLED_PRODUCTS)
+    return _fixed_columns(write_labelled_tables(views, profile, folder))
 
 
 def train_models(run: Run, training: Training) -> None:
-    """Save a fitted model per campaign product, their encoder and each labelled row's role."""
-    marked = models.mark_training_rows(_campaign_rows(run), training)
-    fitted = models.fit_product_models(marked, list(CAMPAIGN_PRODUCTS), training)
+    """Save a model per campaign product with its preparation, and evaluate it as reloaded."""
+    run.resume(prepare_labels, training.profile, training.leak_free)
+    labelled = _read_labelled(run).where(F.col("product").isin(*CAMPAIGN_PRODUCTS))
+    marked = models.mark_training_rows(labelled, training)
+
+    def keep_preparations() -> None:
+        prepared = _load_preparations(run.spark, run.path(LABELLED))
+        _save_preparations(run.spark, prepared, run.path(MODELS))
 
-    def save(product: str) -> None:
-        save_model(fitted[product], run.path(f"{MODELS}/{product}"))
+    fitted, _ = run_concurrently(
+        run.spark,
+        lambda: models.fit_product_models(marked, list(CAMPAIGN_PRODUCTS), training),
+        keep_preparations,
+    )
+    map_concurrently(run.spark, lambda p: save_model(fitted[p], run.path(f"{MODELS}/{p}")), fitted)
+    scored = models.score_products(load_models(run.spark, run.output_dir), marked)
+    _write_evaluation(run, write_table(scored, run.path(EVALUATED)))
+
+
+def _write_evaluation(run: Run, scored: DataFrame) -> None:
+    test, by = scored.where(F.col("split") == "test"), ["product"]
+
+    def report(name: str, table: DataFrame) -> None:
+        write_table(table, run.path(f"{EVALUATION}/{name}"))
 
-    roles = marked.select("product", *ROW_KEY, "split", "trained_on")
     run_concurrently(
         run.spark,
-        lambda: map_concurrently(run.spark, save, fitted),
-        lambda: copy_encoder(run.path(f"{LABELLED}/encoder"), run.path(f"{MODELS}/encoder")),
-        lambda: write_table(roles, run.path(ROLES)),
+        lambda: report("auc", models.train_and_validation_auc(scored, by)),
+        lambda: report("test_report", classification_report(test, by)),
+        lambda: report("test_confusion", confusion_matrix(test, by)),
+        lambda: report("test_roc_curve", thin_roc_curve(roc_curve(test, by), by)),
     )
 
 
@@ -162,37 +186,16 @@ def export_prospects(prospect_list: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def score_with_saved_models(labelled: DataFrame, output_dir: str, name: str = SCORES) -> DataFrame:
-    """Load the saved models and write each labelled row's probability, raw margin and class."""
-    scored = models.score_products(load_models(labelled.sparkSession, output_dir), labelled)
-    scored = scored.withColumn("predicted", STANDARD_CUT.predicted())
-    return write_table(scored, f"{output_dir}/{name}")
-
-
-def find_prospects(run: Run, training: Training) -> None:
-    """Score with the saved models, and write the prospect lists and the models' evaluation."""
+def find_prospects(run: Run, training: Training, cut: float) -> None:
+    """Write the prospect lists. Another ``cut`` needs neither training nor scoring again."""
     run.resume(train_models, training)
-    scores = score_with_saved_models(_campaign_rows(run), run.output_dir)
-    scored = write_table(scores.join(run.read(ROLES), ["product", *ROW_KEY]), run.path(EVALUATED))
-    test, by = scored.where(F.col("split") == "test"), ["product"]
-
-    def report(name: str, table: DataFrame) -> None:
-        write_table(table, run.path(f"{EVALUATION}/{name}"))
-
-    run_concurrently(
-        run.spark,
-        lambda: export_prospects(prospects(scores), run.output_dir),
-        lambda: report("auc", models.train_and_validation_auc(scored, by)),
-        lambda: report("test_report", classification_report(test, by)),
-        lambda: report("test_confusion", confusion_matrix(test, by)),
-        lambda: report("test_roc_curve", thin_roc_curve(roc_curve(test, by), by)),
-    )
+    export_prospects(prospects(run.read(EVALUATED), cut), run.output_dir)
 
 
 def read_prospects(run: Run) -> DataFrame:
     """The saved prospect lists as one table."""
-    lists = _read_per_product(run, PROSPECTS, CAMPAIGN_PRODUCTS)
-    return lists.select("product", "pk_cid", "propensity")
+    paths = [run.path(f"{PROSPECTS}/{product}") for product in CAMPAIGN_PRODUCTS]
+    return run.spark.read.parquet(*paths).select("product", "pk_cid", "propensity")
 
 
 def propensity_job(
@@ -200,16 +203,16 @@ def propensity_job(
     input_dir: str,
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
+    cut: float = PROSPECT_THRESHOLD,
+    before: date | None = None,
 ) -> DataFrame:
     """Train, save and evaluate a model per campaign product, and list the likeliest buyers.
 
-    The preparation runs first if its tables are missing or outdated. Scores come from the models
-    as loaded from storage.
+    Preparation and training are skipped if they have finished on these inputs with these settings.
+    A prospect's propensity, by the models as loaded from storage, is above ``cut``.
     """
-    run = Run(spark, input_dir, output_dir)
-    run.resume(prepare_labels)
-    run.execute(train_models, training)
-    run.execute(find_prospects, training)
+    run = Run(spark, input_dir, output_dir, before)
+    run.execute(find_prospects, training, cut)
     return read_prospects(run)
 
 
@@ -218,38 +221,80 @@ def profit_forecast_job(
     input_dir: str,
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
+    cut: float = PROSPECT_THRESHOLD,
+    before: date | None = None,
 ) -> DataFrame:
     """Forecast the profit of the saved prospect lists, made first if need be, and export it."""
-    run = Run(spark, input_dir, output_dir)
-    run.resume(prepare_labels)
-    run.resume(find_prospects, training)
+    run = Run(spark, input_dir, output_dir, before)
+    run.resume(find_prospects, training, cut)
     forecast = profit_forecast(read_prospects(run), run.inputs.sales)
     return export_csv(forecast.repartition(1), run.path(FORECAST_CSV))
 
 
+def score_inputs(run: Run, model_dir: str, shown: Sequence[str] = ()) -> DataFrame:
+    """The run's labelled rows, prepared and scored by what ``model_dir`` holds; nothing is fitted."""
+    preparations, fitted, rollups = run_concurrently(
+        run.spark,
+        lambda: _load_preparations(run.spark, f"{model_dir}/{MODELS}"),
+        lambda: load_models(run.spark, model_dir),
+        lambda: roll_up(run.inputs),
+    )
+
+    def label(view: View, preparation: Preparation) -> DataFrame:
+        customers = preparation.customers(view.rollups)
+        matrix = encode(preparation.encoder, customers, ["pk_cid", *shown])
+        return labels.label_customers(view, matrix)
+
+    leak_free = labels.SHARED_VIEW not in preparations
+    views = views_of(run.inputs, rollups, LABELLED_PRODUCTS, leak_free)
+    labelled = labels.stack_views([label(views[name], preparations[name]) for name in views])
+    of_campaign = materialize(labelled.where(F.col("product").isin(*fitted)))
+    return models.score_products(fitted, of_campaign, shown)
+
+
 def saved_model_scoring(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Score every labelled row with the saved models, trained first if missing or outdated."""
+    """Write every labelled row's probability, raw margin and class by the saved models.
+
+    Models are trained only if the output folder has none; saved ones are never replaced.
+    """
     run = Run(spark, input_dir, output_dir)
-    run.resume(prepare_labels)
-    run.resume(train_models, training)
-    return score_with_saved_models(_campaign_rows(run), run.output_dir)
+    if not run.has_finished(train_models):
+        run.execute(train_models, training)
+    scored = score_inputs(run, run.output_dir).withColumn("predicted", STANDARD_CUT.predicted())
+    return write_table(scored, run.path(SCORES))
 
 
-def scoring_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Score newer inputs with the encoder and the models in ``output_dir``. Nothing is trained.
+def scoring_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model_dir: str | None = None,
+    cut: float = PROSPECT_THRESHOLD,
+) -> DataFrame:
+    """Score newer inputs and list their prospects with what an earlier run saved.
 
-    Missing salaries and rare categories are still treated by what the newer inputs show.
+    ``model_dir`` is that run's output folder, by default this one. Nothing is fitted and nothing
+    of that run is changed, so a score doesn't depend on who else is in the inputs. ``is_new`` marks
+    the customers that it didn't have; if it had none at all, there are no scores.
     """
     run = Run(spark, input_dir, output_dir)
-    encoder = FeatureEncoderModel.load(run.path(f"{MODELS}/encoder"))
-    matrix = encode(encoder, customer_table(roll_up(run.inputs), PROPENSITY), ["pk_cid"])
-    labelled = attach_features(product_labels(run.inputs.holdings, CAMPAIGN_PRODUCTS), matrix)
-    return score_with_saved_models(materialize(labelled), run.output_dir, NEW_SCORES)
+    model_dir, folder = model_dir or run.output_dir, run.path(NEW_INPUTS)
+    scored = mark_prospects(score_inputs(run, model_dir, SHOWN_FEATURES), cut)
+    known = spark.read.parquet(f"{model_dir}/{EVALUATED}").select("pk_cid").distinct()
+    marked = (
+        scored.join(known.withColumn("is_new", F.lit(False)), "pk_cid", "left")
+        .fillna(True, "is_new")
+        .where(F.lit(not known.isEmpty()))
+        .select("product", *ROW_KEY, "is_new", *SHOWN_FEATURES, "score", "prospect")
+    )
+    written = write_table(marked, f"{folder}/{SCORES}")
+    export_prospects(prospects(written, cut), folder)
+    return written
 
 
 def compare_models(
@@ -257,10 +302,11 @@ def compare_models(
     input_dir: str,
     output_dir: str | None = None,
     families: Mapping[str, Family] = FAMILIES,
+    target: str = TRIAL_PRODUCT,
 ) -> DataFrame:
     """Compare model families on the same held-out rows, and write their test ROC curves."""
     run = Run(spark, input_dir, output_dir)
-    split = split_rows(labelled_rows(run.inputs, [TRIAL_PRODUCT]))
+    split = labels.split_rows(labels.labelled_rows(run.inputs, [target]))
     scored = materialize(models.try_families(split, families))
     names = literal_table(spark, [(name,) for name in families], "model string")
     test = scored.where(F.col("split") == "test")

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import map_concurrently, run_concurrently
-from patronscope.jobs.propensity import EVALUATED, find_prospects, prepare_labels, read_prospects
+from patronscope.jobs.propensity import EVALUATED, find_prospects, read_prospects, train_models
 from patronscope.jobs.rollups import roll_up_inputs
 from patronscope.jobs.runs import Run
-from patronscope.jobs.segmentation import SEGMENTED, prepare_segmentation, segment_customers
+from patronscope.jobs.segmentation import SEGMENTED, segment_customers
+from patronscope.plans.features import SEGMENTATION
 from patronscope.plans.models import DEFAULT_TRAINING, Training
-from patronscope.plans.prospects import profit_by_threshold, prospects_by_segment, with_propensities
+from patronscope.plans.prospects import (
+    PROSPECT_THRESHOLD,
+    profit_by_threshold,
+    prospects_by_segment,
+    with_propensities,
+)
 from patronscope.plans.sales import named_sales
 from patronscope.plans.segment_reports import segment_monthly_sales, segment_product_holding
 from patronscope.plans.segments import N_SEGMENTS
@@ -19,19 +25,18 @@ CUSTOMER_OUTLOOK = "customer_outlook"
 CAMPAIGN = "campaign"
 
 
-def _refresh(run: Run, training: Training) -> tuple[DataFrame, DataFrame]:
+def _refresh(run: Run, training: Training, cut: float) -> tuple[DataFrame, DataFrame]:
     """Each customer's cluster and the prospect lists, from whichever stages are still to run."""
     require_columns(run.spark, run.input_dir)
     run.resume(roll_up_inputs)
 
     def segments() -> DataFrame:
-        run.resume(prepare_segmentation)
-        run.resume(segment_customers, N_SEGMENTS, None)
+        run.resume(segment_customers, SEGMENTATION, N_SEGMENTS, None)
         return run.read(SEGMENTED).select("pk_cid", "cluster")
 
     def prospects() -> DataFrame:
-        run.resume(prepare_labels)
-        run.resume(find_prospects, training)
+        run.resume(train_models, training)
+        run.resume(find_prospects, training, cut)
         return read_prospects(run)
 
     return tuple(run_concurrently(run.spark, segments, prospects))
@@ -42,6 +47,7 @@ def full_refresh_job(
     input_dir: str,
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
+    cut: float = PROSPECT_THRESHOLD,
 ) -> DataFrame:
     """Write each customer's segment and, where they are a prospect, their propensities.
 
@@ -49,7 +55,7 @@ def full_refresh_job(
     and a restart skips the stages that have finished on the same input files.
     """
     run = Run(spark, input_dir, output_dir)
-    return write_table(with_propensities(*_refresh(run, training)), run.path(CUSTOMER_OUTLOOK))
+    return write_table(with_propensities(*_refresh(run, training, cut)), run.path(CUSTOMER_OUTLOOK))
 
 
 def campaign_reports_job(
@@ -57,13 +63,14 @@ def campaign_reports_job(
     input_dir: str,
     output_dir: str | None = None,
     training: Training = DEFAULT_TRAINING,
+    cut: float = PROSPECT_THRESHOLD,
 ) -> DataFrame:
     """Write what each fitted segment buys, holds and promises, and the profit at other cuts.
 
     It builds on the stages of ``full_refresh_job``. Returns prospects and profit per segment.
     """
     run = Run(spark, input_dir, output_dir)
-    (segmented, prospects), inputs = _refresh(run, training), run.inputs
+    (segmented, prospects), inputs = _refresh(run, training, cut), run.inputs
     named = named_sales(inputs.sales, inputs.catalog)
     reports = {
         "prospects_by_segment": prospects_by_segment(segmented, prospects, inputs.sales),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,20 @@ class Run:
 
     A stage's marker file is blanked before the stage writes anything. When all is written it gets
     a signature of the input files and the settings. So neither half-written nor outdated tables
-    pass for finished ones.
+    pass for finished ones. With ``before``, the run sees only the months before that day.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark, self.input_dir = spark, input_dir
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        before: date | None = None,
+    ):
+        self.spark, self.input_dir, self.before = spark, input_dir, before
         self.output_dir = output_folder(spark, output_dir)
-        self.inputs = read_inputs(spark, input_dir)
+        inputs = read_inputs(spark, input_dir)
+        self.inputs = inputs.before(before) if before else inputs
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -56,11 +64,15 @@ class Run:
         else:
             self.execute(stage, *settings)
 
+    def has_finished(self, stage: Stage) -> bool:
+        """Whether the stage's tables are whole, on whatever inputs and settings."""
+        return bool(files.read_text(self.spark, self._marker(stage)))
+
     def _marker(self, stage: Stage) -> str:
         return self.path(f"_stages/{stage.__name__}")
 
     def _signature(self, settings: tuple) -> str:
-        return f"inputs {self._input_fingerprint}, settings {settings!r}\n"
+        return f"inputs {self._input_fingerprint} before {self.before}, settings {settings!r}\n"
 
     @cached_property
     def _input_fingerprint(self) -> int:

@@ -1,6 +1,8 @@
 """Segmenting the customers, and maintaining a segmentation between full runs."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +11,11 @@ from patronscope.jobs.ingest import SAMPLE_FRACTION, write_samples
 from patronscope.jobs.rollups import saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.ml.clustering import Centres, assign_clusters, cluster_means, refine_centres
-from patronscope.ml.encoding import FeatureEncoderModel, copy_encoder, encode
+from patronscope.ml.encoding import FeatureEncoderModel, encode
 from patronscope.plans import segment_reports as reports
 from patronscope.plans import segments
-from patronscope.plans.features import SEGMENTATION, Rollups, customer_table, fit_encoder, roll_up
+from patronscope.plans.features import SEGMENTATION, Profile, Rollups, roll_up
+from patronscope.plans.preparation import ENCODER, Preparation
 from patronscope.plans.segments import N_SEGMENTS
 from patronscope.sources.outputs import export_csv, write_table
 from patronscope.sources.scratch import materialize
@@ -20,61 +23,78 @@ from patronscope.sources.scratch import materialize
 # What the jobs write, below the output folder.
 CUSTOMERS = "segmentation/customers"
 MATRIX = "segmentation/matrix"
-ENCODER = "segmentation/encoder"
-MODEL_ENCODER = "segmentation/model/encoder"
+PREPARATION = "segmentation/preparation"
+MODEL_PREPARATION = "segmentation/model/preparation"
 CENTRES = "segmentation/model/centres"
+MEMBERS = "segmentation/model/members"
 SEGMENTED = "segmentation/segmented"
 SEGMENTED_CSV = "segmentation/segmented_csv"
 ASSIGNED = "segmentation/assigned"
+UPDATED = "segmentation/updated"
 SUMMARY = "segmentation/summary"
 CATEGORICAL_PROFILE = "segmentation/categorical_profile"
 FEATURES = "segmentation/distinguishing_features"
 REPORT_CSV = "segmentation/report_csv"
 TRIAL = "trial"
 
+# The features that a saved preparation fills in or pools, shown beside an assignment.
+SHOWN_FEATURES = ["salary", "entry_channel_most_freq", "region_code"]
 
-def _write_customers(rollups: Rollups, folder: str) -> DataFrame:
-    customers = write_table(customer_table(rollups, SEGMENTATION), f"{folder}/{CUSTOMERS}")
-    encoder = fit_encoder(customers, SEGMENTATION)
+
+def _write_customers(rollups: Rollups, profile: Profile, folder: str) -> DataFrame:
+    store = partial(write_table, path=f"{folder}/{CUSTOMERS}")
+    preparation, customers = Preparation.fit(rollups, profile, store=store)
+    matrix = encode(preparation.encoder, customers, ["pk_cid"])
     run_concurrently(
         customers.sparkSession,
-        lambda: write_table(encode(encoder, customers, ["pk_cid"]), f"{folder}/{MATRIX}"),
-        lambda: encoder.write().overwrite().save(f"{folder}/{ENCODER}"),
+        lambda: write_table(matrix, f"{folder}/{MATRIX}"),
+        lambda: preparation.save(f"{folder}/{PREPARATION}"),
     )
     return customers
 
 
-def prepare_segmentation(run: Run) -> None:
-    """Write the customer table, its matrix and the encoder between them."""
-    _write_customers(saved_rollups(run), run.output_dir)
+def prepare_segmentation(run: Run, profile: Profile) -> None:
+    """Write the customer table, its matrix and the preparation that was fitted for them."""
+    _write_customers(saved_rollups(run), profile, run.output_dir)
 
 
-def segment_customers(run: Run, k: int, cluster_names: Sequence[str] | None) -> None:
-    """Fit the segments on the prepared tables, and write them with all their reports."""
+def segment_customers(
+    run: Run, profile: Profile, k: int, cluster_names: Sequence[str] | None
+) -> None:
+    """Fit the segments on the prepared customers, and write them with all their reports."""
+    run.resume(prepare_segmentation, profile)
+    preparation, customers = Preparation.load(run.spark, run.path(PREPARATION)), run.read(CUSTOMERS)
     points = segments.clustering_space(run.read(MATRIX))
-    centres, _ = segments.fit_segments(points, k)
-    clusters = assign_clusters(points, centres).select("pk_cid", "cluster")
-    segmented = write_table(run.read(CUSTOMERS).join(clusters, "pk_cid"), run.path(SEGMENTED))
-    profile = reports.segment_categorical_profile(segmented)
-    centre_table = centres.to_table(run.spark)
+    fitted = segments.fit_segments(points, k, preparation.encoder.transform(customers))
+    segmented = write_table(fitted.rows.select(*customers.columns, "cluster"), run.path(SEGMENTED))
+    categories = reports.segment_categorical_profile(segmented)
+    features = segments.distinguishing_features(fitted.means.to_table(run.spark), k)
     run_concurrently(
         run.spark,
         lambda: export_report(segmented, run.output_dir, k, cluster_names),
         lambda: export_segments(segmented, run.output_dir),
         lambda: write_table(reports.segment_summary(segmented), run.path(SUMMARY)),
-        lambda: write_table(profile, run.path(CATEGORICAL_PROFILE)),
-        lambda: copy_encoder(run.path(ENCODER), run.path(MODEL_ENCODER)),
-        lambda: write_table(centre_table, run.path(CENTRES)),
-        lambda: write_table(segments.distinguishing_features(centre_table, k), run.path(FEATURES)),
+        lambda: write_table(categories, run.path(CATEGORICAL_PROFILE)),
+        lambda: write_table(features, run.path(FEATURES)),
+        lambda: preparation.save(run.path(MODEL_PREPARATION)),
+        lambda: _save_segments(run, fitted.means, segmented),
     )
 
 
+def _save_segments(run: Run, centres: Centres, members: DataFrame) -> None:
+    write_table(centres.to_table(run.spark), run.path(CENTRES))
+    write_table(members.select("pk_cid", "cluster"), run.path(MEMBERS))
+
+
 def segmentation_prep_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    profile: Profile = SEGMENTATION,
 ) -> DataFrame:
-    """Write the per-customer table, its encoded matrix and the encoder; return the first."""
+    """Write the per-customer table, its encoded matrix and their preparation; return the first."""
     run = Run(spark, input_dir, output_dir)
-    run.execute(prepare_segmentation)
+    run.execute(prepare_segmentation, profile)
     return run.read(CUSTOMERS)
 
 
@@ -83,11 +103,12 @@ def segmentation_prep_sampled_job(
     input_dir: str,
     output_dir: str | None = None,
     fraction: float = SAMPLE_FRACTION,
+    profile: Profile = SEGMENTATION,
 ) -> DataFrame:
     """As ``segmentation_prep_job``, on a sample of each input but the catalog, for trial runs."""
     run = Run(spark, input_dir, output_dir)
     samples = write_samples(run.inputs, run.path(f"{TRIAL}/inputs"), fraction, align_snapshots=True)
-    return _write_customers(roll_up(samples), run.path(TRIAL))
+    return _write_customers(roll_up(samples), profile, run.path(TRIAL))
 
 
 def segmentation_job(
@@ -96,6 +117,8 @@ def segmentation_job(
     output_dir: str | None = None,
     k: int = N_SEGMENTS,
     cluster_names: Sequence[str] | None = None,
+    profile: Profile = SEGMENTATION,
+    before: date | None = None,
 ) -> DataFrame:
     """Split the prepared customers into ``k`` segments, profile them and export the result.
 
@@ -104,12 +127,54 @@ def segmentation_job(
     """
     if cluster_names and len(cluster_names) != k:
         raise ValueError(f"Expected {k} cluster names, got {len(cluster_names)}")
-    run = Run(spark, input_dir, output_dir)
-    run.resume(prepare_segmentation)
-    run.execute(segment_customers, k, cluster_names)
+    run = Run(spark, input_dir, output_dir, before)
+    run.execute(segment_customers, profile, k, cluster_names)
     return run.read(SEGMENTED).select("pk_cid", "cluster", *reports.INDICATORS, *reports.CATEGORIES)
 
 
+def _in_saved_segments(run: Run, model_dir: str) -> tuple[Preparation, Centres, DataFrame]:
+    """The saved model, and the run's encoded customers with their nearest and previous cluster."""
+    preparation = Preparation.load(run.spark, f"{model_dir}/{MODEL_PREPARATION}")
+    centres = Centres.from_table(run.spark.read.parquet(f"{model_dir}/{CENTRES}"))
+    members = run.spark.read.parquet(f"{model_dir}/{MEMBERS}").toDF("pk_cid", "previous_cluster")
+    customers = preparation.customers(roll_up(run.inputs)).join(members, "pk_cid", "left")
+    return preparation, centres, assign_clusters(preparation.encoder.transform(customers), centres)
+
+
+def segment_assignment_job(
+    spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Place the customers of newer inputs into the segments that an earlier run saved.
+
+    ``model_dir`` is that run's output folder, by default this one. Nothing is fitted, so a
+    customer's cluster doesn't depend on who else is in the inputs. Newcomers have no
+    ``previous_cluster``.
+    """
+    run = Run(spark, input_dir, output_dir)
+    *_, assigned = _in_saved_segments(run, model_dir or run.output_dir)
+    columns = ["pk_cid", "previous_cluster", "cluster", "squared_distance", *SHOWN_FEATURES]
+    return write_table(assigned.select(*columns), run.path(ASSIGNED))
+
+
+def segment_update_job(
+    spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Move saved segments to fit newer inputs, keeping their numbers and their preparation.
+
+    k-means starts from the centres in ``model_dir``, by default the output folder, and the result
+    is saved in the output folder for the next assignment or update.
+    """
+    run = Run(spark, input_dir, output_dir)
+    preparation, centres, assigned = _in_saved_segments(run, model_dir or run.output_dir)
+    points = materialize(assigned.withColumnRenamed("cluster", "start_cluster"))
+    centres = refine_centres(points, centres)
+    columns = ["pk_cid", "previous_cluster", "start_cluster", "cluster", "squared_distance"]
+    updated = write_table(assign_clusters(points, centres).select(*columns), run.path(UPDATED))
+    preparation.save(run.path(MODEL_PREPARATION))
+    _save_segments(run, centres, updated)
+    return updated
+
+
 def export_segments(segmented: DataFrame, output_dir: str) -> DataFrame:
     """Export the segmented customers, rounded for a dashboard, and return the export."""
     return export_csv(reports.round_for_dashboard(segmented), f"{output_dir}/{SEGMENTED_CSV}")
@@ -132,7 +197,7 @@ def _save_model(
 ) -> None:
     run_concurrently(
         spark,
-        lambda: encoder.write().overwrite().save(f"{output_dir}/{MODEL_ENCODER}"),
+        lambda: encoder.write().overwrite().save(f"{output_dir}/{MODEL_PREPARATION}/{ENCODER}"),
         lambda: write_table(centres.to_table(spark), f"{output_dir}/{CENTRES}"),
     )
 
@@ -151,28 +216,12 @@ def refine_segments(segmented: DataFrame, output_dir: str) -> DataFrame:
 
 def assign_to_saved_segments(customers: DataFrame, output_dir: str) -> DataFrame:
     """Each customer's nearest segment by the saved encoder and centres. Nothing is fitted."""
-    encoder = FeatureEncoderModel.load(f"{output_dir}/{MODEL_ENCODER}")
+    encoder = FeatureEncoderModel.load(f"{output_dir}/{MODEL_PREPARATION}/{ENCODER}")
     centres = Centres.from_table(customers.sparkSession.read.parquet(f"{output_dir}/{CENTRES}"))
     assigned = assign_clusters(encode(encoder, customers, ["pk_cid"]), centres)
     return assigned.select("pk_cid", "cluster", "squared_distance")
 
 
-def segment_assignment_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Place the customers of newer inputs into the segments saved in ``output_dir``."""
-    run = Run(spark, input_dir, output_dir)
-    customers = customer_table(roll_up(run.inputs), SEGMENTATION)
-    return write_table(assign_to_saved_segments(customers, run.output_dir), run.path(ASSIGNED))
-
-
-def segment_update_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Move the segments saved in ``output_dir`` to fit newer inputs, keeping their numbers."""
-    run = Run(spark, input_dir, output_dir)
-    customers = materialize(customer_table(roll_up(run.inputs), SEGMENTATION))
-    start = assign_to_saved_segments(customers, run.output_dir).select("pk_cid", "cluster")
-    refined = refine_segments(customers.join(start, "pk_cid"), run.output_dir)
-    return write_table(refined, run.path(ASSIGNED))
-
-
 def place_newcomers(segmented: DataFrame, newcomers: DataFrame, output_dir: str) -> DataFrame:
     """Save the encoder and centres of the established customers, and assign the others by them.
 

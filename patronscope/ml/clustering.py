@@ -1,13 +1,13 @@
 """k-means over the feature columns of an encoded table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
@@ -61,11 +61,15 @@ class Clustering:
     sse: float
 
 
+def _means(columns: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'avg(`{column}`)' for column in columns)}) AS means")
+
+
 def cluster_means(matrix: DataFrame, cluster: str = "cluster") -> Centres:
     """The mean of each cluster that has rows."""
     names = feature_names(matrix)
-    means = F.expr(f"array({', '.join(f'avg(`{column}`)' for column in names)})")
-    rows = sorted(collect_at_most(matrix.groupBy(cluster).agg(means), MAX_CLUSTERS, "clusters"))
+    means = matrix.groupBy(cluster).agg(_means(names))
+    rows = sorted(collect_at_most(means, MAX_CLUSTERS, "clusters"))
     return Centres([row[0] for row in rows], list(names.values()), np.array([r[1] for r in rows]))
 
 
@@ -85,17 +89,18 @@ def assign_clusters(matrix: DataFrame, centres: Centres) -> DataFrame:
     """
     if not centres.clusters:
         return matrix.limit(0).withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
-    distances_of, clusters = _distances_to(centres.coordinates), np.array(centres.clusters)
-
-    @F.pandas_udf("cluster int, squared_distance double")
-    def nearest(points: pd.DataFrame) -> pd.DataFrame:
-        distances = distances_of(points.to_numpy())
-        return pd.DataFrame(
-            {"cluster": clusters[distances.argmin(axis=1)], "squared_distance": distances.min(1)}
-        )
-
-    point = F.struct(*centres.columns_in(matrix))
-    return matrix.withColumn("_nearest", nearest(point)).select("*", "_nearest.*").drop("_nearest")
+    columns = centres.columns_in(matrix)
+    distances = (
+        " + ".join(f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, centre, strict=True))
+        for centre in centres.coordinates.tolist()
+    )
+    place = F.array_position("_distances", F.array_min("_distances")).cast("int")
+    nearest = {
+        "cluster": F.element_at(F.lit(centres.clusters), place),
+        "squared_distance": F.array_min("_distances"),
+    }
+    measured = matrix.withColumn("_distances", F.expr(f"array({', '.join(distances)})"))
+    return measured.withColumns(nearest).drop("_distances")
 
 
 def refine_centres(
@@ -196,15 +201,23 @@ def _fill_up(matrix: DataFrame, key: str, clustering: Clustering, k: int) -> Clu
     return Clustering(centres, sse)
 
 
-def number_by_size(matrix: DataFrame, key: str, centres: Centres) -> tuple[Centres, list[int]]:
-    """Renumber the clusters from 0 by descending size, ties by lowest key; give the sizes too."""
-    sizes = (
-        assign_clusters(matrix, centres)
-        .groupBy("cluster")
-        .agg(F.count("*").alias("size"), F.min(key).alias("first"))
-        .collect()
+@dataclass(frozen=True)
+class Partition:
+    """Rows with their ``cluster``, and each cluster's mean and size."""
+
+    rows: DataFrame
+    means: Centres
+    sizes: list[int]
+
+
+def partition_by_size(matrix: DataFrame, key: str, centres: Centres) -> Partition:
+    """Assign the rows to clusters that are numbered from 0 by falling size, ties by lowest key."""
+    assigned = assign_clusters(matrix, centres).drop("squared_distance")
+    found = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"), F.min(key).alias("first"), _means(centres.columns_in(matrix))
     )
-    sizes.sort(key=lambda row: (-row.size, row.first))
-    order = [centres.clusters.index(row.cluster) for row in sizes]
-    renumbered = Centres(list(range(len(order))), centres.features, centres.coordinates[order])
-    return renumbered, [row.size for row in sizes]
+    found = sorted(found.collect(), key=lambda row: (-row.size, row.first))
+    old_numbers = F.lit([row.cluster for row in found]).cast("array<int>")
+    number = F.array_position(old_numbers, F.col("cluster")).cast("int") - 1
+    means = Centres(list(range(len(found))), centres.features, np.array([r.means for r in found]))
+    return Partition(assigned.withColumn("cluster", number), means, [row.size for row in found])

@@ -117,11 +117,6 @@ def _column_names(features: Sequence[str]) -> dict[str, str]:
     return columns
 
 
-def copy_encoder(source: str, target: str) -> None:
-    """Keep a saved encoder with the model that depends on it, safe from later preparations."""
-    FeatureEncoderModel.load(source).write().overwrite().save(target)
-
-
 def feature_columns(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name.startswith(FEATURE_PREFIXES)]
 

@@ -1,6 +1,7 @@
 """Filling of missing values."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,38 +18,41 @@ def impute_mode(df: DataFrame, rankings: Mapping[str, Sequence]) -> DataFrame:
     )
 
 
-def impute_group_mean(
-    df: DataFrame,
-    column: str,
-    by: Sequence[str],
-    output: str,
-    places: int = 2,
-    weight: str | None = None,
-) -> DataFrame:
-    """Add ``output``: the value or else its group's mean, both rounded to ``places``.
+@dataclass(frozen=True)
+class GroupMeanImputer:
+    """Adds ``output``: the value of ``column`` or else its group's mean, rounded to ``places``.
 
     A row with a null in ``by`` has no group. Rows still without a value get the unrounded mean of
-    all the rounded ones. Both means come from one pass over ``df``.
+    all the rounded ones.
     """
-    rounded = round_half_even(column, places)
-    has_group = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in by))
-    group_mean = F.when(has_group, round_half_even("_mean", places))
-    groups = materialize(
-        df.groupBy(*by)
-        .agg(
-            stable_mean(column, weight).alias("_mean"),
-            stable_sum(rounded, weight).alias("_known_sum"),
-            count_rows(weight, F.isnotnull(column)).alias("_known"),
-            count_rows(weight, F.isnull(column)).alias("_missing"),
-        )
-        .withColumn("_mean", group_mean)
-    )
-    overall_mean = groups.select(
-        F.try_divide(
-            stable_sum("_known_sum") + stable_sum("_mean", "_missing"),
-            count_rows("_known") + count_rows("_missing", F.isnotnull("_mean")),
+
+    column: str
+    by: Sequence[str]
+    output: str
+    places: int = 2
+
+    def fit(self, df: DataFrame, weight: str | None = None) -> DataFrame:
+        """A stored table from which both kinds of mean follow, made in one pass over ``df``."""
+        has_group = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.by))
+        return materialize(
+            df.groupBy(*self.by)
+            .agg(
+                stable_mean(self.column, weight).alias("_mean"),
+                stable_sum(round_half_even(self.column, self.places), weight).alias("_known_sum"),
+                count_rows(weight, F.isnotnull(self.column)).alias("_known"),
+                count_rows(weight, F.isnull(self.column)).alias("_missing"),
+            )
+            .withColumn("_mean", F.when(has_group, round_half_even("_mean", self.places)))
         )
-    ).scalar()
-    return df.join(broadcast_if_small(groups.select(*by, "_mean")), list(by), "left").select(
-        *df.columns, F.coalesce(rounded, "_mean", overall_mean).alias(output)
-    )
+
+    def fill(self, df: DataFrame, means: DataFrame) -> DataFrame:
+        """Fill these or any other rows with the ``means`` that ``fit`` gave."""
+        overall_mean = means.select(
+            F.try_divide(
+                stable_sum("_known_sum") + stable_sum("_mean", "_missing"),
+                count_rows("_known") + count_rows("_missing", F.isnotnull("_mean")),
+            )
+        ).scalar()
+        filled = F.coalesce(round_half_even(self.column, self.places), "_mean", overall_mean)
+        group_means = broadcast_if_small(means.select(*self.by, "_mean"))
+        return df.join(group_means, list(self.by), "left").select(*df.columns, filled.alias(self.output))

@@ -4,20 +4,21 @@ The two differ only in settings, which a ``Profile`` holds.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from patronscope.concurrency import map_concurrently
-from patronscope.functions.dates import date_key
+from patronscope.functions.dates import NEW_CUSTOMER_FROM, date_key
 from patronscope.ml.encoding import FeatureEncoder, FeatureEncoderModel, encode, unpivot_features
 from patronscope.operators.categories import Pooling
 from patronscope.operators.ordering import top_rows
 from patronscope.operators.profiling import columns_of_type
 from patronscope.plans.holdings import UNDEFINED_DEVIATION, holding_features
 from patronscope.plans.sales import named_sales, sales_features
-from patronscope.plans.snapshots import customer_features, snapshot_spells
+from patronscope.plans.snapshots import Cleaning, customer_features, snapshot_spells
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.scratch import materialize
 
@@ -27,6 +28,7 @@ class Profile:
     """The settings of one use of the customer table.
 
     ``with_history`` adds the entry date, the first and last sale and the favourite product.
+    Customers who first joined on or after ``new_from`` are 'New'.
     """
 
     pooling: Mapping[str, Pooling]
@@ -34,6 +36,14 @@ class Profile:
     with_history: bool
     one_hot: tuple[str, ...]
     ordinal: tuple[str, ...] = ("region_code", "customer_seniority")
+    new_from: date = NEW_CUSTOMER_FROM
+
+    def keeping(self, sizes: Mapping[str, int]) -> "Profile":
+        """This profile with other numbers of kept values for some of its pooled columns."""
+        if unknown := sizes.keys() - self.pooling.keys():
+            raise ValueError(f"Not a pooled column: {', '.join(sorted(unknown))}")
+        resized = {name: replace(self.pooling[name], keep=keep) for name, keep in sizes.items()}
+        return replace(self, pooling={**self.pooling, **resized})
 
 
 # How many values of each category the two uses keep, and what the others are called.
@@ -81,15 +91,21 @@ def roll_up(inputs: Inputs) -> Rollups:
     return Rollups(*map_concurrently(inputs.activity.sparkSession, build, ROLLUP_PLANS))
 
 
-def customer_table(rollups: Rollups, profile: Profile, complete_only: bool = False) -> DataFrame:
+def customer_table(
+    rollups: Rollups,
+    profile: Profile,
+    complete_only: bool = False,
+    cleaning: Cleaning | None = None,
+) -> DataFrame:
     """One row per customer with eligible snapshots and holdings: profile, holdings and sales.
 
     Missing numbers become 0, so non-buyers have zero sales. With ``complete_only`` such customers
     are dropped instead, which leaves past buyers only. The three parts have one row per customer
-    before they meet, so the joins see no hot key.
+    before they meet, so the joins see no hot key. Without a ``cleaning``, one is fitted on them.
     """
+    cleaning = cleaning or Cleaning.fit(rollups.spells, profile.pooling)
     customers = (
-        customer_features(rollups.spells, profile.pooling)
+        customer_features(rollups.spells, cleaning, profile.new_from)
         .join(rollups.holdings, "pk_cid")
         .join(rollups.sales, "pk_cid", "left")
         .fillna(profile.undefined_activity_deviation, "act_cust_std")

@@ -110,15 +110,22 @@ def ever_held(holdings: DataFrame) -> DataFrame:
     return unpack_states(combined).drop("products_holding_sum")
 
 
-def product_labels(holdings: DataFrame, products: Sequence[str]) -> DataFrame:
-    """Per product, each customer's distinct pairs of ``products_holding_sum`` and ``label``.
+def label_states(
+    holdings: DataFrame, products: Sequence[str], counted: Sequence[str] = PRODUCT_FLAGS
+) -> DataFrame:
+    """Per customer and ``products_holding_sum`` of the ``counted`` flags, the labels ``seen``.
 
-    One aggregate serves all products, and it leaves a customer at most 32 rows for each.
+    One aggregate serves all products, and it leaves a customer at most 16 rows.
     """
     labels_seen = [F.sequence(F.min(held(product)), F.max(held(product))) for product in products]
-    return (
-        holdings.groupBy("pk_cid", holding_count().alias("products_holding_sum"))
-        .agg(F.map_from_arrays(F.lit(list(products)), F.array(*labels_seen)).alias("seen"))
-        .select("pk_cid", "products_holding_sum", F.explode("seen").alias("product", "labels"))
-        .select("product", "pk_cid", "products_holding_sum", F.explode("labels").alias("label"))
+    return holdings.groupBy("pk_cid", holding_count(counted).alias("products_holding_sum")).agg(
+        F.map_from_arrays(F.lit(list(products)), F.array(*labels_seen)).alias("seen")
     )
+
+
+def product_labels(states: DataFrame) -> DataFrame:
+    """One row for each ``product`` and ``label`` in ``label_states``, with their other columns."""
+    key = ["product", "pk_cid", "products_holding_sum"]
+    by_product = states.select("*", F.explode("seen").alias("product", "labels"))
+    others = by_product.drop(*key, "seen", "labels").columns
+    return by_product.select(*key, F.explode("labels").alias("label"), *others)

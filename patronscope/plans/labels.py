@@ -4,17 +4,23 @@ A labelled row is a customer in one of their holding states: how many products t
 as ``label`` whether the target ``product`` was among them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.ml.encoding import feature_columns
+from patronscope.concurrency import map_concurrently
+from patronscope.functions.products import flags_other_than
+from patronscope.ml.encoding import encode, feature_columns
+from patronscope.operators.joins import union_all
 from patronscope.operators.profiling import share_within
 from patronscope.operators.sampling import holdout_split, undersample
-from patronscope.plans.features import PROPENSITY, feature_matrix
-from patronscope.plans.holdings import product_labels
+from patronscope.plans.features import PROPENSITY, Profile, Rollups, roll_up
+from patronscope.plans.holdings import holding_features, label_states, product_labels
+from patronscope.plans.preparation import Preparation
 from patronscope.plans.prospects import CAMPAIGN_PRODUCTS
+from patronscope.plans.sales import named_sales, sales_features
 from patronscope.plans.snapshots import paired_months
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.scratch import materialize
@@ -25,23 +31,81 @@ RARE_PRODUCTS = ("pension_plan", "emc_account")
 # Tells the rows of one product apart.
 ROW_KEY = ["pk_cid", "products_holding_sum", "label"]
 
+SHARED_VIEW = "shared"
+
+
+@dataclass(frozen=True)
+class View:
+    """The inputs as the models of some products get to see them."""
+
+    rollups: Rollups
+    states: DataFrame
+
+
+def views_of(
+    inputs: Inputs, rollups: Rollups, products: Sequence[str], leak_free: bool = False
+) -> dict[str, View]:
+    """One view for all ``products``, or if ``leak_free`` one for each, in which it doesn't exist.
+
+    Then neither its flag nor its sales, by catalog id or by name, count in any feature.
+    """
+
+    def without(product: str) -> View:
+        named = named_sales(inputs.sales, inputs.catalog)
+        own_id = F.col("product_id").eqNullSafe(CAMPAIGN_PRODUCTS.get(product))
+        sales = sales_features(named.where(~own_id & (F.col("product_desc") != product)))
+        holdings = holding_features(inputs.holdings.withColumn(product, F.lit(0)))
+        states = label_states(inputs.holdings, [product], flags_other_than(product))
+        return View(Rollups(rollups.spells, holdings, sales), states)
+
+    if leak_free:
+        return {product: without(product) for product in products}
+    return {SHARED_VIEW: View(rollups, label_states(inputs.holdings, products))}
 
-def label_keys(inputs: Inputs, products: Sequence[str]) -> DataFrame:
-    """The labelled rows without their features, stored."""
-    labels = product_labels(inputs.holdings, products)
-    customers = paired_months(inputs).select("pk_cid").distinct()
-    return materialize(labels.join(customers, "pk_cid", "left_semi").select(*labels.columns))
 
+def label_customers(view: View, matrix: DataFrame) -> DataFrame:
+    """The labelled rows of the customers in ``matrix``, which is joined once for all products."""
+    return product_labels(view.states.join(matrix, "pk_cid"))
 
-def attach_features(labels: DataFrame, matrix: DataFrame) -> DataFrame:
-    """The labelled rows of the customers in ``matrix``, with their features."""
-    return labels.join(matrix, "pk_cid").select(*labels.columns, *feature_columns(matrix))
 
+def fit_and_label(
+    views: Mapping[str, View], profile: Profile = PROPENSITY, complete_only: bool = False
+) -> tuple[dict[str, Preparation], DataFrame]:
+    """Each view's fitted preparation, and the labelled rows of all views with their features."""
 
-def labelled_rows(inputs: Inputs, products: Sequence[str]) -> DataFrame:
+    def prepare(view: View) -> tuple[Preparation, DataFrame]:
+        preparation, customers = Preparation.fit(view.rollups, profile, complete_only)
+        return preparation, label_customers(view, encode(preparation.encoder, customers, ["pk_cid"]))
+
+    spark = next(iter(views.values())).states.sparkSession
+    preparations, tables = zip(*map_concurrently(spark, prepare, views.values()), strict=True)
+    return dict(zip(views, preparations, strict=True)), stack_views(tables)
+
+
+def stack_views(tables: Sequence[DataFrame]) -> DataFrame:
+    """The views' labelled rows in one table. A category that a view lacks is 0 in its rows."""
+    features = dict.fromkeys(name for table in tables for name in feature_columns(table))
+    return union_all(
+        [
+            table.withColumns({name: F.lit(0.0) for name in features if name not in table.columns})
+            for table in tables
+        ]
+    )
+
+
+def labelled_rows(
+    inputs: Inputs, products: Sequence[str], profile: Profile = PROPENSITY, leak_free: bool = False
+) -> DataFrame:
     """The labelled rows with all features, stored."""
-    labels = product_labels(inputs.holdings, products)
-    return materialize(attach_features(labels, feature_matrix(inputs, PROPENSITY)))
+    views = views_of(inputs, roll_up(inputs), products, leak_free)
+    return materialize(fit_and_label(views, profile)[1])
+
+
+def label_keys(inputs: Inputs, products: Sequence[str]) -> DataFrame:
+    """The labelled rows without their features, stored."""
+    customers = paired_months(inputs).select("pk_cid").distinct()
+    states = label_states(inputs.holdings, products).join(customers, "pk_cid")
+    return materialize(product_labels(states))
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

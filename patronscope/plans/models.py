@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
@@ -21,14 +21,15 @@ from patronscope.ml.classifiers import (
     staged_margins,
 )
 from patronscope.ml.encoding import feature_columns
-from patronscope.ml.tuning import random_search
+from patronscope.ml.tuning import SearchResult, random_search
 from patronscope.operators.evaluation import classifier_metrics, roc_auc
 from patronscope.operators.joins import union_all
+from patronscope.plans.features import PROPENSITY, Profile
 from patronscope.plans.labels import ROW_KEY, split_customers, split_rows, thin_rare_products
 from patronscope.sources.scratch import materialize
 from patronscope.sources.small import literal_table
 
-# The product on which model families are tried out and tuned.
+# The product on which model families are tried out and tuned, unless another is named.
 TRIAL_PRODUCT = "debit_card"
 
 FAMILIES = {
@@ -43,13 +44,14 @@ FAMILIES = {
 class Training:
     """How the production models are trained.
 
-    By default a customer's rows may fall into different splits, and the number of products held
-    includes the target itself. Both flatter the held-out figures. ``leak_free`` splits by customer
-    and counts the other products only.
+    By default a customer's rows may fall into different splits, and the holding and sales features
+    count the target itself. Both flatter the held-out figures. ``leak_free`` splits by customer and
+    builds each product's features from the other products only.
     """
 
     family: Family = FAMILIES["boosted_tree"]
     leak_free: bool = False
+    profile: Profile = PROPENSITY
 
 
 DEFAULT_TRAINING = Training()
@@ -87,12 +89,8 @@ def _train_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "train")
 
 
-def _with_other_products(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("other_products", F.expr("products_holding_sum - label"))
-
-
-def _features(rows: DataFrame, leak_free: bool = False) -> list[str]:
-    return [*feature_columns(rows), "other_products" if leak_free else "products_holding_sum"]
+def _features(rows: DataFrame) -> list[str]:
+    return [*feature_columns(rows), "products_holding_sum"]
 
 
 def mark_training_rows(labelled: DataFrame, training: Training = DEFAULT_TRAINING) -> DataFrame:
@@ -106,8 +104,7 @@ def fit_product_models(
     marked: DataFrame, products: Sequence[str], training: Training = DEFAULT_TRAINING
 ) -> dict[str, PipelineModel]:
     """One model per product, fitted side by side on its ``trained_on`` rows."""
-    rows = _with_other_products(marked.where("trained_on"))
-    features = _features(rows, training.leak_free)
+    rows, features = marked.where("trained_on"), _features(marked)
 
     def fit(product: str) -> PipelineModel:
         own_rows = TrainingSet.prepare(_of(rows, product), features, ROW_KEY)
@@ -116,15 +113,16 @@ def fit_product_models(
     return dict(zip(products, map_concurrently(rows.sparkSession, fit, products), strict=True))
 
 
-def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The labelled rows with ``score`` and ``margin`` in place of their features."""
-    scored = score_rows(model, _with_other_products(rows))
-    return scored.drop("other_products", *feature_columns(rows))
+def apply_model(model: PipelineModel, rows: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
+    """The labelled rows with ``score`` and ``margin`` in place of all features but ``shown``."""
+    return score_rows(model, rows).drop(*set(feature_columns(rows)).difference(shown))
 
 
-def score_products(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFrame:
+def score_products(
+    models: Mapping[str, PipelineModel], labelled: DataFrame, shown: Sequence[str] = ()
+) -> DataFrame:
     """Score each product's rows with its own model."""
-    return union_all([apply_model(model, _of(labelled, name)) for name, model in models.items()])
+    return union_all([apply_model(models[name], _of(labelled, name), shown) for name in models])
 
 
 def _watched_rows(marked: DataFrame) -> DataFrame:
@@ -146,7 +144,7 @@ def boosting_curve(
     models: Mapping[str, PipelineModel], marked: DataFrame, n_trees: int
 ) -> DataFrame:
     """``train_and_validation_auc`` of each boosted model when cut off after each of its trees."""
-    watched = materialize(_with_other_products(_watched_rows(marked)))
+    watched = materialize(_watched_rows(marked))
 
     def staged(product: str) -> DataFrame:
         kept = ["product", "label", "split", "trained_on"]
@@ -192,9 +190,9 @@ def held_out_metrics(scored: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def tune(split: DataFrame, search: Search) -> DataFrame:
-    """Run a search on one product's train rows: a row per setting, the winner in ``place`` 1."""
-    result = random_search(
+def tune(split: DataFrame, search: Search) -> SearchResult:
+    """Run a search on one product's train rows, and refit the winner on all of them."""
+    return random_search(
         _train_rows(split),
         _features(split),
         ROW_KEY,
@@ -203,6 +201,10 @@ def tune(split: DataFrame, search: Search) -> DataFrame:
         search.n_settings,
         repeats=search.repeats,
     )
+
+
+def trial_table(spark: SparkSession, result: SearchResult) -> DataFrame:
+    """A row for each setting that a search tried, the winner in ``place`` 1."""
     table = [
         (
             place,
@@ -215,9 +217,9 @@ def tune(split: DataFrame, search: Search) -> DataFrame:
         for place, trial in enumerate(result.trials, start=1)
     ]
     settings = ", ".join(
-        f"{name} {'int' if isinstance(values[0], int) else 'double'}"
-        for name, values in search.grid.items()
+        f"{name} {'int' if isinstance(value, int) else 'double'}"
+        for name, value in result.trials[0].setting.items()
     )
     accuracies = "cv_accuracy double, train_accuracy double, refit_accuracy double"
     schema = f"place int, {settings}, {accuracies}, n_train bigint"
-    return literal_table(split.sparkSession, table, schema)
+    return literal_table(spark, table, schema)

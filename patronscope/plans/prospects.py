@@ -6,10 +6,11 @@ for a product is the mean score of the rows in which they don't hold it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronscope.functions.numeric import finite, round_half_even, stable_mean
+from patronscope.functions.numeric import finite, round_half_even, stable_mean, stable_sum
+from patronscope.operators.joins import broadcast_if_small
 from patronscope.sources.small import literal_table
 
 # The products that campaigns are run for, with their catalog ids.
@@ -22,11 +23,15 @@ def campaign_products(spark: SparkSession) -> DataFrame:
     return literal_table(spark, CAMPAIGN_PRODUCTS.items(), "product string, product_id bigint")
 
 
+def _propensity() -> Column:
+    return F.avg(F.when(F.col("label") == 0, F.col("score")))
+
+
 def propensities(scored: DataFrame) -> DataFrame:
     """Per product and customer: ``propensity``, the rows behind it and if they never held it."""
     not_held = F.col("label") == 0
     return scored.groupBy("product", "pk_cid").agg(
-        F.avg(F.when(not_held, F.col("score"))).alias("propensity"),
+        _propensity().alias("propensity"),
         F.count_if(not_held).alias("n_rows"),
         F.bool_and(not_held).alias("never_held"),
     )
@@ -37,6 +42,15 @@ def prospects(scored: DataFrame, threshold: float = PROSPECT_THRESHOLD) -> DataF
     return propensities(scored).where(F.col("propensity") > threshold)
 
 
+def mark_prospects(scored: DataFrame, threshold: float = PROSPECT_THRESHOLD) -> DataFrame:
+    """Add ``propensity`` and ``prospect`` to labelled rows, of which a customer has few."""
+    own_rows = Window.partitionBy("product", "pk_cid").orderBy("score")
+    whole = own_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return scored.withColumn("propensity", _propensity().over(whole)).withColumn(
+        "prospect", F.coalesce(F.col("propensity") > threshold, F.lit(False))
+    )
+
+
 def mean_margins(sales: DataFrame) -> DataFrame:
     """One row per campaign product, with the mean margin of all its sales as ``average_profit``."""
     means = (
@@ -118,6 +132,48 @@ def prospects_by_segment(
     )
 
 
+def with_later_sales(
+    scored: DataFrame, forecast: DataFrame, later_sales: DataFrame, threshold: float
+) -> DataFrame:
+    """Per product and customer with a propensity: what was forecast, and what they then bought."""
+    bought = later_sales.groupBy("product_id", F.col("cid").alias("pk_cid")).agg(
+        F.count("*").alias("n_later_sales"), stable_sum(finite("net_margin")).alias("later_margin")
+    )
+    return (
+        propensities(scored)
+        .where(F.isnotnull("propensity"))
+        .join(broadcast_if_small(forecast), "product")
+        .join(bought, ["product_id", "pk_cid"], "left")
+        .select(
+            "product",
+            "pk_cid",
+            "propensity",
+            (F.col("propensity") > threshold).alias("prospect"),
+            "average_profit",
+            *(F.zeroifnull(name).alias(name) for name in ("n_later_sales", "later_margin")),
+        )
+    )
+
+
+def backtest_summary(forecast: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per product: its prospects, how many of them bought, their forecast and their real margin."""
+    realised = (
+        outcomes.where("prospect")
+        .groupBy("product")
+        .agg(
+            F.count_if(F.col("n_later_sales") > 0).alias("n_buyers"),
+            stable_sum("later_margin").alias("later_margin"),
+        )
+    )
+    return forecast.join(realised, "product", "left").select(
+        "product",
+        F.col("n_future_customers").alias("n_prospects"),
+        F.zeroifnull("n_buyers").alias("n_buyers"),
+        F.col("total_profit").alias("forecast_profit"),
+        F.zeroifnull("later_margin").alias("later_margin"),
+    )
+
+
 def with_propensities(customers: DataFrame, prospect_list: DataFrame) -> DataFrame:
     """Add ``<product>_propensity`` per campaign product, null where a customer is no prospect."""
     side_by_side = prospect_list.groupBy("pk_cid").agg(

@@ -39,14 +39,18 @@ STATISTICS = {
 CATEGORIES = ["entry_channel_most_freq", "segment", "customer_seniority"]
 
 
-def segment_summary(segmented: DataFrame) -> DataFrame:
-    """Per cluster: its size, five means and its commonest channel, segment and seniority."""
-    means = segmented.groupBy("cluster").agg(
+def segment_headline(segmented: DataFrame) -> DataFrame:
+    """Per cluster: its size and the fact sheet's five means, from one aggregate."""
+    return segmented.groupBy("cluster").agg(
         F.count("*").alias("n_customers"),
         *(stable_mean(name).alias(f"average_{name.removeprefix('t_')}") for name in INDICATORS),
     )
+
+
+def segment_summary(segmented: DataFrame) -> DataFrame:
+    """Per cluster: its headline and its commonest channel, segment and seniority."""
     typical = group_modes(segmented, ["cluster"], CATEGORIES).select("cluster", *CATEGORIES)
-    summary = means.join(typical, "cluster")
+    summary = segment_headline(segmented).join(typical, "cluster")
     return summary.withColumnRenamed("entry_channel_most_freq", "entry_channel")
 
 
@@ -103,17 +107,6 @@ def name_clusters(report: DataFrame, names: Sequence[str] | None) -> DataFrame:
     return report.toDF("indicator", "statistical", *names) if names else report
 
 
-def segment_headline(report: DataFrame) -> DataFrame:
-    """The fact sheet's means, turned so that there is a row per cluster."""
-    means = report.where(F.col("statistical") == STATISTICS["mean_value"]).drop("statistical")
-    return (
-        means.unpivot("indicator", None, "cluster", "value")
-        .groupBy("cluster")
-        .pivot("indicator", list(INDICATORS.values()))
-        .max("value")
-    )
-
-
 def approx_segment_quartiles(segmented: DataFrame) -> DataFrame:
     """Per cluster and indicator: exact extremes and, from a single pass, estimated quartiles."""
     quartiles = describe_approximately(segmented, ["cluster"], list(INDICATORS))

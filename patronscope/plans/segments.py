@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronscope.concurrency import run_concurrently
 from patronscope.ml import clustering
-from patronscope.ml.clustering import Centres
+from patronscope.ml.clustering import Partition
 from patronscope.ml.encoding import FeatureEncoderModel, encode, feature_columns
 from patronscope.plans.features import SEGMENTATION, fit_encoder
 from patronscope.sources.scratch import materialize
@@ -36,10 +36,15 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
     return clustering.cluster_means(points).to_table(segmented.sparkSession)
 
 
-def fit_segments(points: DataFrame, k: int = N_SEGMENTS) -> tuple[Centres, list[int]]:
-    """The centres and sizes of ``k`` segments, numbered from the largest."""
+def fit_segments(
+    points: DataFrame, k: int = N_SEGMENTS, customers: DataFrame | None = None
+) -> Partition:
+    """Split the points into ``k`` segments, numbered from the largest.
+
+    ``customers`` are the same points with more columns, which then need not be joined back on.
+    """
     fitted = clustering.fit_kmeans(points, "pk_cid", [k])[k]
-    return clustering.number_by_size(points, "pk_cid", fitted.centres)
+    return clustering.partition_by_size(customers or points, "pk_cid", fitted.centres)
 
 
 def elbow_curve(
@@ -80,9 +85,9 @@ def distinguishing_features(
 
 def centroid_analysis(points: DataFrame, k: int = 5) -> DataFrame:
     """Fit ``k`` segments: per cluster and feature, the centre, the size and whether it matters."""
-    centres, sizes = fit_segments(points, k)
-    table = centres.to_table(points.sparkSession)
-    size = F.lit(sizes).cast("array<bigint>")[F.col("cluster")]
+    fitted = fit_segments(points, k)
+    table = fitted.means.to_table(points.sparkSession)
+    size = F.lit(fitted.sizes).cast("array<bigint>")[F.col("cluster")]
     significant = distinguishing_features(table, k).select("feature", "significant")
     return table.join(significant, "feature").select(
         *table.columns, size.alias("n_customers"), "significant"

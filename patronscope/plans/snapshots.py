@@ -1,15 +1,17 @@
 """Monthly snapshots of living domestic customers, and their roll-up to one profile each."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.concurrency import run_concurrently
-from patronscope.functions.dates import seniority, tenure_days
+from patronscope.functions.dates import NEW_CUSTOMER_FROM, seniority, tenure_days
 from patronscope.functions.numeric import deviation_from_sums, stable_mean
-from patronscope.operators.categories import Pooling, group_modes, top_values
-from patronscope.operators.imputation import impute_group_mean
+from patronscope.operators.categories import Pooling, Vocabulary, group_modes, top_values
+from patronscope.operators.imputation import GroupMeanImputer
 from patronscope.operators.profiling import nulls_for_non_finite
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import SNAPSHOT_KEY
@@ -19,6 +21,7 @@ HOME_COUNTRY = "ES"
 UNKNOWN_SEGMENT = "Other"
 
 _CATEGORIES = ["entry_channel", "region_code", "segment"]
+_SALARY = GroupMeanImputer("salary", ["age", "region_code"], "salary_imp")
 
 
 def is_eligible(country: str = HOME_COUNTRY) -> Column:
@@ -61,14 +64,14 @@ def pair_snapshots(activity: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def paired_months(inputs: Inputs) -> DataFrame:
-    """The customers and months that have a pair, perhaps repeatedly, without forming the pairs."""
-    eligible = eligible_rows(inputs.demographics).hint("merge")
-    return inputs.activity.select(*SNAPSHOT_KEY).join(eligible, SNAPSHOT_KEY, "left_semi")
+    """The customers and months that have a pair, each once and without forming the pairs."""
+    eligible = eligible_rows(inputs.demographics).select(*SNAPSHOT_KEY).distinct().hint("merge")
+    return inputs.activity.select(*SNAPSHOT_KEY).distinct().join(eligible, SNAPSHOT_KEY)
 
 
 def impute_salary(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Add ``salary_imp``: the salary, else the mean of that age and region, else everyone's."""
-    return impute_group_mean(rows, "salary", ["age", "region_code"], "salary_imp", weight=weight)
+    return _SALARY.fill(rows, _SALARY.fit(rows, weight))
 
 
 def clean_snapshots(inputs: Inputs) -> DataFrame:
@@ -82,38 +85,66 @@ def snapshot_spells(inputs: Inputs) -> DataFrame:
     """The paired snapshots, merged over the months in which a customer's attributes were the same.
 
     Attributes seldom change, so this is several times smaller than the snapshots. It is all that
-    the statistics and the roll-up need, so the large tables are read and joined only once.
+    the statistics and the roll-up need, so the large tables are read and joined only once. Each side
+    is merged before the join, so a key that repeats in both doesn't multiply into all its pairs.
     """
     active = F.col("active_customer") - F.col("active_customer") % 1
+    sums = {
+        "n_rows": F.count("*"),
+        "n_active": F.count("active_customer"),
+        "active_sum": F.sum(active),
+        "active_squares": F.sum(active * active),
+    }
+    activity = (
+        activity_rows(inputs.activity)
+        .groupBy(*SNAPSHOT_KEY, "entry_channel", "segment")
+        .agg(F.min("entry_date").alias("entry_date"), *(c.alias(name) for name, c in sums.items()))
+    )
+    demographics = (
+        eligible_rows(inputs.demographics)
+        .groupBy(*SNAPSHOT_KEY, "region_code", "age", "salary")
+        .agg(F.count("*").alias("copies"))
+    )
     return (
-        pair_snapshots(inputs.activity, inputs.demographics)
+        activity.join(demographics.hint("merge"), SNAPSHOT_KEY)
         .groupBy("pk_cid", *_CATEGORIES, "age", "salary")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count("active_customer").alias("n_active"),
-            F.sum(active).alias("active_sum"),
-            F.sum(active * active).alias("active_squares"),
-            F.max("afiliation_days").alias("afiliation_days"),
+            *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in sums),
+            F.max(tenure_days("pk_partition", "entry_date")).alias("afiliation_days"),
             F.min("entry_date").alias("entry_date"),
         )
     )
 
 
-def customer_features(spells: DataFrame, pooling: Mapping[str, Pooling]) -> DataFrame:
-    """One profile per customer from their stored ``snapshot_spells``.
+@dataclass(frozen=True)
+class Cleaning:
+    """What is learnt from all customers: the values that pooled columns keep, and salary means."""
+
+    vocabularies: Mapping[str, Vocabulary]
+    salary_means: DataFrame
+
+    @classmethod
+    def fit(cls, spells: DataFrame, pooling: Mapping[str, Pooling]) -> "Cleaning":
+        """``pooling`` says which of channel, region and segment have their rare values pooled."""
+        rankings, salary_means = run_concurrently(
+            spells.sparkSession,
+            lambda: top_values(spells, {name: p.keep for name, p in pooling.items()}, "n_rows"),
+            lambda: _SALARY.fit(spells, "n_rows"),
+        )
+        return cls({name: p.vocabulary(rankings[name]) for name, p in pooling.items()}, salary_means)
+
 
-    ``pooling`` says which of channel, region and segment have their rare values pooled. A
-    customer's typical value of a pooled column is their commonest, ties to the value that is
+def customer_features(
+    spells: DataFrame, cleaning: Cleaning, new_from: date = NEW_CUSTOMER_FROM
+) -> DataFrame:
+    """One profile per customer from their stored ``snapshot_spells`` and the ``cleaning`` alone.
+
+    A customer's typical value of a pooled column is their commonest, ties to the value that is
     commoner overall and the filler last; of another column, ties go to the smallest.
     """
-    rankings, salaried = run_concurrently(
-        spells.sparkSession,
-        lambda: top_values(spells, {name: p.keep for name, p in pooling.items()}, "n_rows"),
-        lambda: impute_salary(spells, "n_rows"),
-    )
+    vocabularies, salaried = cleaning.vocabularies, _SALARY.fill(spells, cleaning.salary_means)
 
     # A pooled value is replaced by its rank, so that the smallest value wins a tie here too.
-    vocabularies = {name: rule.vocabulary(rankings[name]) for name, rule in pooling.items()}
     ranked = spells.withColumns({name: v.rank(name) for name, v in vocabularies.items()})
     typical = group_modes(
         ranked.fillna(UNKNOWN_SEGMENT, "segment"), ["pk_cid"], _CATEGORIES, "n_rows"
@@ -138,7 +169,7 @@ def customer_features(spells: DataFrame, pooling: Mapping[str, Pooling]) -> Data
         "age",
         "region_code",
         "segment",
-        seniority("entry_date").alias("customer_seniority"),
+        seniority("entry_date", new_from).alias("customer_seniority"),
         "afiliation_days",
         "entry_date",
     )

@@ -27,7 +27,7 @@ def clean_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """One profile per customer from their snapshots, with rare channels and regions pooled."""
     spells = materialize(snapshots.snapshot_spells(read_inputs(spark, input_dir)))
-    return snapshots.customer_features(spells, SEGMENTATION.pooling)
+    return snapshots.customer_features(spells, snapshots.Cleaning.fit(spells, SEGMENTATION.pooling))
 
 
 def holding_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Read the input tables, each stored as a file or folder named ``<table>.parquet``."""
 
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
 from patronscope.sources import files, schemas
@@ -63,6 +65,15 @@ class Inputs:
     def sales(self) -> DataFrame:
         return self.load(schemas.SALES)
 
+    def before(self, day: date) -> "Inputs":
+        """The catalog, and the snapshots and sales of the months before ``day``."""
+
+        def load(table: Table) -> DataFrame:
+            rows, month = self.load(table), "month_sale" if table == schemas.SALES else "pk_partition"
+            return rows if table == schemas.CATALOG else rows.where(F.col(month) < day)
+
+        return Inputs(load)
+
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(partial(read_table, spark, folder))

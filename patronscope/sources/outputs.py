@@ -1,10 +1,13 @@
 """Tables for the next job and CSV exports for dashboards."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronscope.sources import files
+
 # RFC 4180 quoting, with text kept as it is.
 _CSV_OPTIONS = {
     "header": True,
@@ -24,6 +27,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+    """As ``write_table``, with one table for each of a few values of ``column``, in one pass."""
+    df.write.parquet(path, mode="overwrite", partitionBy=column)
+    # Without rows there would be no file to tell the columns.
+    files.write_text(df.sparkSession, f"{path}/_schema.json", df.schema.json())
+    return read_partitioned(df.sparkSession, path)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/_schema.json")))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a folder of CSV files with headers and return the export as read back."""
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)

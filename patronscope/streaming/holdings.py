@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.functions.products import held, holding_count
+from patronscope.functions.products import flags_other_than, held, holding_count
 from patronscope.ml.classifiers import load_model, save_model
+from patronscope.ml.encoding import encode
 from patronscope.operators.joins import salted_join
 from patronscope.plans import models
-from patronscope.plans.features import PROPENSITY, feature_matrix
-from patronscope.plans.holdings import packed_states, product_labels, unpack_states
-from patronscope.plans.labels import ROW_KEY, attach_features
-from patronscope.plans.models import DEFAULT_TRAINING, Training
+from patronscope.plans.features import roll_up
+from patronscope.plans.holdings import packed_states, unpack_states
+from patronscope.plans.labels import ROW_KEY, label_customers, views_of
+from patronscope.plans.models import DEFAULT_TRAINING, TRIAL_PRODUCT, Training
+from patronscope.plans.preparation import Preparation
 from patronscope.sources import files
 from patronscope.sources.inputs import Inputs, read_inputs, stream_table
 from patronscope.sources.outputs import write_table
-from patronscope.sources.schemas import HOLDINGS, SNAPSHOT_KEY
+from patronscope.sources.schemas import HOLDINGS, PRODUCT_FLAGS, SNAPSHOT_KEY
 from patronscope.sources.scratch import materialize, output_folder
 from patronscope.sources.stores import VersionedTable
 from patronscope.streaming.running import drain, first_arrivals, rows_so_far
@@ -40,30 +42,33 @@ def stream_model_scoring(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    product: str = "debit_card",
+    target: str = TRIAL_PRODUCT,
     training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
-    """Score each arriving holdings row of a known customer for ``product``.
+    """Score each arriving holdings row of a known customer for ``target``.
 
     The first call fits and saves the model and the customer features; they then stay fixed. A
     batch scores each of its distinct holding states once and hands the score to the state's rows.
     """
-    folder = f"{output_folder(spark, output_dir)}/streams/{product}_scores"
-    if not files.exists(spark, f"{folder}/_model_saved"):
-        _save_model_and_features(read_inputs(spark, input_dir), folder, product, training)
-        files.write_text(spark, f"{folder}/_model_saved", "")
+    folder = f"{output_folder(spark, output_dir)}/streams/{target}_scores"
+    # Written last, so it also says that the model is whole.
+    counted = files.read_text(spark, f"{folder}/_counted_flags")
+    if not counted:
+        _save_model_and_features(read_inputs(spark, input_dir), folder, target, training)
+        counted = " ".join(flags_other_than(target) if training.leak_free else PRODUCT_FLAGS)
+        files.write_text(spark, f"{folder}/_counted_flags", counted)
     model, matrix = load_model(f"{folder}/model"), spark.read.parquet(f"{folder}/features")
 
     arrivals = stream_table(spark, input_dir, HOLDINGS, files_per_batch).select(
         "row_no",
         *SNAPSHOT_KEY,
-        holding_count().alias("products_holding_sum"),
-        held(product).alias("label"),
+        holding_count(counted.split()).alias("products_holding_sum"),
+        held(target).alias("label"),
     )
     scores = VersionedTable(spark, f"{folder}/scores")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        states = attach_features(batch.select(*ROW_KEY).distinct(), matrix)
+        states = batch.select(*ROW_KEY).distinct().join(matrix, "pk_cid")
         scored = materialize(models.apply_model(model, states).select(*ROW_KEY, "score"))
         rows = salted_join({"row_no": batch}, ROW_KEY, [scored])
         scores.append(rows.select(*batch.columns, "score"), batch_id)
@@ -72,8 +77,9 @@ def stream_model_scoring(
     return rows_so_far(scores, arrivals.withColumn("score", F.lit(0.0)))
 
 
-def _save_model_and_features(inputs: Inputs, folder: str, product: str, training: Training) -> None:
-    matrix = write_table(feature_matrix(inputs, PROPENSITY), f"{folder}/features")
-    labelled = materialize(attach_features(product_labels(inputs.holdings, [product]), matrix))
-    marked = models.mark_training_rows(labelled, training)
-    save_model(models.fit_product_models(marked, [product], training)[product], f"{folder}/model")
+def _save_model_and_features(inputs: Inputs, folder: str, target: str, training: Training) -> None:
+    (view,) = views_of(inputs, roll_up(inputs), [target], training.leak_free).values()
+    preparation, customers = Preparation.fit(view.rollups, training.profile)
+    matrix = write_table(encode(preparation.encoder, customers, ["pk_cid"]), f"{folder}/features")
+    marked = models.mark_training_rows(materialize(label_customers(view, matrix)), training)
+    save_model(models.fit_product_models(marked, [target], training)[target], f"{folder}/model")

@@ -3,9 +3,9 @@ from datetime import date
 import pytest
 
 from patronscope.operators.categories import Pooling, group_modes, top_values
-from patronscope.operators.imputation import impute_group_mean, impute_mode
+from patronscope.operators.imputation import GroupMeanImputer, impute_mode
 from patronscope.plans.features import PROPENSITY, SEGMENTATION, customer_table, roll_up
-from patronscope.plans.snapshots import customer_features, newcomers, snapshot_spells
+from patronscope.plans.snapshots import Cleaning, customer_features, newcomers, snapshot_spells
 from patronscope.sources.schemas import ACTIVITY, CATALOG, DEMOGRAPHICS, HOLDINGS, SALES
 from tests.made_up import FEBRUARY, JANUARY, MARCH, inputs_of
 from tests.support import rows, table
@@ -44,7 +44,8 @@ def test_rows_without_a_group_get_the_mean_of_the_filled_values(spark):
         "id int, age int, region int, salary double",
         *[(1, 30, 1, 100.004), (2, 30, 1, None), (3, 40, None, 400.0), (4, 40, None, None)],
     )
-    filled = impute_group_mean(df, "salary", ["age", "region"], "filled")
+    imputer = GroupMeanImputer("salary", ["age", "region"], "filled")
+    filled = imputer.fill(df, imputer.fit(df))
     assert rows(filled, "id", "filled") == [(1, 100.0), (2, 100.0), (3, 400.0), (4, 200.0)]
 
 
@@ -59,7 +60,8 @@ def test_a_tie_goes_to_the_commoner_pooled_value_but_the_smaller_plain_one(spark
         {"pk_cid": 2, "pk_partition": JANUARY, "entry_channel": "b", "segment": "b"},
         {"pk_cid": 2, "pk_partition": FEBRUARY},
     )
-    profiles = customer_features(snapshot_spells(inputs_of(spark, tables)), SEGMENTATION.pooling)
+    spells = snapshot_spells(inputs_of(spark, tables))
+    profiles = customer_features(spells, Cleaning.fit(spells, SEGMENTATION.pooling))
     expected = [(1, "b", "a"), (2, "b", "Other")]
     assert rows(profiles, "pk_cid", "entry_channel_most_freq", "segment") == expected
 

@@ -6,7 +6,7 @@ from patronscope.ml.clustering import Centres, Clustering
 from patronscope.plans import segments
 from patronscope.queries import segments as segment_queries
 from tests.kmeans_by_hand import best_sse, lloyd, segmentation_points, squared_distances
-from tests.support import rows, table, to_pandas
+from tests.support import physical_plan, rows, table, to_pandas
 
 FEATURES = ["scaler__x", "scaler__y"]
 
@@ -24,17 +24,18 @@ def test_planted_clusters_are_found_and_numbered_by_size(spark):
     planted = np.repeat([2, 0, 1], [20, 90, 40])
     corners = np.array([[0, 0], [9, 0], [0, 9]])
     points = matrix(spark, corners[planted] + np.random.default_rng(0).normal(size=(150, 2)))
-    centres, sizes = segments.fit_segments(points, 3)
-    assert sizes == [90, 40, 20]
-    assert clusters(clustering.assign_clusters(points, centres)) == list(planted)
-    again, _ = segments.fit_segments(points.repartition(5), 3)
-    np.testing.assert_array_equal(again.coordinates, centres.coordinates)
+    fitted, again = (segments.fit_segments(df, 3) for df in (points, points.repartition(5)))
+    assert fitted.sizes == [90, 40, 20]
+    assert clusters(fitted.rows) == clusters(again.rows) == list(planted)
+    assert clusters(clustering.assign_clusters(points, fitted.means)) == list(planted)
+    assert "Python" not in physical_plan(fitted.rows)
+    np.testing.assert_allclose(again.means.coordinates, fitted.means.coordinates, rtol=1e-12)
 
 
 def test_there_are_no_more_clusters_than_distinct_rows(spark):
     points = matrix(spark, [(5, 5), (1, 1), (1, 1), (5, 5)])
-    centres, sizes = segments.fit_segments(points, 4)
-    assert (centres.coordinates.tolist(), sizes) == ([[5, 5], [1, 1]], [2, 2])
+    fitted = segments.fit_segments(points, 4)
+    assert (fitted.means.coordinates.tolist(), fitted.sizes) == ([[5, 5], [1, 1]], [2, 2])
     assert rows(segments.elbow_curve(points)) == [(2, 0.0, pytest.approx(32.0))]
 
 

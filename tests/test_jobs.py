@@ -19,6 +19,8 @@ from patronscope.jobs import (
     segmentation,
 )
 from patronscope.jobs.runs import Run
+from patronscope.ml.classifiers import BoostedTrees
+from patronscope.plans.models import DEFAULT_TRAINING
 from patronscope.queries import customers_sql, panel_sql, sales_sql
 from patronscope.sources.inputs import read_table
 from patronscope.sources.outputs import read_csv_export
@@ -102,7 +104,10 @@ def test_prospects_forecast_and_scoring_share_the_saved_models(spark, small_dir,
     means = not_held.groupBy("product", "pk_cid").agg(F.avg("score").alias("propensity"))
     assert_same_rows(prospects, means.where("propensity > 0.8"))
     assert scores.where("predicted != int(score >= 0.5)").isEmpty()
-    assert_same_rows(scores.toArrow(), propensity.scoring_job(*folders))
+
+    more = propensity.propensity_job(*folders, QUICK_TRAINING, cut=0.3).toArrow()
+    assert_same_rows(more, means.where("propensity > 0.3"))
+    assert more.num_rows > prospects.num_rows
 
     forecast = propensity.profit_forecast_job(*folders, QUICK_TRAINING)
     assert sum(n for _, n in rows(forecast, "product", "n_future_customers")) == prospects.num_rows
@@ -167,6 +172,21 @@ def test_the_command_line_runs_queries_and_jobs(spark, small_dir, tmp_path, caps
     assert half.count() == whole.count() // 2
 
 
+def test_options_adjust_a_job_s_default_settings(spark, monkeypatch):
+    calls = []
+
+    def job(spark, input_dir, output_dir, training=DEFAULT_TRAINING, cut=0.8):
+        """Made up for the test."""
+        calls.append((training, cut))
+
+    monkeypatch.setitem(cli.JOBS, "job", job)
+    options = "--cut .6 --model max_depth=6 --keep segment=3 --new-from 2019-01-01 --leak-free"
+    cli.main(["job", "in", "out", *options.split()])
+    ((training, cut),) = calls
+    assert (cut, training.leak_free, training.family) == (0.6, True, BoostedTrees(max_depth=6))
+    assert (training.profile.pooling["segment"].keep, training.profile.new_from.year) == (3, 2019)
+
+
 def test_an_option_that_a_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["exploration_job", "in", "out", "-k", "3"])

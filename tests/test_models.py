@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
 from patronscope.jobs.propensity import FAMILY_ROC_CURVES, compare_models
@@ -11,7 +12,8 @@ from patronscope.plans import models
 from patronscope.plans.labels import labelled_rows
 from patronscope.queries import models as queries
 from patronscope.queries.labels import holdout_split
-from patronscope.sources.inputs import read_inputs
+from patronscope.sources.inputs import Inputs, read_inputs
+from patronscope.sources.schemas import HOLDINGS, SALES
 from tests.support import QUICK_TRAINING, data_dir, pairwise_auc, rows, to_pandas
 
 
@@ -50,15 +52,42 @@ def test_the_boosting_curve_ends_at_the_finished_model(spark, odd_dir, boosted):
         assert list(last) == pytest.approx(expected)
 
 
-def test_leak_free_training_holds_out_whole_customers_and_hides_the_target(spark, small_dir):
-    training = replace(QUICK_TRAINING, leak_free=True)
-    labelled = labelled_rows(read_inputs(spark, small_dir), ["debit_card"])
-    marked = models.mark_training_rows(labelled, training)
-    assert to_pandas(marked).groupby("pk_cid")["split"].nunique().max() == 1
-    (model,) = models.fit_product_models(marked, ["debit_card"], training).values()
-    assert "products_holding_sum" not in model.stages[0].getInputCols()
+def test_no_leak_free_feature_changes_with_the_target_s_flag_or_sales(spark, small_dir):
+    inputs = read_inputs(spark, small_dir)
+    changes = {
+        HOLDINGS: inputs.holdings.withColumn("debit_card", 1 - F.col("debit_card")),
+        SALES: inputs.sales.union(inputs.sales.withColumn("product_id", F.lit(3819))),
+    }
+    changed = Inputs(lambda table: changes[table] if table in changes else inputs.load(table))
+    before, after = (
+        labelled_rows(own, ["debit_card"], leak_free=True).drop("label").distinct()
+        for own in (inputs, changed)
+    )
+    assert rows(before) == rows(after)
+
+
+def test_a_random_target_is_learnt_only_through_the_leak(spark):
+    inputs = read_inputs(spark, data_dir("sf0.01"))
+    random_flag = inputs.holdings.withColumn("debit_card", F.pmod(F.hash("pk_cid"), 2))
+    scrambled = Inputs(lambda table: random_flag if table == HOLDINGS else inputs.load(table))
+
+    def held_out_auc(leak_free: bool) -> float:
+        training = replace(QUICK_TRAINING, leak_free=leak_free)
+        labelled = labelled_rows(scrambled, ["debit_card"], leak_free=leak_free)
+        marked = models.mark_training_rows(labelled, training)
+        (model,) = models.fit_product_models(marked, ["debit_card"], training).values()
+        scored = to_pandas(models.apply_model(model, marked))
+        assert (scored.groupby("pk_cid")["split"].nunique().max() == 1) == leak_free
+        return auc(scored.query("split != 'train'"))
 
-    test = to_pandas(models.apply_model(model, marked)).query("split == 'test'")
+    leaky, leak_free = map_concurrently(spark, held_out_auc, [False, True])
+    assert leaky > 0.7 and leak_free == pytest.approx(0.5, abs=0.06)
+
+
+def test_unseen_customer_metrics_describe_the_leak_free_scores(spark, small_dir):
+    training = replace(QUICK_TRAINING, leak_free=True)
+    scored = to_pandas(queries.boosted_tree_scores(spark, small_dir, training))
+    test = scored.query("product == 'debit_card' and split == 'test'")
     metrics = queries.unseen_customer_metrics(spark, small_dir, training)
     expected = ("debit_card", len(test), pytest.approx(auc(test), abs=0.0005))
     assert rows(metrics, "product", "n_test", "auc")[0] == expected

@@ -43,7 +43,7 @@ def test_the_fact_sheet_is_exported_in_order_under_the_given_names(spark, segmen
     assert lines["Age", "Perc. 25"] == (17.5, None, 50.0, None)
     assert lines["Age", "St desviation"] == (pytest.approx((500 / 3) ** 0.5), None, None, None)
     assert lines["Cluster", "Size"] == (4, 0, 1, 0)
-    assert rows(reports.segment_headline(report), "cluster", "Age")[0] == ("cluster_0", 25.0)
+    assert rows(reports.segment_headline(segmented), "cluster", "average_age")[0] == (0, 25.0)
 
     (exported,) = (tmp_path / segmentation.REPORT_CSV).glob("*.csv")
     header, first, *_, last = exported.read_text().splitlines()

@@ -5,11 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patronscope.jobs.exploration_sql import EXPLORATION_PANEL
-from patronscope.operators.joins import broadcast_if_small, salted_join
+from patronscope.operators.joins import broadcast_if_small, salted_join, spread_join
 from patronscope.operators.ordering import latest_per_key, running_totals
+from patronscope.plans.features import roll_up
 from patronscope.plans.holdings import holding_features
-from patronscope.plans.panel import exploration_panel
-from patronscope.plans.snapshots import pair_snapshots
+from patronscope.plans.labels import LABELLED_PRODUCTS, fit_and_label, views_of
+from patronscope.plans.panel import exploration_panel, panel_counts
+from patronscope.plans.snapshots import pair_snapshots, paired_months, snapshot_spells
 from patronscope.queries.customers import propensity_features
 from patronscope.queries.customers_sql import PROPENSITY_FEATURES
 from patronscope.sources.inputs import read_inputs
@@ -57,6 +59,32 @@ def test_salted_join_keeps_every_pair_of_a_key_that_is_hot_on_both_sides(spark):
     assert_same_rows(salted, tables["a"].join(tables["b"], "key"))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_spread_join_spreads_a_counted_hot_key(spark):
+    many, lookup = keyed(spark, "a", 30_000, hot_key=7), keyed(spark, "b", 1800).hint("merge")
+    counts = many.groupBy("key").agg(F.count("*").alias("n_rows"))
+    spread = spread_join(many, lookup, counts, "a")
+    assert_same_rows(spread, many.join(lookup, "key"))
+    assert largest_share(spread) < 0.2
+    assert spread_join(many, lookup, counts, "a", one_per_key=True).count() == 30_000
+
+
+def test_a_key_that_repeats_in_every_table_is_counted_without_forming_its_pairs(spark):
+    n = 100_000
+    inputs = inputs_of(spark, dict.fromkeys([ACTIVITY, DEMOGRAPHICS, HOLDINGS], [{}] * n))
+    assert rows(snapshot_spells(inputs), "n_rows") == [(n**2,)]
+    assert rows(panel_counts(inputs, ["age", "entry_date"]), "weight") == [(n**3,)]
+    assert paired_months(inputs).count() == 1
+
+
+def test_the_features_are_joined_once_for_all_products(spark, small_dir):
+    inputs = read_inputs(spark, small_dir)
+    with settings(spark, AS_IF_LARGE):
+        _, labelled = fit_and_label(views_of(inputs, roll_up(inputs), LABELLED_PRODUCTS))
+        plan = physical_plan(labelled)
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 3)
+
+
 def test_the_panel_of_a_pooled_account_is_salted_and_whole(spark, tmp_path):
     tables = odd_tables()
     pooled = [{"pk_cid": POOLED_ACCOUNT, "loans": number % 2} for number in range(30_000)]

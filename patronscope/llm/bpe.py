@@ -8,8 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.llm import batches
@@ -40,7 +40,7 @@ def encode_texts(
     No special tokens are added, but one that is spelled out in a text gets its id. The tokenizer
     file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``, is read where the job starts.
     """
-    codec = _shared_codec(docs.sparkSession, tokenizer_path or _default_tokenizer())
+    codec = _shared_codec(docs.sparkSession.sparkContext, tokenizer_path or _default_tokenizer())
     ids = in_chunks(
         lambda texts: codec.value.encode(texts),
         valid_text(text_column),
@@ -60,7 +60,7 @@ def decode_ids(
 
     Null and unknown ids are skipped, a null list gives '', and bytes that aren't UTF-8 give U+FFFD.
     """
-    codec = _shared_codec(docs.sparkSession, tokenizer_path or _default_tokenizer())
+    codec = _shared_codec(docs.sparkSession.sparkContext, tokenizer_path or _default_tokenizer())
     texts = in_chunks(lambda ids: codec.value.decode(ids), F.col(ids_column), "string")
     return docs.withColumn(text_column, texts)
 
@@ -95,7 +95,7 @@ class Codec:
         return batches.to_lists(ids, id_bounds[np.searchsorted(bounds, text_bounds)])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode each distinct word once. The first words met, mostly common ones, are remembered."""
+        """Encode each distinct word once, and remember the first ones met, mostly common words."""
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         new_ids = self.rules.encode(*batches.to_bytes(numbered.dictionary[n_known:]))
@@ -121,20 +121,21 @@ def _default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=4)
-def _shared_codec(spark: SparkSession, path: str) -> Broadcast:
+def _shared_codec(context: SparkContext, path: str) -> Broadcast:
     """The size of this broadcast is that of the vocabulary, a few megabytes."""
-    return spark.sparkContext.broadcast(Codec(json.loads(Path(path).read_bytes())))
+    return context.broadcast(Codec(json.loads(Path(path).read_bytes())))
 
 
 def _check_supported(description: dict) -> None:
     model, splitter = description["model"], description["pre_tokenizer"] or {}
+    added = description["added_tokens"]
     is_plain = (
         model["type"] == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or description["normalizer"])
         and not any(model.get(option) for option in _MODEL_OPTIONS)
-        and not any(t[option] for t in description["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
+        and not any(token[option] for token in added for option in _ADDED_TOKEN_OPTIONS)
     )
     if not is_plain:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")

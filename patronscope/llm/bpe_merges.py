@@ -106,7 +106,8 @@ class MergeRules:
             result[open_pairs[crossed]] = False
             left_born, right_born = self._born[left], self._born[right]
             going = np.flatnonzero(~crossed & (np.maximum(left_born, right_born) != _NONE))
-            open_pairs, left_born, right_born = open_pairs[going], left_born[going], right_born[going]
+            open_pairs = open_pairs[going]
+            left_born, right_born = left_born[going], right_born[going]
             undo_left = left_born > right_born
             before = np.where(undo_left, left_born, right_born + 1)
             left = np.where(undo_left, self._right[left_born], left[going])

@@ -17,7 +17,9 @@ _LETTER, _NUMBER, _MARK, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
-def word_bounds(data: np.ndarray, text_bounds: np.ndarray, special: re.Pattern | None) -> np.ndarray:
+def word_bounds(
+    data: np.ndarray, text_bounds: np.ndarray, special: re.Pattern | None
+) -> np.ndarray:
     """The bounds of all words in UTF-8 ``data``. Each match of ``special`` is one word."""
     spans = [
         match.span()

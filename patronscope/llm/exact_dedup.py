@@ -38,7 +38,7 @@ class RepeatFilter:
         repeats = F.broadcast(store(self._repeated_bits(rows, word, mask)))
         tested = rows.join(repeats, word % self.max_words == F.col("word"), "left")
         suspect = F.col("repeated").bitwiseAND(mask).eqNullSafe(mask)
-        return tested.where(suspect).select(rows.columns), tested.where(~suspect).select(rows.columns)
+        return tuple(tested.where(side).select(rows.columns) for side in (suspect, ~suspect))
 
     def _mask(self) -> Column:
         bits = [
@@ -80,7 +80,7 @@ def find_duplicates(
     largest id stays, and a null id is the smallest. A repeated row counts in ``group_size`` each
     time, and all its repeats get the same answer. The texts are read once.
     """
-    rows = store(docs.select(F.col(id_column).alias("doc_id"), _digest(text_column).alias("digest")))
+    rows = store(docs.select(id_column, _digest(text_column)).toDF("doc_id", "digest"))
     suspects, unique = repeats.split(rows)
     groups = store(
         suspects.groupBy("digest").agg(

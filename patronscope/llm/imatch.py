@@ -121,7 +121,12 @@ class Lexicon:
         return docs.withColumn(result_column, in_chunks(compute, valid_text(text_column), _HASHES))
 
     def _fingerprint_by_join(
-        self, docs: DataFrame, subsets: Subsets, id_column: str, text_column: str, result_column: str
+        self,
+        docs: DataFrame,
+        subsets: Subsets,
+        id_column: str,
+        text_column: str,
+        result_column: str,
     ) -> DataFrame:
         def compute(terms_and_known: pa.ListArray) -> pa.Array:
             terms, bounds = batches.from_lists(pc.list_element(terms_and_known, 0))
@@ -149,11 +154,15 @@ def likeness(first: Column, second: Column) -> Column:
 
 def fingerprint_text(fingerprint: Column) -> Column:
     """The signatures in hex, joined by colons; that of an empty subset is left blank."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda s: F.lpad(F.hex(s), 16, "0")), ":", ""))
+    in_hex = F.transform(fingerprint, lambda signature: F.lpad(F.hex(signature), 16, "0"))
+    return F.lower(F.array_join(in_hex, ":", ""))
 
 
 def _terms(text_column: str) -> Column:
-    return in_chunks(lambda texts: batches.to_lists(*_term_sets(texts)), valid_text(text_column), _HASHES)
+    def compute(texts: pa.Array) -> pa.Array:
+        return batches.to_lists(*_term_sets(texts))
+
+    return in_chunks(compute, valid_text(text_column), _HASHES)
 
 
 def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def link_similar(
     A document is known by its integer id. Of rows that share one, that with the greatest text
     counts, and rows without one are left out. No task holds much over twice ``block_tokens``.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
     return store_result(docs.sparkSession, partial(_link, texts, similarity, block_tokens))
 
@@ -84,8 +84,9 @@ def drop_similar(
     """One row of each component: that with the smallest id. Rows without an id all stay."""
     linked = link_similar(docs, similarity, id_column, text_column)
     copies = linked.where("doc_id != component_id").select("doc_id")
+    copies = broadcast_if_small(copies, _MAX_BROADCAST_IDS)
     rows = nested(_one_row_per_id(docs, id_column, text_column), doc_id=F.col(id_column))
-    return unnested(rows.join(broadcast_if_small(copies, _MAX_BROADCAST_IDS), "doc_id", "left_anti"))
+    return unnested(rows.join(copies, "doc_id", "left_anti"))
 
 
 def _link(texts: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
@@ -180,7 +181,8 @@ def _order_globally(sets: DataFrame, similarity: Similarity) -> DataFrame:
     A token is the shingle's hash below the logarithm of its frequency, so rare ones sort first.
     """
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    shared = store(postings.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    counts = postings.groupBy("shingle").agg(F.count("*").alias("n_rows"))
+    shared = store(counts.where("n_rows > 1"))
     token = F.shiftleft(F.ceil(3 * F.log2("n_rows")), _HASH_BITS) + F.col("shingle")
     digest = F.array(*(F.xxhash64(F.lit(seed), "size", "tokens") for seed in range(2)))
     return (
@@ -196,7 +198,7 @@ def _order_globally(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _merge_twins(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for all sets of equal size and tokens, with the ``prefix`` that any match must hit."""
+    """One row for all sets of equal size and tokens, with the ``prefix`` that a match must hit."""
     prefix_length = F.size("tokens") - similarity.least_overlap(F.col("size")) + 1
     return ordered.groupBy("twins", "size", F.size("tokens").alias("n_tokens")).agg(
         F.min("doc_id").alias("doc_id"),
@@ -255,7 +257,8 @@ def _match(sets: pa.Table, percent: int) -> pa.Table:
     known, ranks = np.unique(tokens, return_inverse=True)
     may_lead = np.zeros(len(known), bool)
     may_lead[np.searchsorted(known, sets["leads"].combine_chunks().flatten().to_numpy())] = True
-    tree = PrefixTree(np.split(ranks, bounds[1:-1]), sizes, np.flatnonzero(block == stored), may_lead)
+    ranked = np.split(ranks, bounds[1:-1])
+    tree = PrefixTree(ranked, sizes, np.flatnonzero(block == stored), may_lead)
 
     n_links, lowest = np.zeros(len(ids), np.int64), ids.copy()
     for index, partners in tree.matches(np.flatnonzero(block == probing), percent):
@@ -266,8 +269,7 @@ def _match(sets: pa.Table, percent: int) -> pa.Table:
         if (lowest[partners] != lowest[index]).any():
             joined = np.append(lowest[partners], lowest[index])
             lowest[np.isin(lowest, joined)] = joined.min()
-    linked = n_links > 0
-    return pa.table({"doc_id": ids[linked], "n_links": n_links[linked], "linked_to": lowest[linked]})
+    return pa.table({"doc_id": ids, "n_links": n_links, "linked_to": lowest}).filter(n_links > 0)
 
 
 def _links_of_twins(twins: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
@@ -280,6 +282,7 @@ def _links_of_twins(twins: DataFrame, found: DataFrame, similarity: Similarity)
     return (
         twins.join(outward, "doc_id", "left")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("twins", n_links.alias("n_links"), F.coalesce("component", "doc_id").alias("component"))
+        .select("twins", n_links, F.coalesce("component", "doc_id"))
+        .toDF("twins", "n_links", "component")
         .where("n_links > 0")
     )

@@ -105,8 +105,8 @@ class Landmarks:
             has = np.zeros((len(self.spectrum.ngrams), len(located)), bool)
             for column, (places, _) in enumerate(located):
                 has[places, column] = True
-            shared = np.array([has[places].sum(axis=0) * factor for places, factor in self._located])
-            blocks.append((shared * [factor for _, factor in located]).T)
+            shared = [has[places].sum(axis=0) * factor for places, factor in self._located]
+            blocks.append(np.multiply(shared, [factor for _, factor in located]).T)
         return np.concatenate(blocks)
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
@@ -132,7 +132,8 @@ class LanguageModel:
     def predict(self, column: pa.Array) -> pa.StructArray:
         texts = column.to_pylist()
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        judged = [n for n, text in enumerate(texts) if self.languages and any(map(str.isalpha, text))]
+        has_letter = [any(map(str.isalpha, text)) for text in texts]
+        judged = np.flatnonzero(has_letter) if self.languages else []
         for start in range(0, len(judged), _BATCH_ROWS):
             rows = judged[start : start + _BATCH_ROWS]
             odds = np.exp(_SHARPNESS * self.outputs([texts[row] for row in rows]).round(9))
@@ -171,7 +172,9 @@ def fit_languages(
     return LanguageModel(languages, landmarks.spectrum, landmarks.fold(coefficients))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1 to every row, from its whole text alone.
 
     A text that is like none of the languages scores about one over their number; ties go to the
@@ -193,7 +196,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
 def _draw_sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
     """Each language's ``size`` lowest draws. Only about twice that many rows are shuffled."""
-    limits = [(language, (2 * size + 100) / count * 2**64 - 2**63) for language, count in counts.items()]
+    shares = {language: (2 * size + 100) / count for language, count in counts.items()}
+    limits = [(language, share * 2**64 - 2**63) for language, share in shares.items()]
     limits = literal_table(labelled.sparkSession, limits, "language string, highest_draw double")
     return (
         labelled.join(F.broadcast(limits), "language")

@@ -113,7 +113,8 @@ def _place(sizes: DataFrame, capacity: int) -> DataFrame:
         ranked.join(runs, "units")
         .where("row_number >= first_row AND row_number < end_row")
         .withColumn("sequence_id", F.col("first_sequence") + in_run)
-        .select("key", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
+        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+        .select("key", "sequence_id", "offset")
     )
 
 

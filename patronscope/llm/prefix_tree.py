@@ -29,7 +29,11 @@ class PrefixTree:
     """
 
     def __init__(
-        self, sets: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarray, may_lead: np.ndarray
+        self,
+        sets: Sequence[np.ndarray],
+        sizes: np.ndarray,
+        stored: np.ndarray,
+        may_lead: np.ndarray,
     ):
         self._sets, self._sizes, self._may_lead = sets, sizes, may_lead
         self._roots: dict[int, _Node] = {}

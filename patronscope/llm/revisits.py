@@ -35,7 +35,13 @@ _HOP_BY_HOP = (
     "transfer-encoding",
     "upgrade",
 )
-_OF_THE_PAYLOAD = ("content-encoding", "content-length", "content-md5", "content-range", "content-type")
+_OF_THE_PAYLOAD = (
+    "content-encoding",
+    "content-length",
+    "content-md5",
+    "content-range",
+    "content-type",
+)
 
 
 def canonical_url(url: Column) -> Column:
@@ -67,6 +73,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = (
         (F.col("warc_type") == "response") & (F.col("http_status") == 200) & F.isnull("truncated")
     )
+    not_modified = F.coalesce(
+        F.col("profile").contains(_NOT_MODIFIED_PROFILE), F.col("http_status") == 304
+    )
     identity = F.struct("record_id", "target_uri", F.unix_micros("warc_date"), "http_headers")
     captures = records.select(
         "record_id",
@@ -75,10 +84,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "payload",
         F.coalesce("http_headers", F.array()).alias("http_headers"),
         F.when(is_full, F.unhex(F.md5(F.to_json(identity)))).alias("response_key"),
-        (
-            (F.col("warc_type") == "revisit")
-            & F.coalesce(F.col("profile").contains(_NOT_MODIFIED_PROFILE), F.col("http_status") == 304)
-        ).alias("is_revisit"),
+        ((F.col("warc_type") == "revisit") & not_modified).alias("is_revisit"),
     ).where("is_revisit OR response_key IS NOT NULL")
 
     judged = store_result(records.sparkSession, lambda: _judge(_as_of(captures.drop("payload"))))
@@ -106,11 +112,13 @@ def _as_of(captures: DataFrame) -> DataFrame:
     )
     ranges = Ranges([], ["is_capture", *order])
     timeline = store(ranges.cut(timeline.withColumn("is_capture", F.lit(True))))
-    timeline = timeline.withColumn("response", F.when(F.col("is_response"), F.struct(*order, "http_headers")))
+    as_response = F.when(F.col("is_response"), F.struct(*order, "http_headers"))
+    timeline = timeline.withColumn("response", as_response)
     openings = (
         timeline.groupBy(*ranges.key)
         .agg(F.max("response").alias("response"))
-        .withColumns({"response": F.max("response").over(ranges.earlier), "is_capture": F.lit(False)})
+        .withColumn("response", F.max("response").over(ranges.earlier))
+        .withColumn("is_capture", F.lit(False))
     )
     response = F.col("response")
     is_usable = (response.url == F.col("url")) & (response.warc_date < F.col("warc_date"))
@@ -158,7 +166,8 @@ def _validators_agree(stored: Column, fresh: Column) -> Column:
     A weak tag matches the weak or strong tag of the same value; a strong one matches only itself.
     """
     stored_tag, fresh_tag = _header(stored, "etag"), _header(fresh, "etag")
-    same_tag = fresh_tag.eqNullSafe(stored_tag) | fresh_tag.eqNullSafe(F.concat(F.lit("W/"), stored_tag))
+    weakened = F.concat(F.lit("W/"), stored_tag)
+    same_tag = fresh_tag.eqNullSafe(stored_tag) | fresh_tag.eqNullSafe(weakened)
     modified = _header(fresh, "last-modified")
     return F.when(fresh_tag.isNotNull(), same_tag).when(
         modified.isNotNull(), modified.eqNullSafe(_header(stored, "last-modified"))
@@ -166,7 +175,7 @@ def _validators_agree(stored: Column, fresh: Column) -> Column:
 
 
 def _freshened(stored: Column, fresh: Column) -> Column:
-    """The stored headers, with all of a name replaced if the 304 has that name and may change it."""
+    """The stored headers, with all of a name replaced if the 304 has it and may change it."""
     of_connection = F.split(F.lower(F.array_join(_values(fresh, "connection"), ",")), r"\s*,\s*")
     permitted = F.filter(
         fresh,

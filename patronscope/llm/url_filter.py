@@ -83,7 +83,8 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     """Each usable rule's hashes, its precedence, and the cuts of a URL that could equal it."""
     host, path = _ascii_lower(F.col("host")), text_or_empty("path")
     rule, is_folder = F.concat(host, path), path.endswith("/")
-    usable = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
+    well_formed = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    usable = well_formed & F.col("verdict").isin(ALLOW, BLOCK)
     return rules.where(usable).select(
         _hash_prefix(F.sha2(rule, 256)).alias("prefix"),
         F.sha2(rule, 256).alias("rule_digest"),

@@ -24,7 +24,7 @@ Parts = tuple[bytes | None, bytes | None, bytes | None, bytes | None]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_records`` of all files at ``path``. A task holds one file, of under 2 GB, at a time."""
+    """``parse_records`` of all files at ``path``. Each is read whole and must be under 2 GB."""
     return parse_records(spark.read.format("binaryFile").load(path))
 
 
@@ -33,13 +33,14 @@ def parse_records(files: DataFrame, content_column: str = "content") -> DataFram
 
     Gives ``warc_type``, ``record_id``, ``target_uri``, ``warc_date``, ``profile``, ``truncated``,
     ``http_status``, ``http_headers`` (name and value, in order), ``payload`` as archived, and
-    ``error``. What a record lacks, or can't be read, is null. Each damaged stretch of a file gives a
-    row with only an ``error``, and reading goes on at the next record where that is possible.
+    ``error``. What a record lacks, or can't be read, is null. Each damaged stretch of a file gives
+    a row with only an ``error``, and reading goes on at the next record where that is possible.
     """
     ship_library(files.sparkSession)
     schema = ", ".join(f"{name} binary" for name in _PARTS.names)
     parts = files.select(content_column).mapInArrow(_split_files, schema)
     parts = parts.withColumns({head: _unfolded(head) for head in ("warc_head", "http_head")})
+    status = F.regexp_extract("http_head", r"\AHTTP/\S+ +(\d{3})", 1)
     header_lines = F.regexp_extract_all("http_head", F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
     return parts.select(
         F.lower(_warc_field("WARC-Type")).alias("warc_type"),
@@ -48,7 +49,7 @@ def parse_records(files: DataFrame, content_column: str = "content") -> DataFram
         F.try_to_timestamp(_warc_field("WARC-Date")).alias("warc_date"),
         _warc_field("WARC-Profile").alias("profile"),
         _warc_field("WARC-Truncated").alias("truncated"),
-        F.regexp_extract("http_head", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
+        status.try_cast("int").alias("http_status"),
         F.transform(header_lines, _header).alias("http_headers"),
         "payload",
         F.col("error").cast("string").alias("error"),

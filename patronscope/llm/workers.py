@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -15,9 +15,14 @@ from patronscope.llm.batches import CHUNK_BYTES, chunks
 from patronscope.sources import files
 from patronscope.sources.scratch import scratch_folder
 
+_supplied_contexts = WeakSet()
+
 
 def in_chunks(
-    compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = CHUNK_BYTES
+    compute: Callable[[pa.Array], pa.Array],
+    values: Column,
+    result_type: str,
+    size: int = CHUNK_BYTES,
 ) -> Column:
     """Apply ``compute`` to a text or array column, to about ``size`` bytes or items at a time."""
     ship_library(SparkSession.active())
@@ -32,14 +37,13 @@ def in_chunks(
     return chunk_by_chunk.asNondeterministic()(values)
 
 
-@lru_cache(maxsize=1)
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to the executors, once per session, through the shared folder.
+    """Send the library's sources to the executors, once per application, through the shared folder.
 
     A library that was itself loaded from an archive, as by ``--py-files``, is there already.
     """
     package = Path(patronscope.__file__).parent
-    if not package.is_dir():
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -48,3 +52,4 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark, 'library')}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import chain, cycle, repeat
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,15 +38,15 @@ def odd_texts() -> list[str | None]:
 
 def odd_documents() -> list[tuple]:
     ids = [-(2**63), 2**63 - 1, *range(-3, 100)]
-    return [
-        (doc_id, text, None if doc_id % 4 == 0 else "xx", None if doc_id < 5 else "site", len(text or ""))
-        for doc_id, text in zip(ids, odd_texts(), strict=False)
-    ]
+    labels, sources = cycle(["xx", "xx", "xx", None]), chain([None] * 10, repeat("site"))
+    columns = zip(ids, odd_texts(), labels, sources, strict=False)
+    return [(*row, len(row[1] or "")) for row in columns]
 
 
 def odd_pages() -> list[tuple]:
     urls = [
-        *(None, "", "example.com/en/", "://", "http://", "http:///en/", "http://com", "http://com/"),
+        *(None, "", "example.com/en/", "://", "http://", "http:///en/"),
+        *("http://com", "http://com/"),
         *("HTTP://WWW.Example.COM/en/a", "http://www.example.com/EN/", "http://a.example.com/en/"),
         *("http://notexample.com/en/", "http://example.com/en", "http://example.com:80/en/"),
         *("http://a.net?x=/es/", "http://a.net/es/#/fr/", "http://a.net/de/?u=http://b.net/es/"),

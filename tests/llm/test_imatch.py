@@ -14,7 +14,8 @@ from tests.support import rows, table
 
 
 def terms_of(text: str | None) -> set[str]:
-    return set(re.findall(rf"[^\s{re.escape(string.punctuation)}]+", (text or "").lower(), re.ASCII))
+    term = rf"[^\s{re.escape(string.punctuation)}]+"
+    return set(re.findall(term, (text or "").lower(), re.ASCII))
 
 
 def test_the_first_signature_hashes_the_sorted_terms_in_the_band(spark, corpus):
@@ -46,7 +47,7 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, small_dir):
     assert mean_likeness(reordered) == 1
     # A typo shows only in the rare text that has too few lexicon terms.
     assert mean_likeness(F.expr("text || ' zzq'")) > 0.99
-    shortened = [mean_likeness(F.expr(f"left(text, int(n_chars * {part}))")) for part in (0.97, 0.5)]
+    shortened = [mean_likeness(F.expr(f"left(text, int(n_chars * {x}))")) for x in (0.97, 0.5)]
     assert 1 > shortened[0] > 0.5 > shortened[1] > 0.1 > mean_likeness(other)
 
 

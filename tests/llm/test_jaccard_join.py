@@ -24,13 +24,13 @@ def smallest_reachable(neighbours: dict[int, set[int]]) -> dict[int, int]:
 
 
 def compare_all_pairs(texts: list[str], similarity: Similarity) -> list[tuple]:
-    width = similarity.shingle_words
+    width, percent = similarity.shingle_words, similarity.percent
     sets = [
         {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
         for words in map(str.split, texts)
     ]
     neighbours = {
-        i: {j for j, b in enumerate(sets) if a and 100 * len(a & b) >= similarity.percent * len(a | b)}
+        i: {j for j, b in enumerate(sets) if a and 100 * len(a & b) >= percent * len(a | b)}
         for i, a in enumerate(sets)
     }
     labels = smallest_reachable(neighbours)
@@ -69,8 +69,9 @@ def test_large_groups_of_copies_and_filled_in_templates_cost_no_pairs(spark):
 
 
 def test_dropping_with_repeated_ids_null_ids_and_clashing_columns(spark):
-    odd = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "a b"), (3, "z"), (None, "a b"), (4, None), (5, "")]
-    kept = drop_similar(made_up.with_clashing_columns(table(spark, "doc_id long, text string", *odd)))
+    odd = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "a b"), (3, "z"), (None, "a b"), (4, None)]
+    docs = table(spark, "doc_id long, text string", *odd, (5, ""))
+    kept = drop_similar(made_up.with_clashing_columns(docs))
     assert rows(kept, "doc_id", "text") == [(None, "a b"), (1, "a b"), (3, "z"), (4, None), (5, "")]
     made_up.assert_clashing_columns_kept(kept.collect())
 

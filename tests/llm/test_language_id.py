@@ -55,7 +55,8 @@ def test_the_kernel_equals_counting_shared_substrings(monkeypatch):
     landmarks, coefficients = Landmarks(passages, 3), np.arange(8.0).reshape(4, 2)
     presence, ngrams = landmarks.spectrum.presence(texts)
     np.testing.assert_allclose(landmarks.kernel(texts), expected)
-    np.testing.assert_allclose(presence @ landmarks.fold(coefficients)[ngrams], expected @ coefficients)
+    outputs = presence @ landmarks.fold(coefficients)[ngrams]
+    np.testing.assert_allclose(outputs, expected @ coefficients)
 
 
 def test_with_every_text_a_landmark_the_fit_is_full_kernel_ridge_regression(labelled):
@@ -73,7 +74,8 @@ def test_a_sample_of_any_partitioning_gives_one_model_that_reads_whole_texts(spa
     np.testing.assert_allclose(model.weights, again.weights)
 
     texts = ["a " * 300_000 + made_up.prose(50, 0, ALPHABETS["greek"]), "中文字符"]
-    docs = made_up.with_clashing_columns(made_up.numbered(spark, texts).withColumn("score", F.lit("")))
+    docs = made_up.numbered(spark, texts).withColumn("score", F.lit(""))
+    docs = made_up.with_clashing_columns(docs)
     long, foreign = judged = identify_languages(docs, model).orderBy("doc_id").collect()
     assert long.lang_pred == "greek" and long.score > 0.9 and foreign.score < 0.4
     made_up.assert_clashing_columns_kept(judged)

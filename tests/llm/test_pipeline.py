@@ -44,7 +44,8 @@ def test_every_stage_s_decisions_take_effect(spark, planted, tokenizer):
 
 def test_without_labels_no_language_is_rejected(spark, planted):
     unlabelled = planted.withColumn("lang", F.lit(None).cast("string"))
-    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == planted.count() - 2
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.count() == planted.count() - 2
 
 
 def test_the_pipeline_runs_on_a_folder(spark, corpus):

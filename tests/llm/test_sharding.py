@@ -44,7 +44,8 @@ def test_ties_and_repeats_get_the_same_slots_under_any_partitioning(spark):
     odd = [(None, "a"), (None, None), (1, "a"), (1, "b"), (1, "b"), (1, None), (2, "c")]
     docs = made_up.with_clashing_columns(table(spark, "doc_id long, text string", *odd))
     assigned, again = assign_shards(docs, 3), assign_shards(docs.repartition(5, "text"), 3)
-    assert sorted(slot * 3 + shard for shard, slot in rows(assigned, "shard", "slot")) == [*range(7)]
+    positions = [slot * 3 + shard for shard, slot in rows(assigned, "shard", "slot")]
+    assert sorted(positions) == list(range(7))
     assert rows(assigned) == rows(again)
     made_up.assert_clashing_columns_kept(assigned.collect())
 

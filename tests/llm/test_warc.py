@@ -37,7 +37,8 @@ def response(name: str, url: str, second: int, *headers: str) -> bytes:
 
 
 def revisit(name: str, url: str, second: int, *headers: str) -> bytes:
-    return record("revisit", name, url, second, http(304, *headers), f"{PROFILE}server-not-modified")
+    profile = f"{PROFILE}server-not-modified"
+    return record("revisit", name, url, second, http(304, *headers), profile)
 
 
 def resolve(spark, *records: bytes | None):
@@ -54,8 +55,8 @@ def test_plain_and_gzipped_files_give_back_their_payloads(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(records))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     read = read_warc(spark, str(tmp_path)).withColumn("second", F.second("warc_date"))
-    found = rows(read, "warc_type", "target_uri", "second", "http_status", "http_headers", "payload")
-    assert found == [
+    columns = ["warc_type", "target_uri", "second", "http_status", "http_headers", "payload"]
+    assert rows(read, *columns) == [
         *[("response", "http://a.test/", 1, 200, [("A", "1 2"), ("b", "")], body)] * 2,
         *[("warcinfo", None, None, None, None, b"hi")] * 2,
     ]
@@ -111,7 +112,8 @@ def test_validators_decide_the_outcome(spark):
         None,
         b"",
     )
-    assert {name: tuple(rest) for name, *rest in rows(resolved, "record_id", "outcome", "payload")} == {
+    found = rows(resolved, "record_id", "outcome", "payload")
+    assert {name: (outcome, payload) for name, outcome, payload in found} == {
         "strong": (revisits.RESOLVED, b"new"),
         "weak for strong": (revisits.RESOLVED, b"new"),
         "weak for weak": (revisits.RESOLVED, b"weak"),
@@ -128,7 +130,8 @@ def test_validators_decide_the_outcome(spark):
 
 def test_permitted_headers_are_merged_for_each_repeat_of_a_revisit(spark):
     stored = ["Content-Length: 1", "Link: a", "Link: b", "X-Hop: old", "Server: s", "ETag: 1"]
-    fresh = ["ETag: 1", "content-length: 0", "LINK: c", "Connection: close, X-Hop", "X-Hop: 1", "Age: 2"]
+    fresh = ["ETag: 1", "content-length: 0", "LINK: c", "Age: 2"]
+    fresh += ["Connection: close, X-Hop", "X-Hop: 1"]
     both = response("r", "http://a.test/", 1, *stored) + revisit("v", "http://a.test/", 2, *fresh)
     merged = ["Content-Length: 1", "X-Hop: old", "Server: s", "ETag: 1", "LINK: c", "Age: 2"]
     expected = ("r", [tuple(header.split(": ")) for header in merged])

@@ -42,8 +42,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that had nothing else."""
     pages = nested(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    # The old text is replaced in the end, so it need not travel twice.
     pages = pages.withColumn("row", F.col("row").withField("text", F.lit("")))
-    kept = drop_boilerplate(pages).where((F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S"))
+    has_content = (F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S")
+    kept = drop_boilerplate(pages).where(has_content)
     return unnested(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 

@@ -100,7 +100,10 @@ def _read_labelled(run: Run) -> DataFrame:
 
 
 def propensity_prep_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, profile: Profile = PROPENSITY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    profile: Profile = PROPENSITY,
 ) -> DataFrame:
     """Write one labelled table per product; return their rows without the one-hot features."""
     run = Run(spark, input_dir, output_dir)
@@ -109,7 +112,10 @@ def propensity_prep_job(
 
 
 def propensity_prep_buyers_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, profile: Profile = PROPENSITY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    profile: Profile = PROPENSITY,
 ) -> DataFrame:
     """As ``propensity_prep_job``, for past buyers with complete data and encoded on them alone."""
     run = Run(spark, input_dir, output_dir)
@@ -232,7 +238,7 @@ def profit_forecast_job(
 
 
 def score_inputs(run: Run, model_dir: str, shown: Sequence[str] = ()) -> DataFrame:
-    """The run's labelled rows, prepared and scored by what ``model_dir`` holds; nothing is fitted."""
+    """The run's labelled rows, prepared and scored by what ``model_dir`` holds, without a fit."""
     preparations, fitted, rollups = run_concurrently(
         run.spark,
         lambda: _load_preparations(run.spark, f"{model_dir}/{MODELS}"),

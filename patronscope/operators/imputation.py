@@ -55,4 +55,5 @@ class GroupMeanImputer:
         ).scalar()
         filled = F.coalesce(round_half_even(self.column, self.places), "_mean", overall_mean)
         group_means = broadcast_if_small(means.select(*self.by, "_mean"))
-        return df.join(group_means, list(self.by), "left").select(*df.columns, filled.alias(self.output))
+        joined = df.join(group_means, list(self.by), "left")
+        return joined.select(*df.columns, filled.alias(self.output))

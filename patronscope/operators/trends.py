@@ -36,7 +36,9 @@ NAMED_AGGREGATES: dict[str, Aggregate] = {
 }
 
 
-def trend(df: DataFrame, group: str, period: str, measure: str, aggregate: str | Aggregate) -> DataFrame:
+def trend(
+    df: DataFrame, group: str, period: str, measure: str, aggregate: str | Aggregate
+) -> DataFrame:
     """Per ``group_value`` and ``period`` that occur together: ``n_values`` and their ``value``.
 
     ``aggregate`` is one of ``NAMED_AGGREGATES``, a function from the measure's column to an

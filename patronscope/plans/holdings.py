@@ -52,7 +52,7 @@ def uncounted_months(months: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def add_months(saved: DataFrame, months: DataFrame) -> DataFrame:
-    """Add monthly ``holding_totals`` to ``updatable_features``; ``n_new_rows`` counts their rows."""
+    """Add monthly ``holding_totals`` to ``updatable_features``, counted in ``n_new_rows``."""
     new = months.withColumns({"added": F.array("pk_partition"), "n_new_rows": F.col("n_rows")})
     both = saved.drop("n_new_rows").unionByName(new.drop("last_month"), allowMissingColumns=True)
     merged = both.groupBy("pk_cid").agg(

@@ -75,7 +75,8 @@ def fit_and_label(
 
     def prepare(view: View) -> tuple[Preparation, DataFrame]:
         preparation, customers = Preparation.fit(view.rollups, profile, complete_only)
-        return preparation, label_customers(view, encode(preparation.encoder, customers, ["pk_cid"]))
+        matrix = encode(preparation.encoder, customers, ["pk_cid"])
+        return preparation, label_customers(view, matrix)
 
     spark = next(iter(views.values())).states.sparkSession
     preparations, tables = zip(*map_concurrently(spark, prepare, views.values()), strict=True)

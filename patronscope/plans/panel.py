@@ -82,13 +82,13 @@ def panel_counts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """
     sources = _sources(columns)
     counted = [
-        table.groupBy(*SNAPSHOT_KEY, *(c for c in table.drop(*SNAPSHOT_KEY).columns if c in sources))
+        table.groupBy(*(column for column in table.columns if column in (*SNAPSHOT_KEY, *sources)))
         .agg(F.count("*").alias(f"n_{name}"))
         .hint("merge")
         for name, table in _sides(inputs).items()
     ]
-    combinations = F.expr(" * ".join(f"n_{name}" for name in _ROW_NUMBERS))
-    counts = join_all(counted, SNAPSHOT_KEY).groupBy(*sources).agg(F.sum(combinations).alias(WEIGHT))
+    combinations = F.sum(F.expr(" * ".join(f"n_{name}" for name in _ROW_NUMBERS)))
+    counts = join_all(counted, SNAPSHOT_KEY).groupBy(*sources).agg(combinations.alias(WEIGHT))
     return _clean(materialize(counts), columns, WEIGHT).select(*columns, WEIGHT)
 
 

@@ -51,7 +51,7 @@ class Preparation:
         """Save to ``folder``, which may be the one that it was loaded from."""
         means = self.cleaning.salary_means
         kept = {name: vocabulary.values for name, vocabulary in self.cleaning.vocabularies.items()}
-        settings = json.dumps({"profile": asdict(self.profile), "kept": kept}, default=date.isoformat)
+        settings = json.dumps({"profile": asdict(self.profile), "kept": kept}, default=str)
         run_concurrently(
             means.sparkSession,
             lambda: self.encoder.write().overwrite().save(f"{folder}/{ENCODER}"),

@@ -85,8 +85,8 @@ def snapshot_spells(inputs: Inputs) -> DataFrame:
     """The paired snapshots, merged over the months in which a customer's attributes were the same.
 
     Attributes seldom change, so this is several times smaller than the snapshots. It is all that
-    the statistics and the roll-up need, so the large tables are read and joined only once. Each side
-    is merged before the join, so a key that repeats in both doesn't multiply into all its pairs.
+    the statistics and the roll-up need, so the large tables are read and joined only once. Each
+    side is merged before the join, so a key that repeats in both doesn't multiply into its pairs.
     """
     active = F.col("active_customer") - F.col("active_customer") % 1
     sums = {
@@ -131,7 +131,8 @@ class Cleaning:
             lambda: top_values(spells, {name: p.keep for name, p in pooling.items()}, "n_rows"),
             lambda: _SALARY.fit(spells, "n_rows"),
         )
-        return cls({name: p.vocabulary(rankings[name]) for name, p in pooling.items()}, salary_means)
+        vocabularies = {name: rule.vocabulary(rankings[name]) for name, rule in pooling.items()}
+        return cls(vocabularies, salary_means)
 
 
 def customer_features(

@@ -69,8 +69,10 @@ class Inputs:
         """The catalog, and the snapshots and sales of the months before ``day``."""
 
         def load(table: Table) -> DataFrame:
-            rows, month = self.load(table), "month_sale" if table == schemas.SALES else "pk_partition"
-            return rows if table == schemas.CATALOG else rows.where(F.col(month) < day)
+            if table == schemas.CATALOG:
+                return self.catalog
+            month = "month_sale" if table == schemas.SALES else "pk_partition"
+            return self.load(table).where(F.col(month) < day)
 
         return Inputs(load)
 

@@ -53,7 +53,8 @@ def inputs():
 def backtest(spark, inputs, tmp_path_factory):
     """The one fit of the production models, 65 rounds each, that the tests share."""
     folder = tmp_path_factory.mktemp("production")
-    return campaigns.forecast_backtest_job(spark, inputs, str(folder)), f"{folder}/{campaigns.BACKTEST}"
+    outcomes = campaigns.forecast_backtest_job(spark, inputs, str(folder))
+    return outcomes, f"{folder}/{campaigns.BACKTEST}"
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_a_backtest_holds_the_forecast_against_the_later_sales(spark, inputs, ba
         assert list(summary.loc[product]) == pytest.approx(list(totals))
 
 
-def test_scoring_repeats_the_training_scores_and_replaces_no_model(spark, inputs, model_dir, tmp_path):
+def test_scoring_repeats_training_scores_and_replaces_no_model(spark, inputs, model_dir, tmp_path):
     saved = contents(f"{model_dir}/{propensity.MODELS}")
     earlier = part_of(inputs, tmp_path / "earlier", lambda _, month: month < JUNE)
     scores = propensity.saved_model_scoring(spark, earlier, model_dir, QUICK_TRAINING)
@@ -171,14 +172,15 @@ def test_a_run_without_customers_leaves_nothing_to_apply(spark, small_dir, tmp_p
     folders, too_early = (spark, small_dir, str(tmp_path)), date(2000, 1, 1)
     segmentation.segmentation_job(*folders, before=too_early)
     propensity.propensity_job(*folders, before=too_early)
-    jobs = segmentation.segment_assignment_job, segmentation.segment_update_job, propensity.scoring_job
-    assert all(job(*folders).isEmpty() for job in jobs)
+    jobs = [segmentation.segment_assignment_job, segmentation.segment_update_job]
+    assert all(job(*folders).isEmpty() for job in [*jobs, propensity.scoring_job])
 
 
 def test_a_search_s_winner_is_saved_and_lists_its_prospects(spark, small_dir, tmp_path):
     family = BoostedTrees(n_trees=2, min_leaf_rows=5)
     search = replace(models.BOOSTING_SEARCH, family=family, n_settings=2)
-    scored = campaigns.tuned_model_job(spark, small_dir, str(tmp_path), search, "em_acount", cut=0.3)
+    folders = (spark, small_dir, str(tmp_path))
+    scored = campaigns.tuned_model_job(*folders, search, "em_acount", cut=0.3)
     folder = f"{tmp_path}/{campaigns.TUNED}/em_acount"
     setting = ["learning_rate", "max_depth", "cv_accuracy"]
     (winner,) = rows(spark.read.parquet(f"{folder}/trials").where("place = 1"), *setting)
@@ -187,6 +189,8 @@ def test_a_search_s_winner_is_saved_and_lists_its_prospects(spark, small_dir, tm
     assert (booster.getStepSize(), booster.getMaxDepth()) == winner[:2]
 
     exported = spark.read.csv(f"{folder}/prospects_csv", header=True, inferSchema=True)
-    assert rows(exported, "pk_cid") == rows(scored.where("prospect").select("pk_cid").distinct()) != []
+    expected = rows(scored.where("prospect").select("pk_cid").distinct())
+    assert expected and rows(exported, "pk_cid") == expected
     test = to_pandas(scored).query("split == 'test'")
-    assert spark.read.parquet(f"{folder}/metrics").first().auc == pytest.approx(auc(test), abs=0.0005)
+    metrics = spark.read.parquet(f"{folder}/metrics").first()
+    assert metrics.auc == pytest.approx(auc(test), abs=0.0005)

@@ -102,7 +102,8 @@ def test_bootstrap_of_a_group_in_many_blocks_matches_plain_resampling(spark):
 def test_a_trend_takes_a_named_aggregate_or_the_caller_s_own(spark, aggregate, expected):
     groups = {"a": [2.0, 45.0, 1.0, np.nan, 2.0, 4.0, 6.0], "b": [None, np.inf], None: [1.0]}
     df = grouped(spark, groups).withColumn("month", F.lit(1))
-    assert rows(trend(df, "g", "month", "x", aggregate)) == [("a", 1, 6, expected), ("b", 1, 0, None)]
+    followed = trend(df, "g", "month", "x", aggregate)
+    assert rows(followed) == [("a", 1, 6, expected), ("b", 1, 0, None)]
 
 
 def test_margin_intervals_cover_every_product_month_with_a_margin(spark, odd_dir):

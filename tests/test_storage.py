@@ -120,7 +120,7 @@ def test_a_read_after_fifty_batches_opens_few_folders(spark, tmp_path):
 
 def test_many_tasks_write_one_file_per_small_month(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path), "month")
-    history = spark.range(5000, numPartitions=200).selectExpr("id", "make_date(2019, id % 3 + 1, 1)")
+    history = spark.range(0, 5000, 1, 200).selectExpr("id", "make_date(2019, id % 3 + 1, 1)")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200"}):
         store.replace(history.toDF("id", "month"))
     assert len(store.read().inputFiles()) == 3

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.llm.frames import nested, store, store_result, text_or_empty, unnested
+from patronscope.llm.frames import nested, store, text_or_empty, unnested
 from patronscope.operators.joins import spread_join
 
+MAX_BROADCAST_LINES = 1_000_000
+
 _BLANKS = " \t\r\f\v"
-_PAGE_KEY = ["site", "page", "content"]
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ def drop_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
     boilerplate: Boilerplate = Boilerplate(),
+    max_broadcast_lines: int = MAX_BROADCAST_LINES,
 ) -> DataFrame:
     """Take boilerplate out of every text, and add ``n_lines`` (before) and ``n_lines_dropped``.
 
@@ -41,53 +43,46 @@ def drop_boilerplate(
     text stays null, and a page of nothing but boilerplate becomes empty.
 
     Every row is a page and is returned, repeated ones too; rows with a null site form one site.
-    The id only spreads equal pages over tasks, so it may be null or repeated.
+    The id only spreads a large site over tasks, so it may be null or repeated. Texts are shuffled
+    only if all sites together have more than ``max_broadcast_lines`` lines of boilerplate.
     """
-    pages = nested(
-        docs,
-        site=F.xxhash64(site_column),
-        page=F.xxhash64(id_column),
-        content=F.xxhash64(text_column),
-    ).withColumn("text", F.col("row")[text_column])
-    marks = store_result(docs.sparkSession, lambda: _boilerplate_places(pages, boilerplate))
-    marked = pages.drop("text").join(marks, _PAGE_KEY, "left")
-    marked = marked.withColumn("text", F.col("row")[text_column]).withColumn("lines", _lines())
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
-    cleaned = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")
+    pages = nested(docs, site=F.xxhash64(site_column), page=F.xxhash64(id_column, text_column))
+    text = F.col("row")[text_column]
+    sites = store(pages.groupBy("site").agg(F.count("*").alias("n_rows")))
+    common = store(_common_lines(pages.withColumn("text", text), sites, boilerplate))
+    if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= max_broadcast_lines:
+        pages = pages.join(F.broadcast(common), "site", "left")
+    else:
+        pages = spread_join(pages, common, sites, spread_by="page", how="left")
+
+    staying = F.filter("lines", lambda _, at: ~_contains(F.col("common"), F.get("hashes", at)))
     return unnested(
-        marked,
-        **{text_column: F.coalesce(cleaned, "text")},
-        n_lines=F.when(F.col("text") != "", F.size("lines")).otherwise(0),
-        n_lines_dropped=F.coalesce(F.array_size("places"), F.lit(0)),
+        _with_lines(pages.withColumn("text", text)).withColumn("staying", staying),
+        **{text_column: F.when(text.isNotNull(), F.array_join("staying", "\n"))},
+        n_lines=F.when(text != "", F.size("lines")).otherwise(0),
+        n_lines_dropped=F.size("lines") - F.size("staying"),
     )
 
 
-def _lines() -> Column:
-    return F.split(text_or_empty("text"), "\n")
+def _with_lines(pages: DataFrame) -> DataFrame:
+    """Add the text's ``lines`` and their ``hashes``, which are null for blank ones."""
 
+    def line_hash(line: Column) -> Column:
+        trimmed = F.btrim(line, F.lit(_BLANKS))
+        return F.when(trimmed != "", F.xxhash64(trimmed))
 
-def _line_hash(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(_BLANKS))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+    split = pages.withColumn("lines", F.split(text_or_empty("text"), "\n"))
+    return split.withColumn("hashes", F.transform("lines", line_hash))
 
 
-def _boilerplate_places(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
-    """For each page that has boilerplate, the ``places`` of those lines. Only hashes shuffle."""
-    hashed = store(pages.select(*_PAGE_KEY, F.transform(_lines(), _line_hash).alias("lines")))
-    common = store(_common_lines(hashed, boilerplate))
-    lines = hashed.select(*_PAGE_KEY, F.posexplode("lines").alias("place", "line"))
-    return (
-        spread_join(lines, common.drop("n_rows"), common, spread_by="page")
-        .groupBy(*_PAGE_KEY)
-        .agg(F.collect_set("place").alias("places"))
-    )
+def _common_lines(pages: DataFrame, sites: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Per site, the ascending hashes of its boilerplate as ``common``.
 
-
-def _common_lines(hashed: DataFrame, boilerplate: Boilerplate) -> DataFrame:
-    """Each site's boilerplate lines, with the number of pages that have them as ``n_rows``."""
-    sites = store(hashed.groupBy("site").agg(F.count("*").alias("n_rows")))
+    However many pages a site has, those are fewer than its mean lines per page over the ratio.
+    """
     repeated = (
-        hashed.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        _with_lines(pages)
+        .select("site", F.explode(F.array_distinct("hashes")).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
@@ -96,5 +91,17 @@ def _common_lines(hashed: DataFrame, boilerplate: Boilerplate) -> DataFrame:
     return (
         spread_join(repeated, sites, sites, spread_by="line")
         .where(F.col("n_pages") / F.col("n_rows") > boilerplate.ratio)
-        .select("site", "line", F.col("n_pages").alias("n_rows"))
+        .groupBy("site")
+        .agg(F.sort_array(F.collect_list("line")).alias("common"))
     )
+
+
+def _contains(ascending: Column, value: Column) -> Column:
+    """A binary search, as ``array_contains`` would take quadratic time on pages of many lines."""
+
+    def step(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ascending, F.aggregate(bits, F.lit(0), step)) == value, F.lit(False))

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from patronscope.llm.line_dedup import Boilerplate, drop_boilerplate
+from patronscope.llm.tables import read_documents
 from patronscope.llm.url_filter import url_host
 from tests.llm import made_up
 from tests.support import rows, table
@@ -28,7 +29,8 @@ def test_a_page_counts_once_for_a_line_that_it_repeats(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     pages = table(spark, PAGES, *[(1, None, "x\na")] * 2, (1, None, "b\nx"), (None, None, "x\n\nc"))
-    cleaned = drop_boilerplate(made_up.with_clashing_columns(pages).withColumn("n_lines", F.lit("")))
+    pages = made_up.with_clashing_columns(pages).withColumn("n_lines", F.lit(""))
+    cleaned = drop_boilerplate(pages)
     assert rows(cleaned, "text", "n_lines") == [("\nc", 3), ("a", 2), ("a", 2), ("b", 2)]
     made_up.assert_clashing_columns_kept(cleaned.collect())
 
@@ -37,3 +39,8 @@ def test_pages_of_very_many_lines(spark):
     shared = "\n".join(map(str, range(50_000)))
     pages = table(spark, PAGES, *((n, "a", f"{shared}\nown {n}") for n in range(3)))
     assert rows(drop_boilerplate(pages), "text") == [(f"own {n}",) for n in range(3)]
+
+
+def test_boilerplate_too_large_to_broadcast_gives_the_same_texts(spark, corpus):
+    docs = read_documents(spark, corpus)
+    assert rows(drop_boilerplate(docs, max_broadcast_lines=-1)) == rows(drop_boilerplate(docs))

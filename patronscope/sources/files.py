@@ -28,6 +28,12 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have an existing file or folder removed when the application's JVM ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

@@ -48,22 +48,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for several readers, by writing it as a table and reading it back.
 
     Unlike a cache this needs no releasing, and it gives later plans column pruning and a true
-    size, by which Spark decides whether the table is small enough to broadcast.
+    size, by which Spark decides whether the table is small enough to broadcast. The table lasts to
+    the end of the enclosing ``temporary_intermediates`` block, or else of the application.
     """
-    return write_table(df, _new_table(df.sparkSession))
+    with _new_table(df.sparkSession) as path:
+        return write_table(df, path)
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the tables that it wrote on the way."""
-    path = _new_table(spark)
-    with temporary_intermediates(spark):
+    with _new_table(spark) as path, temporary_intermediates(spark):
         return write_table(build(), path)
 
 
-def _new_table(spark: SparkSession) -> str:
+@contextmanager
+def _new_table(spark: SparkSession) -> Iterator[str]:
     path = scratch_folder(spark, "table")
-    _written.get([]).append(path)
-    return path
+    try:
+        yield path
+    finally:
+        if (of_block := _written.get(None)) is None:
+            files.remove_at_exit(spark, path)
+        else:
+            of_block.append(path)
 
 
 @contextmanager

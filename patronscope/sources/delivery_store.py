@@ -59,7 +59,7 @@ class DeliveryStore(TableGroup):
         return self.table(f"{table.name}_quarantine")
 
     def inputs(self) -> Inputs:
-        """The stored tables as the input of other jobs."""
+        """The stored tables as the input of other jobs. A hash of the key stands in for row_no."""
 
         def load(table: Table) -> DataFrame:
             rows = self.rows(table).read()

@@ -5,6 +5,7 @@ sites. Counting per site drops the first and keeps the second.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +56,27 @@ def drop_boilerplate(
     else:
         pages = spread_join(pages, common, sites, spread_by="page", how="left")
 
-    staying = F.filter("lines", lambda _, at: ~_contains(F.col("common"), F.get("hashes", at)))
+    # Spark may copy a column's expression into every use, so no lambda reads a computed array.
+    def stays(line: Column) -> Column:
+        return ~F.exists(F.array(_line_hash(line)), partial(_contains, F.col("common")))
+
+    cleaned = pages.withColumn("text", text).withColumn("lines", _lines())
     return unnested(
-        _with_lines(pages.withColumn("text", text)).withColumn("staying", staying),
+        cleaned.withColumn("staying", F.filter("lines", stays)),
         **{text_column: F.when(text.isNotNull(), F.array_join("staying", "\n"))},
         n_lines=F.when(text != "", F.size("lines")).otherwise(0),
         n_lines_dropped=F.size("lines") - F.size("staying"),
     )
 
 
-def _with_lines(pages: DataFrame) -> DataFrame:
-    """Add the text's ``lines`` and their ``hashes``, which are null for blank ones."""
+def _lines() -> Column:
+    return F.split(text_or_empty("text"), "\n")
 
-    def line_hash(line: Column) -> Column:
-        trimmed = F.btrim(line, F.lit(_BLANKS))
-        return F.when(trimmed != "", F.xxhash64(trimmed))
 
-    split = pages.withColumn("lines", F.split(text_or_empty("text"), "\n"))
-    return split.withColumn("hashes", F.transform("lines", line_hash))
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(_BLANKS))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 def _common_lines(pages: DataFrame, sites: DataFrame, boilerplate: Boilerplate) -> DataFrame:
@@ -81,8 +85,7 @@ def _common_lines(pages: DataFrame, sites: DataFrame, boilerplate: Boilerplate)
     However many pages a site has, those are fewer than its mean lines per page over the ratio.
     """
     repeated = (
-        _with_lines(pages)
-        .select("site", F.explode(F.array_distinct("hashes")).alias("line"))
+        pages.withColumn("line", F.explode(F.array_distinct(F.transform(_lines(), _line_hash))))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))

@@ -35,10 +35,11 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     made_up.assert_clashing_columns_kept(cleaned.collect())
 
 
-def test_pages_of_very_many_lines(spark):
+def test_pages_of_very_many_lines_take_linear_time_even_under_a_filter(spark):
     shared = "\n".join(map(str, range(50_000)))
     pages = table(spark, PAGES, *((n, "a", f"{shared}\nown {n}") for n in range(3)))
-    assert rows(drop_boilerplate(pages), "text") == [(f"own {n}",) for n in range(3)]
+    changed = drop_boilerplate(pages).where("n_lines_dropped > 0")
+    assert rows(changed, "text") == [(f"own {n}",) for n in range(3)]
 
 
 def test_boilerplate_too_large_to_broadcast_gives_the_same_texts(spark, corpus):

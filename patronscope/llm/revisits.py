@@ -68,7 +68,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A full response has status 200 and is not truncated. It must be strictly earlier; of several at
     one instant the greatest record id counts. If its validators differ from the revisit's, no older
     one is tried: the page has changed in a way that the archive missed. Each repeat of a revisit is
-    answered, and a repeated response counts once. Payloads are shuffled once.
+    answered, and a repeated response counts once. A null payload is empty. Payloads stay out of the
+    as-of join, and each distinct one is shuffled once.
     """
     is_full = (
         (F.col("warc_type") == "response") & (F.col("http_status") == 200) & F.isnull("truncated")
@@ -76,25 +77,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     not_modified = F.coalesce(
         F.col("profile").contains(_NOT_MODIFIED_PROFILE), F.col("http_status") == 304
     )
-    identity = F.struct("record_id", "target_uri", F.unix_micros("warc_date"), "http_headers")
-    captures = records.select(
+    is_revisit = (F.col("warc_type") == "revisit") & not_modified
+    payload = F.coalesce("payload", F.lit(b""))
+    captures = records.where(is_full | is_revisit).select(
         "record_id",
         "target_uri",
         "warc_date",
-        "payload",
         F.coalesce("http_headers", F.array()).alias("http_headers"),
-        F.when(is_full, F.unhex(F.md5(F.to_json(identity)))).alias("response_key"),
-        ((F.col("warc_type") == "revisit") & not_modified).alias("is_revisit"),
-    ).where("is_revisit OR response_key IS NOT NULL")
+        is_full.alias("is_response"),
+        F.unhex(F.sha2(payload, 256)).alias("digest"),
+        payload.alias("payload"),
+    )
 
     judged = store_result(records.sparkSession, lambda: _judge(_as_of(captures.drop("payload"))))
     resolved = judged.where(F.col("outcome") == RESOLVED)
-    payloads = captures.where("response_key IS NOT NULL").select("response_key", "payload")
-    uses = store(resolved.groupBy("response_key").agg(F.count("*").alias("n_rows")))
+    payloads = captures.where("is_response").select("digest", "payload")
+    uses = store(resolved.groupBy("digest").agg(F.count("*").alias("n_rows")))
     return (
         spread_join(resolved, payloads, uses, spread_by="record_id", one_per_key=True)
         .unionByName(judged.where(F.col("outcome") != RESOLVED), allowMissingColumns=True)
-        .drop("response_key")
+        .drop("digest")
     )
 
 
@@ -104,12 +106,8 @@ def _as_of(captures: DataFrame) -> DataFrame:
     Captures are sorted by URL and time and cut into even ranges, which splits a URL that has very
     many. Each range opens with the last response of the ranges before it.
     """
-    order = ["url", "warc_date", "is_response", "record_id", "response_key"]
-    timeline = store(
-        captures.withColumns(
-            {"url": canonical_url(F.col("target_uri")), "is_response": F.isnotnull("response_key")}
-        )
-    )
+    order = ["url", "warc_date", "is_response", "record_id", "digest"]
+    timeline = store(captures.withColumn("url", canonical_url(F.col("target_uri"))))
     ranges = Ranges([], ["is_capture", *order])
     timeline = store(ranges.cut(timeline.withColumn("is_capture", F.lit(True))))
     as_response = F.when(F.col("is_response"), F.struct(*order, "http_headers"))
@@ -125,7 +123,7 @@ def _as_of(captures: DataFrame) -> DataFrame:
     return (
         ranges.gather(timeline.unionByName(openings, allowMissingColumns=True))
         .withColumn("response", F.last("response", ignorenulls=True).over(ranges.so_far))
-        .where("is_revisit")
+        .where("NOT is_response")
         .withColumn("response", F.when(is_usable, response))
     )
 
@@ -141,7 +139,7 @@ def _judge(revisits: DataFrame) -> DataFrame:
         .otherwise(UNVALIDATED)
     )
     restored = {
-        "response_key": response.response_key,
+        "digest": response.digest,
         "refers_to": response.record_id,
         "refers_to_date": response.warc_date,
         "http_headers": _freshened(response.http_headers, fresh),

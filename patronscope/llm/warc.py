@@ -5,7 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,37 @@ from pyspark.sql import functions as F
 
 from patronscope.llm.workers import ship_library
 
-_PARTS = pa.schema([(name, pa.binary()) for name in ("warc_head", "http_head", "payload", "error")])
 _BATCH_BYTES = 8 * 2**20
 _GZIP_MAGIC = b"\x1f\x8b"
-_BLOCK_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
-_HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
-_BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
+_BLOCK_LENGTH = re.compile(rb"\d{1,10}")
+_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 
-Parts = tuple[bytes | None, bytes | None, bytes | None, bytes | None]
+
+class RawRecord(NamedTuple):
+    """The parts of a record as they stand in the file, or why there is none."""
+
+    warc_type: bytes | None = None
+    record_id: bytes | None = None
+    target_uri: bytes | None = None
+    warc_date: bytes | None = None
+    profile: bytes | None = None
+    truncated: bytes | None = None
+    http_status: bytes | None = None
+    http_head: bytes | None = None
+    payload: bytes | None = None
+    error: bytes | None = None
+
+
+# The header fields behind the first parts of a record.
+_FIELDS = (
+    b"warc-type",
+    b"warc-record-id",
+    b"warc-target-uri",
+    b"warc-date",
+    b"warc-profile",
+    b"warc-truncated",
+)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -37,33 +60,29 @@ def parse_records(files: DataFrame, content_column: str = "content") -> DataFram
     a row with only an ``error``, and reading goes on at the next record where that is possible.
     """
     ship_library(files.sparkSession)
-    schema = ", ".join(f"{name} binary" for name in _PARTS.names)
-    parts = files.select(content_column).mapInArrow(_split_files, schema)
-    parts = parts.withColumns({head: _unfolded(head) for head in ("warc_head", "http_head")})
-    status = F.regexp_extract("http_head", r"\AHTTP/\S+ +(\d{3})", 1)
-    header_lines = F.regexp_extract_all("http_head", F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
-    return parts.select(
-        F.lower(_warc_field("WARC-Type")).alias("warc_type"),
-        _warc_field("WARC-Record-ID").alias("record_id"),
-        F.btrim(_warc_field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
-        F.try_to_timestamp(_warc_field("WARC-Date")).alias("warc_date"),
-        _warc_field("WARC-Profile").alias("profile"),
-        _warc_field("WARC-Truncated").alias("truncated"),
-        status.try_cast("int").alias("http_status"),
-        F.transform(header_lines, _header).alias("http_headers"),
-        "payload",
-        F.col("error").cast("string").alias("error"),
-    )
 
-
-def _unfolded(head: str) -> Column:
-    """A header block as text, with continuation lines joined to the line before."""
-    return F.regexp_replace(F.make_valid_utf8(F.col(head).cast("string")), r"\r?\n[ \t]+", " ")
-
-
-def _warc_field(name: str) -> Column:
-    value = F.regexp_extract("warc_head", rf"(?i)\n{name}:([^\r\n]*)", 1)
-    return F.nullif(F.btrim(value, F.lit(" \t")), F.lit(""))
+    def text(part: str) -> Column:
+        return F.make_valid_utf8(F.col(part).cast("string"))
+
+    unfolded = F.regexp_replace(text("http_head"), r"\r?\n[ \t]+", " ")
+    header_lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+    schema = ", ".join(f"{name} binary" for name in RawRecord._fields)
+    return (
+        files.select(content_column)
+        .mapInArrow(_split_files, schema)
+        .select(
+            F.lower(text("warc_type")).alias("warc_type"),
+            text("record_id").alias("record_id"),
+            F.btrim(text("target_uri"), F.lit("<>")).alias("target_uri"),
+            F.try_to_timestamp(text("warc_date")).alias("warc_date"),
+            text("profile").alias("profile"),
+            text("truncated").alias("truncated"),
+            text("http_status").cast("int").alias("http_status"),
+            F.transform(header_lines, _header).alias("http_headers"),
+            "payload",
+            text("error").alias("error"),
+        )
+    )
 
 
 def _header(line: Column) -> Column:
@@ -75,51 +94,62 @@ def _header(line: Column) -> Column:
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
+    schema, pending, size = pa.schema(dict.fromkeys(RawRecord._fields, pa.binary())), [], 0
     for batch in batches:
         for content in batch.column(0).drop_null():
-            for parts in split_records(content.as_py()):
-                pending.append(parts)
-                size += sum(len(part) for part in parts if part)
+            for record in split_records(content.as_py()):
+                pending.append(record)
+                size += sum(map(len, filter(None, record)))
                 if size >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*pending, strict=True)), _PARTS)
+                    yield pa.record_batch(list(zip(*pending, strict=True)), schema)
                     pending, size = [], 0
     if pending:
-        yield pa.record_batch(list(zip(*pending, strict=True)), _PARTS)
+        yield pa.record_batch(list(zip(*pending, strict=True)), schema)
 
 
-def split_records(content: bytes) -> Iterator[Parts]:
-    """Each record's WARC head, HTTP head and payload, or an error. Unzips as it goes."""
+def split_records(content: bytes) -> Iterator[RawRecord]:
+    """The records of one file, which is unzipped as they are read."""
     stream = io.BytesIO(content)
     try:
         yield from _records(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream)
     except (gzip.BadGzipFile, EOFError, zlib.error):
-        yield None, None, None, b"damaged gzip data"
+        yield RawRecord(error=b"damaged gzip data")
 
 
-def _records(stream: BinaryIO) -> Iterator[Parts]:
+def _records(stream: BinaryIO) -> Iterator[RawRecord]:
     in_damage = False
     for line in stream:
         if line.startswith(b"WARC/"):
-            parts = _record(stream)
-            in_damage = parts[-1] is not None
-            yield parts
+            record = _record(stream)
+            in_damage = record.error is not None
+            yield record
         elif line.strip() and not in_damage:
             in_damage = True
-            yield None, None, None, b"data outside a record"
-
-
-def _record(stream: BinaryIO) -> Parts:
-    lines = [b"\n"]
-    while (line := stream.readline()).strip(b"\r\n"):
-        lines.append(line)
-    head = b"".join(lines)
-    if not (length := _BLOCK_LENGTH.search(head)):
-        return None, None, None, b"no Content-Length"
-    block = stream.read(int(length[1]))
-    if len(block) < int(length[1]):
-        return None, None, None, b"file ends inside a record"
-    if not _HOLDS_HTTP.search(head):
-        return head, None, block, None
-    gap = _BLANK_LINE.search(block)
-    return head, block[: gap.start()], block[gap.end() :], None
+            yield RawRecord(error=b"data outside a record")
+
+
+def _record(stream: BinaryIO) -> RawRecord:
+    head = _head(stream)
+    if not (length := _BLOCK_LENGTH.fullmatch(head.get(b"content-length", b""))):
+        return RawRecord(error=b"no Content-Length")
+    block = stream.read(int(length[0]))
+    if len(block) < int(length[0]):
+        return RawRecord(error=b"file ends inside a record")
+    fields = map(head.get, _FIELDS)
+    if not head.get(b"content-type", b"").lower().startswith(b"application/http"):
+        return RawRecord(*fields, payload=block)
+    status, (http_head, *body) = _STATUS.match(block), _BLANK_LINE.split(block, 1)
+    return RawRecord(*fields, status and status[1], http_head, b"".join(body))
+
+
+def _head(stream: BinaryIO) -> dict[bytes, bytes]:
+    """The header fields by lower-case name. An indented line continues the field before it."""
+    fields, name = {}, b""
+    while line := stream.readline().rstrip():
+        if line[:1].isspace():
+            value = fields.get(name, b"") + b" " + line.strip()
+        else:
+            name, _, value = line.partition(b":")
+            name = name.lower()
+        fields[name] = value.strip()
+    return fields

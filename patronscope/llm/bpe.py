@@ -3,13 +3,14 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.llm import batches
@@ -21,7 +22,7 @@ from patronscope.llm.workers import in_chunks
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Larger chunks repeat more of their words. A worker remembers this many bytes of words.
-_ENCODE_CHUNK_BYTES = 3 * 2**20
+_CHUNK_SIZE = 3 * 2**20
 _REMEMBERED_BYTES = 4 * 2**20
 
 # The settings of a tokenizer file that must be off, as they are for plain byte-level BPE.
@@ -29,40 +30,32 @@ _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix",
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
-def encode_texts(
-    docs: DataFrame,
-    tokenizer_path: str | None = None,
-    text_column: str = "text",
-    ids_column: str = "ids",
-) -> DataFrame:
-    """Add each whole text's token ids; a null or empty text has none.
+def token_ids(text_column: str, tokenizer_path: str | None = None) -> Column:
+    """Each whole text's token ids; a null or empty text has none.
 
     No special tokens are added, but one that is spelled out in a text gets its id. The tokenizer
     file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``, is read where the job starts.
     """
-    codec = _shared_codec(docs.sparkSession.sparkContext, tokenizer_path or _default_tokenizer())
-    ids = in_chunks(
-        lambda texts: codec.value.encode(texts),
-        valid_text(text_column),
-        "array<int>",
-        _ENCODE_CHUNK_BYTES,
-    )
-    return docs.withColumn(ids_column, ids)
+    return _apply(Codec.encode, valid_text(text_column), "array<int>", tokenizer_path)
 
 
-def decode_ids(
-    docs: DataFrame,
-    tokenizer_path: str | None = None,
-    ids_column: str = "ids",
-    text_column: str = "text",
-) -> DataFrame:
-    """Add the text that each row's token ids spell, special tokens included.
+def decoded_text(ids_column: str, tokenizer_path: str | None = None) -> Column:
+    """The text that each row's token ids spell, special tokens included.
 
     Null and unknown ids are skipped, a null list gives '', and bytes that aren't UTF-8 give U+FFFD.
     """
-    codec = _shared_codec(docs.sparkSession.sparkContext, tokenizer_path or _default_tokenizer())
-    texts = in_chunks(lambda ids: codec.value.decode(ids), F.col(ids_column), "string")
-    return docs.withColumn(text_column, texts)
+    return _apply(Codec.decode, F.col(ids_column), "string", tokenizer_path)
+
+
+def round_trip(text_column: str, tokenizer_path: str | None = None) -> Column:
+    """A struct of each text's ``ids`` and of what they are ``decoded`` to, from one worker."""
+    result_type = "struct<ids: array<int>, decoded: string>"
+    return _apply(Codec.round_trip, valid_text(text_column), result_type, tokenizer_path)
+
+
+def _apply(method: Callable, values: Column, result_type: str, path: str | None) -> Column:
+    codec = _shared_codec(SparkSession.active().sparkContext, path or _default_tokenizer())
+    return in_chunks(lambda chunk: method(codec.value, chunk), values, result_type, _CHUNK_SIZE)
 
 
 class Codec:
@@ -113,6 +106,10 @@ class Codec:
         texts = batches.from_bytes(data, token_bounds[list_bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
 
 def _default_tokenizer() -> str:
     if "TOKENIZER_DIR" not in os.environ:

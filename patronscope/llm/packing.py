@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronscope.llm import batches
@@ -28,18 +28,18 @@ _RUN = "units long, first_row long, end_row long, first_sequence long, per_seque
 
 def cut_pieces(
     docs: DataFrame,
+    ids: Column,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_TEXT_ID,
     id_column: str = "doc_id",
-    ids_column: str = "ids",
 ) -> DataFrame:
-    """Close each row's token ids with ``end_id`` and cut them into pieces that fit a sequence.
+    """Close each row's token ``ids`` with ``end_id`` and cut them into pieces that fit a sequence.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length``, ``ids`` and
     their checksum ``ids_crc32``. Only a document's first piece can be shorter than ``capacity``.
     Every row is a document, whatever its id; one with no ids, or null, is just ``end_id``.
     """
-    pieces = in_chunks(partial(_cut, capacity, end_id), F.col(ids_column), f"array<{_PIECE}>")
+    pieces = in_chunks(partial(_cut, capacity, end_id), ids, f"array<{_PIECE}>")
     cut = docs.select(F.col(id_column).alias("doc_id"), pieces.alias("pieces"))
     return cut.select("doc_id", F.inline("pieces"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm.bpe import decode_ids, encode_texts
+from patronscope.llm.bpe import round_trip, token_ids
 from patronscope.llm.exact_dedup import find_duplicates
 from patronscope.llm.frames import text_or_empty
 from patronscope.llm.jaccard_join import Similarity, link_similar
@@ -49,18 +49,18 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-    encoded = encode_texts(read_documents(spark, input_dir)).select("doc_id", "ids")
-    return decode_ids(encoded).select(
+    trips = read_documents(spark, input_dir).select("doc_id", round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences, without the ids."""
-    return pack_pieces(cut_pieces(encode_texts(read_documents(spark, input_dir))).drop("ids"))
+    return pack_pieces(cut_pieces(read_documents(spark, input_dir), token_ids("text")).drop("ids"))
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronscope.llm import batches
-from patronscope.llm.bpe import Codec, decode_ids, encode_texts
+from patronscope.llm.bpe import Codec, decoded_text, token_ids
 from patronscope.llm.bpe_merges import MergeRules
 from patronscope.llm.queries import token_round_trips
 from patronscope.llm.tables import read_documents
@@ -100,13 +100,12 @@ def test_only_the_words_whose_greedy_guess_is_wrong_are_merged(seed, monkeypatch
     assert remerged == {n for n, word in enumerate(words) if greedy(word) != expected[n]}
 
 
-def test_nulls_repeated_rows_and_clashing_columns(spark):
-    docs = table(spark, "ids string, text string", ("x", None), (None, "Hi"), (None, "Hi"))
-    decoded = decode_ids(encode_texts(made_up.with_clashing_columns(docs)))
-    assert rows(decoded, "ids", "text") == [([], ""), ([17250], "Hi"), ([17250], "Hi")]
-    made_up.assert_clashing_columns_kept(decoded.collect())
+def test_nulls_repeated_rows_and_unknown_ids(spark):
+    encoded = made_up.numbered(spark, [None, "Hi", "Hi"]).select(token_ids("text").alias("ids"))
+    decoded = encoded.withColumn("text", decoded_text("ids"))
+    assert rows(decoded) == [([], ""), *[([17250], "Hi")] * 2]
     odd_ids = table(spark, "ids array<int>", (None,), ([None, -1, 17250, 10**6],))
-    assert rows(decode_ids(odd_ids), "text") == [("",), ("Hi",)]
+    assert rows(odd_ids.select(decoded_text("ids"))) == [("",), ("Hi",)]
 
 
 def test_another_kind_of_tokenizer_is_refused(tokenizer_path):

@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from patronscope.llm import packing_plan
+from patronscope.llm.bpe import token_ids
 from patronscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from patronscope.llm.queries import packed_pieces
 from patronscope.llm.tables import read_documents
 from tests.llm import made_up
-from tests.support import rows, table
+from tests.support import physical_plan, rows, table
 
 
 def assert_gapless(packed, capacity: int) -> int:
@@ -67,7 +69,8 @@ def test_patterns_fill_sequences_that_best_fit_alone_cannot():
 
 def test_sequences_hold_all_ids_of_repeated_rows_and_null_ones(spark):
     docs = [(1, [5, 6, 7, 8]), (1, [5, 6, 7, 8]), (None, [9]), (2, None), (3, []), (4, [3, 3, 3])]
-    pieces = cut_pieces(table(spark, "doc_id long, ids array<int>", *docs), capacity=4, end_id=0)
+    docs = table(spark, "doc_id long, ids array<int>", *docs)
+    pieces = cut_pieces(docs, F.col("ids"), capacity=4, end_id=0)
     packed = pack_pieces(made_up.with_clashing_columns(pieces), capacity=4)
     made_up.assert_clashing_columns_kept(packed.collect())
     assert assert_gapless(packed, 4) == 5
@@ -80,5 +83,10 @@ def test_sequences_hold_all_ids_of_repeated_rows_and_null_ones(spark):
 
 def test_long_sequences_are_planned_in_units(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "array_repeat(1, int(id * 37)) AS ids")
-    packed = pack_pieces(cut_pieces(docs, 8191), 8191)
+    packed = pack_pieces(cut_pieces(docs, F.col("ids"), 8191), 8191)
     assert assert_gapless(packed, 8191) <= 1.02 * (37 * 299 * 150 + 300) / 8191
+
+
+def test_one_worker_both_encodes_and_cuts(spark):
+    pieces = cut_pieces(made_up.numbered(spark, ["Hi"]), token_ids("text"))
+    assert physical_plan(pieces).count("ArrowEvalPython") == 1

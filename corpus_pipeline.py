@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm.bpe import encode_texts
+from patronscope.llm.bpe import token_ids
 from patronscope.llm.frames import nested, store_result, unnested
 from patronscope.llm.jaccard_join import drop_similar
 from patronscope.llm.language_id import fit_languages, identify_languages
@@ -56,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ``ids`` and its place in a training sequence."""
-    return pack_pieces(cut_pieces(encode_texts(docs)))
+    return pack_pieces(cut_pieces(docs, token_ids("text")))
 
 
 STAGES = [

@@ -26,12 +26,15 @@ from patronscope.llm.components import connected_components
 from patronscope.llm.frames import nested, store, store_result, unnested
 from patronscope.llm.prefix_tree import PrefixTree
 from patronscope.llm.workers import in_chunks
-from patronscope.operators.joins import broadcast_if_small, spread_join
+from patronscope.operators.joins import PIECES_PER_PARTITION, broadcast_if_small, spread_join
+from patronscope.session import shuffle_partitions
 
 BLOCK_TOKENS = 500_000
 
 # A short set weighs this much in a block, which bounds the block's number of sets too.
 _LEAST_TOKENS = 500
+_LEAST_SETS = 32
+
 _MAX_BROADCAST_IDS = 2_000_000
 _HASH_BITS = 56
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -226,16 +229,24 @@ def _group_by_prefix(twins: DataFrame) -> DataFrame:
     )
 
 
+def _count_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
+    """Per group, enough ``blocks`` to fit in memory and to spread its share of all comparisons."""
+    groups = members.groupBy("anchor").agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.greatest("n_tokens", F.lit(_LEAST_TOKENS))).alias("weight"),
+    )
+    share = F.pow("n_rows", 2) / groups.select(F.sum(F.pow("n_rows", 2))).scalar()
+    block_pairs = share * PIECES_PER_PARTITION * shuffle_partitions(members.sparkSession)
+    to_spread = F.least(F.sqrt(2 * block_pairs), F.col("n_rows") / _LEAST_SETS)
+    blocks = F.ceil(F.greatest(F.col("weight") / block_tokens, to_spread))
+    return groups.select("anchor", "n_rows", blocks.alias("blocks"))
+
+
 def _match_blocks(
     members: DataFrame, ordered: DataFrame, similarity: Similarity, block_tokens: int
 ) -> DataFrame:
     """Match the blocks of every group, two in a task: ``doc_id``, ``n_links`` and ``linked_to``."""
-    groups = store(
-        members.groupBy("anchor").agg(
-            F.count("*").alias("n_rows"),
-            F.ceil(F.sum(F.greatest("n_tokens", F.lit(_LEAST_TOKENS))) / block_tokens).alias("blocks"),
-        )
-    )
+    groups = store(_count_blocks(members, block_tokens))
     dealt = (
         spread_join(members, groups, groups.select("anchor", "n_rows"), spread_by="doc_id")
         .join(ordered.drop("twins"), "doc_id")

@@ -6,6 +6,7 @@ fingerprint adds the signatures under random subsets of the lexicon, some of whi
 """
 
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from patronscope.llm import batches
 from patronscope.llm.frames import nested, store, unnested, valid_text
-from patronscope.llm.workers import in_chunks
+from patronscope.llm.workers import in_chunks, summary_udf
 from patronscope.operators.joins import spread_join
 
 MAX_BROADCAST_TERMS = 5_000_000
+TEXT_TO_FINGERPRINT = {"text": "fingerprint"}
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _HASHES = "array<long>"
@@ -101,24 +103,27 @@ class Lexicon:
     def fingerprint(
         self,
         docs: DataFrame,
+        columns: Mapping[str, str] = TEXT_TO_FINGERPRINT,
         subsets: Subsets = Subsets(),
         id_column: str = "doc_id",
-        text_column: str = "text",
-        result_column: str = "fingerprint",
     ) -> DataFrame:
-        """Add each whole text's fingerprint, an array with one signature per subset.
+        """Add the fingerprints of whole texts, each an array with one signature per subset.
 
-        Equal texts get equal fingerprints, and so do all texts without terms, null included. The id
-        only spreads equal texts over tasks, so it may be null or repeated.
+        ``columns`` maps text columns to the names of their results. Equal texts get equal
+        fingerprints, and so do all texts without terms, null included. The id only spreads equal
+        texts over tasks, so it may be null or repeated.
         """
         if (lexicon := self._shared) is None:
-            return self._fingerprint_by_join(docs, subsets, id_column, text_column, result_column)
+            for text, result in columns.items():
+                docs = self._fingerprint_by_join(docs, subsets, id_column, text, result)
+            return docs
 
         def compute(texts: pa.Array) -> pa.Array:
             terms, bounds = _term_sets(texts)
             return subsets.signatures(terms, bounds, _is_among(terms, lexicon.value))
 
-        return docs.withColumn(result_column, in_chunks(compute, valid_text(text_column), _HASHES))
+        of = summary_udf(compute, _HASHES)
+        return docs.withColumns({result: of(valid_text(text)) for text, result in columns.items()})
 
     def _fingerprint_by_join(
         self,

@@ -37,6 +37,17 @@ def in_chunks(
     return chunk_by_chunk.asNondeterministic()(values)
 
 
+def summary_udf(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+    """As ``in_chunks``, for small results. All its uses in one projection share a worker."""
+    ship_library(SparkSession.active())
+
+    @F.arrow_udf(result_type)
+    def summarise(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(batch[rows]) for rows in chunks(batch)])
+
+    return summarise.asNondeterministic()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, once per application, through the shared folder.
 

@@ -39,9 +39,8 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, small_dir):
     other = F.lit(docs.first().text)
 
     def mean_likeness(edited) -> float:
-        both = lexicon.fingerprint(docs.withColumn("edited", edited))
-        both = lexicon.fingerprint(both, text_column="edited", result_column="second")
-        return both.agg(F.avg(likeness(F.col("fingerprint"), F.col("second")))).first()[0]
+        both = lexicon.fingerprint(docs.withColumn("edited", edited), {"text": "a", "edited": "b"})
+        return both.agg(F.avg(likeness(F.col("a"), F.col("b")))).first()[0]
 
     reordered = F.expr("upper(array_join(reverse(split(replace(text, 'ß', 'ẞ'), ' ')), ' '))")
     assert mean_likeness(reordered) == 1

@@ -4,10 +4,13 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(spark.read.format("binaryFile").load(path))
 
 
+def stream_warc(spark: SparkSession, path: str) -> DataFrame:
+    """``read_warc`` for files of any size: a task holds some records at a time, never a whole file.
+
+    Spark lists the files and deals them out. The workers open them through PyArrow, so they must be
+    on HDFS, S3, GCS or a shared mount, and the workers must have their own credentials.
+    """
+    return _parse(spark.read.format("binaryFile").load(path).select("path"), _records_at)
+
+
 def parse_records(files: DataFrame, content_column: str = "content") -> DataFrame:
     """One row per record in a binary column of WARC files. Null or empty content has none.
 
@@ -59,6 +71,10 @@ def parse_records(files: DataFrame, content_column: str = "content") -> DataFram
     ``error``. What a record lacks, or can't be read, is null. Each damaged stretch of a file gives
     a row with only an ``error``, and reading goes on at the next record where that is possible.
     """
+    return _parse(files.select(content_column), split_records)
+
+
+def _parse(files: DataFrame, records_of: Callable) -> DataFrame:
     ship_library(files.sparkSession)
 
     def text(part: str) -> Column:
@@ -67,21 +83,17 @@ def parse_records(files: DataFrame, content_column: str = "content") -> DataFram
     unfolded = F.regexp_replace(text("http_head"), r"\r?\n[ \t]+", " ")
     header_lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
     schema = ", ".join(f"{name} binary" for name in RawRecord._fields)
-    return (
-        files.select(content_column)
-        .mapInArrow(_split_files, schema)
-        .select(
-            F.lower(text("warc_type")).alias("warc_type"),
-            text("record_id").alias("record_id"),
-            F.btrim(text("target_uri"), F.lit("<>")).alias("target_uri"),
-            F.try_to_timestamp(text("warc_date")).alias("warc_date"),
-            text("profile").alias("profile"),
-            text("truncated").alias("truncated"),
-            text("http_status").cast("int").alias("http_status"),
-            F.transform(header_lines, _header).alias("http_headers"),
-            "payload",
-            text("error").alias("error"),
-        )
+    return files.mapInArrow(partial(_split_files, records_of), schema).select(
+        F.lower(text("warc_type")).alias("warc_type"),
+        text("record_id").alias("record_id"),
+        F.btrim(text("target_uri"), F.lit("<>")).alias("target_uri"),
+        F.try_to_timestamp(text("warc_date")).alias("warc_date"),
+        text("profile").alias("profile"),
+        text("truncated").alias("truncated"),
+        text("http_status").cast("int").alias("http_status"),
+        F.transform(header_lines, _header).alias("http_headers"),
+        "payload",
+        text("error").alias("error"),
     )
 
 
@@ -93,11 +105,13 @@ def _header(line: Column) -> Column:
     )
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(
+    records_of: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema, pending, size = pa.schema(dict.fromkeys(RawRecord._fields, pa.binary())), [], 0
     for batch in batches:
-        for content in batch.column(0).drop_null():
-            for record in split_records(content.as_py()):
+        for file in batch.column(0).drop_null():
+            for record in records_of(file.as_py()):
                 pending.append(record)
                 size += sum(map(len, filter(None, record)))
                 if size >= _BATCH_BYTES:
@@ -109,9 +123,19 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def split_records(content: bytes) -> Iterator[RawRecord]:
     """The records of one file, which is unzipped as they are read."""
-    stream = io.BytesIO(content)
+    return _unzipped_records(io.BufferedReader(io.BytesIO(content)))
+
+
+def _records_at(uri: str) -> Iterator[RawRecord]:
+    # PyArrow knows S3 under one scheme only, and takes names percent-encoded.
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
+    with file_system.open_input_stream(path, compression=None) as stream:
+        yield from _unzipped_records(io.BufferedReader(stream, _BATCH_BYTES))
+
+
+def _unzipped_records(stream: io.BufferedReader) -> Iterator[RawRecord]:
     try:
-        yield from _records(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream)
+        yield from _records(gzip.open(stream) if stream.peek().startswith(_GZIP_MAGIC) else stream)
     except (gzip.BadGzipFile, EOFError, zlib.error):
         yield RawRecord(error=b"damaged gzip data")
 

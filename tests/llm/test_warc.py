@@ -3,13 +3,14 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronscope.llm import revisits
 from patronscope.llm.revisits import canonical_url, resolve_revisits
-from patronscope.llm.warc import parse_records, read_warc, split_records
+from patronscope.llm.warc import parse_records, read_warc, split_records, stream_warc
 from tests.llm import made_up
-from tests.support import rows, table
+from tests.support import rows, settings, table
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
 
@@ -46,15 +47,17 @@ def resolve(spark, *records: bytes | None):
     return resolve_revisits(made_up.with_clashing_columns(parse_records(files)))
 
 
-def test_plain_and_gzipped_files_give_back_their_payloads(spark, tmp_path):
+@pytest.mark.parametrize("reader", [read_warc, stream_warc])
+def test_plain_and_gzipped_files_give_back_their_payloads(spark, tmp_path, reader):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n" * 200_000
     records = [
         record("response", "<a>", "<http://a.test/>", 1, http(200, "A: 1", " 2", "b:", body=body)),
         b"WARC/1.0\nwarc-type: Warcinfo\nWARC-Date: never\ncontent-length: 2\n\nhi\n\n",
     ]
-    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").touch()
+    (tmp_path / "a 100%.warc").write_bytes(b"".join(records))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
-    read = read_warc(spark, str(tmp_path)).withColumn("second", F.second("warc_date"))
+    read = reader(spark, str(tmp_path)).withColumn("second", F.second("warc_date"))
     columns = ["warc_type", "target_uri", "second", "http_status", "http_headers", "payload"]
     assert rows(read, *columns) == [
         *[("response", "http://a.test/", 1, 200, [("A", "1 2"), ("b", "")], body)] * 2,
@@ -62,6 +65,14 @@ def test_plain_and_gzipped_files_give_back_their_payloads(spark, tmp_path):
     ]
 
 
+def test_streaming_reads_files_that_are_too_large_to_read_whole(spark, tmp_path):
+    records = [response(f"r{n}", "http://a.test/", n) for n in range(100)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        payloads = rows(stream_warc(spark, str(tmp_path)), "payload")
+    assert payloads == sorted((f"r{n}".encode(),) for n in range(100))
+
+
 def test_damage_is_reported_and_reading_goes_on():
     good = response("a", "http://a.test/", 1)
     damaged = b"junk\nmore\n" + good + b"WARC/1.1\r\n\r\nno length\n" + good + good[:-9]

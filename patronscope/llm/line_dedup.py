@@ -23,10 +23,14 @@ class Boilerplate:
     """A line is boilerplate when it is on more than ``ratio`` of its site's pages.
 
     It must also be on ``min_pages`` of them, or a site of few pages would lose all its text.
+
+    A page that its site repeats often looks like boilerplate from end to end, and no copy keeps any
+    of it. With ``copies_count_once``, a site's pages of equal text count as one page.
     """
 
     ratio: float = 0.01
     min_pages: int = 3
+    copies_count_once: bool = False
 
 
 def drop_boilerplate(
@@ -49,12 +53,11 @@ def drop_boilerplate(
     """
     pages = nested(docs, site=F.xxhash64(site_column), page=F.xxhash64(id_column, text_column))
     text = F.col("row")[text_column]
-    sites = store(pages.groupBy("site").agg(F.count("*").alias("n_rows")))
-    common = store(_common_lines(pages.withColumn("text", text), sites, boilerplate))
+    common = store(_common_lines(pages.withColumn("text", text), boilerplate))
     if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= max_broadcast_lines:
         pages = pages.join(F.broadcast(common), "site", "left")
     else:
-        pages = spread_join(pages, common, sites, spread_by="page", how="left")
+        pages = spread_join(pages, common, _site_sizes(pages), spread_by="page", how="left")
 
     # Spark may copy a column's expression into every use, so no lambda reads a computed array.
     def stays(line: Column) -> Column:
@@ -79,13 +82,23 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _common_lines(pages: DataFrame, sites: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+def _site_sizes(pages: DataFrame) -> DataFrame:
+    return store(pages.groupBy("site").agg(F.count("*").alias("n_rows")))
+
+
+def _common_lines(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
     """Per site, the ascending hashes of its boilerplate as ``common``.
 
     However many pages a site has, those are fewer than its mean lines per page over the ratio.
     """
+    hashes = F.array_distinct(F.transform(_lines(), _line_hash))
+    pages = pages.select("site", F.xxhash64("text").alias("content"), hashes.alias("lines"))
+    if boilerplate.copies_count_once:
+        pages = store(pages.dropDuplicates(["site", "content"]))
+    sites = _site_sizes(pages)
+    # The outer form keeps Spark from hashing the lines again just to see that there are some.
     repeated = (
-        pages.withColumn("line", F.explode(F.array_distinct(F.transform(_lines(), _line_hash))))
+        pages.withColumn("line", F.explode_outer("lines"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))

@@ -27,6 +27,18 @@ def test_a_page_counts_once_for_a_line_that_it_repeats(spark):
     assert rows(drop_boilerplate(pages), "text") == [("x",), ("x\nx\nx\nx",)]
 
 
+def test_a_much_copied_page_keeps_its_body_when_copies_count_once(spark):
+    texts = ["story\nmenu"] * 500 + ["a\nmenu", "b\nmenu", "story\nreply", None, ""]
+    pages = table(spark, PAGES, *((n, "site", text) for n, text in enumerate(texts)))
+    once = drop_boilerplate(pages, boilerplate=Boilerplate(0.4, copies_count_once=True))
+    assert rows(once.groupBy("text").count()) == [
+        *((text, 1) for text in (None, "", "a", "b")),
+        ("story", 500),
+        ("story\nreply", 1),
+    ]
+    assert drop_boilerplate(pages).where(F.col("text").contains("story")).isEmpty()
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     pages = table(spark, PAGES, *[(1, None, "x\na")] * 2, (1, None, "b\nx"), (None, None, "x\n\nc"))
     pages = made_up.with_clashing_columns(pages).withColumn("n_lines", F.lit(""))

@@ -15,7 +15,7 @@ from patronscope.llm.bpe import token_ids
 from patronscope.llm.frames import nested, store_result, unnested
 from patronscope.llm.jaccard_join import drop_similar
 from patronscope.llm.language_id import fit_languages, identify_languages
-from patronscope.llm.line_dedup import drop_boilerplate
+from patronscope.llm.line_dedup import Boilerplate, drop_boilerplate
 from patronscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from patronscope.llm.tables import read_documents
 from patronscope.session import build_session
@@ -23,6 +23,9 @@ from patronscope.sources.scratch import temporary_intermediates
 
 MIN_LANGUAGE_SCORE = 0.4
 
+# A much-copied document must reach the next stage whole, so that one copy of it can stay.
+BOILERPLATE = Boilerplate(copies_count_once=True)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or like none of the labelled languages; fill in ``lang``.
@@ -45,7 +48,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # The old text is replaced in the end, so it need not travel twice.
     pages = pages.withColumn("row", F.col("row").withField("text", F.lit("")))
     has_content = (F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S")
-    kept = drop_boilerplate(pages).where(has_content)
+    kept = drop_boilerplate(pages, boilerplate=BOILERPLATE).where(has_content)
     return unnested(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 

@@ -14,6 +14,7 @@ def planted(spark):
     alphabets = ["abcdefgh", "ijklmnop", "stuvwxyz"]
     texts = {n: (made_up.prose(200, n, alphabets[n % 3]), f"l{n % 3}") for n in range(30)}
     texts |= {30: (texts[0][0] + " added", None), 31: (made_up.prose(200, 31), None)}
+    texts |= dict.fromkeys(range(32, 36), texts[2])
     docs = [(n, f"{text}\nthe footer", lang, "site", 0) for n, (text, lang) in texts.items()]
     docs += [(40, "1 2 3", "l0", "site", 0), (41, None, None, None, None), docs[1]]
     docs += [(42, "中文字符", None, "site", 0), (43, "the footer", "l0", "site", 0)]
@@ -29,7 +30,7 @@ def test_every_stage_s_decisions_take_effect(spark, planted, tokenizer):
         assert kept.dtypes == planted.dtypes
         dropped.append(rows(docs.select("doc_id").exceptAll(kept.select("doc_id"))))
         docs = kept
-    assert dropped == [[(40,), (41,), (42,)], [(43,)], [(1,), (30,)]]
+    assert dropped == [[(40,), (41,), (42,)], [(43,)], [(n,) for n in (1, 30, 32, 33, 34, 35)]]
 
     clean = {row.doc_id: row for row in docs.collect()}
     made_up.assert_clashing_columns_kept(list(clean.values()))

@@ -6,6 +6,7 @@ so the work per URL doesn't grow with the list. Full digests then confirm each h
 """
 
 import string
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _PREFIX_HEX_DIGITS = 8
 _PAGE_KEY = ["page", "host", "path"]
 
+# Each way to cut a URL is a join of its own, so this bounds the depth of the plan.
+_MAX_CUTS_IN_PLACE = 30
+
 
 def url_host(column: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or ''."""
@@ -46,21 +50,62 @@ def judge_urls(
     A rule with a null path fits every path; one without a host or a known verdict fits nothing.
 
     A URL that no rule fits gets ``default``, as does one that is null or has no ``://``. The id
-    only spreads equal URLs over tasks, so it may be null or repeated. A list longer than
-    ``max_broadcast_rules`` is shuffled, with common expressions such as ``com/`` salted.
+    only spreads equal URLs over tasks, so it may be null or repeated.
+
+    Pages are not shuffled at all if the rules are broadcast and cut a URL in few ways. A list
+    longer than ``max_broadcast_rules`` is shuffled, with common expressions such as ``com/`` salted.
     """
     rules = store(_hashed_rules(rules))
     shape = rules.agg(
         F.count("*").alias("n_rules"),
-        F.max("n_labels").alias("n_labels"),
-        F.max("n_folders").alias("n_folders"),
+        F.zeroifnull(F.max("n_labels")).alias("n_labels"),
+        F.zeroifnull(F.max("n_folders")).alias("n_folders"),
         F.collect_set("path_length").alias("path_lengths"),
     ).first()
     located = nested(
         pages, page=F.xxhash64(id_column), host=url_host(url_column), path=url_path(url_column)
     )
+    fits_broadcast = shape.n_rules <= max_broadcast_rules
+    n_cuts = shape.n_labels * (shape.n_folders + len(shape.path_lengths))
+    if fits_broadcast and n_cuts <= _MAX_CUTS_IN_PLACE:
+        judged = _match_in_place(located, rules, shape)
+    else:
+        judged = _match_exploded(located, rules, shape, fits_broadcast)
+    return unnested(
+        judged,
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("winner.rule"),
+        verdict=F.coalesce("winner.verdict", F.lit(default)),
+    )
+
+
+def _match_in_place(located: DataFrame, rules: DataFrame, shape: Row) -> DataFrame:
+    """Add the ``winner`` by looking up one expression of the URL after another in the broadcast."""
+    candidate = F.struct("rule_digest", "precedence")
+    by_prefix = F.broadcast(rules.groupBy("prefix").agg(F.collect_set(candidate).alias("rules")))
+    confirmed = F.filter("rules", lambda rule: rule["rule_digest"] == F.col("digest"))
+    winner = F.greatest("winner", F.array_max(confirmed["precedence"]))
+
+    suffixes = [_host_suffix(F.lit(n + 1)) for n in range(shape.n_labels)]
+    prefixes = [_folder(F.lit(n + 1)) for n in range(shape.n_folders)]
+    prefixes += [_path_start(F.lit(n)) for n in shape.path_lengths]
+    judged = located.withColumn("winner", F.lit(None).cast(rules.schema["precedence"].dataType))
+    for suffix, prefix in product(suffixes, prefixes):
+        judged = (
+            _with_hashes(judged, suffix, prefix)
+            .join(by_prefix, "prefix", "left")
+            .select(*located.columns, winner.alias("winner"))
+        )
+    return judged
+
+
+def _match_exploded(
+    located: DataFrame, rules: DataFrame, shape: Row, fits_broadcast: bool
+) -> DataFrame:
+    """Add the ``winner`` by joining a row per expression, and bringing the best hit back."""
     expressions = _hashed_expressions(located, shape)
-    if shape.n_rules <= max_broadcast_rules:
+    if fits_broadcast:
         hits = expressions.join(F.broadcast(rules), "prefix")
     else:
         counts = store(expressions.groupBy("prefix").agg(F.count("*").alias("n_rows")))
@@ -70,13 +115,7 @@ def judge_urls(
         .groupBy(*_PAGE_KEY)
         .agg(F.max("precedence").alias("winner"))
     )
-    return unnested(
-        located.join(winners, _PAGE_KEY, "left"),
-        host=F.col("host"),
-        path=F.col("path"),
-        rule=F.col("winner.rule"),
-        verdict=F.coalesce("winner.verdict", F.lit(default)),
-    )
+    return located.join(winners, _PAGE_KEY, "left")
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
@@ -85,9 +124,9 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     rule, is_folder = F.concat(host, path), path.endswith("/")
     well_formed = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     usable = well_formed & F.col("verdict").isin(ALLOW, BLOCK)
-    return rules.where(usable).select(
-        _hash_prefix(F.sha2(rule, 256)).alias("prefix"),
-        F.sha2(rule, 256).alias("rule_digest"),
+    return _with_hashes(rules.select("verdict", "host", "path").where(usable), host, path).select(
+        "prefix",
+        F.col("digest").alias("rule_digest"),
         F.struct(
             F.length(rule).alias("length"),
             F.length(host).alias("host_length"),
@@ -106,26 +145,37 @@ def _hashed_expressions(located: DataFrame, shape: Row) -> DataFrame:
 
     Paths are cut after each slash, and at the lengths of the rules that don't end in one.
     """
-    host, path = F.col("host"), F.col("path")
-    suffixes = F.transform(
-        _one_to(F.least(_occurrences(host, ".") + 1, F.lit(shape.n_labels or 0))),
-        lambda n: F.call_function("substring_index", host, F.lit("."), -n),
-    )
-    folders = F.transform(
-        _one_to(F.least(_occurrences(path, "/"), F.lit(shape.n_folders or 0))),
-        lambda n: F.concat(F.call_function("substring_index", path, F.lit("/"), n), F.lit("/")),
-    )
-    starts = F.transform(F.lit(shape.path_lengths).cast("array<int>"), lambda n: F.left(path, n))
-    return (
-        located.select(*_PAGE_KEY, F.explode(suffixes).alias("host_suffix"))
+    n_labels = F.least(_occurrences(F.col("host"), ".") + 1, F.lit(shape.n_labels))
+    n_folders = F.least(_occurrences(F.col("path"), "/"), F.lit(shape.n_folders))
+    folders = F.transform(_one_to(n_folders), _folder)
+    starts = F.transform(F.lit(shape.path_lengths).cast("array<int>"), _path_start)
+    cut = (
+        located.select(*_PAGE_KEY)
+        .withColumn("host_suffix", F.explode(F.transform(_one_to(n_labels), _host_suffix)))
         .withColumn("path_prefix", F.explode(F.array_union(folders, starts)))
-        .select(*_PAGE_KEY, F.sha2(F.concat("host_suffix", "path_prefix"), 256).alias("digest"))
-        .withColumn("prefix", _hash_prefix(F.col("digest")))
     )
+    return _with_hashes(cut, F.col("host_suffix"), F.col("path_prefix"))
+
+
+def _host_suffix(n_labels: Column) -> Column:
+    return F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+
+
+def _folder(n_slashes: Column) -> Column:
+    """The path up to and including that slash; null if it has fewer."""
+    before = F.call_function("substring_index", F.col("path"), F.lit("/"), n_slashes)
+    return F.when(before != F.col("path"), F.concat(before, F.lit("/")))
+
+
+def _path_start(length: Column) -> Column:
+    return F.left(F.col("path"), length)
 
 
-def _hash_prefix(digest: Column) -> Column:
-    return F.conv(F.substring(digest, 1, _PREFIX_HEX_DIGITS), 16, 10).cast("long")
+def _with_hashes(df: DataFrame, host_suffix: Column, path_prefix: Column) -> DataFrame:
+    """Add the expression's ``digest`` and, as a number, the ``prefix`` of that."""
+    prefix = F.conv(F.substring("digest", 1, _PREFIX_HEX_DIGITS), 16, 10).cast("long")
+    digest = F.sha2(F.concat(host_suffix, path_prefix), 256)
+    return df.withColumn("digest", digest).withColumn("prefix", prefix)
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -3,6 +3,7 @@ import random
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronscope.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from tests.llm import made_up
@@ -20,8 +21,8 @@ def deciding_rule(host: str, path: str, rules: list[tuple]) -> tuple[str | None,
     return max(fitting)[-2:] if fitting else (None, ALLOW)
 
 
-@pytest.mark.parametrize("max_broadcast_rules", [0, 1000])
-def test_verdicts_equal_trying_every_rule(spark, max_broadcast_rules):
+@pytest.mark.parametrize(("max_broadcast_rules", "n_labels"), [(0, 1), (1000, 1), (1000, 40)])
+def test_verdicts_equal_trying_every_rule(spark, max_broadcast_rules, n_labels):
     draw = random.Random(1)
 
     def place() -> tuple[str, str]:
@@ -29,7 +30,8 @@ def test_verdicts_equal_trying_every_rule(spark, max_broadcast_rules):
         return host, ("/" + "".join(draw.choices("xy/", k=4)))[: draw.randint(0, 5)]
 
     rules = [(draw.choice([ALLOW, BLOCK]), *place()) for _ in range(60)]
-    places = [place() for _ in range(500)]
+    rules.append((BLOCK, ".".join("a" * n_labels), "/"))
+    places = [place() for _ in range(500)] + [(".".join("a" * 50), "/x")]
     pages = table(spark, PAGES, *((n, f"http://{h}{p}?q") for n, (h, p) in enumerate(places)))
     judged = judge_urls(
         pages, table(spark, RULE_SCHEMA, *rules), max_broadcast_rules=max_broadcast_rules
@@ -39,6 +41,15 @@ def test_verdicts_equal_trying_every_rule(spark, max_broadcast_rules):
     assert "Python" not in physical_plan(judged)
 
 
+def test_a_short_list_judges_the_pages_without_shuffling_them(spark):
+    pages = spark.range(100).selectExpr("id AS page_id", "concat('http://a.test/', id) AS url")
+    rules = table(spark, RULE_SCHEMA, (BLOCK, "test", "/"), (ALLOW, "a.test", "/1"))
+    judged = judge_urls(pages.withColumn("before", F.spark_partition_id()), rules)
+    placed = rows(judged.select("verdict", F.col("before") == F.spark_partition_id()))
+    assert placed == [(ALLOW, True)] * 11 + [(BLOCK, True)] * 89
+    assert "hashpartitioning(page" not in physical_plan(judged)
+
+
 def test_a_host_that_only_shares_a_hash_prefix_with_a_rule_is_not_blocked(spark):
     seen = {}
     for number in count():

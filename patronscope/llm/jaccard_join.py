@@ -8,11 +8,13 @@
    prefix shingles, and a large group is cut into blocks.
 4. A task stores one block in a prefix tree and sends another down it. It returns no pairs, only
    each set's number of links and enough links to keep the sets connected.
+5. Where only components are wanted, sets that are already connected are not compared again.
 
 Shingles are compared by 56-bit hashes.
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +37,9 @@ BLOCK_TOKENS = 500_000
 _LEAST_TOKENS = 500
 _LEAST_SETS = 32
 
+# With up to this many blocks, matching all their pairs costs no more than two passes would.
+_FEW_BLOCKS = 4
+
 _MAX_BROADCAST_IDS = 2_000_000
 _HASH_BITS = 56
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -73,9 +78,23 @@ def link_similar(
     A document is known by its integer id. Of rows that share one, that with the greatest text
     counts, and rows without one are left out. No task holds much over twice ``block_tokens``.
     """
-    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
-    texts = texts.where(F.col("doc_id").isNotNull())
-    return store_result(docs.sparkSession, partial(_link, texts, similarity, block_tokens))
+    link = partial(_link, _texts(docs, id_column, text_column), similarity, block_tokens)
+    return store_result(docs.sparkSession, partial(link, _every_link))
+
+
+def group_similar(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """``link_similar`` without ``n_links``, and with exactly the same components.
+
+    Counting the links of m near copies takes m² comparisons; connecting them is about linear.
+    """
+    link = partial(_link, _texts(docs, id_column, text_column), similarity, block_tokens)
+    return store_result(docs.sparkSession, lambda: link(_connecting_links).drop("n_links"))
 
 
 def drop_similar(
@@ -85,14 +104,21 @@ def drop_similar(
     text_column: str = "text",
 ) -> DataFrame:
     """One row of each component: that with the smallest id. Rows without an id all stay."""
-    linked = link_similar(docs, similarity, id_column, text_column)
-    copies = linked.where("doc_id != component_id").select("doc_id")
+    grouped = group_similar(docs, similarity, id_column, text_column)
+    copies = grouped.where("doc_id != component_id").select("doc_id")
     copies = broadcast_if_small(copies, _MAX_BROADCAST_IDS)
     rows = nested(_one_row_per_id(docs, id_column, text_column), doc_id=F.col(id_column))
     return unnested(rows.join(copies, "doc_id", "left_anti"))
 
 
-def _link(texts: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
+    return texts.where(F.col("doc_id").isNotNull())
+
+
+def _link(
+    texts: DataFrame, similarity: Similarity, block_tokens: int, find_links: Callable
+) -> DataFrame:
     texts = _one_row_per_id(texts, "doc_id", "text")
     loners = store(_proven_loners(texts, similarity))
     others = store(texts.select("doc_id").join(loners, "doc_id", "left_anti"))
@@ -101,7 +127,8 @@ def _link(texts: DataFrame, similarity: Similarity, block_tokens: int) -> DataFr
     ordered = store(_order_globally(sets, similarity))
     twins = store(_merge_twins(ordered, similarity))
     members = store(_group_by_prefix(twins))
-    found = store(_match_blocks(members, ordered, similarity, block_tokens))
+    groups = store(_count_blocks(members, block_tokens))
+    found = store(find_links(members, groups, partial(_match_blocks, ordered, similarity)))
     linked = spread_join(
         ordered.select("doc_id", "twins"),
         _links_of_twins(twins, found, similarity),
@@ -229,12 +256,16 @@ def _group_by_prefix(twins: DataFrame) -> DataFrame:
     )
 
 
-def _count_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
-    """Per group, enough ``blocks`` to fit in memory and to spread its share of all comparisons."""
-    groups = members.groupBy("anchor").agg(
+def _weigh(members: DataFrame, *key: str) -> DataFrame:
+    return members.groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.sum(F.greatest("n_tokens", F.lit(_LEAST_TOKENS))).alias("weight"),
     )
+
+
+def _count_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
+    """Per group, enough ``blocks`` to fit in memory and to spread its share of all comparisons."""
+    groups = _weigh(members, "anchor")
     share = F.pow("n_rows", 2) / groups.select(F.sum(F.pow("n_rows", 2))).scalar()
     block_pairs = share * PIECES_PER_PARTITION * shuffle_partitions(members.sparkSession)
     to_spread = F.least(F.sqrt(2 * block_pairs), F.col("n_rows") / _LEAST_SETS)
@@ -242,18 +273,80 @@ def _count_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
     return groups.select("anchor", "n_rows", blocks.alias("blocks"))
 
 
+def _in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    sizes = groups.select("anchor", "n_rows")
+    return spread_join(members, groups.drop("n_rows"), sizes, spread_by="doc_id")
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.hash("doc_id"), blocks)
+
+
+def _every_link(members: DataFrame, groups: DataFrame, match: Callable) -> DataFrame:
+    """Every block of a group meets every other."""
+    return match(_in_groups(members, groups), _one_of(F.col("blocks")), F.col("blocks"))
+
+
+def _connecting_links(members: DataFrame, groups: DataFrame, match: Callable) -> DataFrame:
+    """Enough links for the components of ``_every_link``.
+
+    The blocks of a large group meet only its first block to begin with. That connects most near
+    copies, as each needs just one link into it.
+    """
+    blocks = F.col("blocks")
+    block, is_large = _one_of(blocks), blocks > _FEW_BLOCKS
+    n_met = F.when(is_large & (block > 0), 1).otherwise(blocks)
+    first_links = match(_in_groups(members, groups), block, n_met)
+    if groups.where(is_large).isEmpty():
+        return first_links
+    known = connected_components(first_links.drop("n_links")).toDF("doc_id", "linked_to")
+    unfinished = store(
+        _in_groups(members, groups.where(is_large))
+        .join(known, "doc_id", "left")
+        .withColumn("linked_to", F.coalesce("linked_to", "doc_id"))
+    )
+    last_links = _links_outside_cores(unfinished, match)
+    return last_links.unionByName(known.withColumn("n_links", F.lit(1)))
+
+
+def _links_outside_cores(members: DataFrame, match: Callable) -> DataFrame:
+    """All links but those within a group's core: the heaviest part that is known to be connected.
+
+    The other sets fill the group's first, open blocks, which meet every block.
+    """
+    parts = _weigh(members, "anchor", "blocks", "linked_to")
+    share_outside = (F.sum("weight") - F.max("weight")) / F.sum("weight")
+    cores = store(
+        parts.groupBy("anchor")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max(F.struct("weight", "linked_to"))["linked_to"].alias("core"),
+            F.ceil(F.max("blocks") * share_outside).alias("n_open"),
+        )
+        .where("n_open > 0")
+    )
+    in_core, blocks, n_open = F.col("linked_to") == F.col("core"), F.col("blocks"), F.col("n_open")
+    return match(
+        _in_groups(members, cores),
+        F.when(in_core, n_open + _one_of(blocks)).otherwise(_one_of(n_open)),
+        F.when(in_core, n_open).otherwise(n_open + blocks),
+    )
+
+
 def _match_blocks(
-    members: DataFrame, ordered: DataFrame, similarity: Similarity, block_tokens: int
+    ordered: DataFrame, similarity: Similarity, members: DataFrame, block: Column, n_met: Column
 ) -> DataFrame:
-    """Match the blocks of every group, two in a task: ``doc_id``, ``n_links`` and ``linked_to``."""
-    groups = store(_count_blocks(members, block_tokens))
+    """Match each ``block`` with the first ``n_met`` of its group, which must meet it in turn.
+
+    A task takes two blocks, and gives ``doc_id``, ``n_links`` and ``linked_to``.
+    """
     dealt = (
-        spread_join(members, groups, groups.select("anchor", "n_rows"), spread_by="doc_id")
+        members.withColumns({"block": block, "n_met": n_met})
+        .select("anchor", "doc_id", "n_docs", "leads", "block", "n_met")
         .join(ordered.drop("twins"), "doc_id")
-        .withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"stored": F.least("block", "other"), "probing": F.greatest("block", "other")})
-        .drop("n_rows", "blocks", "other")
+        .drop("n_met", "other")
     )
     return dealt.groupBy("anchor", "stored", "probing").applyInArrow(
         lambda sets: _match(sets, similarity.percent), "doc_id long, n_links long, linked_to long"

@@ -4,9 +4,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from patronscope.llm import jaccard_join
 from patronscope.llm.components import connected_components
-from patronscope.llm.jaccard_join import BLOCK_TOKENS, Similarity, drop_similar, link_similar
+from patronscope.llm.jaccard_join import (
+    BLOCK_TOKENS,
+    Similarity,
+    drop_similar,
+    group_similar,
+    link_similar,
+)
 from patronscope.llm.prefix_tree import PrefixTree
 from tests.llm import made_up
 from tests.support import rows, table
@@ -60,6 +68,35 @@ def test_the_join_equals_comparing_all_pairs(spark, similarity, block_tokens):
     assert rows(linked) == compare_all_pairs(texts, similarity)
 
 
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """For each pass of the join, how many sets it sends to the prefix trees."""
+    counts, match_blocks = [], jaccard_join._match_blocks
+
+    def counting(ordered, similarity, members, block, n_met):
+        counts.append(members.agg(F.sum(n_met)).first()[0] or 0)
+        return match_blocks(ordered, similarity, members, block, n_met)
+
+    monkeypatch.setattr(jaccard_join, "_match_blocks", counting)
+    return counts
+
+
+def test_grouping_in_two_passes_gives_the_components_of_all_pairs(spark, sets_sent):
+    similarity, texts = Similarity(3, 90), edited_families(90)
+    grouped = group_similar(made_up.numbered(spark, texts), similarity, block_tokens=1000)
+    assert rows(grouped) == [row[:3] for row in compare_all_pairs(texts, similarity)]
+    assert len(sets_sent) == 2 and all(sets_sent)
+
+
+def test_grouping_a_large_family_of_different_near_copies_takes_linear_work(spark, sets_sent):
+    draw, words = random.Random(1), made_up.prose(200, 1).split()
+    omissions = [draw.sample(range(200), 2) for _ in range(4000)]
+    texts = [" ".join(w for n, w in enumerate(words) if n not in gone) for gone in omissions]
+    grouped = group_similar(made_up.numbered(spark, texts), block_tokens=25_000)
+    assert rows(grouped.groupBy("component_id").count()) == [(0, 4000)]
+    assert sum(sets_sent) < 20 * len(texts)
+
+
 def test_large_groups_of_copies_and_filled_in_templates_cost_no_pairs(spark):
     template = made_up.prose(30, 1)
     text = f"if(id % 2 = 0, 'the very same', concat('{template} number', id))"

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.llm.frames import nested, store, text_or_empty, unnested
+from patronscope.llm.frames import nested, store, text_digest, unnested
 from patronscope.operators.joins import spread_join
 
 _WORD_BITS = 64
@@ -80,7 +80,7 @@ def find_duplicates(
     largest id stays, and a null id is the smallest. A repeated row counts in ``group_size`` each
     time, and all its repeats get the same answer. The texts are read once.
     """
-    rows = store(docs.select(id_column, _digest(text_column)).toDF("doc_id", "digest"))
+    rows = store(docs.select(id_column, text_digest(text_column)).toDF("doc_id", "digest"))
     suspects, unique = repeats.split(rows)
     groups = store(
         suspects.groupBy("digest").agg(
@@ -105,10 +105,7 @@ def drop_duplicates(
     repeats: RepeatFilter = RepeatFilter(),
 ) -> DataFrame:
     """The whole rows that ``find_duplicates`` keeps: exactly one per text, also if rows repeat."""
-    suspects, unique = repeats.split(nested(docs, id=F.col(id_column), digest=_digest(text_column)))
+    rows = nested(docs, id=F.col(id_column), digest=text_digest(text_column))
+    suspects, unique = repeats.split(rows)
     winners = suspects.groupBy("digest").agg(F.max_by("row", F.struct("id")).alias("row"))
     return unnested(winners.select("row").union(unique.select("row")))
-
-
-def _digest(text_column: str) -> Column:
-    return F.unhex(F.sha2(text_or_empty(text_column), 256))

@@ -20,6 +20,11 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
 
+def text_digest(column: str) -> Column:
+    """The 32 bytes of the text's SHA-256; null counts as empty."""
+    return F.unhex(F.sha2(text_or_empty(column), 256))
+
+
 def nested(df: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no ``working`` name can clash."""
     return df.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

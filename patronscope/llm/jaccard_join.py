@@ -1,9 +1,9 @@
 """An exact similarity self-join on word shingles, by prefix trees.
 
-1. Documents with too many shingles that nobody else has can't be similar to any other. A count
-   over the start of the hash order proves that for most of a corpus.
+1. Equal texts count as one. A text with too many shingles that no other has can't be similar to
+   any. A count over the start of the hash order proves that for most of a corpus.
 2. The other sets are put in one global order, rare shingles first. Twins, which differ at most in
-   shingles of their own, go on as one set; exact copies and filled-in templates are such twins.
+   shingles of their own, go on as one set; filled-in templates are such twins.
 3. Two similar sets share a shingle in their prefixes. Every set goes to the groups that own its
    prefix shingles, and a large group is cut into blocks.
 4. A task stores one block in a prefix tree and sends another down it. It returns no pairs, only
@@ -20,12 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronscope.llm import batches
 from patronscope.llm.components import connected_components
-from patronscope.llm.frames import nested, store, store_result, unnested
+from patronscope.llm.frames import nested, store, store_result, text_digest, text_or_empty, unnested
 from patronscope.llm.prefix_tree import PrefixTree
 from patronscope.llm.workers import in_chunks
 from patronscope.operators.joins import PIECES_PER_PARTITION, broadcast_if_small, spread_join
@@ -119,12 +119,13 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _link(
     texts: DataFrame, similarity: Similarity, block_tokens: int, find_links: Callable
 ) -> DataFrame:
-    texts = _one_row_per_id(texts, "doc_id", "text")
-    loners = store(_proven_loners(texts, similarity))
-    others = store(texts.select("doc_id").join(loners, "doc_id", "left_anti"))
+    texts = _one_row_per_id(texts, "doc_id", "text").withColumn("content", _content_key())
+    docs = store(texts.select("doc_id", "content", text_digest("text").alias("digest")))
+    originals = store(_distinct_texts(docs, _proven_loners(texts, similarity)))
+    others = originals.where("lone_size IS NULL").selectExpr("doc_id", "n_rows AS n_copies")
     others = broadcast_if_small(others, _MAX_BROADCAST_IDS)
-    sets = store(_shingle(texts.join(others, "doc_id", "left_semi"), similarity))
-    ordered = store(_order_globally(sets, similarity))
+    sets = store(_shingle(texts.join(others, "doc_id", "left_semi"), "doc_id", similarity))
+    ordered = store(_order_globally(sets, similarity).join(others, "doc_id"))
     twins = store(_merge_twins(ordered, similarity))
     members = store(_group_by_prefix(twins))
     groups = store(_count_blocks(members, block_tokens))
@@ -132,18 +133,46 @@ def _link(
     linked = spread_join(
         ordered.select("doc_id", "twins"),
         _links_of_twins(twins, found, similarity),
-        twins.select("twins", F.col("n_docs").alias("n_rows")),
+        twins.select("twins", "n_rows"),
         spread_by="doc_id",
     )
+    joined = sets.select("doc_id", "size").join(linked, "doc_id", "left")
+    return _for_every_copy(docs, originals, joined)
+
+
+def _content_key() -> Column:
+    """A text's name in the count of shingles, where its digest would take too much room."""
+    return F.xxhash64(text_or_empty("text"))
+
+
+def _distinct_texts(docs: DataFrame, loners: DataFrame) -> DataFrame:
+    """Per ``digest``: the smallest ``doc_id``, ``n_rows`` and, if proven alone, ``lone_size``.
+
+    Different texts that happen to share a content key were counted together, so they have no proof.
+    """
+    owns_key = F.count("*").over(Window.partitionBy("content")) == 1
     return (
-        loners.unionByName(sets.select("doc_id", "size"))
-        .join(linked, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        docs.groupBy("content", "digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+        .join(loners, "content", "left")
+        .select("digest", "doc_id", "n_rows", F.when(owns_key, F.col("size")).alias("lone_size"))
+    )
+
+
+def _for_every_copy(docs: DataFrame, originals: DataFrame, joined: DataFrame) -> DataFrame:
+    """Give each document the result of its text. Copies link to each other if they have a word."""
+    results = originals.join(joined, "doc_id", "left").select(
+        "digest",
+        F.coalesce("lone_size", "size").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component"),
+        (F.zeroifnull("n_outward") + F.coalesce("n_alike", "n_rows") - 1).alias("n_links"),
+    )
+    copies, has_words = originals.select("digest", "n_rows"), F.col("n_shingles") > 0
+    return spread_join(docs, results, copies, spread_by="doc_id").select(
+        "doc_id",
+        "n_shingles",
+        F.when(has_words, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
 
 
@@ -161,11 +190,11 @@ def _one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     return unnested(rows.join(repeated, "id", "left_anti")).union(unnested(winners))
 
 
-def _shingle(texts: DataFrame, similarity: Similarity, reach: float = 1.0) -> DataFrame:
+def _shingle(texts: DataFrame, key: str, similarity: Similarity, reach: float = 1.0) -> DataFrame:
     """Each whole set's ``size``, and its ``shingles`` in the first ``reach`` of the hash order."""
     compute = partial(_shingle_sets, similarity.shingle_words, int(reach * 2**_HASH_BITS))
     sets = in_chunks(compute, F.col("text"), "struct<size: long, shingles: array<long>>")
-    return texts.select("doc_id", sets.alias("set")).select("doc_id", "set.*")
+    return texts.select(key, sets.alias("set")).select(key, "set.*")
 
 
 def _shingle_sets(width: int, below: int, texts: pa.Array) -> pa.Array:
@@ -186,22 +215,22 @@ def _shingle_sets(width: int, below: int, texts: pa.Array) -> pa.Array:
 
 
 def _proven_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Documents with so many shingles of their own that too few are left to share.
+    """The ``content`` of texts with so many shingles of their own that too few are left to share.
 
     The shingles of all documents are counted over twice the share of the hash order that a link can
-    do without. A document that isn't proven alone by those takes part in the join.
+    do without. A text that isn't proven alone by those takes part in the join.
     """
     reach = min(1.0, max(0.02, 2 * (100 - similarity.percent) / 100))
     return (
-        _shingle(texts, similarity, reach)
-        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
+        _shingle(texts, "content", similarity, reach)
+        .select("content", "size", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_docs"), *(F.max(c).alias(c) for c in ("doc_id", "size")))
-        .where("n_docs = 1")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("n_own"))
+        .agg(F.min("content").alias("lowest"), *(F.max(c).alias(c) for c in ("content", "size")))
+        .where("lowest = content")
+        .groupBy("content")
+        .agg(F.count("*").alias("n_own"), F.max("size").alias("size"))
         .where(F.col("size") - F.col("n_own") < similarity.least_overlap(F.col("size")))
-        .select("doc_id", "size")
+        .select("content", "size")
     )
 
 
@@ -232,7 +261,8 @@ def _merge_twins(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     prefix_length = F.size("tokens") - similarity.least_overlap(F.col("size")) + 1
     return ordered.groupBy("twins", "size", F.size("tokens").alias("n_tokens")).agg(
         F.min("doc_id").alias("doc_id"),
-        F.count("*").alias("n_docs"),
+        F.count("*").alias("n_rows"),
+        F.sum("n_copies").alias("n_docs"),
         F.first(F.slice("tokens", 1, prefix_length.cast("int"))).alias("prefix"),
     )
 
@@ -343,7 +373,7 @@ def _match_blocks(
     dealt = (
         members.withColumns({"block": block, "n_met": n_met})
         .select("anchor", "doc_id", "n_docs", "leads", "block", "n_met")
-        .join(ordered.drop("twins"), "doc_id")
+        .join(ordered.select("doc_id", "size", "tokens"), "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"stored": F.least("block", "other"), "probing": F.greatest("block", "other")})
         .drop("n_met", "other")
@@ -377,16 +407,23 @@ def _match(sets: pa.Table, percent: int) -> pa.Table:
 
 
 def _links_of_twins(twins: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
-    """``n_links`` and ``component`` of the twins that link to other sets or to each other."""
+    """The ``component`` of the twins that link to other sets or to each other.
+
+    ``n_outward`` counts the documents of those other sets, and ``n_alike`` the twins' own documents
+    if they all link to each other. Either is null otherwise.
+    """
     outward = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_outward"))
     components = connected_components(found.select("doc_id", "linked_to"))
     union = 2 * F.col("size") - F.col("n_tokens")
     alike = 100 * F.col("n_tokens").cast("long") >= similarity.percent * union
-    n_links = F.coalesce("n_outward", F.lit(0)) + F.when(alike, F.col("n_docs") - 1).otherwise(0)
     return (
         twins.join(outward, "doc_id", "left")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("twins", n_links, F.coalesce("component", "doc_id"))
-        .toDF("twins", "n_links", "component")
-        .where("n_links > 0")
+        .where(alike | F.col("n_outward").isNotNull())
+        .select(
+            "twins",
+            "n_outward",
+            F.when(alike, F.col("n_docs")).alias("n_alike"),
+            F.coalesce("component", "doc_id").alias("component"),
+        )
     )

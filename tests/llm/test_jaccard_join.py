@@ -105,6 +105,29 @@ def test_large_groups_of_copies_and_filled_in_templates_cost_no_pairs(spark):
     assert rows(groups) == [(0, 29_999, 30_000), (1, 29_999, 30_000)]
 
 
+def test_copies_enter_the_join_once_and_only_if_another_text_is_near(spark, monkeypatch):
+    entered, order_globally = [], jaccard_join._order_globally
+
+    def recording(sets, similarity):
+        entered.extend(rows(sets, "doc_id"))
+        return order_globally(sets, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_order_globally", recording)
+    lone, edited = made_up.prose(300, 1), made_up.prose(300, 2)
+    texts = [lone, edited, f"{edited} more"] * 20
+    linked = link_similar(made_up.numbered(spark, texts))
+    assert rows(linked) == compare_all_pairs(texts, Similarity())
+    assert entered == [(1,), (2,)]
+
+
+def test_different_texts_with_one_content_key_keep_their_own_results(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_content_key", lambda: F.length("text") % 3)
+    texts = [made_up.prose(50 + 10 * n, n) + end for n in range(6) for end in ("", "", " more")]
+    texts += [made_up.prose(400, n) for n in range(10, 20)]
+    linked = link_similar(made_up.numbered(spark, texts))
+    assert rows(linked) == compare_all_pairs(texts, Similarity())
+
+
 def test_dropping_with_repeated_ids_null_ids_and_clashing_columns(spark):
     odd = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "a b"), (3, "z"), (None, "a b"), (4, None)]
     docs = table(spark, "doc_id long, text string", *odd, (5, ""))

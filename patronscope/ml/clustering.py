@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently
 from patronscope.ml.encoding import feature_columns, feature_names
-from patronscope.ml.layout import lay_out_for_fitting
+from patronscope.ml.layout import fitting_partitions, lay_out_for_fitting
 from patronscope.sources.small import collect_at_most, literal_table
 
 MAX_ITERATIONS = 300
@@ -172,7 +172,7 @@ def fit_kmeans(
     if n_rows == 0:
         return {k: Clustering(centres([]), 0.0) for k in ks}
     vectors = matrix.select(key, array_to_vector(F.array(*names)).alias("features"))
-    vectors = lay_out_for_fitting(vectors, [key], n_rows)
+    vectors = lay_out_for_fitting(vectors, [key], fitting_partitions(n_rows))
 
     def fit(attempt: tuple[int, int]) -> Clustering:
         k, restart = attempt

@@ -5,6 +5,7 @@ import pytest
 from patronscope.ml import tuning
 from patronscope.ml.classifiers import DecisionTree, fit_classifier
 from patronscope.ml.layout import MAX_ROWS_PER_TASK, classifier_partitions
+from patronscope.plans import models
 
 STUMP = DecisionTree(max_depth=1)
 
@@ -37,3 +38,16 @@ def test_a_search_fits_on_all_rows_in_few_tasks(labelled, monkeypatch):
     grid = {"max_depth": [1]}
     result = tuning.random_search(labelled, features, ["pk_cid"], STUMP, grid, n_folds=2)
     assert (seen, result.n_rows, result.refit_accuracy) == ([2], 30_000, 1.0)
+
+
+def test_product_models_share_the_tasks(spark, monkeypatch):
+    seen, products = watch_partitions(monkeypatch, models), ["loans", "funds"]
+    marked = spark.range(130_000).selectExpr(
+        "explode(array('loans', 'funds')) AS product",
+        "id AS pk_cid",
+        "int(id % 5) AS products_holding_sum",
+        "int(id % 5 > 2) AS label",
+        "true AS trained_on",
+    )
+    models.fit_product_models(marked, products, models.Training(STUMP))
+    assert seen == [2, 2] and classifier_partitions(130_000) == 3

@@ -9,7 +9,7 @@ from patronscope.functions.dates import seniority
 from patronscope.functions.products import flags_other_than, holding_category, holding_count
 from patronscope.operators.categories import Pooling, top_values
 from patronscope.operators.imputation import impute_mode
-from patronscope.operators.joins import join_all, salted_join
+from patronscope.operators.joins import broadcast_if_small, join_all, salted_join, spread_join
 from patronscope.plans.snapshots import activity_rows, eligible_rows, impute_salary
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
@@ -130,11 +130,30 @@ def _clean(rows: DataFrame, wanted: Sequence[str], weight: str | None = None) ->
 
 
 def _add_seniority(cleaned: DataFrame, rows: DataFrame) -> DataFrame:
-    """Join each customer's seniority on; a window would send a pooled account to one task."""
-    seniorities = materialize(
-        rows.groupBy("pk_cid").agg(seniority(F.min("entry_date")).alias("customer_seniority"))
+    """Add each customer's seniority, without shuffling the rows that tell it themselves.
+
+    A row's own entry date decides, unless the customer's dates disagree. Rows without one are
+    joined to their customer; a window would send a pooled account to one task.
+    """
+    name, undated = "customer_seniority", F.isnull("entry_date")
+    earliest, latest = seniority(F.min("entry_date")), seniority(F.max("entry_date"))
+    in_doubt = materialize(
+        rows.groupBy("pk_cid")
+        .agg(
+            earliest.alias(name),
+            (earliest != latest).alias("disagree"),
+            F.count_if(undated).alias("n_rows"),
+        )
+        .where("disagree OR n_rows > 0")
+    )
+    overruled = broadcast_if_small(in_doubt.where("disagree").select("pk_cid", name))
+    dated = (
+        cleaned.where(~undated)
+        .join(overruled, "pk_cid", "left")
+        .withColumn(name, F.coalesce(name, seniority("entry_date")))
     )
     # Rows of the whole panel differ in their row numbers, rows of counts in their values.
-    identity = [name for name in rows.columns if name in _ROW_NUMBERS] or rows.columns
-    identified = cleaned.withColumn("_row", F.xxhash64(*identity))
-    return salted_join({"_row": identified}, ["pk_cid"], [seniorities])
+    identity = [column for column in rows.columns if column in _ROW_NUMBERS] or rows.columns
+    identified = cleaned.where(undated).withColumn("_row", F.xxhash64(*identity))
+    lookup, counts = (in_doubt.select("pk_cid", column) for column in (name, "n_rows"))
+    return dated.unionByName(spread_join(identified, lookup, counts, "_row").drop("_row"))

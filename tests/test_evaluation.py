@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from patronscope.operators import evaluation
-from tests.support import pairwise_auc, rows, table, to_pandas
+from tests.support import pairwise_auc, physical_plan, rows, table, to_pandas
 
 
 def scored(spark, **groups):
@@ -86,3 +86,12 @@ def test_classification_report(spark):
     assert report["a", "macro avg"] == pytest.approx((0.75, 5 / 6, 11 / 15, 4, 0.75))
     assert report["a", "weighted avg"] == pytest.approx((0.875, 0.75, 23 / 30, 4, 0.75))
     assert report["zeros", "1"] == (0, 0, 0, 0, 1)
+
+
+def test_metrics_take_more_tasks_for_more_scores_and_stay_exact(spark, noisy):
+    df = scored(spark, a=zip(*noisy, strict=True)).repartition(3)
+    metrics = evaluation.classifier_metrics(df, ["g"], scores_per_task=125)
+    tasks = max(72, spark.sparkContext.defaultParallelism)
+    assert physical_plan(metrics).count(f", {tasks}), REPARTITION_BY_NUM") == 3
+    (result,) = metrics.collect()
+    assert (result.n_rows, result.auc) == (9000, pytest.approx(pairwise_auc(*noisy), abs=1e-12))

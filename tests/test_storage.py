@@ -124,3 +124,18 @@ def test_many_tasks_write_one_file_per_small_month(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200"}):
         store.replace(history.toDF("id", "month"))
     assert len(store.read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize(("max_keys", "shuffled"), [(1, False), (0, True)])
+def test_keys_of_a_new_month_shuffle_no_stored_row(
+    spark, tmp_path, monkeypatch, max_keys, shuffled
+):
+    ledger = VersionedTable(spark, str(tmp_path), "month")
+    ledger.replace(table(spark, LEDGER, (1, JANUARY, 1), (2, JANUARY, 2)))
+    delivered = [(1, JANUARY, 9), *((number, MARCH, 0) for number in range(5))]
+    monkeypatch.setattr("patronscope.sources.stores.MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(ledger, "_by_month", Mock(wraps=ledger._by_month))
+    removed = ledger.replace_keys(table(spark, LEDGER, *delivered), ["id", "month"])
+    assert rows(removed) == [(1, JANUARY, 1)]
+    assert rows(ledger.read()) == sorted([*delivered, (2, JANUARY, 2)])
+    assert ((2, JANUARY, 2) in rows(ledger._by_month.call_args.args[0])) == shuffled

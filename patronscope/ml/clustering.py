@@ -116,8 +116,8 @@ def refine_centres(
     points = matrix.select(*centres.columns_in(matrix))
     previous = current = centres.coordinates
     for iteration in range(1, max_iterations):
-        sums, sizes, n_moved = _lloyd_totals(points, current, previous)
-        if iteration > 1 and n_moved == 0:
+        sums, sizes, moved = _lloyd_totals(points, current, previous)
+        if iteration > 1 and not moved:
             break
         previous, current = current, np.divide(sums, sizes, out=current.copy(), where=sizes > 0)
     return replace(centres, coordinates=current)
@@ -125,26 +125,28 @@ def refine_centres(
 
 def _lloyd_totals(
     points: DataFrame, current: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Per nearest centre the rows' sum and number, and how many were nearer another one before."""
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Per nearest centre the rows' sum and number, and whether any was nearer another before."""
     k, width = current.shape
     to_current, to_previous = _distances_to(current), _distances_to(previous)
 
     def partition_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((k, width + 2))
+        totals, moved = np.zeros((k, width + 2)), False
         for batch in batches:
             values = batch.to_numpy()
             nearest = to_current(values).argmin(axis=1)
-            moved = nearest != to_previous(values).argmin(axis=1)
-            amounts = np.column_stack([values, np.ones(len(values)), moved])
-            totals += [amounts[nearest == place].sum(axis=0) for place in range(k)]
+            # One row that moved settles it, so later batches skip the previous centres.
+            moved = moved or (nearest != to_previous(values).argmin(axis=1)).any()
+            amounts = np.column_stack([values, np.ones(len(values))])
+            totals[:, :-1] += [amounts[nearest == place].sum(axis=0) for place in range(k)]
+        totals[:, -1] = moved
         yield pd.DataFrame({"cell": np.arange(totals.size), "total": totals.ravel()})
 
     cells = points.mapInPandas(partition_totals, "cell long, total double")
     totals = np.zeros((k, width + 2))
     for cell, total in cells.groupBy("cell").sum("total").collect():
         totals.flat[cell] = total
-    return totals[:, :width], totals[:, [width]], totals[:, -1].sum()
+    return totals[:, :width], totals[:, [width]], totals[:, -1].any()
 
 
 def count_distinct_points(matrix: DataFrame, up_to: int) -> int:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.numeric import count_rows
-from patronscope.operators.joins import union_all
+from patronscope.operators.joins import broadcast_if_small, union_all
 from patronscope.operators.profiling import profile_columns
 from patronscope.plans.snapshots import is_eligible
 from patronscope.sources import schemas
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY, Table
+from patronscope.sources.scratch import materialize
 
 
 def table_profile(inputs: Inputs) -> DataFrame:
@@ -35,20 +36,23 @@ def _findings(table: Table, counts: DataFrame) -> DataFrame:
 def _row_findings(
     inputs: Inputs, table: Table, key: Sequence[str], rules: Mapping[str, Column]
 ) -> DataFrame:
-    """Repeats and the rows that break ``rules``, counted by row, then by key, then in all."""
-    per_key = (
-        inputs.load(table)
-        .groupBy(*table.data_columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*key)
-        .agg(
-            (F.sum("copies") - 1).alias("repeated_key"),
-            F.sum(F.col("copies") - 1).alias("repeated_row"),
-            *(count_rows("copies", broken).alias(name) for name, broken in rules.items()),
-        )
-    )
-    names = ["repeated_key", "repeated_row", *rules]
-    return _findings(table, per_key.agg(*(count_rows(name).alias(name) for name in names)))
+    """Repeats and the rows that break ``rules``.
+
+    Equal rows have equal keys, so whole rows are compared only where a key repeats.
+    """
+    rows, copies = inputs.load(table), F.count("*").alias("copies")
+    surplus = F.zeroifnull(F.sum(F.col("copies") - 1))
+    repeated = materialize(rows.groupBy(*key).agg(copies).where("copies > 1"))
+    # Hashes also match null keys, and a row that matches by chance has no copy to be counted.
+    hashes = broadcast_if_small(repeated.select(F.xxhash64(*key).alias("_key")))
+    suspects = rows.withColumn("_key", F.xxhash64(*key)).join(hashes, "_key", "semi")
+    counts = [
+        repeated.agg(surplus.alias("repeated_key")),
+        suspects.groupBy(*table.data_columns).agg(copies).agg(surplus.alias("repeated_row")),
+    ]
+    if rules:
+        counts.append(rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items())))
+    return union_all([_findings(table, own) for own in counts])
 
 
 def _unknown(sales: DataFrame, column: str, known: DataFrame, rule: str) -> DataFrame:

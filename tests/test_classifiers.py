@@ -113,6 +113,16 @@ def test_a_searched_forest_is_as_accurate_as_one_fitted_directly_on_each_fold(pl
     assert shallow.cv_accuracy == pytest.approx(np.mean([accuracy(fold) for fold in range(3)]))
 
 
+def test_a_deep_forest_remembers_its_nodes_and_grows_the_same_trees(training):
+    remembering = RandomForest(max_depth=12, n_trees=3).estimator(training.n_rows)
+    assert remembering.getCacheNodeIds()
+    assert not RandomForest().estimator(training.n_rows).getCacheNodeIds()
+    walking = remembering.copy({remembering.cacheNodeIds: False})
+    forests = [estimator.fit(training.rows) for estimator in (remembering, walking)]
+    first, second = (score_rows(forest, training.rows) for forest in forests)
+    assert rows(first, "id", "score") == rows(second, "id", "score")
+
+
 def test_settings_are_distinct_and_repeatable():
     grid = {"a": range(4), "b": [0.1, 0.2, 0.3]}
     drawn = draw_settings(grid, 10, seed=1)

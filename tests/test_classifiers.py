@@ -19,7 +19,7 @@ from patronscope.ml.classifiers import (
 )
 from patronscope.ml.tuning import draw_settings, random_search
 from patronscope.operators.sampling import assign_folds
-from tests.support import assert_same_rows, pairwise_auc, rows, to_pandas
+from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows, to_pandas
 
 FEATURES = ["x", "y", "noise"]
 SMALL_BOOSTER = BoostedTrees(n_trees=4, max_depth=3)
@@ -98,6 +98,12 @@ def test_a_staged_margin_is_that_of_a_model_with_fewer_trees(planted, training):
         assert_same_rows(staged.where(f"round_no = {n_trees}").drop("round_no"), expected)
 
 
+def test_staged_margins_are_summed_without_copying_an_array_per_tree(planted, training):
+    staged = staged_margins(fit_classifier(SMALL_BOOSTER, training), planted, ["id"], 4)
+    assert "lambdafunction" not in physical_plan(staged)
+    assert rows(staged.groupBy("round_no").count()) == [(number, 3000) for number in range(1, 5)]
+
+
 def test_a_searched_forest_is_as_accurate_as_one_fitted_directly_on_each_fold(planted):
     df, forest = planted.where("id < 2000"), RandomForest(n_trees=4)
     result = random_search(df, FEATURES, ["id"], forest, {"max_depth": [2, 5]}, n_folds=3)

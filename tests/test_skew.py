@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patronscope.jobs.exploration_sql import EXPLORATION_PANEL
-from patronscope.operators.joins import broadcast_if_small, salted_join, spread_join
+from patronscope.operators.joins import broadcast_if_small, in_one_shuffle, salted_join, spread_join
 from patronscope.operators.ordering import latest_per_key, running_totals
 from patronscope.plans.features import roll_up
 from patronscope.plans.holdings import holding_features
@@ -77,6 +77,23 @@ def test_a_key_that_repeats_in_every_table_is_counted_without_forming_its_pairs(
     assert paired_months(inputs).count() == 1
 
 
+def test_each_snapshot_table_is_shuffled_once_for_the_spells(spark, small_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(snapshot_spells(read_inputs(spark, small_dir)))
+    assert plan.count("Exchange") == 2
+
+
+def test_a_hot_key_stays_out_of_the_buckets_and_no_row_is_lost(spark):
+    df = keyed(spark, "a", 30_000, hot_key=7).withColumn("key", F.nullifzero("key"))
+
+    def totals(key, numbers):
+        return numbers.groupBy(*key).sum("a").withColumn("bucketed", F.lit(len(key) > 1))
+
+    result = in_one_shuffle(totals, {"numbers": df}, ["key"], min_hot_rows=100, fraction=0.5)
+    assert rows(result.drop("bucketed")) == rows(df.groupBy("key").sum("a"))
+    assert rows(result.where("NOT bucketed"), "key") == [(7,)]
+
+
 def test_the_features_are_joined_once_for_all_products(spark, small_dir):
     inputs = read_inputs(spark, small_dir)
     with settings(spark, AS_IF_LARGE):

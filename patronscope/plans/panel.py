@@ -9,7 +9,13 @@ from patronscope.functions.dates import seniority
 from patronscope.functions.products import flags_other_than, holding_category, holding_count
 from patronscope.operators.categories import Pooling, top_values
 from patronscope.operators.imputation import impute_mode
-from patronscope.operators.joins import broadcast_if_small, join_all, salted_join, spread_join
+from patronscope.operators.joins import (
+    broadcast_if_small,
+    in_one_shuffle,
+    join_all,
+    salted_join,
+    spread_join,
+)
 from patronscope.plans.snapshots import activity_rows, eligible_rows, impute_salary
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
@@ -53,9 +59,19 @@ _SOURCES = {
 
 
 def joined_rows(inputs: Inputs) -> DataFrame:
-    """Every combination of an eligible customer's activity, demographics and holdings, stored."""
+    """Every combination of an eligible customer's activity, demographics and holdings, stored.
+
+    A customer's months lie together, so they compress well and merge before any later shuffle.
+    """
+
+    def plain(customer: Sequence[str], **sides: DataFrame) -> DataFrame:
+        return join_all(list(sides.values()), [*customer, "pk_partition"])
+
+    def salted(customer: Sequence[str], **sides: DataFrame) -> DataFrame:
+        return salted_join(sides, [*customer, "pk_partition"])
+
     tables = {name: table.hint("merge") for name, table in _sides(inputs).items()}
-    return materialize(salted_join(tables, SNAPSHOT_KEY))
+    return materialize(in_one_shuffle(plain, tables, ["pk_cid"], salted))
 
 
 def clean_panel(joined: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 from datetime import date
 
-from patronscope.plans.panel import exploration_panel
+import pytest
+from pyspark.sql import functions as F
+
+from patronscope.plans.panel import exploration_panel, joined_rows
+from patronscope.sources.inputs import read_inputs
 from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, HOLDINGS
 from tests.made_up import FEBRUARY, JANUARY, inputs_of
 from tests.support import physical_plan, rows, settings
@@ -21,3 +25,10 @@ def test_seniority_is_the_customer_s_and_dated_rows_are_not_shuffled_for_it(spar
     expected = [(1, "New"), (2, "Old"), (3, "New"), (4, "Old"), (5, "Old")]
     assert rows(panel, "pk_cid", "customer_seniority") == sorted(2 * expected)
     assert "hashpartitioning(pk_cid" not in plan
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_customer_s_months_are_stored_together(spark, small_dir):
+    joined = joined_rows(read_inputs(spark, small_dir))
+    places = joined.select("pk_cid", F.input_file_name()).distinct()
+    assert places.count() == joined.select("pk_cid").distinct().count()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from patronscope.concurrency import map_concurrently
 from patronscope.ml import tuning
 from patronscope.ml.classifiers import DecisionTree, fit_classifier
 from patronscope.ml.layout import MAX_ROWS_PER_TASK, classifier_partitions
@@ -51,3 +52,18 @@ def test_product_models_share_the_tasks(spark, monkeypatch):
     )
     models.fit_product_models(marked, products, models.Training(STUMP))
     assert seen == [2, 2] and classifier_partitions(130_000) == 3
+
+
+def test_a_search_starts_its_longest_fits_first_and_makes_them_all(labelled, monkeypatch):
+    started = []
+
+    def watched(spark, action, tasks):
+        tasks = list(tasks)
+        started.extend(candidate.max_depth for batch, _ in tasks for candidate in batch)
+        return map_concurrently(spark, action, tasks)
+
+    monkeypatch.setattr(tuning, "map_concurrently", watched)
+    grid, features = {"max_depth": [0, 1, 2]}, ["products_holding_sum"]
+    result = tuning.random_search(labelled, features, ["pk_cid"], STUMP, grid, n_folds=2)
+    assert started == [2, 2, 1, 1, 0, 0]
+    assert [trial.setting["max_depth"] for trial in result.trials] == [1, 2, 0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.jobs.propensity import EVALUATED, find_prospects, read_prospects, train_models
-from patronscope.jobs.rollups import roll_up_inputs
+from patronscope.jobs.rollups import saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.jobs.segmentation import SEGMENTED, segment_customers
 from patronscope.plans.features import SEGMENTATION
@@ -28,7 +28,7 @@ CAMPAIGN = "campaign"
 def _refresh(run: Run, training: Training, cut: float) -> tuple[DataFrame, DataFrame]:
     """Each customer's cluster and the prospect lists, from whichever stages are still to run."""
     require_columns(run.spark, run.input_dir)
-    run.resume(roll_up_inputs)
+    saved_rollups(run)
 
     def segments() -> DataFrame:
         run.resume(segment_customers, SEGMENTATION, N_SEGMENTS, None)

@@ -2,11 +2,15 @@
 
 from datetime import date
 
+from patronscope.jobs import rollups
 from patronscope.jobs.propensity import saved_model_scoring
 from patronscope.jobs.rollups import current_rollups, roll_up_inputs, saved_rollups
 from patronscope.jobs.runs import Run
-from patronscope.plans.features import ROLLUP_PLANS
+from patronscope.plans.features import ROLLUP_PLANS, roll_up
+from patronscope.plans.holdings import holding_features, label_states, product_labels
+from patronscope.plans.labels import LABELLED_PRODUCTS, views_of
 from patronscope.plans.snapshots import snapshot_spells
+from patronscope.sources.inputs import read_inputs
 from tests.support import QUICK_TRAINING, rows
 
 
@@ -28,3 +32,22 @@ def test_roll_ups_of_other_inputs_are_neither_used_nor_replaced(spark, small_dir
     saved = rows(saved_rollups(earlier).spells)
     assert rows(current_rollups(later).spells) == rows(snapshot_spells(later.inputs)) != saved
     assert earlier.is_up_to_date(roll_up_inputs)
+
+
+def test_features_and_labels_share_one_reading_of_the_holdings(spark, odd_dir):
+    inputs = read_inputs(spark, odd_dir)
+    (view,) = views_of(inputs, roll_up(inputs), LABELLED_PRODUCTS).values()
+    read = {*view.states.inputFiles(), *view.rollups.holdings.inputFiles()}
+    assert read.isdisjoint(inputs.holdings.inputFiles())
+    assert rows(view.rollups.holdings) == rows(holding_features(inputs.holdings))
+    states = label_states(inputs.holdings, LABELLED_PRODUCTS)
+    assert rows(product_labels(view.states)) == rows(product_labels(states))
+
+
+def test_a_finished_stage_that_lacks_a_table_runs_again(spark, small_dir, tmp_path, monkeypatch):
+    run = Run(spark, small_dir, str(tmp_path))
+    with monkeypatch.context() as without_tables:
+        without_tables.setattr(rollups, "write_table", lambda table, path: table)
+        run.execute(roll_up_inputs)
+    for found in (current_rollups(run), saved_rollups(run)):
+        assert rows(found.states.groupBy().sum("n_rows")) == [(run.inputs.holdings.count(),)]

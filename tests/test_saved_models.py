@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronscope.jobs import campaigns, propensity, segmentation
+from patronscope.jobs.runs import Run
 from patronscope.ml.classifiers import BoostedTrees, load_model
 from patronscope.plans import models
 from patronscope.plans.features import SEGMENTATION
@@ -124,6 +125,13 @@ def test_a_score_does_not_depend_on_who_else_is_scored(spark, inputs, model_dir,
     assert frame["scaler__afiliation_days"].max() > 1
 
 
+def test_scoring_stores_the_features_once_for_all_products(spark, small_dir, model_dir, tmp_path):
+    scored = propensity.score_inputs(Run(spark, small_dir, str(tmp_path)), model_dir)
+    stored, state = spark.read.parquet(*scored.inputFiles()), ["pk_cid", "products_holding_sum"]
+    assert rows(stored, *state) == rows(scored.select(state).distinct())
+    assert {product for (product,) in rows(scored, "product")} == set(CAMPAIGN_PRODUCTS)
+
+
 def test_leak_free_models_score_newer_inputs_by_their_own_features(spark, small_dir, tmp_path):
     training = replace(QUICK_TRAINING, leak_free=True)
     scores = propensity.saved_model_scoring(spark, small_dir, str(tmp_path), training)

@@ -83,6 +83,12 @@ def test_each_snapshot_table_is_shuffled_once_for_the_spells(spark, small_dir):
     assert plan.count("Exchange") == 2
 
 
+def test_ordinary_customers_snapshots_are_joined_without_sorting(spark, small_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(snapshot_spells(read_inputs(spark, small_dir)))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_a_hot_key_stays_out_of_the_buckets_and_no_row_is_lost(spark):
     df = keyed(spark, "a", 30_000, hot_key=7).withColumn("key", F.nullifzero("key"))
 

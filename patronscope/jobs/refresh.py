@@ -76,7 +76,7 @@ def campaign_reports_job(
         "prospects_by_segment": prospects_by_segment(segmented, prospects, inputs.sales),
         "profit_by_threshold": profit_by_threshold(run.read(EVALUATED), inputs.sales),
         "segment_monthly_sales": segment_monthly_sales(segmented, named),
-        "segment_product_holding": segment_product_holding(segmented, inputs.holdings),
+        "segment_product_holding": segment_product_holding(segmented, saved_rollups(run).states),
     }
 
     def write(name: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from patronscope.jobs import rollups
+from patronscope.jobs import refresh, rollups
 from patronscope.jobs.propensity import saved_model_scoring
 from patronscope.jobs.rollups import current_rollups, roll_up_inputs, saved_rollups
 from patronscope.jobs.runs import Run
 from patronscope.plans.features import ROLLUP_PLANS, roll_up
 from patronscope.plans.holdings import holding_features, label_states, product_labels
 from patronscope.plans.labels import LABELLED_PRODUCTS, views_of
+from patronscope.plans.segment_reports import segment_product_holding
 from patronscope.plans.snapshots import snapshot_spells
 from patronscope.sources.inputs import read_inputs
 from tests.support import QUICK_TRAINING, rows
@@ -51,3 +52,18 @@ def test_a_finished_stage_that_lacks_a_table_runs_again(spark, small_dir, tmp_pa
         run.execute(roll_up_inputs)
     for found in (current_rollups(run), saved_rollups(run)):
         assert rows(found.states.groupBy().sum("n_rows")) == [(run.inputs.holdings.count(),)]
+
+
+def test_the_holding_report_builds_on_the_saved_states(spark, small_dir, tmp_path, monkeypatch):
+    given = []
+
+    def watched(segmented, holdings):
+        given.extend([segmented, holdings])
+        return segment_product_holding(segmented, holdings)
+
+    monkeypatch.setattr(refresh, "segment_product_holding", watched)
+    refresh.campaign_reports_job(spark, small_dir, str(tmp_path), QUICK_TRAINING)
+    (segmented, states), holdings = given, read_inputs(spark, small_dir).holdings
+    assert set(states.inputFiles()).isdisjoint(holdings.inputFiles())
+    written = spark.read.parquet(f"{tmp_path}/{refresh.CAMPAIGN}/segment_product_holding")
+    assert rows(written) == rows(segment_product_holding(segmented, holdings))

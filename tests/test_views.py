@@ -6,7 +6,13 @@ from patronscope.functions.products import flags_other_than
 from patronscope.operators.sampling import holdout_split
 from patronscope.plans.features import roll_up
 from patronscope.plans.holdings import holding_features, label_states, product_labels
-from patronscope.plans.labels import fit_and_label, split_customers, views_of
+from patronscope.plans.labels import (
+    fit_and_label,
+    label_keys,
+    labelled_rows,
+    split_customers,
+    views_of,
+)
 from patronscope.sources.inputs import read_inputs
 from tests.support import physical_plan, rows
 
@@ -31,3 +37,11 @@ def test_views_read_the_holdings_and_clean_the_snapshots_once(spark, odd_dir):
         assert rows(product_labels(view.states)) == rows(product_labels(states))
     first, second = fit_and_label(views)[0].values()
     assert first.cleaning is second.cleaning
+
+
+def test_labelled_rows_store_their_features_once_for_all_products(spark, odd_dir):
+    inputs, products = read_inputs(spark, odd_dir), ["debit_card", "pension_plan"]
+    labelled, keys = labelled_rows(inputs, products), label_keys(inputs, products)
+    stored, state = spark.read.parquet(*labelled.inputFiles()), ["pk_cid", "products_holding_sum"]
+    assert rows(stored, *state) == rows(keys.select(state).distinct())
+    assert rows(labelled, *keys.columns) == rows(keys)

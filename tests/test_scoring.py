@@ -1,6 +1,7 @@
 """Scoring reads and stores the features as seldom as it can, and gives the models' own scores."""
 
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 
 from patronscope.ml.classifiers import (
     BoostedTrees,
@@ -50,3 +51,22 @@ def test_all_families_score_the_rows_in_one_pass(split, fitted):
         for name, model in fitted.items()
         for row in rows(score_rows(model, split), *ROW_KEY, "split", "score")
     )
+
+
+@pytest.mark.parametrize("name", ["forest", "boosted"])
+def test_an_ensemble_reads_dense_vectors_and_scores_as_mllib_does(name, split, fitted, monkeypatch):
+    model, given = fitted[name], set()
+    plain = model.transform(split).orderBy("pk_cid").collect()
+    assert {type(row.features) for row in plain} == {SparseVector}
+    kind = type(model.stages[-1])
+    transform = kind._transform
+
+    def watched(ensemble, df):
+        given.update(type(vector) for (vector,) in df.select(ensemble.getFeaturesCol()).collect())
+        return transform(ensemble, df)
+
+    monkeypatch.setattr(kind, "_transform", watched)
+    scored = score_rows(model, split)
+    assert given == {DenseVector} and scored.columns == [*split.columns, "score", "margin"]
+    expected = [row.probability[1] if name == "boosted" else row.prediction for row in plain]
+    assert rows(scored, "pk_cid", "score") == list(enumerate(expected))

@@ -1,12 +1,14 @@
 """The holdings feed as it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.functions.products import flags_other_than, held, holding_count
 from patronscope.ml.classifiers import load_model, save_model
 from patronscope.ml.encoding import encode
-from patronscope.operators.joins import salted_join
+from patronscope.operators.joins import in_one_shuffle, salted_join
 from patronscope.plans import models
 from patronscope.plans.features import roll_up
 from patronscope.plans.holdings import packed_states, unpack_states
@@ -70,16 +72,31 @@ def stream_model_scoring(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         states = batch.select(*ROW_KEY).distinct().join(matrix, "pk_cid")
         scored = materialize(models.apply_model(model, states).select(*ROW_KEY, "score"))
-        rows = salted_join({"row_no": batch}, ROW_KEY, [scored])
-        scores.append(rows.select(*batch.columns, "score"), batch_id)
+        scores.append(with_scores(batch, scored), batch_id)
 
     drain(arrivals, folder, write_batch)
     return rows_so_far(scores, arrivals.withColumn("score", F.lit(0.0)))
 
 
+def with_scores(rows: DataFrame, scored: DataFrame) -> DataFrame:
+    """The ``rows`` whose holding state is in ``scored``, each with that state's ``score``."""
+
+    # A bucket fits in memory and needs no sorting. Hot keys keep the join that can spill.
+    def hashed(key: Sequence[str], rows: DataFrame, scored: DataFrame) -> DataFrame:
+        return rows.join(scored.hint("shuffle_hash"), list(key))
+
+    def salted(key: Sequence[str], rows: DataFrame, scored: DataFrame) -> DataFrame:
+        return salted_join({"row_no": rows}, key, [scored])
+
+    joined = in_one_shuffle(hashed, {"rows": rows, "scored": scored}, ROW_KEY, hot_plan=salted)
+    return joined.select(*rows.columns, "score")
+
+
 def _save_model_and_features(inputs: Inputs, folder: str, target: str, training: Training) -> None:
     (view,) = views_of(inputs, roll_up(inputs), [target], training.leak_free).values()
     preparation, customers = Preparation.fit(view.rollups, training.profile)
     matrix = write_table(encode(preparation.encoder, customers, ["pk_cid"]), f"{folder}/features")
-    marked = models.mark_training_rows(materialize(label_customers(view, matrix)), training)
+    # The split is drawn on the keys alone, so only the train rows ever get the features.
+    keys = materialize(label_customers(view, matrix.select("pk_cid")))
+    marked = models.mark_training_rows(keys, training).join(matrix, "pk_cid")
     save_model(models.fit_product_models(marked, [target], training)[target], f"{folder}/model")

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronscope.concurrency import map_concurrently, run_concurrently
+from patronscope.operators.joins import union_all
 from patronscope.plans import panel, panel_reports, sales
 from patronscope.sources.inputs import Inputs, read_inputs, require_columns
 from patronscope.sources.outputs import export_csv, write_table
@@ -65,40 +67,53 @@ def _sales_outputs(inputs: Inputs) -> Outputs:
     }
 
 
-def _customer_reports(joined: DataFrame) -> Outputs:
-    summarised = panel_reports.summarised_panel(joined)
+def _customer_reports(
+    joined: DataFrame, spells: DataFrame, cleaning: panel.PanelCleaning
+) -> Outputs:
+    summarised = panel_reports.summarised_panel(joined, spells, cleaning)
     return {report.__name__: partial(report, summarised) for report in CUSTOMER_REPORTS}
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Each table's name and number of rows, all counted in one job."""
+    names = union_all([table.select(F.lit(name).alias("name")) for name, table in tables.items()])
+    counts = dict(names.groupBy("name").count().collect())
+    return [(name, counts.get(name, 0)) for name in tables]
+
+
 def exploration_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the panel and the named sales as CSV, and write all fifteen reports as tables.
 
-    The panel is stored once for all outputs. Returns each output's rows, counted as read back.
+    The panel is stored, and its cleaning fitted, once for all outputs. Returns each output's rows,
+    counted as read back.
     """
     require_columns(spark, input_dir)
     inputs, folder = read_inputs(spark, input_dir), output_folder(spark, output_dir)
 
-    def write(outputs: Outputs) -> list[tuple[str, int]]:
-        def write_one(name: str) -> tuple[str, int]:
+    def write(outputs: Outputs) -> dict[str, DataFrame]:
+        def write_one(name: str) -> tuple[str, DataFrame]:
             path = f"exploration/{name}"
             sink = export_csv if path in (PANEL_EXPORT, SALES_EXPORT) else write_table
-            return name, sink(outputs[name](), f"{folder}/{path}").count()
+            return name, sink(outputs[name](), f"{folder}/{path}")
 
-        return map_concurrently(spark, write_one, outputs)
+        return dict(map_concurrently(spark, write_one, outputs))
 
-    def write_customers() -> list[tuple[str, int]]:
+    def write_customers() -> dict[str, DataFrame]:
         joined = panel.joined_rows(inputs)
+        spells = panel.joined_counts(joined, panel_reports.SPELL_COLUMNS)
+        cleaning = panel.PanelCleaning.fit(spells, panel.PANEL_COLUMNS, panel.WEIGHT)
         export, reports = run_concurrently(
             spark,
-            lambda: write({"exploration_panel": partial(panel.clean_panel, joined)}),
-            lambda: write(_customer_reports(joined)),
+            lambda: write({"exploration_panel": partial(panel.clean_panel, joined, cleaning)}),
+            lambda: write(_customer_reports(joined, spells, cleaning)),
         )
-        return export + reports
+        return export | reports
 
     with temporary_intermediates(spark):
         of_customers, of_sales = run_concurrently(
             spark, write_customers, lambda: write(_sales_outputs(inputs))
         )
-    return literal_table(spark, of_customers + of_sales, "output_name string, n_rows bigint")
+    counts = _row_counts(of_customers | of_sales)
+    return literal_table(spark, counts, "output_name string, n_rows bigint")

@@ -1,11 +1,13 @@
 """The exploration panel: one cleaned row per customer and month, with their products."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronscope.functions.dates import seniority
+from patronscope.functions.numeric import count_rows
 from patronscope.functions.products import flags_other_than, holding_category, holding_count
 from patronscope.operators.categories import Pooling, top_values
 from patronscope.operators.imputation import impute_mode
@@ -16,7 +18,7 @@ from patronscope.operators.joins import (
     salted_join,
     spread_join,
 )
-from patronscope.plans.snapshots import activity_rows, eligible_rows, impute_salary
+from patronscope.plans.snapshots import activity_rows, eligible_rows, fit_salary, impute_salary
 from patronscope.sources.inputs import Inputs
 from patronscope.sources.schemas import PRODUCT_FLAGS, SNAPSHOT_KEY
 from patronscope.sources.scratch import materialize
@@ -58,6 +60,30 @@ _SOURCES = {
 }
 
 
+@dataclass(frozen=True)
+class PanelCleaning:
+    """What is learnt from all panel rows, and serves for those rows or for any counts of them."""
+
+    rankings: Mapping[str, Sequence]
+    salary_means: DataFrame | None
+    in_doubt: DataFrame | None
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, wanted: Sequence[str], weight: str | None = None
+    ) -> "PanelCleaning":
+        """Learn what the ``wanted`` columns need from uncleaned rows, or counts of them."""
+        filled = [name for name in FILLED_WITH_MODE if name in rows.columns]
+        pooled = {name: rule.keep for name, rule in POOLING.items() if name in wanted}
+        # Filling nulls only adds to the commonest value, so one ranking serves filling and pooling.
+        rankings = top_values(rows, dict.fromkeys(filled, 1) | pooled, weight)
+        return cls(
+            rankings,
+            fit_salary(_fill_modes(rows, rankings), weight) if "salary_imp" in wanted else None,
+            _seniority_in_doubt(rows, weight) if "customer_seniority" in wanted else None,
+        )
+
+
 def joined_rows(inputs: Inputs) -> DataFrame:
     """Every combination of an eligible customer's activity, demographics and holdings, stored.
 
@@ -74,9 +100,10 @@ def joined_rows(inputs: Inputs) -> DataFrame:
     return materialize(in_one_shuffle(plain, tables, ["pk_cid"], salted))
 
 
-def clean_panel(joined: DataFrame) -> DataFrame:
-    """The panel of the ``joined_rows``."""
-    return _clean(joined, PANEL_COLUMNS).select(*PANEL_COLUMNS)
+def clean_panel(joined: DataFrame, cleaning: PanelCleaning | None = None) -> DataFrame:
+    """The panel of the ``joined_rows``. Without a ``cleaning``, one is fitted on them."""
+    cleaning = cleaning or PanelCleaning.fit(joined, PANEL_COLUMNS)
+    return _clean(joined, PANEL_COLUMNS, cleaning).select(*PANEL_COLUMNS)
 
 
 def exploration_panel(inputs: Inputs) -> DataFrame:
@@ -85,13 +112,18 @@ def exploration_panel(inputs: Inputs) -> DataFrame:
 
 
 def joined_counts(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the panel of ``joined_rows``, equal rows merged and counted in ``weight``."""
-    counts = joined.groupBy(*_sources(columns)).agg(F.count("*").alias(WEIGHT))
-    return _clean(materialize(counts), columns, WEIGHT).select(*columns, WEIGHT)
+    """What lies behind ``columns`` in ``joined_rows``, stored with equal rows as one ``weight``."""
+    return materialize(joined.groupBy(*_sources(columns)).agg(F.count("*").alias(WEIGHT)))
+
+
+def clean_counts(counts: DataFrame, columns: Sequence[str], cleaning: PanelCleaning) -> DataFrame:
+    """Some columns of the panel and their ``weight``, from ``joined_counts`` that cover them."""
+    needed = counts.select(*_sources(columns), WEIGHT)
+    return _clean(needed, columns, cleaning).select(*columns, WEIGHT)
 
 
 def panel_counts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
-    """As ``joined_counts``, for a single report and without forming the panel's rows.
+    """As ``clean_counts``, for a single report and without forming the panel's rows.
 
     Only the columns behind ``columns`` are read. Each table is counted before the join, so a pooled
     account shrinks in the tasks that read it, and a repeated key doesn't multiply into its pairs.
@@ -104,8 +136,10 @@ def panel_counts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
         for name, table in _sides(inputs).items()
     ]
     combinations = F.sum(F.expr(" * ".join(f"n_{name}" for name in _ROW_NUMBERS)))
-    counts = join_all(counted, SNAPSHOT_KEY).groupBy(*sources).agg(combinations.alias(WEIGHT))
-    return _clean(materialize(counts), columns, WEIGHT).select(*columns, WEIGHT)
+    counts = materialize(
+        join_all(counted, SNAPSHOT_KEY).groupBy(*sources).agg(combinations.alias(WEIGHT))
+    )
+    return clean_counts(counts, columns, PanelCleaning.fit(counts, columns, WEIGHT))
 
 
 def _sources(columns: Sequence[str]) -> list[str]:
@@ -122,46 +156,51 @@ def _sides(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
-def _clean(rows: DataFrame, wanted: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Clean the columns that ``rows`` has, and derive the ``wanted`` ones that it lacks."""
+def _fill_modes(rows: DataFrame, rankings: Mapping[str, Sequence]) -> DataFrame:
     filled = [name for name in FILLED_WITH_MODE if name in rows.columns]
-    pooled = {name: rule for name, rule in POOLING.items() if name in wanted}
-    # Filling nulls only adds to the commonest value, so one ranking serves filling and pooling.
-    limits = dict.fromkeys(filled, 1) | {name: rule.keep for name, rule in pooled.items()}
-    rankings = top_values(rows, limits, weight)
+    return impute_mode(rows, {name: rankings[name] for name in filled})
+
 
-    rows = impute_mode(rows, {name: rankings[name] for name in filled})
+def _clean(rows: DataFrame, wanted: Sequence[str], cleaning: PanelCleaning) -> DataFrame:
+    """Clean the columns that ``rows`` has, and derive the ``wanted`` ones that it lacks."""
+    rankings = cleaning.rankings
+    pooled = {name: rule for name, rule in POOLING.items() if name in wanted}
+    rows = _fill_modes(rows, rankings)
     if "segment" in wanted:
         rows = rows.fillna(UNKNOWN_SEGMENT, "segment")
     if "other_products" in rows.columns:
         total = F.col("other_products") + holding_count(FILLED_FLAGS)
         rows = rows.withColumn("total_products", total)
         rows = rows.withColumn("customer_category", holding_category("total_products"))
-    cleaned = impute_salary(rows, weight) if "salary_imp" in wanted else rows
+    cleaned = impute_salary(rows, cleaning.salary_means) if "salary_imp" in wanted else rows
     if "customer_seniority" in wanted:
-        cleaned = _add_seniority(cleaned, rows)
+        cleaned = _add_seniority(cleaned, rows, cleaning.in_doubt)
     return cleaned.withColumns(
         {name: rule.vocabulary(rankings[name]).pool(name) for name, rule in pooled.items()}
     )
 
 
-def _add_seniority(cleaned: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add each customer's seniority, without shuffling the rows that tell it themselves.
-
-    A row's own entry date decides, unless the customer's dates disagree. Rows without one are
-    joined to their customer; a window would send a pooled account to one task.
-    """
-    name, undated = "customer_seniority", F.isnull("entry_date")
+def _seniority_in_doubt(rows: DataFrame, weight: str | None) -> DataFrame:
+    """The seniority of customers whose entry dates ``disagree`` or are missing in ``n_rows``."""
     earliest, latest = seniority(F.min("entry_date")), seniority(F.max("entry_date"))
-    in_doubt = materialize(
+    return materialize(
         rows.groupBy("pk_cid")
         .agg(
-            earliest.alias(name),
+            earliest.alias("customer_seniority"),
             (earliest != latest).alias("disagree"),
-            F.count_if(undated).alias("n_rows"),
+            count_rows(weight, F.isnull("entry_date")).alias("n_rows"),
         )
         .where("disagree OR n_rows > 0")
     )
+
+
+def _add_seniority(cleaned: DataFrame, rows: DataFrame, in_doubt: DataFrame) -> DataFrame:
+    """Add each customer's seniority, without shuffling the rows that tell it themselves.
+
+    A row's own entry date decides, unless the customer's dates disagree. Rows without one are
+    joined to their customer; a window would send a pooled account to one task.
+    """
+    name, undated = "customer_seniority", F.isnull("entry_date")
     overruled = broadcast_if_small(in_doubt.where("disagree").select("pk_cid", name))
     dated = (
         cleaned.where(~undated)

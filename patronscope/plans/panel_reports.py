@@ -5,12 +5,11 @@ a report runs alike on shared summaries and on ``panel_counts`` of just its own
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.concurrency import map_concurrently, run_concurrently
+from patronscope.concurrency import run_concurrently
 from patronscope.functions.numeric import count_rows
 from patronscope.functions.products import MULTIPLE_PRODUCTS, SINGLE_PRODUCT
 from patronscope.operators.categories import value_counts
@@ -18,7 +17,8 @@ from patronscope.operators.distributions import density_curve, histogram
 from patronscope.operators.intervals import mean_intervals
 from patronscope.operators.ordering import running_totals
 from patronscope.operators.profiling import crosstab, share_within
-from patronscope.plans.panel import WEIGHT, joined_counts
+from patronscope.plans.panel import WEIGHT, PanelCleaning, clean_counts, joined_counts
+from patronscope.sources.scratch import materialize
 
 Panel = Callable[[Sequence[str]], DataFrame]
 
@@ -38,31 +38,49 @@ FOLLOWED_PRODUCTS = [
 
 _CATEGORIES = [SINGLE_PRODUCT, MULTIPLE_PRODUCTS]
 
-# Between them these serve every report. The first has a row per spell of unchanged attributes, the
-# others a few rows per month and per customer.
-_SUMMARIES = (
-    [
-        "pk_cid",
-        "entry_date",
-        "entry_channel",
-        "active_customer",
-        "region_code",
-        "gender",
-        "age",
-        "salary_imp",
-    ],
-    ["pk_partition", "customer_category", *FOLLOWED_PRODUCTS],
-    ["customer_seniority", "customer_category"],
-)
-
-
-def summarised_panel(joined: DataFrame) -> Panel:
-    """The ``Panel`` of the ``joined_rows`` for all reports, which then scan only its summaries."""
-    summaries = map_concurrently(joined.sparkSession, partial(joined_counts, joined), _SUMMARIES)
+# Counts of these have a row per spell of unchanged attributes. They hold all that the cleaning
+# learns from, and serve every report that is not by month.
+SPELL_COLUMNS = [
+    "pk_cid",
+    "entry_date",
+    "entry_channel",
+    "active_customer",
+    "region_code",
+    "gender",
+    "age",
+    "salary_imp",
+    "customer_category",
+    "customer_seniority",
+]
+_BY_MONTH = ["pk_partition", "customer_category", *FOLLOWED_PRODUCTS]
+
+# Several reports read each of these, so they are cleaned and merged from the spells once.
+_BY_GROUP = ["entry_channel", "region_code", "gender", "age"]
+_BY_SALARY = ["entry_channel", "region_code", "active_customer", "salary_imp"]
+
+
+def summarised_panel(joined: DataFrame, spells: DataFrame, cleaning: PanelCleaning) -> Panel:
+    """The ``Panel`` for all reports, each of which then scans the smallest summary that it can.
+
+    ``spells`` are the ``joined_counts`` of the ``SPELL_COLUMNS``.
+    """
+
+    def merged(columns: Sequence[str]) -> DataFrame:
+        counts = clean_counts(spells, columns, cleaning).groupBy(*columns)
+        return materialize(counts.agg(count_rows(WEIGHT).alias(WEIGHT)))
+
+    summaries = run_concurrently(
+        joined.sparkSession,
+        lambda: clean_counts(joined_counts(joined, _BY_MONTH), _BY_MONTH, cleaning),
+        lambda: merged(_BY_GROUP),
+        lambda: merged(_BY_SALARY),
+    )
 
     def panel(columns: Sequence[str]) -> DataFrame:
-        covering = next(table for table in summaries if set(columns) <= set(table.columns))
-        return covering.select(*columns, WEIGHT)
+        for summary in summaries:
+            if set(columns) <= set(summary.columns):
+                return summary.select(*columns, WEIGHT)
+        return clean_counts(spells, columns, cleaning)
 
     return panel
 
@@ -83,11 +101,11 @@ def age_histogram(panel: Panel) -> DataFrame:
 
 def density_curves(panel: Panel) -> DataFrame:
     """Kernel densities of the values in the two histograms, as ``variable`` salary and age."""
-    rows = panel(["salary_imp", "age"])
+    salaries, ages = panel(["salary_imp"]), panel(["age"])
     salary, age = run_concurrently(
-        rows.sparkSession,
-        lambda: density_curve(_up_to_cap(rows), "salary_imp", weight=WEIGHT),
-        lambda: density_curve(rows, "age", weight=WEIGHT),
+        ages.sparkSession,
+        lambda: density_curve(_up_to_cap(salaries), "salary_imp", weight=WEIGHT),
+        lambda: density_curve(ages, "age", weight=WEIGHT),
     )
     return salary.select(F.lit("salary").alias("variable"), "*").union(
         age.select(F.lit("age"), "*")

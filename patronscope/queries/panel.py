@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.plans import panel_reports as reports
-from patronscope.plans.panel import panel_counts
+from patronscope.plans.panel import WEIGHT, panel_counts
 from patronscope.sources.inputs import read_inputs
 
 
@@ -25,7 +25,8 @@ def age_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def density_curves(spark: SparkSession, input_dir: str) -> DataFrame:
     """Smooth density curves of salary and age, of 200 points each."""
-    return reports.density_curves(_panel(spark, input_dir))
+    counts = _panel(spark, input_dir)(["salary_imp", "age"])
+    return reports.density_curves(lambda columns: counts.select(*columns, WEIGHT))
 
 
 def panel_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:

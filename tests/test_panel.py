@@ -1,12 +1,16 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from patronscope.plans.panel import exploration_panel, joined_rows
+from patronscope.jobs.exploration import exploration_job
+from patronscope.operators.categories import top_values
+from patronscope.plans.panel import WEIGHT, exploration_panel, joined_rows
 from patronscope.sources.inputs import read_inputs
+from patronscope.sources.outputs import read_csv_export
 from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, HOLDINGS
-from tests.made_up import FEBRUARY, JANUARY, inputs_of
+from tests.made_up import FEBRUARY, JANUARY, inputs_of, write_tables
 from tests.support import physical_plan, rows, settings
 
 
@@ -32,3 +36,32 @@ def test_a_customer_s_months_are_stored_together(spark, small_dir):
     joined = joined_rows(read_inputs(spark, small_dir))
     places = joined.select("pk_cid", F.input_file_name()).distinct()
     assert places.count() == joined.select("pk_cid").distinct().count()
+
+
+def test_the_job_fits_one_cleaning_on_counts_in_which_repeated_rows_weigh(
+    spark, tmp_path, monkeypatch
+):
+    common = {"age": 30, "region_code": 28.0, "gender": "V", "salary": 10.0}
+    demographics = [
+        *[{"pk_cid": 1, **common}] * 4,
+        {"pk_cid": 2, **common, "gender": "H", "salary": 40.0},
+        {"pk_cid": 3, **common, "gender": "H", "salary": 40.0},
+        {"pk_cid": 4, "age": 30},
+        {"pk_cid": None, **common, "salary": 1000.0},
+    ]
+    others = [{"pk_cid": customer} for customer in (1, 2, 3, 4, None)]
+    tables = {ACTIVITY: others, DEMOGRAPHICS: demographics, HOLDINGS: others}
+    folder = write_tables(tmp_path / "input", tables)
+    expected = exploration_panel(read_inputs(spark, folder))
+
+    ranking = Mock(wraps=top_values)
+    monkeypatch.setattr("patronscope.plans.panel.top_values", ranking)
+    counts = dict(rows(exploration_job(spark, folder, str(tmp_path))))
+    assert [call.args[2] for call in ranking.call_args_list] == [WEIGHT]
+    assert (len(counts), counts["exploration_panel"], counts["entries_by_date"]) == (17, 7, 0)
+
+    export = read_csv_export(spark, f"{tmp_path}/exploration/exploration_panel", expected.schema)
+    assert rows(export.where("pk_cid = 4"), "gender", "salary_imp") == [("V", 20.0)]
+    assert rows(export, "demographics_row", "salary_imp", "customer_seniority") == rows(
+        expected, "demographics_row", "salary_imp", "customer_seniority"
+    )

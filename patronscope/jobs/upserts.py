@@ -15,7 +15,13 @@ from patronscope.functions.products import holding_count
 from patronscope.jobs.runs import Run
 from patronscope.operators.joins import union_all
 from patronscope.plans import holdings
-from patronscope.plans.features import PROPENSITY, Profile, customer_table, roll_up
+from patronscope.plans.features import (
+    PROPENSITY,
+    UNIQUE_KEY_PLANS,
+    Profile,
+    customer_table,
+    roll_up,
+)
 from patronscope.sources import deliveries
 from patronscope.sources.delivery_store import MERGE_RULES, DeliveryStore
 from patronscope.sources.outputs import write_table
@@ -117,7 +123,9 @@ def delivery_refresh_job(
         if table != CATALOG
     ]
     delivered = union_all(named).groupBy("pk_cid").agg(F.count("*").alias("n_delivered"))
-    customers = customer_table(roll_up(store.inputs()), profile).join(delivered, "pk_cid", "left")
+    # The store keeps one activity row and one demographics row per customer and month.
+    rollups = roll_up(store.inputs(), plans=UNIQUE_KEY_PLANS)
+    customers = customer_table(rollups, profile).join(delivered, "pk_cid", "left")
     return write_table(customers.fillna(0, "n_delivered"), run.path(REFRESHED_FEATURES))
 
 

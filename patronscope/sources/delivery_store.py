@@ -102,13 +102,17 @@ class DeliveryStore(TableGroup):
         """
         taken = self.table(f"{table.name}_files")
         line_hash = F.xxhash64(F.to_json(F.struct(*parsed.columns)))
-        new_files = parsed.groupBy("file_name").agg(F.bit_xor(line_hash).alias("content"))
-        if taken.exists():
-            new_files = new_files.join(taken.read(), new_files.columns, "anti")
-        new_files = materialize(new_files)
-        if new_files.isEmpty():
+        sent = parsed.groupBy("file_name").agg(F.bit_xor(line_hash).alias("content"))
+        known = taken.read() if taken.exists() else sent.limit(0)
+        sent = materialize(sent.join(known.withColumn("known", F.lit(True)), sent.columns, "left"))
+        n_sent, n_known = sent.agg(F.count("*"), F.count("known")).first()
+        if n_known == n_sent:
             return None
-        lines = parsed.join(broadcast_if_small(new_files), "file_name", "semi")
+        new_files = sent.where(F.isnull("known")).drop("known")
+        lines = parsed.where(F.isnotnull("file_name"))
+        # Every reader of the lines repeats this join, so it is left out if it would keep them all.
+        if n_known:
+            lines = lines.join(broadcast_if_small(new_files), "file_name", "semi")
         run_concurrently(
             self.spark,
             lambda: taken.append(new_files),

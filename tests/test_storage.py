@@ -11,7 +11,7 @@ from patronscope.concurrency import map_concurrently, run_concurrently
 from patronscope.sources import files, scratch
 from patronscope.sources.outputs import export_csv
 from patronscope.sources.small import collect_at_most
-from patronscope.sources.stores import VersionedTable
+from patronscope.sources.stores import VersionedTable, months_of
 from tests.made_up import FEBRUARY, JANUARY, MARCH
 from tests.support import rows, settings, table
 
@@ -139,3 +139,12 @@ def test_keys_of_a_new_month_shuffle_no_stored_row(
     assert rows(removed) == [(1, JANUARY, 1)]
     assert rows(ledger.read()) == sorted([*delivered, (2, JANUARY, 2)])
     assert ((2, JANUARY, 2) in rows(ledger._by_month.call_args.args[0])) == shuffled
+
+
+def test_the_months_to_rewrite_are_read_off_the_distinct_keys(spark, ledger, monkeypatch):
+    listing = Mock(wraps=months_of)
+    monkeypatch.setattr("patronscope.sources.stores.months_of", listing)
+    delivered = [(1, JANUARY, 11), (1, JANUARY, 12), (None, JANUARY, 13), (4, MARCH, 40)]
+    ledger.replace_keys(table(spark, LEDGER, *delivered), ["id", "month"])
+    assert rows(listing.call_args.args[0]) == [(None, JANUARY), (1, JANUARY)]
+    assert rows(ledger.read(), "amount") == [(11,), (12,), (13,), (20,), (30,), (40,)]

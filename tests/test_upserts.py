@@ -5,13 +5,19 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronscope.jobs import upserts
+from patronscope.operators import joins
+from patronscope.plans.snapshots import snapshot_spells
+from patronscope.sources import deliveries
 from patronscope.sources.delivery_store import DeliveryStore
-from patronscope.sources.schemas import HOLDINGS, INPUT_TABLES, SALES
+from patronscope.sources.inputs import Inputs, read_table
+from patronscope.sources.schemas import ACTIVITY, DEMOGRAPHICS, HOLDINGS, INPUT_TABLES, SALES
 from patronscope.sources.stores import TableGroup
 from tests import made_up
-from tests.support import rows
+from tests.support import assert_same_rows, physical_plan, rows, table
 
 THREE_PRODUCTS = ",".join(["1"] * 3 + ["0"] * 12)
 
@@ -95,3 +101,37 @@ def test_a_stopped_refresh_leaves_the_delivery_in_no_table(spark, tmp_path, monk
     customers = upserts.delivery_refresh_job(spark, of_customer(2), str(tmp_path))
     assert stored() == [1, 1, 2, 1, 1]
     assert rows(customers, "pk_cid", "t_net_margin", "n_delivered") == [(2, 9.0, 5)]
+
+
+def test_stored_snapshots_give_their_spells_without_being_merged_again(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def with_copies_and_null_keys(df: DataFrame) -> DataFrame:
+        return df.union(df).union(df.withColumn("pk_cid", F.lit(None).cast("bigint")))
+
+    history = Inputs(lambda feed: with_copies_and_null_keys(read_table(spark, odd_dir, feed)))
+    store = DeliveryStore(spark, str(tmp_path))
+    store.create(history, [ACTIVITY, DEMOGRAPHICS])
+    expected = snapshot_spells(store.inputs())
+
+    sample = Mock(wraps=joins._find_hot_keys)
+    monkeypatch.setattr(joins, "_find_hot_keys", sample)
+    spells = snapshot_spells(store.inputs(), unique_keys=True)
+    assert list(sample.call_args.args[0]) == ["demographics"]
+    assert physical_plan(spells).count("HashAggregate") == 2
+    assert_same_rows(spells, expected)
+
+
+def test_lines_are_joined_to_their_files_only_if_one_was_taken_before(spark, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path))
+
+    def take(*names: str | None) -> tuple[list[tuple], bool]:
+        sent = [(name, 2, SALES.name, "0,1,1,2019-01-01,5,10") for name in names]
+        lines = table(spark, "file_name string, line_no long, feed string, line_text string", *sent)
+        with store.change():
+            new = store.take(SALES, deliveries.parse_feed(lines, SALES))
+        return rows(new, "file_name"), "Join" in physical_plan(new)
+
+    assert take("a", "a", None) == ([("a",)], False)
+    assert take("b") == ([("b",)], False)
+    assert take("a", "c", None) == ([("c",)], True)

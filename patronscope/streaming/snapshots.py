@@ -65,8 +65,13 @@ def stream_snapshot_join(
     pairs = VersionedTable(spark, f"{folder}/pairs")
 
     def partners(seen: VersionedTable, like: DataFrame, new: DataFrame) -> DataFrame:
+        stored, stored_months = rows_so_far(seen, like), seen.months()
+        if not stored_months:
+            return stored
+        # Most keys are of a new month, and those can have no stored partner.
+        new = new.where(in_months(month, stored_months))
         keys = materialize(new.select(*SNAPSHOT_KEY).distinct())
-        stored = rows_so_far(seen, like).where(in_months(month, months_of(keys, month)))
+        stored = stored.where(in_months(month, months_of(keys, month)))
         return stored.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), SNAPSHOT_KEY, "left_semi")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

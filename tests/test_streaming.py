@@ -18,9 +18,11 @@ from patronscope.sources.schemas import (
     INPUT_TABLES,
     SALES,
 )
+from patronscope.sources.scratch import materialize
 from patronscope.sources.stores import VersionedTable
 from patronscope.streaming import final_tables_sql, holdings, sales, snapshots
-from tests.support import QUICK_TRAINING, assert_same_rows, run_sql
+from tests.made_up import FEBRUARY, JANUARY, to_arrow
+from tests.support import QUICK_TRAINING, assert_same_rows, rows, run_sql
 
 STREAMS = {
     snapshots.stream_ingest_activity: ([EXPORT_LINES], final_tables_sql.ACCEPTED_ACTIVITY_LINES),
@@ -86,6 +88,32 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     assert_same_rows(final, run_sql(definition, odd_dir))
 
 
+def test_the_join_looks_up_only_the_keys_of_stored_months(spark, tmp_path, monkeypatch):
+    looked_up = []
+
+    def watched(keys):
+        looked_up.extend(rows(keys))
+        return materialize(keys)
+
+    def deliver(name, activity, demographics):
+        for table, keys in ((ACTIVITY, activity), (DEMOGRAPHICS, demographics)):
+            folder = tmp_path / f"{table.name}.parquet"
+            folder.mkdir(exist_ok=True)
+            arrived = [{"pk_cid": customer, "pk_partition": month} for customer, month in keys]
+            pq.write_table(to_arrow(table, arrived), folder / f"{name}.parquet")
+        pairs = snapshots.stream_snapshot_join(spark, str(tmp_path), str(tmp_path / "output"))
+        return rows(pairs, "pk_cid", "pk_partition")
+
+    monkeypatch.setattr(snapshots, "materialize", watched)
+    null_keys = [(None, JANUARY), (1, None)]
+    assert deliver("first", [(1, JANUARY), (1, JANUARY), *null_keys], []) == []
+    assert looked_up == []
+
+    pairs = deliver("second", [(2, FEBRUARY)], [(1, JANUARY), (2, FEBRUARY), *null_keys])
+    assert pairs == [(1, JANUARY), (1, JANUARY), (2, FEBRUARY)]
+    assert looked_up == [(None, JANUARY), (1, JANUARY)]
+
+
 def test_rejected_activity_lines_are_quarantined_once(spark, odd_dir, tmp_path):
     snapshots.stream_ingest_activity(spark, odd_dir, str(tmp_path))
     quarantine = VersionedTable(spark, f"{tmp_path}/streams/activity/quarantine").read()
